@@ -25,9 +25,14 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def column_list(names: Iterable[str]) -> str:
+    """The named columns, separated by commas."""
+    return ", ".join(map(quote, names))
+
+
 def struct_of(names: Iterable[str]) -> str:
     """The named columns packed into one struct."""
-    return f"struct({', '.join(map(quote, names))})"
+    return f"struct({column_list(names)})"
 
 
 def any_null(names: Iterable[str]) -> str:

@@ -14,8 +14,10 @@ def scale(number: str, low: int | None, high: int | None, bits: int) -> str:
     """A bigint in ``[low, high]`` mapped exactly to ``bits`` bits; nulls and constants give 0."""
     if low == high:
         return "0L"
-    offset = f"(CAST({number} AS DECIMAL(20, 0)) - {low}BD)"
-    return f"coalesce({offset} * {(1 << bits) - 1} DIV {high - low}BD, 0L)"
+    top = (1 << bits) - 1
+    if (high - low) * top >= 2**63:
+        return f"coalesce((CAST({number} AS DECIMAL(20)) - {low}BD) * {top} DIV {high - low}BD, 0L)"
+    return f"coalesce(({number} - {low}L) * {top} DIV {high - low}L, 0L)"
 
 
 def interleave(numbers: Sequence[str], bits: int) -> str:

@@ -1,13 +1,13 @@
 """Checks of keys, feeds and views. Each returns its findings as rows."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.compare import same_value
-from freshjoin.functions.sql_text import quote, string_literal, struct_of
+from freshjoin.functions.sql_text import Key, key_columns, quote, string_literal, struct_of
 from freshjoin.operators.changes import (
     CHANGE_TYPE,
     CHANGE_TYPES,
@@ -22,10 +22,10 @@ from freshjoin.operators.changes import (
     differing,
     last_states,
     pair_rows,
-    strip_change_columns,
+    payload_columns,
 )
 from freshjoin.operators.history import Tracked
-from freshjoin.operators.timeline import Timeline, previous
+from freshjoin.operators.timeline import Timeline, along_each_key, previous
 
 
 def check_join_keys(extracts: Mapping[str, DataFrame], key: str, anchor: str) -> DataFrame:
@@ -59,34 +59,36 @@ def check_join_keys(extracts: Mapping[str, DataFrame], key: str, anchor: str) ->
 
 def summarize_versions(feed: DataFrame, key: str) -> DataFrame:
     """Per version: its time, the keys it inserted, updated and deleted, and idle updates."""
-    changes = _per_key_and_version(feed, key)
+    changes = _per_key_and_version(_packed(feed, key), key)
     idle = same_value("_preimage", "_postimage", changes.schema["_preimage"].dataType)
-    return (
-        changes.groupBy(F.expr(f"{VERSION} AS version"))
-        .agg(
-            F.expr(f"max({TIMESTAMP}) AS committed_at"),
-            F.expr("count_if(_inserts) AS inserted"),
-            F.expr("count(_postimage) AS updated"),
-            F.expr("count_if(_deletes) AS deleted"),
-            F.expr(f"count_if(_postimage IS NOT NULL AND {idle}) AS unchanged"),
-        )
+    return changes.groupBy(F.expr(f"{VERSION} AS version")).agg(
+        F.expr(f"max({TIMESTAMP}) AS committed_at"),
+        F.expr("count_if(_inserts) AS inserted"),
+        F.expr("count(_postimage) AS updated"),
+        F.expr("count_if(_deletes) AS deleted"),
+        F.expr(f"count_if(_postimage IS NOT NULL AND {idle}) AS unchanged"),
     )
 
 
-def check_pairs(feed: DataFrame, key: str) -> DataFrame:
+def check_pairs(feed: DataFrame, key: Key) -> DataFrame:
     """Malformed changes: per key and version, one row for each ``problem`` that it has."""
-    has = {kind: f"bool_or({CHANGE_TYPE} = '{kind}')" for kind in (PREIMAGE, POSTIMAGE)}
-    problems = f"""array_compact(array(
-        IF({has[PREIMAGE]} AND NOT {has[POSTIMAGE]}, 'missing_postimage', NULL),
-        IF({has[POSTIMAGE]} AND NOT {has[PREIMAGE]}, 'missing_preimage', NULL),
-        IF(max(_copies) > 1, 'repeated', NULL),
-        IF(bool_or({CHANGE_TYPE} NOT IN {CHANGE_TYPES}), 'unknown_type', NULL))) AS _problems"""
+    keys = [*map(quote, key_columns(key)), VERSION]
+    # Known types are counted side by side; each unknown type forms a group of its own.
+    unknown = F.expr(f"IF({CHANGE_TYPE} IN {CHANGE_TYPES}, NULL, {CHANGE_TYPE}) AS _unknown")
+    counts = (F.expr(f"count_if({CHANGE_TYPE} = '{kind}') AS _{kind}") for kind in CHANGE_TYPES)
+    most = f"greatest({', '.join(f'_{kind}' for kind in CHANGE_TYPES)})"
+    findings = f"""stack(4,
+        'missing_postimage', _{PREIMAGE} > 0 AND _{POSTIMAGE} = 0,
+        'missing_preimage', _{POSTIMAGE} > 0 AND _{PREIMAGE} = 0,
+        'repeated', IF(_unknown IS NULL, {most}, _rows) > 1,
+        'unknown_type', _unknown IS NOT NULL) AS (problem, _found)"""
     return (
-        feed.groupBy(quote(key), VERSION, CHANGE_TYPE)
-        .agg(F.expr("count(*) AS _copies"))
-        .groupBy(quote(key), VERSION)
-        .agg(F.expr(problems))
-        .selectExpr(quote(key), VERSION, "explode(_problems) AS problem")
+        feed.groupBy(*keys, unknown)
+        .agg(F.expr("count(*) AS _rows"), *counts)
+        .selectExpr(*keys, findings)
+        .where("_found")
+        .drop("_found")
+        .distinct()
     )
 
 
@@ -95,30 +97,26 @@ def check_chain(table: Tracked, key: str, slice_rows: int | None = None) -> Data
 
     An old image has the problem ``no_row`` or ``other_values``, and an insert ``row_exists``.
     """
-    order = [f"CAST({VERSION} IS NOT NULL AS BIGINT)", f"zeroifnull({VERSION})"]
-    loaded = table.load.selectExpr(
-        quote(key), f"struct(true AS live, {struct_of(table.load.columns)} AS row) AS _state"
-    )
-    feed = table.feed.selectExpr(*map(quote, [*table.load.columns, *FEED_COLUMNS]))
-    events = _per_key_and_version(feed, key).unionByName(loaded, allowMissingColumns=True)
-    row_type = events.schema["_preimage"].dataType
+    loaded = table.load.selectExpr("*", f"'{INSERT}' AS {CHANGE_TYPE}")
+    rows = _packed(loaded.unionByName(table.feed, allowMissingColumns=True), key)
 
     def mismatch(image: str) -> str:
-        return f"""CASE WHEN {image} IS NULL THEN NULL
-            WHEN _prior.live IS NOT TRUE THEN 'no_row'
-            WHEN NOT {same_value(image, '_prior.row', row_type)} THEN 'other_values' END"""
+        agrees = same_value(image, "_prior.row", rows.schema["_row"].dataType)
+        return f"""CASE WHEN {image} IS NULL THEN NULL WHEN _prior.live IS NOT TRUE THEN 'no_row'
+                        WHEN NOT {agrees} THEN 'other_values' END"""
 
     findings = f"""stack(3,
-        '{PREIMAGE}', {mismatch('_preimage')},
-        '{DELETE}', {mismatch('_deleted')},
+        '{PREIMAGE}', {mismatch("_preimage")},
+        '{DELETE}', {mismatch("_deleted")},
         '{INSERT}', IF(_inserts AND NOT _deletes AND _prior.live, 'row_exists', NULL)
         ) AS ({CHANGE_TYPE}, problem)"""
-    return (
-        Timeline.fit(feed, key, order, slice_rows)
-        .scan(events, _prior=previous("_state"))
-        .selectExpr(quote(key), VERSION, findings)
-        .where("problem IS NOT NULL")
-    )
+
+    def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        checked = timeline.scan(events, _prior=previous("_state"))
+        return checked.selectExpr(quote(key), VERSION, findings).where("problem IS NOT NULL")
+
+    fold = partial(_per_key_and_version, key=key)
+    return along_each_key(rows, key, [VERSION], fold, walk, slice_rows)
 
 
 def find_drift(audited: DataFrame, expected: DataFrame, key: str) -> DataFrame:
@@ -154,16 +152,20 @@ def unmatched_keys(first: Tracked, second: Tracked, key: str) -> DataFrame:
     )
 
 
-def _per_key_and_version(feed: DataFrame, key: str) -> DataFrame:
-    """All that a version says about a key, in one row. Unused columns are pruned by Spark."""
-    row = struct_of(strip_change_columns(feed).columns)
+def _packed(feed: DataFrame, key: str) -> DataFrame:
+    payload = f"{struct_of(payload_columns(feed, key))} AS _row"
+    return feed.selectExpr(quote(key), *FEED_COLUMNS, payload)
+
+
+def _per_key_and_version(packed: DataFrame, key: str) -> DataFrame:
+    """All that a version says about a key, in one row. Spark prunes the facts that go unused."""
     images = {"_preimage": PREIMAGE, "_postimage": POSTIMAGE, "_deleted": DELETE}
+    state = f"struct({IS_LIVE} AS live, _row AS row)"
     facts = [
         f"max({TIMESTAMP}) AS {TIMESTAMP}",
         f"bool_or({CHANGE_TYPE} = '{INSERT}') AS _inserts",
         f"bool_or({CHANGE_TYPE} = '{DELETE}') AS _deletes",
-        *(f"first(IF({CHANGE_TYPE} = '{v}', {row}, NULL), true) AS {k}" for k, v in images.items()),
-        f"""max_by(struct({IS_LIVE} AS live, {row} AS row),
-                   nullif({CHANGE_TYPE}, '{PREIMAGE}')) AS _state""",
+        *(f"first(IF({CHANGE_TYPE} = '{v}', _row, NULL), true) AS {k}" for k, v in images.items()),
+        f"max_by({state}, nullif({CHANGE_TYPE}, '{PREIMAGE}')) AS _state",
     ]
-    return feed.groupBy(quote(key), VERSION).agg(*map(F.expr, facts))
+    return packed.groupBy(quote(key), VERSION).agg(*map(F.expr, facts))

@@ -9,13 +9,14 @@ from freshjoin.functions.compare import ordinal
 from freshjoin.functions.sql_text import quote
 
 
-def cluster_rows(rows: DataFrame, by: Sequence[str], files: int) -> DataFrame:
+def cluster_rows(rows: DataFrame, by: Sequence[str], files: int | None = None) -> DataFrame:
     """Sorted partitions of about equal size whose ranges of ``by`` do not overlap.
 
     End ``by`` with a unique column where values repeat, so that a hot value can span files.
     """
     columns = [quote(name) for name in by]
-    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+    cut = rows.repartitionByRange(files, *columns) if files else rows.repartitionByRange(*columns)
+    return cut.sortWithinPartitions(*columns)
 
 
 def with_z_value(rows: DataFrame, by: Sequence[str], name: str = "z_value") -> DataFrame:

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.periods import utc_day
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import SIDE, TIMESTAMP, drop_preimages, stack_sides
-from freshjoin.operators.skew import key_hash
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -16,8 +15,8 @@ REGISTER_BITS = 14
 QUANTILE_SKETCH_SIZE = 4_096
 # A share measured on this many keys has a standard error of at most 0.4%.
 PROBE_KEYS = 16_384
-# Sketches are merged in this many groups first, so that no task merges one from every task.
-MERGE_GROUPS = 256
+# One task merges the sketches of all scan tasks, so a scan is split into no more than these.
+MAX_SKETCHES = 8_192
 
 
 def changed_keys_per_day(feeds: Sequence[DataFrame], key: str) -> DataFrame:
@@ -25,7 +24,7 @@ def changed_keys_per_day(feeds: Sequence[DataFrame], key: str) -> DataFrame:
     daily = (
         drop_preimages(stack_sides(feeds, key))
         .groupBy(SIDE, F.expr(f"{utc_day(TIMESTAMP)} AS change_day"))
-        .agg(F.expr(f"hll_sketch_agg({key_hash(key)}, {REGISTER_BITS}) AS _keys"))
+        .agg(F.expr(f"hll_sketch_agg(xxhash64({quote(key)}), {REGISTER_BITS}) AS _keys"))
     )
     so_far = f"OVER (PARTITION BY {SIDE} ORDER BY change_day ROWS UNBOUNDED PRECEDING)"
     return daily.selectExpr(
@@ -39,11 +38,9 @@ def changed_keys_per_day(feeds: Sequence[DataFrame], key: str) -> DataFrame:
 def key_boundaries(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """The values of an integer key that cut the rows into ``parts`` runs of about equal size."""
     shares = ", ".join(f"{k / parts}D" for k in range(1, parts))
-    sketches = _in_merge_groups(rows).agg(
-        F.expr(f"kll_sketch_agg_bigint({quote(key)}, {QUANTILE_SKETCH_SIZE}) AS _sketch")
-    )
     return (
-        sketches.selectExpr(f"kll_merge_agg_bigint(_sketch, {QUANTILE_SKETCH_SIZE}) AS _sketch")
+        rows.coalesce(MAX_SKETCHES)
+        .selectExpr(f"kll_sketch_agg_bigint({quote(key)}, {QUANTILE_SKETCH_SIZE}) AS _sketch")
         .where("kll_sketch_get_n_bigint(_sketch) > 0")
         .selectExpr(f"posexplode(kll_sketch_get_quantile_bigint(_sketch, array({shares})))")
         .selectExpr("pos + 1 AS k", "col AS boundary_id")
@@ -57,17 +54,13 @@ def refresh_size(feed: DataFrame, other: DataFrame, key: str) -> DataFrame:
     rate follows the number of changed keys, which keeps the estimate good even when the other
     side is a million times larger.
     """
-    hashes = drop_preimages(feed).selectExpr(f"{key_hash(key)} AS _hash")
-    sketches = _in_merge_groups(hashes).agg(F.expr(f"hll_sketch_agg(_hash, {REGISTER_BITS}) AS _keys"))
-    changed = sketches.selectExpr("hll_sketch_estimate(hll_union_agg(_keys))").first()[0]
+    hashes = drop_preimages(feed).selectExpr(f"xxhash64({quote(key)}) AS _hash")
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(_hash, {REGISTER_BITS}))"
+    changed = hashes.coalesce(MAX_SKETCHES).selectExpr(estimate).first()[0]
     probed = f"_hash <= {min(2**64 * PROBE_KEYS // max(changed, 1), 2**64 - 1) - 2**63}L"
-    partners = other.selectExpr(f"{key_hash(key)} AS _hash", "true AS _found").where(probed)
+    partners = other.selectExpr(f"xxhash64({quote(key)}) AS _hash", "true AS _found").where(probed)
     probes = hashes.where(probed).distinct().join(partners.distinct(), "_hash", "left")
     return probes.selectExpr(
         f"{changed}L AS changed_ids",
         f"{changed}L * count(_found) DIV greatest(count(*), 1) AS joined_ids",
     )
-
-
-def _in_merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS _group").groupBy("_group")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from freshjoin.operators.changes import (
     BY_VERSION,
     CHANGE_TYPE,
     DELETE,
+    FEED_COLUMNS,
     INSERT,
     IS_LIVE,
     PREIMAGE,
@@ -23,17 +24,16 @@ from freshjoin.operators.changes import (
     current_rows,
     differing,
     drop_preimages,
-    latest_changes,
+    latest_per_key,
     pairs_to_changes,
     payload_columns,
     strip_change_columns,
     with_load,
 )
 from freshjoin.operators.joins import join_sides, joined_columns
-from freshjoin.operators.timeline import Timeline, following, previous, sum_before
+from freshjoin.operators.timeline import Timeline, along_each_key, following, previous, sum_before
 
 LOAD_VERSION = 0
-EARLIEST = -(2**63)
 
 
 class Tracked(NamedTuple):
@@ -73,7 +73,7 @@ def net_changes(table: Tracked, key: str, since_version: int) -> DataFrame:
             F.expr(f"max_by({state}, {order}) AS after"),
         )
     )
-    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    change = "IF(before IS NULL, 'insert', IF(after IS NULL, 'delete', 'update'))"
     return differing(pairs).selectExpr(quote(key), f"{change} AS change", "before", "after")
 
 
@@ -105,15 +105,18 @@ def row_history(table: Tracked, key: str, slice_rows: int | None = None) -> Data
     Loaded rows start at version 0, so the feed's versions must be positive. ``valid_to`` is null
     for a current row, and a delete leaves a gap.
     """
-    changes = latest_changes(table.feed.drop(TIMESTAMP), [key, VERSION], [CHANGE_TYPE])
+
+    def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.scan(events, valid_to=following(VERSION))
+            .where(IS_LIVE)
+            .selectExpr(*map(quote, table.load.columns), f"{VERSION} AS valid_from", "valid_to")
+        )
+
     loaded = table.load.selectExpr("*", f"{LOAD_VERSION}L AS {VERSION}")
-    events = loaded.unionByName(changes, allowMissingColumns=True)
-    timeline = Timeline.fit(table.feed, key, [VERSION], slice_rows)
-    return (
-        timeline.scan(events, valid_to=following(VERSION))
-        .where(IS_LIVE)
-        .selectExpr(*map(quote, table.load.columns), f"{VERSION} AS valid_from", "valid_to")
-    )
+    rows = with_load(loaded, table.feed.drop(TIMESTAMP))
+    fold = partial(latest_per_key, key=[key, VERSION], order=[CHANGE_TYPE])
+    return along_each_key(rows, key, [VERSION], fold, walk, slice_rows)
 
 
 def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = None) -> DataFrame:
@@ -123,30 +126,26 @@ def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = N
     and null before the first cut; ``valid_to`` is exclusive and null after the last. All sides
     share one timeline, so the periods of a key are never joined with each other.
     """
-    feeds = reduce(DataFrame.union, (t.feed.selectExpr(quote(key), TIMESTAMP) for t in tables))
-    timeline = Timeline.fit(feeds, key, [_micros(TIMESTAMP)], slice_rows)
-    states = [f"_state{index}" for index in range(len(tables))]
-    periods = timeline.scan(
-        _states_per_period(tables, key, TIMESTAMP, TIMESTAMP),
-        valid_to=following(TIMESTAMP),
-        **{f"{state}_before": previous(state) for state in states},
-    ).withColumns({state: F.coalesce(state, f"{state}_before") for state in states})
-    joined = periods.selectExpr("*", f"{_joined_row(tables, key, states)} AS _row").drop(
-        *states, *(f"{state}_before" for state in states)
-    )
-    counted = joined.selectExpr("*", "CAST(_row IS NOT NULL AS INT) AS _held")
-    payload = joined_columns([t.load for t in tables], key)[1:]
-    return (
-        timeline.scan(counted, _earlier=sum_before("_held"))
-        .where("_row IS NOT NULL")
-        .selectExpr(
+    sides = _Sides(tables, key)
+
+    def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        periods = (
+            timeline.scan(events, valid_to=following(TIMESTAMP), **sides.earlier_states)
+            .selectExpr("*", f"{sides.joined_after} AS _row")
+            .drop(*sides.states, *sides.earlier_states)
+            .selectExpr("*", "IF(_row IS NULL, 0, 1) AS _held")
+        )
+        numbered = timeline.scan(periods, _earlier=sum_before("_held")).where("_held = 1")
+        return numbered.selectExpr(
             quote(key),
             "_earlier + 1 AS period_no",
             f"{TIMESTAMP} AS valid_from",
             "valid_to",
-            *(f"_row.{quote(name)}" for name in payload),
+            "_row.*",
         )
-    )
+
+    fold = partial(sides.fold, by=[TIMESTAMP])
+    return along_each_key(sides.changes(), key, [TIMESTAMP], fold, walk, slice_rows)
 
 
 def daily_join_changes(tables: Sequence[Tracked], key: str) -> DataFrame:
@@ -155,17 +154,16 @@ def daily_join_changes(tables: Sequence[Tracked], key: str) -> DataFrame:
     Changes are reduced to one row per key and day first, so even a hot key's window holds no
     more rows than the feeds have days.
     """
-    by_day = f"OVER (PARTITION BY {quote(key)} ORDER BY change_day"
-    so_far = f"{by_day} ROWS UNBOUNDED PRECEDING)"
-    states = [f"_state{index}" for index in range(len(tables))]
+    sides = _Sides(tables, key)
+    dated = sides.changes().selectExpr("*", f"{utc_day(TIMESTAMP)} AS change_day")
     pairs = (
-        _states_per_period(tables, key, utc_day(TIMESTAMP), "change_day")
-        .withColumns({state: F.expr(f"last({state}, true) {so_far}") for state in states})
-        .selectExpr(quote(key), "change_day", f"{_joined_row(tables, key, states)} AS after")
-        .selectExpr("change_day", f"lag(after) {by_day}) AS before", "after")
+        Timeline(key, ["change_day"])
+        .scan(sides.fold(dated, by=["change_day"]), **sides.earlier_states)
         .where("change_day IS NOT NULL")
+        .selectExpr("*", f"{sides.joined_before} AS before", f"{sides.joined_after} AS after")
     )
-    return pairs_to_changes(differing(pairs), keep=["change_day"])
+    changes = pairs_to_changes(differing(pairs), keep=[key, "change_day"])
+    return changes.selectExpr(quote(key), f"* EXCEPT ({quote(key)})")
 
 
 def join_changes_as_of(
@@ -176,64 +174,68 @@ def join_changes_as_of(
     A change of the other table at the same instant counts. The two are merged into one timeline
     instead of being joined, which would pair every change of a key with every state of it.
     """
-    changes = drop_preimages(feed)
-    # States have no version, which puts them ahead of the changes of the same instant.
-    order = [_micros(TIMESTAMP), f"CAST({VERSION} IS NOT NULL AS BIGINT)", f"zeroifnull({VERSION})"]
-    moments = changes.select(quote(key), TIMESTAMP, VERSION).unionByName(
-        other.feed.select(quote(key), TIMESTAMP), allowMissingColumns=True
-    )
-    events = changes.dropDuplicates([key, *BY_VERSION]).unionByName(
-        _states_per_period([other], key, TIMESTAMP, TIMESTAMP), allowMissingColumns=True
+    partner = _Sides([other], key)
+    changes = drop_preimages(feed).selectExpr(
+        quote(key), *FEED_COLUMNS, f"{struct_of(payload_columns(feed, key))} AS _change"
     )
-    return (
-        Timeline.fit(moments, key, order, slice_rows)
-        .scan(events, _partner=previous("_state0"))
-        .where(f"{VERSION} IS NOT NULL AND _partner.live")
-        .selectExpr(
-            *map(quote, [key, *payload_columns(feed, key)]),
-            *(f"_partner.row.{quote(name)}" for name in payload_columns(other.load, key)),
-            CHANGE_TYPE,
-            VERSION,
-            TIMESTAMP,
+
+    def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.scan(events, **partner.earlier_states)
+            .selectExpr("*", f"{partner.joined_before} AS _partner")
+            .where("_change IS NOT NULL AND _partner IS NOT NULL")
+            .selectExpr(quote(key), "_change.*", "_partner.*", *FEED_COLUMNS)
         )
-    )
+
+    # The partner's rows have no version here, which puts them ahead of the same instant's changes.
+    rows = changes.unionByName(partner.changes(), allowMissingColumns=True)
+    fold = partial(partner.fold, by=BY_TIME, also=["first(_change) AS _change"])
+    return along_each_key(rows, key, [TIMESTAMP, VERSION], fold, walk, slice_rows)
 
 
 def _committed_by(feed: DataFrame, instant: datetime) -> DataFrame:
     return feed.where(F.col(TIMESTAMP) <= instant)
 
 
-def _micros(instant: str) -> str:
-    """An instant as a bigint, with the null of a loaded row before everything else."""
-    return f"coalesce(unix_micros({instant}), {EARLIEST}L)"
-
+class _Sides:
+    """Several tables on one timeline, with a state column for each.
 
-def _states_per_period(tables: Sequence[Tracked], key: str, period: str, name: str) -> DataFrame:
-    """One row per key and period, where ``_state<i>`` is how table ``i`` ends that period.
-
-    A state is ``(live, row)``, or null if the table did not change the key then. The loads form
-    the period null.
+    A state is ``(live, row)``, or null in an event that did not change the key in that table.
     """
-    events = [
-        with_load(*table).selectExpr(
-            quote(key),
-            f"{period} AS {name}",
-            f"{struct_of(BY_TIME)} AS _order{index}",
-            f"struct({IS_LIVE} AS live, {struct_of(table.load.columns)} AS row) AS _state{index}",
+
+    def __init__(self, tables: Sequence[Tracked], key: str):
+        joined_columns([table.load for table in tables], key)
+        self.tables = tables
+        self.key = key
+        self.states = {f"_state{i}": payload_columns(t.load, key) for i, t in enumerate(tables)}
+        self.earlier_states = {f"{state}_before": previous(state) for state in self.states}
+        self.joined_before = self._joined("{0}_before")
+        self.joined_after = self._joined("coalesce({0}, {0}_before)")
+
+    def changes(self) -> DataFrame:
+        """All loaded rows and changes, with their time, which is null for a loaded row."""
+        rows = (
+            with_load(*table).selectExpr(
+                quote(self.key),
+                TIMESTAMP,
+                f"{struct_of(BY_TIME)} AS {state}_order",
+                f"struct({IS_LIVE} AS live, {struct_of(payload)} AS row) AS {state}",
+            )
+            for table, (state, payload) in zip(self.tables, self.states.items())
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+
+    def fold(self, rows: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+        """One event per key and group, with the state in which the group leaves each table."""
+        last = (f"max_by({state}, {state}_order) AS {state}" for state in self.states)
+        return rows.groupBy(quote(self.key), *by).agg(*map(F.expr, [*last, *also]))
+
+    def _joined(self, template: str) -> str:
+        """SQL for the join's payload as a struct, or null unless every table holds the key."""
+        fields = (
+            f"{template.format(state)}.row.{quote(name)} AS {quote(name)}"
+            for state, payload in self.states.items()
+            for name in payload
         )
-        for index, table in enumerate(tables)
-    ]
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
-    last = (F.expr(f"max_by(_state{i}, _order{i}) AS _state{i}") for i in range(len(tables)))
-    return merged.groupBy(quote(key), name).agg(*last)
-
-
-def _joined_row(tables: Sequence[Tracked], key: str, states: Sequence[str]) -> str:
-    """SQL for the join's row as a struct, or null unless every table holds the key."""
-    fields = [
-        f"{state}.row.{quote(name)} AS {quote(name)}"
-        for state, table in zip(states, tables)
-        for name in payload_columns(table.load, key)
-    ]
-    held = " AND ".join(f"{state}.live" for state in states)
-    return f"IF({held}, struct({', '.join([quote(key), *fields])}), NULL)"
+        held = " AND ".join(f"{template.format(state)}.live" for state in self.states)
+        return f"IF({held}, struct({', '.join(fields)}), NULL)"

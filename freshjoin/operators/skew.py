@@ -4,11 +4,13 @@ A sample only decides how the work is divided. Results never depend on it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.sql_text import is_among, quote
+from freshjoin.functions.compare import ordinal
+from freshjoin.functions.sql_text import quote
 
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 4_096
@@ -16,14 +18,28 @@ SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 64
 
 
-def hot_key_borders(
+class Cut(NamedTuple):
+    """A place where the rows of a hot key are cut, as a value of ``position``."""
+
+    key: object
+    border: list[int]
+
+
+def position(rows: DataFrame, key: str, order: Sequence[str]) -> str:
+    """SQL for an ``array<bigint>`` that sorts each key's rows like ``order``, with nulls first."""
+    parts = [f"xxhash64({quote(key)})"]
+    for name in order:
+        parts += [f"IF({quote(name)} IS NULL, 0L, 1L)", f"zeroifnull({ordinal(rows.schema[name])})"]
+    return f"array({', '.join(parts)})"
+
+
+def find_cuts(
     rows: DataFrame, key: str, order: Sequence[str] = (), slice_rows: int | None = None
-) -> list[list[int]]:
-    """Where to cut the rows of hot keys into slices of about ``slice_rows`` rows.
+) -> list[Cut]:
+    """Where to cut the rows of hot keys, along ``order``, into slices of about ``slice_rows``.
 
-    Each border is the key's hash followed by the values of the bigint expressions in ``order``.
-    A key with fewer rows than a slice has none. The default slice is half a shuffle partition,
-    and there are never more than ``MAX_SLICES`` slices, which bounds the result.
+    A key with fewer rows than a slice gets no cut. The default slice is half a shuffle
+    partition, and there are never more than ``MAX_SLICES`` slices, which bounds the result.
     """
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,40 +48,42 @@ def hot_key_borders(
     if total <= slice_rows:
         return []
     quota = min(SAMPLES_PER_SLICE, slice_rows)
-    ranked = (
-        rows.selectExpr(f"{position(key, order)} AS border")
+    cuts = (
+        rows.selectExpr(f"{quote(key)} AS key", f"{position(rows, key, order)} AS border")
         .sample(quota / slice_rows, seed=0)
-        .selectExpr("border", "row_number() OVER (PARTITION BY border[0] ORDER BY border) AS n")
+        .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY border) AS n")
+        .where(f"key IS NOT NULL AND n % {quota} = 0")
     )
-    return sorted(row.border for row in ranked.where(f"n % {quota} = 0").collect())
+    return [Cut(row.key, row.border) for row in cuts.collect()]
 
 
-def key_hash(key: str) -> str:
-    """SQL for the bigint that stands for a key of any type in a border."""
-    return f"xxhash64({quote(key)})"
+def hot_keys(rows: DataFrame, key: str, slice_rows: int | None = None) -> list:
+    """The keys that have more rows than one task should get."""
+    return keys_of(find_cuts(rows, key, slice_rows=slice_rows))
 
 
-def position(key: str, order: Sequence[str]) -> str:
-    """SQL for a row's place among the borders."""
-    return f"array({', '.join([key_hash(key), *order])})"
+def keys_of(cuts: Sequence[Cut]) -> list:
+    """The distinct keys that some cuts belong to."""
+    return list({cut.border[0]: cut.key for cut in cuts}.values())
 
 
-def hot_keys(rows: DataFrame, key: str, slice_rows: int | None = None) -> list[int]:
-    """The hashes of the keys that have more rows than one task should get."""
-    return sorted({border[0] for border in hot_key_borders(rows, key, slice_rows=slice_rows)})
+def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others. Both filters reach the Parquet scan."""
+    column = F.col(quote(key))
+    is_hot = column.isin(list(hot))
+    return rows.where(is_hot), rows.where(column.isNull() | ~is_hot)
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, key: str, hot: Sequence[int], how: str = "inner"
+    many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a side that has one row per key, leaving the rows of hot keys where they are.
 
     Their partners are broadcast instead. These are at most one row per entry of ``hot``, as
     found by ``hot_keys``. All other rows take an ordinary join. ``how`` is any join that keeps
-    no unmatched rows of ``one``. The key must have the same type on both sides.
+    no unmatched rows of ``one``.
     """
     if not hot:
         return many.join(one, key, how)
-    is_hot = is_among(key_hash(key), hot)
-    crowded = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, how)
-    return crowded.union(many.where(f"NOT {is_hot}").join(one, key, how))
+    (crowded, spread), (partners, others) = split_hot(many, key, hot), split_hot(one, key, hot)
+    return crowded.join(F.broadcast(partners), key, how).union(spread.join(others, key, how))

@@ -1,21 +1,21 @@
 """Window functions along each key's history that hold up when one key owns a third of the rows.
 
-``OVER (PARTITION BY key ORDER BY time)`` sorts a key's whole history in one task. Here the
-history of a hot key is cut into slices of time. Each slice is windowed by itself, and what it
-needs from the other slices comes from a summary with one row per slice.
+``OVER (PARTITION BY key ORDER BY time)`` sorts a key's whole history in one task. Ordinary keys
+take just that path, in a single shuffle. The history of a hot key is cut into slices of time
+instead. Each slice is windowed by itself, and what it needs from the other slices comes from a
+summary with one row per slice.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.compare import count_borders_up_to
-from freshjoin.functions.sql_text import is_among, quote
-from freshjoin.operators.skew import hot_key_borders, key_hash, position
+from freshjoin.functions.sql_text import column_list, quote
+from freshjoin.operators.skew import find_cuts, keys_of, position, split_hot
+from freshjoin.sources.scratch import checkpointed
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -35,7 +35,7 @@ class Look:
 
 
 def previous(column: str) -> Look:
-    """The last non-null value among the key's earlier rows."""
+    """The last non-null value among the key's earlier events."""
     return Look(
         column,
         window=f"last({column}, true) OVER ({{rows}} {EARLIER_ROWS})",
@@ -44,12 +44,12 @@ def previous(column: str) -> Look:
 
 
 def following(column: str) -> Look:
-    """The value in the key's next row. Only a key's first row may hold a null."""
+    """The value in the key's next event. Only a key's first event may hold a null."""
     return Look(column, f"lead({column}) OVER ({{rows}})", f"min_by({column}, _position)")
 
 
 def sum_before(column: str) -> Look:
-    """The sum over the key's earlier rows, or 0."""
+    """The sum over the key's earlier events, or 0."""
     return Look(
         column,
         window=f"zeroifnull(sum({column}) OVER ({{rows}} {EARLIER_ROWS}))",
@@ -60,52 +60,62 @@ def sum_before(column: str) -> Look:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order of each key's rows, with the borders at which hot keys are cut.
-
-    ``order`` holds non-null bigint SQL expressions.
-    """
+    """The events of each key in ascending ``order``, with nulls first."""
 
     key: str
     order: Sequence[str]
-    borders: Sequence[Sequence[int]]
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, key: str, order: Sequence[str], slice_rows: int | None = None
-    ) -> Timeline:
-        """Choose borders from rows that are cheap to scan and shaped like the events."""
-        return cls(key, order, hot_key_borders(rows, key, order, slice_rows))
+    def scan(self, events: DataFrame, **looks: Look) -> DataFrame:
+        """Add one column per look. Keep all columns of the result for a further scan."""
+        return events.selectExpr("*", *_windows(looks, [self.key], self.order))
+
+
+class SlicedTimeline(Timeline):
+    """The same for events that carry their ``_position`` and the number of their ``_slice``."""
 
     def scan(self, events: DataFrame, **looks: Look) -> DataFrame:
-        """Add one column per look, with the values that a plain window per key would give."""
-        key = quote(self.key)
-        if not self.borders:
-            return events.selectExpr("*", *_windows(looks, [key], self.order))
-
-        is_hot = is_among(key_hash(self.key), {border[0] for border in self.borders})
-        place = position(self.key, self.order)
-        if "_slice" not in events.columns:
-            found = count_borders_up_to(place, self.borders)
-            events = events.selectExpr("*", f"IF({is_hot}, {found}, 0) AS _slice")
-
-        summaries = (
-            events.where(is_hot)
-            .selectExpr("*", f"{place} AS _position")
-            .groupBy(key, "_slice")
-            .agg(*(F.expr(f"{look.summary} AS {look.column}") for look in looks.values()))
+        """Add one column per look, with the values that one window per key would give."""
+        slices = [self.key, "_slice"]
+        summaries = events.groupBy(*map(quote, slices)).agg(
+            *(F.expr(f"{look.summary} AS {look.column}") for look in looks.values())
         )
-        outside = {f"_outside_{name}": look for name, look in looks.items()}
-        carried = summaries.selectExpr(key, "_slice", *_windows(outside, [key], ["_slice"]))
-        inside = events.selectExpr("*", *_windows(looks, [key, "_slice"], self.order))
-        # At most two summary rows exist per border, and the borders are bounded.
-        both = inside.join(F.broadcast(carried), [self.key, "_slice"], "left")
+        across = {f"_outside_{name}": look for name, look in looks.items()}
+        carried = _windows(across, [self.key], ["_slice"])
+        outside = summaries.selectExpr(*map(quote, slices), *carried)
+        inside = events.selectExpr("*", *_windows(looks, slices, self.order))
         merged = (
             f"{look.merge.format(inside=name, outside=f'_outside_{name}')} AS {name}"
             for name, look in looks.items()
         )
+        # There are at most two summary rows per cut, and the number of cuts is bounded.
+        both = inside.join(F.broadcast(outside), slices)
         return both.selectExpr(*map(quote, events.columns), *merged)
 
 
+def along_each_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
+    walk: Callable[[DataFrame, Timeline], DataFrame],
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Compute ``walk(fold(rows), timeline)`` for all keys, hot or not.
+
+    ``fold`` groups raw rows into events by the key, the ``order`` columns and perhaps more, which
+    also removes copies. Order columns are integers, dates or instants.
+    """
+    cuts = find_cuts(rows, key, order, slice_rows)
+    hot, ordinary = split_hot(rows, key, keys_of(cuts)) if cuts else (None, rows)
+    walked = walk(fold(ordinary.repartition(quote(key))), Timeline(key, order))
+    if not cuts:
+        return walked
+    slice_no = count_borders_up_to("_position", [cut.border for cut in cuts])
+    events = fold(hot).selectExpr("*", f"{position(rows, key, order)} AS _position")
+    sliced = checkpointed(events.selectExpr("*", f"{slice_no} AS _slice"))
+    return walked.union(walk(sliced, SlicedTimeline(key, order)))
+
+
 def _windows(looks: dict[str, Look], partition: Sequence[str], order: Sequence[str]) -> list[str]:
-    rows = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+    rows = f"PARTITION BY {column_list(partition)} ORDER BY {column_list(order)}"
     return [f"{look.window.format(rows=rows)} AS {name}" for name, look in looks.items()]

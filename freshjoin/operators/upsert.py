@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshjoin.errors import InvalidRowsError, SchemaMismatchError
-from freshjoin.functions.sql_text import Key, any_null, key_columns, quote, string_literal
+from freshjoin.errors import SchemaMismatchError
+from freshjoin.functions.sql_text import Key, key_columns, quote, string_literal
 from freshjoin.operators.changes import latest_per_key, pair_rows
+from freshjoin.operators.keys import check_key
 
 # The most decimal digits that always fit each integer type.
 SAFE_DIGITS = {T.ByteType: 2, T.ShortType: 4, T.IntegerType: 9, T.LongType: 18}
@@ -47,20 +47,9 @@ def fits(rows: DataFrame, target: T.StructType, *, labels: bool = False) -> dict
 
 def check_batch(rows: DataFrame, target: T.StructType, key: Key) -> None:
     """Refuse a batch with a missing column, a null or repeated key, or an unfit value."""
-    key = key_columns(key)
     fitting = " AND ".join(fits(rows, target).values()) or "true"
-    found = (
-        rows.groupBy(*map(quote, key))
-        .agg(F.expr("count(*) AS _copies"), F.expr(f"count_if(NOT ({fitting})) AS _unfit"))
-        .selectExpr(
-            f"count_if({any_null(key)}) AS null_keys",
-            "count_if(_copies > 1) AS repeated_keys",
-            "sum(_unfit) AS unfit_rows",
-        )
-        .first()
-    )
-    if any(found):
-        raise InvalidRowsError(f"the batch cannot be merged on {key}: {found.asDict()}")
+    typed = conform(rows.selectExpr("*", f"{fitting} AS _fits"), target, keep=["_fits"])
+    check_key(typed, key, is_valid="_fits")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Key) -> DataFrame:

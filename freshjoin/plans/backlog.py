@@ -59,9 +59,10 @@ def catch_up(
 def _next_round(versions: DataFrame, after: int | None, budget: int) -> Entry | None:
     """The next run of versions within the budget, found in Spark so that no list is collected."""
     pending = versions if after is None else versions.where(f"{VERSION} > {after}")
-    first = pending.selectExpr(f"min(struct({VERSION}, through - size AS done))").first()[0]
-    if first is None:
+    start = pending.selectExpr(f"min(struct({VERSION}, through - size))").first()[0]
+    if start is None:
         return None
-    fitting = pending.where(f"through <= {first.done + budget} OR {VERSION} = {first[VERSION]}")
+    first, done = start
+    fitting = pending.where(f"through <= {done + budget} OR {VERSION} = {first}")
     last, through = fitting.selectExpr(f"max({VERSION})", "max(through)").first()
-    return {"first_version": first[VERSION], "last_version": last, "n_changes": through - first.done}
+    return {"first_version": first, "last_version": last, "n_changes": through - done}

@@ -7,7 +7,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.sql_text import quote, struct_of
+from freshjoin.functions.sql_text import struct_of
 from freshjoin.operators.clustering import cluster_rows, with_z_value
 from freshjoin.plans.source import Source
 from freshjoin.sources import catalog
@@ -39,7 +39,8 @@ def cluster_table(name: str, by: Sequence[str], home: Folder) -> DataFrame:
 
 def write_z_ordered(table: Folder, by: Sequence[str], row_key: str, folder: Folder) -> DataFrame:
     """Copy a table to a new folder in Z-order, so that a filter on any of ``by`` skips files."""
-    return write_clustered(with_z_value(table.read(), by), ["z_value", row_key], folder, table.size())
+    rows = with_z_value(table.read(), by)
+    return write_clustered(rows, ["z_value", row_key], folder, table.size())
 
 
 def with_file_numbers(clustered: DataFrame) -> DataFrame:
@@ -80,11 +81,8 @@ def recluster_ranges(table: KeyedTable, ranges: Sequence[int] | None = None) ->
     decayed = snapshot(range_health(table, ranges).where("decayed"))
     numbers, size = decayed.selectExpr("collect_set(range_no)", "sum(bytes)").first()
     if numbers:
-        rows = table.files.read(numbers).repartitionByRange(
-            max(len(numbers), math.ceil(size / TARGET_FILE_BYTES)),
-            RANGE,
-            *map(quote, table.place_columns),
-        )
+        files = math.ceil(size / TARGET_FILE_BYTES)
+        rows = cluster_rows(table.files.read(numbers), [RANGE, *table.place_columns], files)
         table.rewrite_ranges(numbers, rows)
     after = range_health(table, numbers).selectExpr(
         "range_no", "files AS files_after", "bytes AS bytes_after"

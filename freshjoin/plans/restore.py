@@ -9,7 +9,7 @@ from freshjoin.plans.source import Source
 from freshjoin.sources.scratch import snapshot
 
 
-def restore(source: Source, version: int, feed: DataFrame | None = None) -> DataFrame:
+def restore_source(source: Source, version: int, feed: DataFrame | None = None) -> DataFrame:
     """Take back everything after a version, as one new version that views can follow.
 
     ``feed`` holds the changes that led to the stored rows; by default it is the source's own.

@@ -7,11 +7,10 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError
-from freshjoin.functions.sql_text import is_among, quote
+from freshjoin.functions.sql_text import is_among
 from freshjoin.operators import deliveries as raw_rows
 from freshjoin.operators.changes import (
     CHANGE_TYPE,
@@ -21,7 +20,6 @@ from freshjoin.operators.changes import (
     VERSION,
     capture_changes,
     changes_between,
-    drop_preimages,
     latest_changes,
     live_rows,
 )
@@ -30,10 +28,10 @@ from freshjoin.operators.upsert import check_batch, conform
 from freshjoin.sources.feed import ChangeFeed, PublishedFeed, feed_schema
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Entry, Journal
-from freshjoin.sources.layout import Extract, check_extract
+from freshjoin.sources.layout import Extract
 from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.scratch import staged
-from freshjoin.sources.table import KeyedTable, scopes_of
+from freshjoin.sources.table import KeyedTable, Merge
 from freshjoin.streaming.replica import Replica
 
 FIRST_CHANGE_VERSION = 2
@@ -130,10 +128,7 @@ class Source:
     def cluster(self, ranges: int | None = None) -> None:
         """Rewrite the table in a layout fitted to its present keys. No change is published."""
         self.recover()
-        table = self.table
-        table.overwrite(
-            check_extract(table.read(), table.key, cluster_on=table.layout.column, ranges=ranges)
-        )
+        self.table.cluster(ranges)
         self.record("cluster")
 
     def catch_up(self) -> None:
@@ -196,7 +191,7 @@ class Source:
             self._commit(changes.selectExpr("*", f"{number}L AS {VERSION}"), [number], operation)
 
     def recover(self, offered: Sequence[int] = ()) -> None:
-        """Merge what a stopped job published. ``offered`` names versions that may have had no rows."""
+        """Merge what a stopped job published, along with any empty ``offered`` versions in it."""
         merged = self.version
         for last in self._captured.publications()[-1:]:
             if merged is None or last > merged:
@@ -219,7 +214,7 @@ class Source:
         )
 
     def _unmerged(self, versions: Sequence[int]) -> list[int]:
-        """Those of the versions that are still to be written. One that was passed over is refused."""
+        """The versions that are still to be written. One that was passed over is refused."""
         self._require_writable()
         self.recover(versions)
         merged = self.version
@@ -230,7 +225,7 @@ class Source:
             if not missing:
                 break
         if missing:
-            raise OutOfDateError(f"versions {sorted(missing)} come after version {merged} was merged")
+            raise OutOfDateError(f"too late for versions {sorted(missing)}: {merged} is merged")
         return pending
 
     def _upsert(
@@ -263,23 +258,22 @@ class Source:
 
     def _merge(self, changes: DataFrame, versions: Sequence[int], operation: str) -> None:
         table = self.table
-        tally = changes.groupBy(VERSION, CHANGE_TYPE).agg(F.expr("count(*)"))
-        places = changes.selectExpr(*map(quote, table.place_columns))
-        (scope,), tallies = run_together(
-            self.spark, [partial(scopes_of, places, [table]), tally.collect]
-        )
+
+        def merge() -> Merge:
+            rows = live_rows(latest_changes(changes, table.key))
+            return table.replace(table.locate(changes), rows)
+
+        tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
+        merged, tallies = run_together(self.spark, [merge, tally.collect])
         counts = {(version, kind): count for version, kind, count in tallies}
-        versions = sorted({*versions, *(version for version, _ in counts)})
-        newest = latest_changes(changes, table.key) if versions[1:] else drop_preimages(changes)
-        table.replace(scope, live_rows(newest))
-        for version in versions:
+        for version in sorted({*versions, *(version for version, _ in counts)}):
             self.record(
                 operation,
                 version,
                 inserted=counts.get((version, INSERT), 0),
                 updated=counts.get((version, POSTIMAGE), 0),
                 deleted=counts.get((version, DELETE), 0),
-                ranges=scope.ranges,
+                ranges=merged.ranges,
             )
 
     def _require_writable(self) -> None:

@@ -83,10 +83,10 @@ class JoinSpec:
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> JoinSpec:
-        """The join that ``dataclasses.asdict`` described."""
-        summary = stored["summary"] and Summary(**stored["summary"])
+        """The join that ``dataclasses.asdict`` described. Defaults may be left out."""
+        summary = stored.get("summary") and Summary(**stored["summary"])
         sides = [Side(**side) for side in stored["sides"]]
-        return cls(sides, stored["join_col"], stored["columns"], summary)
+        return cls(**{**stored, "sides": sides, "summary": summary})
 
     @property
     def names(self) -> list[str]:

@@ -28,7 +28,6 @@ from freshjoin.operators.changes import (
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
-from freshjoin.sources import catalog
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract, check_extract
@@ -75,18 +74,13 @@ class JoinView:
             spark, [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
         )
 
-        catalog.create_namespace(namespace, root)
         stores = [
             partial(Source.load, root / name, extract, f"{namespace}.{name}", upstreams.get(name))
             for name, extract in zip(spec.names, extracts)
         ]
         sources = dict(zip(spec.names, run_together(spark, stores)))
 
-        properties = {
-            "spec": dataclasses.asdict(spec),
-            "namespace": namespace,
-            "built_from": _load_ids(sources),
-        }
+        properties = {"spec": dataclasses.asdict(spec), "built_from": _load_ids(sources)}
         home, name = root / VIEW_NAME, f"{namespace}.{VIEW_NAME}"
         store_join = partial(KeyedTable.load, home, _full_join(spec, sources), name, properties)
         start_copies = [partial(Replica, s.table) for s in sources.values() if s.is_copy]
@@ -100,7 +94,6 @@ class JoinView:
         """Reopen tables, settings and progress from storage, and register the names again."""
         table = KeyedTable(root / VIEW_NAME)
         sources = {name: Source.open(root / name) for name in table.properties["built_from"]}
-        catalog.create_namespace(table.properties["namespace"], root)
         run_together(root.spark, [table.register, *(s.table.register for s in sources.values())])
         return cls(root, table, sources)
 
@@ -196,7 +189,8 @@ class JoinView:
         stream = key_tail(drop_preimages(source.feed.stream(starting_version)), join_col, bound)
         inputs = {name: other.table.read_by_name() for name, other in self.sources.items()}
         inputs[side] = strip_change_columns(latest_changes(preview(stream), join_col))
-        pending = self.spec.build({n: key_tail(rows, join_col, bound) for n, rows in inputs.items()})
+        tails = {name: key_tail(rows, join_col, bound) for name, rows in inputs.items()}
+        pending = self.spec.build(tails)
         stored = key_tail(self.read(), join_col, bound).selectExpr(
             quote(view_key), f"{struct_of(self.table.schema.names)} AS replaces"
         )
@@ -211,14 +205,12 @@ class JoinView:
         the view's key and a ``problem``: ``missing``, ``stale`` or ``extra``.
         """
         self._reopen_sources()
-        places = [quote(name) for name in self.table.place_columns]
         drift = snapshot(find_drift(self.read(), self.recompute(), self.spec.view_key))
         before, after = (
             drift.where(f"{state} IS NOT NULL").selectExpr(f"{state}.*")
             for state in ("before", "after")
         )
-        (scope,) = scopes_of(before.union(after).selectExpr(*places), [self.table])
-        self._replace(scope, after)
+        self._replace(self.table.locate(before.union(after)), after)
         if self.table.properties["built_from"] != _load_ids(self.sources):
             self.table.set_properties(built_from=_load_ids(self.sources))
         return drift.selectExpr(quote(self.spec.view_key), "problem")
@@ -229,7 +221,8 @@ class JoinView:
         # Until the new rows are in place, a refresh must not build on the old ones.
         self.table.set_properties(built_from=dict.fromkeys(self.sources))
         run_together(self.spark, [partial(self.consume, side, None) for side in self.sources])
-        self.table.overwrite(_full_join(self.spec, self.sources), built_from=_load_ids(self.sources))
+        rebuilt = _full_join(self.spec, self.sources)
+        self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
         self._update_summary()
 
     def _deliver(

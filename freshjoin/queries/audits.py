@@ -1,11 +1,9 @@
 """Checks of the extracts, the feeds and the view."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.operators import audits
-from freshjoin.operators.changes import last_states, strip_change_columns
+from freshjoin.operators.changes import SIDE, last_states, stack_sides, strip_change_columns
 from freshjoin.operators.joins import join_sides
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import KEY, PAIR, Dataset, current_join
@@ -59,8 +57,10 @@ WITH changes AS (
           UNION ALL SELECT 2, id, _commit_version, _change_type FROM table2_feed) GROUP BY ALL)
 SELECT * FROM (
     SELECT side, id, _commit_version, unnest([
-        if('update_preimage' IN types AND 'update_postimage' NOT IN types, 'missing_postimage', NULL),
-        if('update_postimage' IN types AND 'update_preimage' NOT IN types, 'missing_preimage', NULL),
+        if('update_preimage' IN types AND 'update_postimage' NOT IN types,
+           'missing_postimage', NULL),
+        if('update_postimage' IN types AND 'update_preimage' NOT IN types,
+           'missing_preimage', NULL),
         if(list_unique(types) < len(types), 'repeated', NULL),
         if(list_has_all(['insert', 'delete', 'update_preimage', 'update_postimage'], types),
            NULL, 'unknown_type')]) AS problem
@@ -72,11 +72,7 @@ WHERE problem IS NOT NULL
 def feed_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that lack an image, repeated rows and unknown types in the feeds of sides 1 and 2."""
     feeds = Dataset(spark, data_dir).read_all("table1_feed", "table2_feed")
-    findings = (
-        audits.check_pairs(feed, KEY).selectExpr(f"{side} AS side", "*")
-        for side, feed in enumerate(feeds, start=1)
-    )
-    return reduce(DataFrame.union, findings)
+    return audits.check_pairs(stack_sides(feeds, KEY), [SIDE, KEY])
 
 
 FEED_CHAIN_CHECK_SQL = f"""
@@ -85,7 +81,8 @@ WITH feed AS (
         AS with_delete
     FROM table1_feed),
 states AS (
-    SELECT *, lag(_commit_version) OVER (PARTITION BY id ORDER BY {sql.NEWEST_VERSION_FIRST}) AS until
+    SELECT *,
+           lag(_commit_version) OVER (PARTITION BY id ORDER BY {sql.NEWEST_VERSION_FIRST}) AS until
     FROM (SELECT *, -9e18::BIGINT AS _commit_version FROM table1_load
           UNION ALL BY NAME SELECT * FROM feed WHERE {sql.NOT_PREIMAGE})
     QUALIFY _change_type IS DISTINCT FROM 'delete')

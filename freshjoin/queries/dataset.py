@@ -77,7 +77,9 @@ class Dataset:
         catalog.create_namespace(self.namespace, self.root)
         return f"{self.namespace}.{table}"
 
-    def store_table(self, side: str, rows: DataFrame, key: str = KEY, named: bool = False) -> KeyedTable:
+    def store_table(
+        self, side: str, rows: DataFrame, key: str = KEY, named: bool = False
+    ) -> KeyedTable:
         """Store rows as a keyed table without a feed."""
         name = self.table_name(side) if named else None
         return KeyedTable.load(self.root / side, check_extract(rows, key), name)
@@ -90,8 +92,9 @@ class Dataset:
         return source
 
     def store_view(self, spec: JoinSpec, followed: Sequence[str] | None = None) -> JoinView:
-        """Store a view from the loads. The ``followed`` sides, by default all, track their feeds."""
-        feeds = {side: self.location(f"{side}_feed") for side in (spec.names if followed is None else followed)}
+        """Store a view from the loads. The ``followed`` sides, or all, track their feeds."""
+        sides = spec.names if followed is None else followed
+        feeds = {side: self.location(f"{side}_feed") for side in sides}
         return JoinView.create(self.root, self.namespace, spec, self.loads(spec.names), feeds)
 
 

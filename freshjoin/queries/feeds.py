@@ -80,7 +80,7 @@ SELECT * FROM table1_feed WHERE _commit_version >= 2 AND id >= {sql.NEWEST_KEYS_
 
 
 def preview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Side 1's changes to the newest keys, as the view ``table1_preview``, without consuming them."""
+    """Side 1's changes to the newest keys, named ``table1_preview`` and left unconsumed."""
     data = Dataset(spark, data_dir)
     bound = newest_keys_start(data.read("table1_load"))
     stream = data.feed("table1").stream(FIRST_CHANGE_VERSION)
@@ -145,4 +145,5 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _join_stream(data: Dataset, feed: ChangeFeed, other: DataFrame, feed_first: bool) -> DataFrame:
     stream, hot = feed.stream(FIRST_CHANGE_VERSION), hot_keys(feed.read(), KEY)
-    return drain_to_files(join_changes(stream, other, KEY, feed_first=feed_first, hot=hot), data.root)
+    joined = join_changes(stream, other, KEY, feed_first=feed_first, hot=hot)
+    return drain_to_files(joined, data.root)

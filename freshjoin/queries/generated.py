@@ -26,7 +26,8 @@ def maintain_view_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view after a full load, four upserts and four refreshes at ten times the real size."""
     data = Dataset(spark, data_dir)
     keys = _key_space(data)
-    return run_load_test(data.root, data.namespace, keys.size, keys.ratio, DEFAULT_STEPS).view.read()
+    done = run_load_test(data.root, data.namespace, keys.size, keys.ratio, DEFAULT_STEPS)
+    return done.view.read()
 
 
 def tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:

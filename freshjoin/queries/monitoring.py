@@ -24,7 +24,8 @@ REFRESH_BACKLOG_SQL = " UNION ALL ".join(
     f"""
     SELECT {side} AS side, count(*) AS pending_changes,
            count(DISTINCT _commit_version) AS pending_versions,
-           count(DISTINCT {sql.row_key(side)}) AS pending_keys, min(_commit_version) AS first_version,
+           count(DISTINCT {sql.row_key(side)}) AS pending_keys,
+           min(_commit_version) AS first_version,
            min(_commit_timestamp) AS oldest_commit, max(_commit_timestamp) AS newest_commit
     FROM (SELECT DISTINCT {sql.row_key(side)}, {sql.FEED_COLUMNS} FROM table{side}_feed)
     WHERE {sql.NOT_PREIMAGE} AND _commit_timestamp >= {sql.CUTOFF}

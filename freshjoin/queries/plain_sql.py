@@ -43,7 +43,8 @@ def current(side: int, where: str = "true", order: str = NEWEST_VERSION_FIRST) -
     """The side's load with its latest changes applied, deletes included."""
     changes, key = latest(side, where, order), row_key(side)
     return f"""(SELECT * FROM table{side}_load WHERE {key} NOT IN (SELECT {key} FROM {changes})
-        UNION ALL SELECT * EXCLUDE ({FEED_COLUMNS}) FROM {changes} WHERE _change_type <> 'delete')"""
+        UNION ALL
+        SELECT * EXCLUDE ({FEED_COLUMNS}) FROM {changes} WHERE _change_type <> 'delete')"""
 
 
 def good_label(column: str) -> str:
@@ -59,14 +60,15 @@ def is_valid(side: int) -> str:
 def valid(side: int) -> str:
     """The side's valid raw rows, with their labels as ints."""
     return f"""(SELECT id, TRY_CAST(trim(table{side}) AS INT) AS table{side},
-                       TRY_CAST(trim(batch{side}) AS INT) AS batch{side}, random{side}, delivery, seq
+                       TRY_CAST(trim(batch{side}) AS INT) AS batch{side},
+                       random{side}, delivery, seq
                 FROM table{side}_batches WHERE {is_valid(side)})"""
 
 
 def upserted(side: int, where: str = "true") -> str:
     """The side's load after the deliveries that meet a condition."""
     final = f"""(SELECT * EXCLUDE (delivery, seq) FROM {valid(side)} WHERE {where}
-                 QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery DESC, seq DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery DESC, seq DESC) = 1)"""
     return merged(f"table{side}_load", final)
 
 
@@ -86,7 +88,8 @@ def captured(side: int) -> str:
                version AS _commit_version
         FROM steps WHERE version IS NOT NULL
         UNION ALL
-        SELECT {columns}, 'update_preimage', replaced_in FROM steps WHERE replaced_in IS NOT NULL)"""
+        SELECT {columns}, 'update_preimage', replaced_in
+        FROM steps WHERE replaced_in IS NOT NULL)"""
 
 
 def periods(side: int) -> str:

@@ -116,7 +116,9 @@ def filter_key_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_tail(current_join(tables), KEY, newest_keys_start(tables[0].load))
 
 
-SORT_BY_KEY_SQL = f"SELECT *, row_number() OVER (ORDER BY id) AS pos FROM ({JOIN_FULL_SQL}) ORDER BY id"
+SORT_BY_KEY_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY id) AS pos FROM ({JOIN_FULL_SQL}) ORDER BY id
+"""
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from freshjoin.operators import history
 from freshjoin.operators.changes import TIMESTAMP, VERSION, current_rows
 from freshjoin.operators.history import Tracked
 from freshjoin.plans.join_feed import publish_daily_changes
-from freshjoin.plans.restore import restore
+from freshjoin.plans.restore import restore_source
 from freshjoin.plans.source import FIRST_CHANGE_VERSION
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import CUTOFF, KEY, PAIR, Dataset
@@ -77,7 +77,7 @@ def restore_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     ((load, feed),) = data.tracked("table2")
     source = data.store_source("table2", current_rows(load, feed, KEY))
-    return restore(source, history.version_at(feed, CUTOFF), feed).selectExpr(
+    return restore_source(source, history.version_at(feed, CUTOFF), feed).selectExpr(
         KEY, "action", "restored.table2", "restored.batch2", "restored.random2", "was_present"
     )
 

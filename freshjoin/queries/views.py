@@ -34,7 +34,8 @@ REFRESH_VIEW_SQL = upsert_only_refresh_sql(1, "table2_load")
 def refresh_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored join after streaming side 1's changes into it, never removing a row."""
     view = Dataset(spark, data_dir).store_view(PAIR_JOIN, followed=["table1"])
-    return jobs.refresh(spark, view.root, "table1", FIRST_CHANGE_VERSION, KEY, keep_deleted=True).read()
+    view = jobs.refresh(spark, view.root, "table1", FIRST_CHANGE_VERSION, KEY, keep_deleted=True)
+    return view.read()
 
 
 REFRESH_VIEW_RIGHT_SQL = upsert_only_refresh_sql(2, sql.current(1))
@@ -44,7 +45,8 @@ def refresh_view_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from side 2, while side 1's table has moved on without a refresh of its own."""
     view = Dataset(spark, data_dir).store_view(PAIR_JOIN)
     view.source("table1").catch_up()
-    return jobs.refresh(spark, view.root, "table2", FIRST_CHANGE_VERSION, KEY, keep_deleted=True).read()
+    view = jobs.refresh(spark, view.root, "table2", FIRST_CHANGE_VERSION, KEY, keep_deleted=True)
+    return view.read()
 
 
 PREVIEW_REFRESH_SQL = f"""
@@ -79,7 +81,8 @@ def maintain_view(spark: SparkSession, data_dir: str) -> DataFrame:
 MAINTAIN_VIEW_RUN_LOG_SQL = f"""
 WITH steps AS (
     SELECT *, 2 * CAST(delivery AS BIGINT) + side AS step
-    FROM (SELECT delivery, 1 AS side FROM table1_batches UNION SELECT delivery, 2 FROM table2_batches)),
+    FROM (SELECT delivery, 1 AS side FROM table1_batches
+          UNION SELECT delivery, 2 FROM table2_batches)),
 written AS (
     SELECT id, side, step FROM steps
     JOIN (SELECT id, delivery, 1 AS side FROM {sql.valid(1)}
@@ -154,7 +157,8 @@ def repair_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATCH_UP_IN_ROUNDS_SQL = f"""
-WITH RECURSIVE feed AS (SELECT DISTINCT id, _commit_version AS version, _change_type FROM table1_feed),
+WITH RECURSIVE feed AS (
+    SELECT DISTINCT id, _commit_version AS version, _change_type FROM table1_feed),
 versions AS (
     SELECT version, sum(count(*)) OVER (ORDER BY version) AS through, through - count(*) AS done,
            ((SELECT count(*) FROM feed) + 3) // 4 AS budget

@@ -56,7 +56,7 @@ def register_folder(
     folder: Folder,
     schema: StructType,
     *,
-    partition_column: str | None = None,
+    partitioned_by: str | None = None,
     replaces: Folder | None = None,
 ) -> None:
     """Expose a Parquet folder as a named table. Repeating this is harmless; no file changes.
@@ -74,7 +74,7 @@ def register_folder(
         if not movable or known["type"] != "EXTERNAL":
             raise AlreadyExistsError(f"{name} names another table, at {location}")
         spark.sql(f"DROP TABLE {table}")
-    partitioning = f"PARTITIONED BY ({quote(partition_column)})" if partition_column else ""
+    partitioning = f"PARTITIONED BY ({quote(partitioned_by)})" if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
         f"{partitioning} LOCATION {string_literal(folder.qualified)}"

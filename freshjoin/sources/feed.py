@@ -75,13 +75,12 @@ class PublishedFeed(ChangeFeed):
         return folder.read(self.schema) if folder.exists() else self.read().where("false")
 
     def publish(self, changes: DataFrame, last_version: int) -> None:
-        """Add the change rows of one or more versions. They are stamped now unless they have a time."""
+        """Add the change rows of one or more versions, stamped with the present time."""
         if self._folder_of(last_version).exists():
             raise AlreadyExistsError(f"version {last_version} is already in {self.location}")
-        if TIMESTAMP not in changes.columns:
-            changes = changes.selectExpr("*", f"current_timestamp() AS {TIMESTAMP}")
         (
-            changes.selectExpr(*map(quote, self.schema.names), f"{last_version}L AS {LAST_VERSION}")
+            changes.selectExpr("*", f"current_timestamp() AS {TIMESTAMP}")
+            .selectExpr(*map(quote, self.schema.names), f"{last_version}L AS {LAST_VERSION}")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LAST_VERSION)

@@ -27,6 +27,16 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.qualified.rpartition("/")[0])
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would take brackets and stars as wildcards."""

@@ -10,14 +10,16 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from freshjoin.errors import InvalidRowsError, SchemaMismatchError
+from freshjoin.concurrency import run_together
 from freshjoin.functions.compare import ordinal
-from freshjoin.functions.sql_text import Key, any_null, is_among, key_columns, quote
+from freshjoin.functions.sql_text import Key, is_among, key_columns
+from freshjoin.operators.estimates import MAX_SKETCHES
+from freshjoin.operators.keys import check_key
 
 QUANTILES = 64
 ROOM_TO_GROW = 8
@@ -71,7 +73,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class Extract:
-    """Rows with distinct, non-null keys, a layout that suits them and, if known, their number."""
+    """Rows with distinct, non-null keys, and a layout that suits them.
+
+    ``size`` is their number if they have been counted. Rows that have not, such as a join, are
+    taken to be too costly to compute twice.
+    """
 
     rows: DataFrame
     key: Sequence[str]
@@ -82,51 +88,43 @@ class Extract:
 def check_extract(
     rows: DataFrame, key: Key, *, cluster_on: str | None = None, ranges: int | None = None
 ) -> Extract:
-    """Refuse null and repeated keys and fit a layout, in one pass over the key columns.
+    """Refuse null and repeated keys, and fit a layout as ``fit_extract`` does."""
+    fit = partial(fit_extract, rows, key, cluster_on=cluster_on, ranges=ranges)
+    return run_together(rows.sparkSession, [partial(check_key, rows, key), fit])[1]
+
+
+def fit_extract(
+    rows: DataFrame, key: Key, *, cluster_on: str | None = None, ranges: int | None = None
+) -> Extract:
+    """Fit a layout to rows in one pass over their key columns, without a shuffle.
 
     The rows are laid out on ``cluster_on``, by default the first key column, in about
     ``ranges`` ranges, by default ``range_count`` of them.
     """
     key = key_columns(key)
     column = cluster_on or key[0]
-    if missing := {column, *key} - set(rows.columns):
-        raise SchemaMismatchError(f"the rows lack the key columns {sorted(missing)}")
     row_column = next((name for name in key if name != column), column)
     position, row_position = ordinal(rows.schema[column]), ordinal(rows.schema[row_column])
     shares = f"array({', '.join(f'{k / QUANTILES}D' for k in range(QUANTILES + 1))})"
-    found = (
-        rows.groupBy(*map(quote, key))
-        .agg(F.expr("count(*) AS _copies"), F.expr(f"min({position}) AS _position"))
-        .selectExpr(
-            "count(*) AS size",
-            f"count_if({any_null(key)}) AS null_keys",
-            "count_if(_copies > 1) AS repeated_keys",
-            f"percentile_approx(_position, {shares}, 1000) AS quantiles",
-            f"percentile_approx({row_position}, {shares}, 1000) AS row_quantiles",
-        )
-        .first()
-    )
-    if found.null_keys or found.repeated_keys:
-        raise InvalidRowsError(
-            f"{key} is not a key: {found.null_keys} null and {found.repeated_keys} repeated values"
-        )
-
-    ranges = ranges or range_count(found.size)
-    quantiles = found.quantiles or []
-    repeats = Counter(quantiles) if row_column != column and found.size > QUANTILES else {}
+    spreads = (f"percentile_approx({of}, {shares}, 1000)" for of in (position, row_position))
+    size, *found = rows.coalesce(MAX_SKETCHES).selectExpr("count(*)", *spreads).first()
+    quantiles, row_quantiles = (values or [] for values in found)
+
+    ranges = ranges or range_count(size)
+    repeats = Counter(quantiles) if row_column != column and size > QUANTILES else {}
     hot = {value: times for value, times in repeats.items() if times > 1}
     hot_ranges = math.ceil(ranges * sum(hot.values()) / (QUANTILES + 1))
     layout = Layout(
         column=column,
         position=position,
-        width=_width([value for value in quantiles if value not in hot], ranges),
+        width=_width([value for value in quantiles if value not in hot], ranges - hot_ranges),
         slots=ranges * ROOM_TO_GROW,
         row_column=row_column,
         row_position=row_position,
-        row_width=_width(found.row_quantiles or [], max(1, hot_ranges)),
+        row_width=_width(row_quantiles, hot_ranges),
         hot=tuple(hot),
     )
-    return Extract(rows, key, layout, found.size)
+    return Extract(rows, key, layout, size)
 
 
 def range_count(rows: int) -> int:
@@ -144,7 +142,7 @@ def _width(quantiles: Sequence[int], ranges: int) -> int:
     The lower quartile of the spans between quantiles ignores gaps and far outliers, either of
     which would otherwise squeeze most rows into one range.
     """
-    slices = len(quantiles) - 1
+    slices, ranges = len(quantiles) - 1, max(1, ranges)
     if slices < 1:
         return 1
     stride = max(1, slices // ranges)

@@ -1,6 +1,6 @@
 """A Parquet folder partitioned by range number, read and replaced one range at a time."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,7 +34,7 @@ class RangeFolder:
         """
         spark, stored = self.folder.spark, self.stored(ranges)
         if not stored:
-            return no_rows(spark, StructType([*self.schema, FILE] if with_file else self.schema.fields))
+            return no_rows(spark, StructType([*self.schema, FILE]) if with_file else self.schema)
         paths = [self.folder] if ranges is None else map(self._part, stored)
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(path.pattern for path in paths))
@@ -47,7 +47,7 @@ class RangeFolder:
             return self.folder.size()
         return sum(self._part(number).size() for number in self.stored(ranges))
 
-    def write(self, rows: DataFrame, order: Iterable[str], ranges: Collection[int] = ()) -> None:
+    def write(self, rows: DataFrame, ranges: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of the ranges that they fall in, and of ``ranges``.
 
         The rows may be read from those same ranges: a dynamic partition overwrite swaps the
@@ -57,7 +57,6 @@ class RangeFolder:
         written = Observation()
         (
             rows.observe(written, F.expr(f"collect_set({RANGE}) AS ranges"))
-            .sortWithinPartitions(RANGE, *order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RANGE)
@@ -66,6 +65,10 @@ class RangeFolder:
         if unwritten := set(ranges).difference(written.get["ranges"]):
             self._write_empty(self.stored(unwritten))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, leaving the stored ones alone."""
+        rows.write.mode("append").partitionBy(RANGE).parquet(self.folder.path)
+
     def _write_empty(self, ranges: Collection[int]) -> None:
         """Rewrite ranges that have lost their last row, which a dynamic overwrite passes over."""
         nothing = no_rows(self.folder.spark, self.schema).drop(RANGE)

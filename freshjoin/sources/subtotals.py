@@ -33,12 +33,12 @@ class Subtotals:
 
     def update(self, ranges: Sequence[int] = ()) -> None:
         """Count some ranges again, or all of them if the table has moved to a new folder."""
-        rows_folder = self.table.files.folder.path.rpartition("/")[2]
+        rows_folder = self.table.files.folder.name
         if self.table.properties.get("subtotals_of") != rows_folder:
-            self._files().write(self._count(None), ())
+            self._files().write(self._count(None))
             self.table.set_properties(subtotals_of=rows_folder)
         elif ranges:
-            self._files().write(self._count(ranges), (), ranges)
+            self._files().write(self._count(ranges), ranges)
 
     def read(self) -> DataFrame:
         """One row per group."""

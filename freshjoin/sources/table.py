@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError
-from freshjoin.functions.sql_text import is_among, quote
+from freshjoin.functions.sql_text import Key, is_among, key_columns, quote
+from freshjoin.operators.clustering import cluster_rows
 from freshjoin.operators.skew import hot_keys, join_many_to_one
 from freshjoin.sources import catalog
 from freshjoin.sources.folder import Folder, unique_name
 from freshjoin.sources.journal import Entry, Journal
-from freshjoin.sources.layout import Extract, Layout
-from freshjoin.sources.ranges import RANGE, RangeFolder
+from freshjoin.sources.layout import Extract, Layout, fit_extract
+from freshjoin.sources.ranges import RANGE, RangeFolder, no_rows
 
 BROADCAST_LIMIT_SETTING = "spark.freshjoin.maxBroadcastKeyBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -105,6 +106,15 @@ class KeyedTable:
             table.register()
         return table
 
+    @classmethod
+    def open_or_start(
+        cls, home: Folder, schema: StructType, key: Key, layout: Callable[[], Layout]
+    ) -> KeyedTable:
+        """Open the table or, if there is none, start an empty one in the layout given then."""
+        if cls.exists(home):
+            return cls(home)
+        return cls.load(home, Extract(no_rows(home.spark, schema), key_columns(key), layout(), 0))
+
     @property
     def place_columns(self) -> list[str]:
         """The columns that decide a row's range and its place in it."""
@@ -120,12 +130,13 @@ class KeyedTable:
         self._save(properties=self.properties | properties)
 
     def register(self) -> None:
-        """Make the table and all of its ranges known to this session's catalog."""
+        """Make the table, its namespace and its ranges known to this session's catalog."""
         if not self.name:
             raise ConfigurationError(f"the table in {self.home} has no name")
-        catalog.register_folder(
-            self.name, self.files.folder, self.files.schema, partition_column=RANGE, replaces=self.home
-        )
+        folder, schema = self.files.folder, self.files.schema
+        if namespace := self.name.rpartition(".")[0]:
+            catalog.create_namespace(namespace, self.home.parent)
+        catalog.register_folder(self.name, folder, schema, partitioned_by=RANGE, replaces=self.home)
         catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored())
         self._registered = True
 
@@ -157,13 +168,16 @@ class KeyedTable:
         answer = catalog.query_key_tail(self.spark, self.name, self.layout.column, bound, text)
         return answer.drop(RANGE)
 
+    def locate(self, places: DataFrame) -> Scope:
+        """The scope of keys whose old and new places are all among ``places``."""
+        return scopes_of(places.selectExpr(*map(quote, self.place_columns)), [self])[0]
+
     def scope_of(self, rows: DataFrame) -> Scope:
         """Where rows in the table's shape belong, and where their keys are stored now."""
-        places = rows.selectExpr(*map(quote, self.place_columns))
-        if self.rows_can_move:
-            stored = self.read().selectExpr(*map(quote, self.place_columns))
-            places = places.unionByName(stored.join(places.distinct(), self.key, "left_semi"))
-        return scopes_of(places, [self])[0]
+        if not self.rows_can_move:
+            return self.locate(rows)
+        new, old = (r.selectExpr(*map(quote, self.place_columns)) for r in (rows, self.read()))
+        return self.locate(new.unionByName(old.join(new.distinct(), self.key, "left_semi")))
 
     def matching(self, rows: DataFrame, scope: Scope, how: str = "left_semi") -> DataFrame:
         """Those rows of this table that a scope names or, with ``left_anti``, the others.
@@ -190,23 +204,35 @@ class KeyedTable:
         scope = self.scope_of(rows)
         return self.replace(scope, merge(self.matching(self.read(scope), scope), rows))
 
+    def insert_missing(self, rows: DataFrame) -> list[int]:
+        """Add the rows whose keys are not stored yet, once each, and return their ranges.
+
+        Nothing is rewritten, which suits a table whose rows never change.
+        """
+        self._check_current()
+        scope = self.scope_of(rows)
+        stored = self.matching(self.read(scope), scope) if scope.small else self.read(scope)
+        missing = rows.dropDuplicates(self.key).join(stored, self.key, "left_anti")
+        self.files.append(_gathered(self._ranked(missing, FRESH), self.place_columns).drop("_rank"))
+        self._announce(scope.ranges)
+        return scope.ranges
+
     def replace(self, scope: Scope, rows: DataFrame) -> Merge:
         """Remove the rows that a scope names and add ``rows``, which must lie within it.
 
         Only the scope's ranges are read and rewritten. Doing the same again changes nothing, so
         a replayed micro-batch is harmless.
         """
-        self._check_current()
         if not scope.ranges:
             return Merge([], 0)
-        merged = self._ranked(rows.selectExpr(*map(quote, self.schema.names)), FRESH)
+        fresh = self._ranked(rows, FRESH)
         stored = self.files.read(scope.ranges).selectExpr("*", f"{STORED} AS _rank")
         if scope.small:
             # The rows that stay go straight from their old files to new ones, unshuffled.
             staying = self.matching(stored, scope, "left_anti")
-            merged = staying.union(merged.hint("rebalance", RANGE))
+            merged = staying.union(_gathered(fresh, self.place_columns))
         else:
-            merged = self._sort_merge(stored, scope, merged)
+            merged = self._sort_merge(stored, scope, fresh)
         counts = Observation()
         merged = merged.observe(counts, F.expr(f"count_if(_rank = {FRESH}) AS fresh"))
         self.rewrite_ranges(scope.ranges, merged.drop("_rank"))
@@ -214,11 +240,9 @@ class KeyedTable:
 
     def rewrite_ranges(self, ranges: Sequence[int], rows: DataFrame) -> None:
         """Make rows, which carry their range number, the whole content of some ranges."""
-        self.files.write(rows, map(quote, self.place_columns), ranges)
-        if self._registered:
-            catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored(ranges))
-        elif self.name:
-            self.register()
+        self._check_current()
+        self.files.write(rows, ranges)
+        self._announce(ranges)
 
     def overwrite(self, extract: Extract, **properties: Any) -> None:
         """Switch to new rows and a new layout in one step, keeping ``load_folder`` as it is."""
@@ -227,13 +251,24 @@ class KeyedTable:
         if self.name:
             self.register()
 
+    def cluster(self, ranges: int | None = None) -> None:
+        """Rewrite the whole table in a layout that is fitted to its present keys."""
+        rows = self.read()
+        self.overwrite(fit_extract(rows, self.key, cluster_on=self.layout.column, ranges=ranges))
+
+    def _announce(self, ranges: Sequence[int]) -> None:
+        if self._registered:
+            catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored(ranges))
+        elif self.name:
+            self.register()
+
     def _sort_merge(self, stored: DataFrame, scope: Scope, fresh: DataFrame) -> DataFrame:
         """Merge more keys than can be broadcast with one shuffle, which also clusters the rows."""
+        place = [RANGE, *map(quote, self.place_columns)]
         removed = scope.keys
         if not set(self.key) <= set(removed.columns):
-            removed = self.matching(stored.selectExpr(*map(quote, self.place_columns)), scope)
-        markers = self._ranked(removed.selectExpr(*map(quote, self.place_columns)).distinct(), REMOVED)
-        place = [RANGE, *map(quote, self.place_columns)]
+            removed = self.matching(stored.selectExpr(*place), scope)
+        markers = self._ranked(removed, REMOVED, self.place_columns).distinct()
         return (
             stored.union(fresh)
             .unionByName(markers, allowMissingColumns=True)
@@ -241,11 +276,14 @@ class KeyedTable:
             .selectExpr("*", f"max(_rank) OVER (PARTITION BY {', '.join(place)}) AS _best")
             .where(f"_rank = _best AND _rank != {REMOVED}")
             .drop("_best")
+            .sortWithinPartitions(*place)
         )
 
-    def _ranked(self, rows: DataFrame, rank: int) -> DataFrame:
+    def _ranked(self, rows: DataFrame, rank: int, columns: Sequence[str] = ()) -> DataFrame:
         return rows.selectExpr(
-            "*", f"{self.layout.range_of(rows.columns)} AS {RANGE}", f"{rank} AS _rank"
+            *map(quote, columns or self.schema.names),
+            f"{self.layout.range_of(rows.columns)} AS {RANGE}",
+            f"{rank} AS _rank",
         )
 
     def _check_current(self) -> None:
@@ -274,12 +312,20 @@ def _place_columns(layout: Layout, key: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([layout.column, *key]))
 
 
+def _gathered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows grouped into few sorted files per range. Spark splits a range too big for one task."""
+    return rows.hint("rebalance", RANGE).sortWithinPartitions(RANGE, *map(quote, order))
+
+
 def _write(parent: Folder, extract: Extract) -> Entry:
-    """Write an extract to a new folder as sorted files whose key spans do not overlap."""
+    """Write an extract to a new folder, and return the settings that describe the result."""
     rows, layout, name = extract.rows, extract.layout, unique_name("rows")
     files = RangeFolder((parent / name).create(), rows.schema)
-    if extract.size != 0:
-        order = [quote(column) for column in _place_columns(layout, extract.key)]
-        ranged = rows.selectExpr("*", f"{layout.range_of(rows.columns)} AS {RANGE}")
-        files.write(ranged.repartitionByRange(RANGE, *order), order)
+    order = _place_columns(layout, extract.key)
+    ranged = rows.selectExpr("*", f"{layout.range_of(rows.columns)} AS {RANGE}")
+    if extract.size is None:
+        files.append(_gathered(ranged, order))
+    elif extract.size:
+        # Sampling the rows first gives files whose key spans do not overlap within a range either.
+        files.append(cluster_rows(ranged, [RANGE, *order]))
     return {"rows": name, "layout": asdict(layout)}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshjoin.sources.folder import Folder
+from freshjoin.sources.ranges import no_rows
 from freshjoin.sources.scratch import scratch_folder
 
 T = TypeVar("T")
@@ -21,10 +22,12 @@ def drain(stream: DataFrame, progress: Folder, handle: Callable[[DataFrame, int]
     """
     results: list[T] = []
     failures: list[Exception] = []
+    own_session = no_rows(stream.sparkSession, stream.schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         try:
-            results.append(handle(batch, number))
+            # Spark passes the batch in a throwaway session, which would compile every plan anew.
+            results.append(handle(own_session.union(batch), number))
         except Exception as error:
             failures.append(error)
             raise

@@ -25,11 +25,10 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
-from freshjoin.sources.layout import check_extract
 from freshjoin.sources.subtotals import Subtotals, Summary
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain, drain_to_files
-from freshjoin.streaming.upserts import accumulate
+from freshjoin.streaming.upserts import accumulate, table_for
 
 HOURLY_COUNTS = Summary(
     group_by=(SIDE, "hour_start"),
@@ -60,7 +59,7 @@ class ChangeRate:
     def update(self, streams: Sequence[DataFrame]) -> None:
         """Count what has arrived since the last call."""
         changes = stack_sides(streams, self.key).selectExpr(
-            f"{utc_hour(TIMESTAMP)} AS hour_start", SIDE, quote(self.key), VERSION, CHANGE_TYPE
+            f"{utc_hour(TIMESTAMP)} AS hour_start", VERSION, SIDE, quote(self.key), CHANGE_TYPE
         )
         drain(changes, self.folder / "progress", lambda batch, _: self._count(batch))
 
@@ -70,13 +69,8 @@ class ChangeRate:
 
     def _count(self, batch: DataFrame) -> None:
         """Remember the changes and count their hours again, so that repeats add nothing."""
-        changes = batch.distinct()
-        if KeyedTable.exists(self._seen):
-            seen = KeyedTable(self._seen)
-            Subtotals(seen, HOURLY_COUNTS).update(seen.upsert(changes).ranges)
-        else:
-            seen = KeyedTable.load(self._seen, check_extract(changes, changes.columns))
-            Subtotals(seen, HOURLY_COUNTS).update()
+        seen = table_for(self._seen, batch, batch.columns)
+        Subtotals(seen, HOURLY_COUNTS).update(seen.insert_missing(batch))
 
 
 class PartnerWait:

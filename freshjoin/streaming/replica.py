@@ -14,10 +14,10 @@ from freshjoin.concurrency import run_together
 from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.changes import BY_VERSION, drop_preimages, latest_per_key, live_rows
 from freshjoin.sources.feed import FEED_FIELDS, ChangeFeed
-from freshjoin.sources.layout import Extract, check_extract
-from freshjoin.sources.ranges import no_rows
+from freshjoin.sources.folder import Folder
+from freshjoin.sources.layout import fit_extract
 from freshjoin.sources.scratch import staged
-from freshjoin.sources.table import KeyedTable, scopes_of
+from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain
 
 FEED_ORDER = StructType([FEED_FIELDS[name] for name in BY_VERSION])
@@ -49,9 +49,7 @@ class Replica:
         """Open the memory of a table, or start it. ``order`` names the columns of a position."""
         self.table = table
         self.order = order.names
-        home = table.load_folder / "positions"
-        exists = KeyedTable.exists(home)
-        self.positions = KeyedTable(home) if exists else KeyedTable.load(home, self._start(order))
+        self.positions = self._open_positions(table.load_folder / "positions", order)
 
     def follow(self, feed: ChangeFeed, files_per_batch: int | None = None) -> None:
         """Apply what has arrived in a feed since the last call, deletes included."""
@@ -75,24 +73,26 @@ class Replica:
         """
         with staged(self._not_outdated(batch)) as changes:
             change_set = ChangeSet(changes.drop(FORMER), self._places(changes))
-            in_table, in_memory = scopes_of(change_set.places, [self.table, self.positions])
             positions = changes.selectExpr("*", f"{struct_of(self.order)} AS {POSITION}")
-
-            phases = [[partial(self.table.replace, in_table, live_rows(changes))], [], []]
+            phases = [[partial(self._update_table, change_set)], [], []]
             if follower:
                 phases[1 if follower_reads_table else 0].append(partial(follower, change_set))
-            remember = partial(self.positions.replace, in_memory, positions)
+            remember = partial(self.positions.upsert, positions)
             phases[2 if self.table.rows_can_move else 0].append(remember)
             for writes in phases:
                 run_together(self.table.spark, writes)
 
-    def _start(self, order: StructType) -> Extract:
+    def _update_table(self, change_set: ChangeSet) -> None:
+        self.table.replace(self.table.locate(change_set.places), live_rows(change_set.changes))
+
+    def _open_positions(self, home: Folder, order: StructType) -> KeyedTable:
         table = self.table
-        if table.rows_can_move:
+        if table.rows_can_move and not KeyedTable.exists(home):
             places = table.read().selectExpr(*map(quote, table.place_columns))
-            return check_extract(places.withColumn(POSITION, F.lit(None).cast(order)), table.key)
-        columns = [*(table.schema[name] for name in table.key), StructField(POSITION, order)]
-        return Extract(no_rows(table.spark, StructType(columns)), table.key, table.layout, size=0)
+            unchanged = places.withColumn(POSITION, F.lit(None).cast(order))
+            return KeyedTable.load(home, fit_extract(unchanged, table.key))
+        fields = [*(table.schema[name] for name in table.key), StructField(POSITION, order)]
+        return KeyedTable.open_or_start(home, StructType(fields), table.key, lambda: table.layout)
 
     def _not_outdated(self, batch: DataFrame) -> DataFrame:
         latest = latest_per_key(batch, self.table.key, self.order)

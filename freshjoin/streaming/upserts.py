@@ -11,7 +11,7 @@ from freshjoin.functions.sql_text import Key, any_null, key_columns
 from freshjoin.operators.changes import latest_per_key
 from freshjoin.operators.deliveries import ARRIVAL, valid_rows
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.layout import check_extract
+from freshjoin.sources.layout import fit_extract
 from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain
@@ -26,18 +26,21 @@ def upsert_deliveries(table: KeyedTable, raw_stream: DataFrame) -> None:
     Replica(table, arrival).drain(valid_rows(raw_stream, table.schema, table.key))
 
 
+def table_for(home: Folder, batch: DataFrame, key: Key) -> KeyedTable:
+    """The table that a stream fills. It starts empty, laid out to suit the first batch."""
+    return KeyedTable.open_or_start(home, batch.schema, key, lambda: fit_extract(batch, key).layout)
+
+
 def accumulate(
     home: Folder, rows: DataFrame, key: Key, reduce_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Fold rows into the table in ``home``, which the first call creates and lays out.
+    """Fold rows into the table in ``home``.
 
     ``reduce_rows`` leaves one row per key and must ignore repeats, as a minimum or maximum does.
     Neither a replay nor the order of the calls can then change the result.
     """
-    if KeyedTable.exists(home):
-        KeyedTable(home).combine(rows, lambda stored, new: reduce_rows(stored.unionByName(new)))
-    else:
-        KeyedTable.load(home, check_extract(reduce_rows(rows), key))
+    table = table_for(home, rows, key)
+    table.combine(rows, lambda stored, new: reduce_rows(stored.unionByName(new)))
 
 
 class LatestRows:
