@@ -6,7 +6,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.errors import FreshJoinError
 from freshjoin.plans import backlog, chain, costs, jobs, maintenance
@@ -112,10 +112,10 @@ def load_test(root: Folder, args: Arguments) -> DataFrame:
     return report_rows(root.spark, times, "task string, seconds decimal(9, 2)")
 
 
-def side_and_path(text: str) -> tuple[str, str]:
-    """Parse ``SIDE=PATH``."""
-    side, path = text.split("=", 1)
-    return side, path
+def assignment(text: str) -> tuple[str, str]:
+    """Parse ``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def step(text: str) -> Step:
@@ -128,8 +128,11 @@ def json_file(path: str) -> object:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-PER_SIDE = {"type": side_and_path, "action": "append", "metavar": "SIDE=PATH"}
+PER_SIDE = {"type": assignment, "action": "append", "metavar": "SIDE=PATH"}
 OPTIONS = {
+    "root": {"required": True, "help": "storage root of the view"},
+    "show": {"type": int, "default": 50, "help": "result rows to print (default: %(default)s)"},
+    "conf": {**PER_SIDE, "metavar": "NAME=VALUE", "default": [], "help": "a Spark setting"},
     "namespace": {"required": True, "help": "catalog namespace of the tables"},
     "load": {**PER_SIDE, "required": True, "help": "a side's full extract, in column order"},
     "upstream": {**PER_SIDE, "default": [], "help": "the exported feed that a side follows"},
@@ -179,9 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--root", required=True, help="storage root of the view")
-        command.add_argument("--show", type=int, default=50, help="result rows to print")
-        for option in options:
+        for option in ("root", *options, "show", "conf"):
             command.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
@@ -189,8 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if the job refused its input."""
     args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     try:
-        result = args.run(Folder(build_session(), args.root), args)
+        result = args.run(Folder(spark, args.root), args)
     except FreshJoinError as error:
         print(f"freshjoin: {error}", file=sys.stderr)
         return 1

@@ -84,8 +84,7 @@ def preview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     bound = newest_keys_start(data.read("table1_load"))
     stream = data.feed("table1").stream(FIRST_CHANGE_VERSION)
-    preview(key_tail(stream, KEY, bound), "table1_preview")
-    return spark.table("table1_preview")
+    return preview(key_tail(stream, KEY, bound), "table1_preview")
 
 
 JOIN_CHANGES_LEFT_SQL = f"""

@@ -22,8 +22,6 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("freshjoin")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Get or create a session. Any other session gives the same results, if more slowly."""
+    builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
