@@ -81,9 +81,10 @@ class Chain:
 
         for step in sorted(step for step in steps - finished if not last or step <= last):
             side = self.view.spec.names[step.side - 1]
-            self.view.source(side).apply_deliveries(raw[side], [step.delivery])
-            if step != last:
-                view_rows = self._refresh(step, side, view_rows)
+            if step == last:
+                self.view.source(side).apply_deliveries(raw[side], [step.delivery])
+            else:
+                view_rows = self._run_step(step, side, raw[side], view_rows)
         return self
 
     def log(self) -> DataFrame:
@@ -93,10 +94,16 @@ class Chain:
     def _step(self, delivery: int, side: str) -> Step:
         return Step(delivery, self.view.spec.names.index(side) + 1)
 
-    def _refresh(self, step: Step, side: str, view_rows: int | None) -> int | None:
-        """Finish a step and log it. If the view's size is given, return its new size."""
-        written = sum(merge.rows_written for merge in self.view.refresh(side))
-        merged = self.view.source(side).entry_of(step.delivery)
+    def _run_step(self, step: Step, side: str, raw: DataFrame, view_rows: int | None) -> int | None:
+        """Upsert, refresh and log. If the view's size is given, return its new size."""
+        source = self.view.source(side)
+        published = source.publish_deliveries(raw, [step.delivery])
+        # The source and the view both take their rows from the feed, so neither has to wait.
+        _, merges = run_together(
+            self.view.spark, [partial(source.merge, published), partial(self.view.refresh, side)]
+        )
+        written = sum(merge.rows_written for merge in merges)
+        merged = source.entry_of(step.delivery)
         entry = {
             **step._asdict(),
             "source_updated": merged["updated"],

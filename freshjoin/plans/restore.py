@@ -22,7 +22,7 @@ def restore_source(source: Source, version: int, feed: DataFrame | None = None)
         undo_version = max(undo_version, newest + 1)
 
     scope = table.scope_of(feed.where(f"{VERSION} > {int(version)}"))
-    stored = table.matching(table.read(scope), scope).selectExpr(
+    stored = table.thinned(table.read(scope), scope).selectExpr(
         *map(quote, table.key), f"{struct_of(table.schema.names)} AS before"
     )
     actions = snapshot(undo_actions(feed, table.key, version).join(stored, table.key, "left"))

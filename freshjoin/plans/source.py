@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,7 @@ from freshjoin.operators.changes import (
     VERSION,
     capture_changes,
     changes_between,
+    drop_preimages,
     latest_changes,
     live_rows,
 )
@@ -30,17 +31,27 @@ from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Entry, Journal
 from freshjoin.sources.layout import Extract
 from freshjoin.sources.quarantine import Quarantine
-from freshjoin.sources.scratch import staged
+from freshjoin.sources.ranges import no_rows
+from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.table import KeyedTable, Merge
 from freshjoin.streaming.replica import Replica
 
 FIRST_CHANGE_VERSION = 2
+MERGE = "merge"
 HISTORY_COLUMNS = (
     "step int, operation string, version bigint, inserted bigint, updated bigint, "
     "deleted bigint, rows_after bigint, completed_at timestamp"
 )
 
 
+class Write(NamedTuple):
+    """The stored change rows of some versions, which have yet to be merged into the table."""
+
+    changes: DataFrame
+    versions: Sequence[int]
+    operation: str = MERGE
+
+
 class Source:
     """One side of a join.
 
@@ -57,6 +68,7 @@ class Source:
         self.spark = table.spark
         self.quarantine = Quarantine(table.load_folder / "quarantine", DELIVERY)
         self.journal = Journal(table.load_folder / "history")
+        self._begun = Journal(table.load_folder / "begun")
         self._captured = PublishedFeed(table.load_folder / "feed", table.schema)
 
     @classmethod
@@ -144,39 +156,38 @@ class Source:
         the batch again does nothing.
         """
         check_batch(rows, self.table.schema, self.table.key)
-        for number in self._unmerged([self.next_version() if version is None else version]):
-            typed = conform(rows, self.table.schema)
-            self._upsert(typed.selectExpr("*", f"{number}L AS {VERSION}"), typed, [number])
-
-    def apply_deliveries(
-        self,
-        raw: DataFrame,
-        deliveries: Sequence[int] | None = None,
-        on_published: Callable[[], object] | None = None,
-    ) -> None:
+        if versions := self._unmerged([self.next_version() if version is None else version]):
+            upserts = _with_version(conform(rows, self.table.schema), versions[0])
+            self.merge(self._publish(self._changes_of(upserts, keys=upserts), versions))
+
+    def apply_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> None:
         """Upsert deliveries of raw rows in ascending order, each as the version of its number.
 
         Rows that cannot be applied go to the quarantine, and finished deliveries are skipped.
         Several deliveries cost one rewrite, yet publish what they would one at a time.
-        ``on_published`` is called when the changes are in the feed, before they are merged.
         """
+        self.merge(self.publish_deliveries(raw, deliveries))
+
+    def publish_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Write:
+        """The first half of ``apply_deliveries``: fill quarantine and feed, but not the table."""
         offered = raw_rows.delivery_numbers(raw) if deliveries is None else sorted(set(deliveries))
         pending = self._unmerged(offered)
-        unsorted = [d for d in offered if d in pending or not self.quarantine.has(d)]
         shape = (self.table.schema, self.table.key)
 
-        writes = []
-        if pending:
+        def publish() -> Write:
+            if not pending:
+                return Write(no_rows(self.spark, self._captured.schema), [])
             batch = raw.where(is_among(DELIVERY, pending))
-            upserts = raw_rows.winners_per_delivery(batch, *shape).selectExpr(
-                "*", f"CAST({DELIVERY} AS BIGINT) AS {VERSION}"
-            )
-            keys = raw_rows.valid_rows(batch, *shape)
-            writes.append(partial(self._upsert, upserts, keys, pending, on_published))
-        if unsorted:
-            rejected = raw_rows.rejected_rows(raw.where(is_among(DELIVERY, unsorted)), *shape)
-            writes.append(partial(self.quarantine.write, rejected))
-        run_together(self.spark, writes)
+            upserts = _with_version(raw_rows.winners_per_delivery(batch, *shape), DELIVERY)
+            changes = self._changes_of(upserts, keys=raw_rows.valid_rows(batch, *shape))
+            return self._publish(changes, pending)
+
+        def set_aside() -> None:
+            if lots := [lot for lot in offered if lot in pending or not self.quarantine.has(lot)]:
+                rows = raw.where(is_among(DELIVERY, lots))
+                self.quarantine.write(raw_rows.rejected_rows(rows, *shape))
+
+        return run_together(self.spark, [publish, set_aside])[0]
 
     def reload(self, rows: DataFrame) -> None:
         """Make the table equal to a newer full extract by one version with only the differences."""
@@ -187,16 +198,38 @@ class Source:
 
     def commit(self, changes: DataFrame, version: int, operation: str) -> None:
         """Publish and merge one version of change rows that were derived from the stored rows."""
-        for number in self._unmerged([version]):
-            self._commit(changes.selectExpr("*", f"{number}L AS {VERSION}"), [number], operation)
+        if versions := self._unmerged([version]):
+            self.merge(self._publish(_with_version(changes, version), versions, operation))
 
-    def recover(self, offered: Sequence[int] = ()) -> None:
-        """Merge what a stopped job published, along with any empty ``offered`` versions in it."""
-        merged = self.version
-        for last in self._captured.publications()[-1:]:
-            if merged is None or last > merged:
-                versions = [v for v in offered if (merged is None or v > merged) and v < last]
-                self._merge(self._captured.read_publication(last), [*versions, last], "merge")
+    def merge(self, write: Write) -> None:
+        """The second half of any write: apply its change rows and record its versions."""
+        if not write.versions:
+            return
+        table, changes = self.table, write.changes
+
+        def apply() -> Merge:
+            rows = live_rows(latest_changes(changes, table.key))
+            return table.replace(table.locate(changes), rows)
+
+        tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
+        merged, tallies = run_together(self.spark, [apply, tally.collect])
+        counts = {(version, kind): count for version, kind, count in tallies}
+        for version in filter(self._is_new, write.versions):
+            self.record(
+                write.operation,
+                version,
+                inserted=counts.get((version, INSERT), 0),
+                updated=counts.get((version, POSTIMAGE), 0),
+                deleted=counts.get((version, DELETE), 0),
+                ranges=merged.ranges,
+            )
+
+    def recover(self) -> None:
+        """Merge what a stopped job published but did not merge."""
+        begun = self._begun.last()
+        if begun and self._is_new(last := begun["versions"][-1]) and self._captured.has(last):
+            changes = self._captured.read_publication(last)
+            self.merge(Write(changes, begun["versions"], begun["operation"]))
 
     def record(self, operation: str, version: int | None = None, **facts: object) -> Entry:
         """Add a completed operation to the history."""
@@ -213,69 +246,37 @@ class Source:
             }
         )
 
+    def _is_new(self, version: int) -> bool:
+        merged = self.version
+        return merged is None or version > merged
+
     def _unmerged(self, versions: Sequence[int]) -> list[int]:
         """The versions that are still to be written. One that was passed over is refused."""
         self._require_writable()
-        self.recover(versions)
-        merged = self.version
-        pending = [version for version in versions if merged is None or version > merged]
-        missing = set(versions).difference(pending)
-        for entry in self.journal.newest_first() if missing else ():
-            missing.discard(entry["version"])
-            if not missing:
-                break
-        if missing:
-            raise OutOfDateError(f"too late for versions {sorted(missing)}: {merged} is merged")
+        self.recover()
+        pending = [version for version in versions if self._is_new(version)]
+        for version in versions:
+            if version not in pending and self.entry_of(version)["version"] != version:
+                raise OutOfDateError(f"too late for version {version}: {self.version} is merged")
         return pending
 
-    def _upsert(
-        self,
-        upserts: DataFrame,
-        keys: DataFrame,
-        versions: Sequence[int],
-        on_published: Callable[[], object] | None = None,
-    ) -> None:
+    def _changes_of(self, upserts: DataFrame, keys: DataFrame) -> DataFrame:
         scope = self.table.scope_of(keys)
         stored = self.table.matching(self.table.read(scope), scope)
-        changes = capture_changes(stored, upserts, self.table.key)
-        self._commit(changes, versions, "merge", on_published)
-
-    def _commit(
-        self,
-        changes: DataFrame,
-        versions: Sequence[int],
-        operation: str,
-        on_published: Callable[[], object] | None = None,
-    ) -> None:
+        return capture_changes(stored, upserts, self.table.key)
+
+    def _publish(self, changes: DataFrame, versions: list[int], operation: str = MERGE) -> Write:
+        """Fix a write's rows in storage: in the feed, or without capture in scratch space."""
         if not self.captures_changes:
-            with staged(changes) as unpublished:
-                self._merge(unpublished, versions, operation)
-            return
+            return Write(snapshot(drop_preimages(changes)), versions, operation)
+        self._begun.append({"versions": versions, "operation": operation})
         self._captured.publish(changes, versions[-1])
-        if on_published:
-            on_published()
-        self._merge(self._captured.read_publication(versions[-1]), versions, operation)
-
-    def _merge(self, changes: DataFrame, versions: Sequence[int], operation: str) -> None:
-        table = self.table
-
-        def merge() -> Merge:
-            rows = live_rows(latest_changes(changes, table.key))
-            return table.replace(table.locate(changes), rows)
-
-        tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
-        merged, tallies = run_together(self.spark, [merge, tally.collect])
-        counts = {(version, kind): count for version, kind, count in tallies}
-        for version in sorted({*versions, *(version for version, _ in counts)}):
-            self.record(
-                operation,
-                version,
-                inserted=counts.get((version, INSERT), 0),
-                updated=counts.get((version, POSTIMAGE), 0),
-                deleted=counts.get((version, DELETE), 0),
-                ranges=merged.ranges,
-            )
+        return Write(self._captured.read_publication(versions[-1]), versions, operation)
 
     def _require_writable(self) -> None:
         if self.is_copy:
             raise ConfigurationError(f"{self.table.home} changes only through its upstream feed")
+
+
+def _with_version(rows: DataFrame, version: int | str) -> DataFrame:
+    return rows.selectExpr("*", f"CAST({version} AS BIGINT) AS {VERSION}")

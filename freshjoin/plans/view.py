@@ -27,7 +27,7 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.source import Source
-from freshjoin.plans.spec import JoinSpec
+from freshjoin.plans.spec import JoinSpec, Side
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract, check_extract
@@ -137,7 +137,7 @@ class JoinView:
             if on_merged:
                 on_merged(merges[-1])
 
-        self._require_built()
+        self._prepare(side)
         self.consume(side, merge, starting_version, files_per_batch)
         return merges
 
@@ -147,7 +147,7 @@ class JoinView:
 
     def apply(self, side: str, changes: DataFrame) -> None:
         """Merge some rows of a side's feed, as a refresh merges one micro-batch."""
-        self._require_built()
+        self._prepare(side)
         self._deliver(side, changes, partial(self._merge, side))
 
     def consume(
@@ -244,14 +244,15 @@ class JoinView:
         places = change_set.places
         if changed.totals:
             places = places.selectExpr(quote(self.spec.join_col))
-        stored_sides = [s for s in self.spec.sides if s is not changed or changed.totals]
+        stored_sides = self._sides_to_read(side)
         tables = [self.sources[s.name].table for s in stored_sides]
         view_scope, *scopes = scopes_of(places, [self.table, *tables])
 
         inputs = {side: (strip_change_columns if keep_deleted else live_rows)(change_set.changes)}
         for stored, table, scope in zip(stored_sides, tables, scopes):
-            rows = table.read_by_name(scope)
-            inputs[stored.name] = rows if stored.multiplies else table.matching(rows, scope)
+            # A required side's changes confine the join to their keys by themselves.
+            narrow = table.matching if changed.optional or stored.totals else table.thinned
+            inputs[stored.name] = narrow(table.read_by_name(scope), scope)
         fresh = self.spec.build(inputs)
         if keep_deleted:
             keys = fresh.selectExpr(*map(quote, places.columns)).distinct()
@@ -272,12 +273,16 @@ class JoinView:
         for source in self.sources.values():
             source.recover()
 
-    def _require_built(self) -> None:
-        """Finish stopped upserts, and refuse sources that the view was not built from."""
+    def _sides_to_read(self, changed: str) -> list[Side]:
+        """The sides whose stored rows a refresh needs: the others, and any totals."""
+        return [side for side in self.spec.sides if side.name != changed or side.totals]
+
+    def _prepare(self, changed: str) -> None:
+        """Refuse sources that the view was not built from, and finish their stopped upserts."""
         if self.table.properties["built_from"] != _load_ids(self.sources):
             raise OutOfDateError(f"the view in {self.root} needs a repair or a rebuild first")
-        for source in self.sources.values():
-            source.recover()
+        for side in self._sides_to_read(changed):
+            self.sources[side.name].recover()
 
 
 def _load_ids(sources: Mapping[str, Source]) -> dict[str, str]:

@@ -1,7 +1,5 @@
 """Recovery drills: jobs that are stopped at their worst moment and then started again."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.operators.changes import TIMESTAMP
@@ -14,16 +12,6 @@ from freshjoin.sources.scratch import snapshot
 
 STOPPED_DELIVERY = 3
 
-
-class PlannedStop(Exception):
-    """Ends a job midway during a drill."""
-
-
-def stop(*_: object) -> None:
-    """A callback that ends the job that calls it."""
-    raise PlannedStop
-
-
 APPLY_INCREMENT_RETRY_SQL = f"SELECT * FROM {sql.captured(2)}"
 
 
@@ -33,8 +21,8 @@ def apply_increment_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     load, raw = data.read_all("table2_load", "table2_batches")
     source = data.store_source("table2", load)
     deliveries = delivery_numbers(raw)
-    with suppress(PlannedStop):
-        source.apply_deliveries(raw, deliveries[:1], on_published=stop)
+    # The first attempt ends here: its changes are in the feed, but the table is not merged.
+    source.publish_deliveries(raw, deliveries[:1])
     for delivery in deliveries + deliveries[-1:]:
         jobs.increment(spark, data.root, "table2", raw, delivery, KEY)
     return source.feed.read().drop(TIMESTAMP)

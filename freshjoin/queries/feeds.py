@@ -138,8 +138,8 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     key, order = ["user_id", "event_type"], ["ts", "event_id", "value"]
     events = data.location("events")
     latest = LatestRows(data.root, key, order)
-    latest.update(events.stream(events.read().schema).select(*key, *order))
-    return latest.read().drop("ts")
+    latest.update(events.stream(events.read().schema))
+    return latest.read().select(*key, "event_id", "value")
 
 
 def _join_stream(data: Dataset, feed: ChangeFeed, other: DataFrame, feed_first: bool) -> DataFrame:

@@ -10,6 +10,7 @@ from freshjoin.plans.restore import restore_source
 from freshjoin.plans.source import FIRST_CHANGE_VERSION
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import CUTOFF, KEY, PAIR, Dataset
+from freshjoin.sources.scratch import snapshot
 
 TABLE_AS_OF_VERSION_SQL = f"""
 SELECT * FROM {sql.current(1, f"_commit_version <= {sql.cutoff_version(1)}")}
@@ -76,7 +77,7 @@ def restore_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo side 2's changes after the cutoff in its stored table, and list what was done."""
     data = Dataset(spark, data_dir)
     ((load, feed),) = data.tracked("table2")
-    source = data.store_source("table2", current_rows(load, feed, KEY))
+    source = data.store_source("table2", snapshot(current_rows(load, feed, KEY)))
     return restore_source(source, history.version_at(feed, CUTOFF), feed).selectExpr(
         KEY, "action", "restored.table2", "restored.batch2", "restored.random2", "was_present"
     )

@@ -9,6 +9,7 @@ from freshjoin.plans.spec import JoinSpec
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import KEY, PAIR, Dataset, newest_keys_start
 from freshjoin.sources.layout import check_extract
+from freshjoin.sources.scratch import snapshot
 
 PAIR_JOIN = JoinSpec.inner(PAIR, KEY)
 
@@ -126,7 +127,7 @@ def rebuild_view(spark: SparkSession, data_dir: str) -> DataFrame:
     left, right, reload, raw = data.read_all(
         "table1_load", "table2_load", "table2_reload", "table1_batches"
     )
-    for extract in (right, reload.distinct()):
+    for extract in (right, snapshot(reload.distinct())):
         loads = {"table1": left, "table2": extract}
         view = jobs.bootstrap(spark, data.root, data.namespace, loads, KEY)
         view.source("table1").apply_deliveries(raw)
@@ -149,7 +150,7 @@ def repair_view(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     view = data.store_view(PAIR_JOIN, followed=[])
     replaced = view.source("table2").table
-    extract = check_extract(data.read("table2_reload").distinct(), KEY)
+    extract = check_extract(snapshot(data.read("table2_reload").distinct()), KEY)
     Source.load(replaced.home, extract, replaced.name)
     problems = view.repair()
     action = "decode(problem, 'missing', 'inserted', 'stale', 'updated', 'kept') AS action"

@@ -64,10 +64,9 @@ class PublishedFeed(ChangeFeed):
         recent = _from_version(rows, starting_version, LAST_VERSION).drop(LAST_VERSION)
         return _from_version(recent, starting_version)
 
-    def publications(self) -> list[int]:
-        """The last version of each publication, in order."""
-        names = (name.partition("=") for name in self.location.names())
-        return sorted(int(version) for column, _, version in names if column == LAST_VERSION)
+    def has(self, last_version: int) -> bool:
+        """Whether there is a publication that ends with a version."""
+        return self._folder_of(last_version).exists()
 
     def read_publication(self, last_version: int) -> DataFrame:
         """The rows of one publication; none if it had no changes."""
@@ -76,7 +75,7 @@ class PublishedFeed(ChangeFeed):
 
     def publish(self, changes: DataFrame, last_version: int) -> None:
         """Add the change rows of one or more versions, stamped with the present time."""
-        if self._folder_of(last_version).exists():
+        if self.has(last_version):
             raise AlreadyExistsError(f"version {last_version} is already in {self.location}")
         (
             changes.selectExpr("*", f"current_timestamp() AS {TIMESTAMP}")

@@ -28,10 +28,6 @@ class Quarantine:
         """Whether rows of a lot have been stored."""
         return (self.folder / f"{self.lot_column}={lot}").exists()
 
-    def is_empty(self) -> bool:
-        """Whether no row has been rejected so far."""
-        return not any(name.startswith(f"{self.lot_column}=") for name in self.folder.names())
-
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All stored rows. An empty quarantine can only be read with their schema."""
         rows = self.folder.create().read(schema)

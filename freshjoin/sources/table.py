@@ -195,6 +195,10 @@ class KeyedTable:
             found = join_many_to_one(rows, keys.distinct(), on[0], hot_keys(rows, on[0]), how)
         return found.selectExpr(*map(quote, rows.columns))
 
+    def thinned(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """At least the rows that a scope names, and only those where that takes no shuffle."""
+        return self.matching(rows, scope) if scope.small else rows
+
     def upsert(self, rows: DataFrame) -> Merge:
         """Replace or insert rows that have the table's columns and distinct, non-null keys."""
         return self.replace(self.scope_of(rows), rows)
@@ -211,7 +215,7 @@ class KeyedTable:
         """
         self._check_current()
         scope = self.scope_of(rows)
-        stored = self.matching(self.read(scope), scope) if scope.small else self.read(scope)
+        stored = self.thinned(self.read(scope), scope)
         missing = rows.dropDuplicates(self.key).join(stored, self.key, "left_anti")
         self.files.append(_gathered(self._ranked(missing, FRESH), self.place_columns).drop("_rank"))
         self._announce(scope.ranges)

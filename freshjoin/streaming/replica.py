@@ -102,7 +102,7 @@ class Replica:
         columns = [*map(quote, self.table.key), POSITION]
         if self.table.rows_can_move:
             columns.append(f"{struct_of(self.table.place_columns)} AS {FORMER}")
-        known = self.positions.matching(self.positions.read(scope), scope).selectExpr(*columns)
+        known = self.positions.thinned(self.positions.read(scope), scope).selectExpr(*columns)
         return (
             latest.join(known, self.table.key, "left")
             .where(f"{POSITION} IS NULL OR {struct_of(self.order)} >= {POSITION}")

@@ -62,8 +62,7 @@ def test_resubmitting_finished_deliveries_changes_no_file(source, raw):
 
 
 def test_a_retry_completes_an_upsert_that_stopped_after_publishing(source, raw):
-    with pytest.raises(Stop):
-        source.apply_deliveries(raw, on_published=stop)
+    source.publish_deliveries(raw)
     assert_rows(source.table.read(), LOAD)
     published = files_in(source.feed.location)
 
@@ -72,10 +71,12 @@ def test_a_retry_completes_an_upsert_that_stopped_after_publishing(source, raw):
     assert_all_delivered(source)
 
 
-def test_a_retry_completes_an_upsert_that_stopped_after_merging(source, raw, monkeypatch):
-    monkeypatch.setattr(source, "record", stop)
+@pytest.mark.parametrize("recorded", [0, 1])
+def test_a_retry_completes_an_upsert_that_stopped_after_merging(source, raw, monkeypatch, recorded):
+    calls = iter([*[source.record] * recorded, stop])
+    monkeypatch.setattr(source, "record", lambda *args, **facts: next(calls)(*args, **facts))
     with pytest.raises(Stop):
-        source.apply_deliveries(raw, [2])
+        source.apply_deliveries(raw)
     Source.open(source.table.home).apply_deliveries(raw)
     assert_all_delivered(source)
 

@@ -128,8 +128,7 @@ def test_a_refresh_that_stopped_before_its_progress_is_replayed(spark, follower,
 
 def test_a_refresh_first_completes_the_other_sides_stopped_upsert(spark, view):
     raw = frame(spark, f"seq int, delivery int, {RIGHT}", [(1, 2, 1, 5)])
-    with pytest.raises(Stop):
-        view.source("right").apply_deliveries(raw, on_published=stop)
+    view.source("right").publish_deliveries(raw)
     view.source("left").upsert(frame(spark, LEFT, [(1, 1)]))
     view.refresh("right")
     view.refresh("left")
