@@ -13,8 +13,8 @@ from freshjoin.plans import backlog, chain, costs, jobs, maintenance
 from freshjoin.plans.load_test import DEFAULT_STEPS, Step, run_load_test
 from freshjoin.plans.restore import restore_source
 from freshjoin.plans.source import Source
-from freshjoin.plans.spec import JoinSpec
-from freshjoin.plans.view import VIEW_NAME, JoinView
+from freshjoin.plans.spec import VIEW_NAME, JoinSpec
+from freshjoin.plans.view import JoinView
 from freshjoin.session import build_session
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.report import report_rows
@@ -108,8 +108,8 @@ def load_test(root: Folder, args: Arguments) -> DataFrame:
     """Run the whole chain on generated rows and time each task."""
     steps = args.step or DEFAULT_STEPS
     done = run_load_test(root, args.namespace, args.size, args.ratio, steps, args.key)
-    times = [{"task": task, "seconds": seconds} for task, seconds in done.seconds.items()]
-    return report_rows(root.spark, times, "task string, seconds decimal(9, 2)")
+    tasks = [task._asdict() for task in done.tasks]
+    return report_rows(root.spark, tasks, "name string, seconds decimal(9, 2), bytes_written long")
 
 
 def assignment(text: str) -> tuple[str, str]:

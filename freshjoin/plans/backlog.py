@@ -28,41 +28,43 @@ def catch_up(
     share: float = 1.0,
     on_round: Callable[[Entry], object] | None = None,
 ) -> DataFrame:
-    """Merge a side's feed into the view in version order, and return one row per round so far.
+    """Merge a side's pending versions into the view in order; return one row per round so far.
 
     A round takes as many whole versions as fit its budget, and at least one. The budget is
     ``max_changes`` distinct feed rows or, without that, a ``share`` of the whole feed. Each round
-    is recorded when it is merged, and a later call goes on after the last recorded version.
+    is recorded when it is merged. A later call first repeats a stopped round as it was planned.
     """
-    source = view.source(side)
+    source, progress = view.source(side), view.progress(side)
     feed, keys = source.feed.read(), [quote(name) for name in source.table.key]
     sizes = feed.select(*keys, *BY_VERSION).distinct().groupBy(VERSION)
     versions = running_total(sizes.agg(F.expr("count(*) AS size")), VERSION, "size", "through")
     if max_changes is None:
         max_changes = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
 
-    journal = Journal(view.progress(side) / "catch_up")
-    done = journal.last()
-    while entry := _next_round(versions, done and done["last_version"], max_changes):
-        span = f"{VERSION} BETWEEN {entry['first_version']} AND {entry['last_version']}"
+    plans = Journal(progress.folder / "planned")
+    while plan := _next_round(plans, versions, progress.last_version, max_changes):
+        span = f"{VERSION} BETWEEN {plan['first_version']} AND {plan['last_version']}"
         changes = feed.where(span)
         _, ids = run_together(
             view.spark, [partial(view.apply, side, changes), changes.select(*keys).distinct().count]
         )
-        entry.update(round_no=journal.count() + 1, n_ids=ids, view_rows=view.read().count())
-        done = journal.append(entry)
+        done = progress.record(**plan, n_ids=ids, view_rows=view.read().count())
         if on_round:
             on_round(done)
-    return journal.read(ROUND_COLUMNS)
+    return progress.runs.read(ROUND_COLUMNS).where("round_no IS NOT NULL")
 
 
-def _next_round(versions: DataFrame, after: int | None, budget: int) -> Entry | None:
+def _next_round(plans: Journal, versions: DataFrame, done: int | None, budget: int) -> Entry | None:
     """The next run of versions within the budget, found in Spark so that no list is collected."""
-    pending = versions if after is None else versions.where(f"{VERSION} > {after}")
+    planned = plans.last()
+    if planned and (done is None or planned["first_version"] > done):
+        return planned
+    pending = versions if done is None else versions.where(f"{VERSION} > {done}")
     start = pending.selectExpr(f"min(struct({VERSION}, through - size))").first()[0]
     if start is None:
         return None
-    first, done = start
-    fitting = pending.where(f"through <= {done + budget} OR {VERSION} = {first}")
+    first, earlier = start
+    fitting = pending.where(f"through <= {earlier + budget} OR {VERSION} = {first}")
     last, through = fitting.selectExpr(f"max({VERSION})", "max(through)").first()
-    return {"first_version": first, "last_version": last, "n_changes": through - done}
+    span = {"first_version": first, "last_version": last, "n_changes": through - earlier}
+    return plans.append({"round_no": plans.count() + 1, **span})

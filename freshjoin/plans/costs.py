@@ -70,8 +70,17 @@ def refresh_or_rebuild(view: JoinView) -> DataFrame:
 
 def _refresh_cost(view: JoinView, side: str) -> int:
     others = [source.table for name, source in view.sources.items() if name != side]
-    keys = view.recent_changes(side).select(quote(view.spec.join_col))
+    keys = _recent_changes(view, side).select(quote(view.spec.join_col))
     in_view, *in_others = scopes_of(keys, [view.table, *others])
     rewritten = view.table.files.size(in_view.ranges)
     scanned = rewritten + sum(t.files.size(scope.ranges) for t, scope in zip(others, in_others))
     return scanned * (READ if in_view.small else READ + SHUFFLE) + rewritten * WRITE
+
+
+def _recent_changes(view: JoinView, side: str) -> DataFrame:
+    """The feed rows in files written since the side's last refresh began: about what is pending."""
+    rows, started = view.source(side).feed.read(), view.progress(side).last_started
+    if started is None:
+        return rows
+    since = f"timestamp_millis({int(started * 1000)})"
+    return rows.where(f"_metadata.file_modification_time >= {since}")

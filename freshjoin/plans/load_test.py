@@ -1,9 +1,7 @@
 """The whole chain on generated rows, to prove a deployment at any size."""
 
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from freshjoin.plans.spec import JoinSpec
@@ -24,12 +22,19 @@ class Step(NamedTuple):
 DEFAULT_STEPS = (Step(1, 2, -1), Step(2, 2, -1), Step(1, 3, 0), Step(2, 3, 0))
 
 
-@dataclass(frozen=True)
-class LoadTest:
-    """The view that a load test left, and the seconds that each of its tasks took."""
+class Task(NamedTuple):
+    """What one task of a load test cost. ``bytes_written`` counts table rows, not feeds."""
+
+    name: str
+    seconds: float
+    bytes_written: int
+
+
+class LoadTest(NamedTuple):
+    """The view that a load test left, and its tasks in order."""
 
     view: JoinView
-    seconds: dict[str, float]
+    tasks: list[Task]
 
 
 def run_load_test(
@@ -42,21 +47,23 @@ def run_load_test(
 ) -> LoadTest:
     """Load two sides of ``size`` rows, then upsert and refresh each (side, batch, offset)."""
     spark, keys = root.spark, KeySpace(size, ratio, join_col)
-    seconds: dict[str, float] = {}
+    tasks: list[Task] = []
+    started = time.perf_counter()
 
-    @contextmanager
-    def task(name: str) -> Iterator[None]:
-        started = time.perf_counter()
-        yield
-        seconds[f"{len(seconds) + 1} {name}"] = time.perf_counter() - started
+    def finished(name: str, bytes_written: int) -> None:
+        seconds = time.perf_counter() - started - sum(task.seconds for task in tasks)
+        tasks.append(Task(name, seconds, bytes_written))
 
     loads = {f"table{side}": keys.table(spark, side) for side in (1, 2)}
-    with task("full load"):
-        view = JoinView.create(root, namespace, JoinSpec.inner(list(loads), join_col), loads)
+    view = JoinView.create(root, namespace, JoinSpec.inner(list(loads), join_col), loads)
+    tables = [view.table, *(source.table for source in view.sources.values())]
+    finished("full load", sum(table.files.size() for table in tables))
+
     for side, batch, offset in steps:
         name = f"table{side}"
-        with task(f"upsert {name} batch {batch}"):
-            view.source(name).upsert(keys.change_batch(spark, side, batch, offset))
-        with task(f"refresh from {name}"):
-            view.refresh(name)
-    return LoadTest(view, seconds)
+        source = view.source(name)
+        merge = source.upsert(keys.change_batch(spark, side, batch, offset))
+        finished(f"upsert batch {batch} into {name}", source.table.files.size(merge.ranges))
+        merges = view.refresh(name)
+        finished(f"refresh from {name}", sum(view.table.files.size(m.ranges) for m in merges))
+    return LoadTest(view, tasks)

@@ -33,7 +33,7 @@ from freshjoin.sources.layout import Extract
 from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.ranges import no_rows
 from freshjoin.sources.scratch import snapshot
-from freshjoin.sources.table import KeyedTable, Merge
+from freshjoin.sources.table import NOTHING_MERGED, KeyedTable, Merge
 from freshjoin.streaming.replica import Replica
 
 FIRST_CHANGE_VERSION = 2
@@ -147,26 +147,30 @@ class Source:
         """Bring a copy up to date with its upstream feed, without refreshing any view."""
         if not self.is_copy:
             raise ConfigurationError(f"{self.table.home} follows no upstream feed")
+        if self.table.rows_can_move:
+            raise ConfigurationError("a view must see where rows move from; refresh it instead")
         Replica(self.table).follow(self.feed)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None) -> Merge:
         """Merge a batch whole or not at all: a null key, repeated key or bad value refuses it.
 
         Columns are matched by name and cast to the table's types. With a ``version``, offering
         the batch again does nothing.
         """
         check_batch(rows, self.table.schema, self.table.key)
-        if versions := self._unmerged([self.next_version() if version is None else version]):
-            upserts = _with_version(conform(rows, self.table.schema), versions[0])
-            self.merge(self._publish(self._changes_of(upserts, keys=upserts), versions))
+        version = self.next_version() if version is None else version
+        if not self._unmerged([version]):
+            return NOTHING_MERGED
+        upserts = _with_version(conform(rows, self.table.schema), version)
+        return self.merge(self._publish(self._changes_of(upserts, keys=upserts), [version]))
 
-    def apply_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> None:
+    def apply_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Merge:
         """Upsert deliveries of raw rows in ascending order, each as the version of its number.
 
         Rows that cannot be applied go to the quarantine, and finished deliveries are skipped.
         Several deliveries cost one rewrite, yet publish what they would one at a time.
         """
-        self.merge(self.publish_deliveries(raw, deliveries))
+        return self.merge(self.publish_deliveries(raw, deliveries))
 
     def publish_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Write:
         """The first half of ``apply_deliveries``: fill quarantine and feed, but not the table."""
@@ -201,10 +205,10 @@ class Source:
         if versions := self._unmerged([version]):
             self.merge(self._publish(_with_version(changes, version), versions, operation))
 
-    def merge(self, write: Write) -> None:
+    def merge(self, write: Write) -> Merge:
         """The second half of any write: apply its change rows and record its versions."""
         if not write.versions:
-            return
+            return NOTHING_MERGED
         table, changes = self.table, write.changes
 
         def apply() -> Merge:
@@ -223,9 +227,11 @@ class Source:
                 deleted=counts.get((version, DELETE), 0),
                 ranges=merged.ranges,
             )
+        return merged
 
     def recover(self) -> None:
         """Merge what a stopped job published but did not merge."""
+        self.table.recover()
         begun = self._begun.last()
         if begun and self._is_new(last := begun["versions"][-1]) and self._captured.has(last):
             changes = self._captured.read_publication(last)

@@ -15,6 +15,8 @@ from freshjoin.operators.joins import joined_columns
 from freshjoin.operators.skew import hot_keys, join_many_to_one
 from freshjoin.sources.subtotals import Summary
 
+VIEW_NAME = "joined"
+
 
 @dataclass(frozen=True)
 class Side:
@@ -70,6 +72,8 @@ class JoinSpec:
     def __post_init__(self) -> None:
         if len(set(self.names)) != len(self.sides) or len(self.sides) < 2:
             raise InvalidJoinError(f"a join needs at least two distinct sides, not {self.names}")
+        if VIEW_NAME in self.names or not all(name.isidentifier() for name in self.names):
+            raise InvalidJoinError(f"sides need plain names other than {VIEW_NAME!r}: {self.names}")
         if self.sides[0].optional or self.sides[0].multiplies:
             raise InvalidJoinError("the first side must be required and have one row per join key")
         many = [side for side in self.sides if side.multiplies]

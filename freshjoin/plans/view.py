@@ -20,6 +20,7 @@ from freshjoin.errors import ConfigurationError, OutOfDateError
 from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.audits import find_drift
 from freshjoin.operators.changes import (
+    VERSION,
     drop_preimages,
     latest_changes,
     live_rows,
@@ -27,18 +28,16 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.source import Source
-from freshjoin.plans.spec import JoinSpec, Side
+from freshjoin.plans.spec import VIEW_NAME, JoinSpec, Side
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract, check_extract
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.subtotals import Subtotals
 from freshjoin.sources.table import KeyedTable, Merge, Scope, scopes_of
 from freshjoin.streaming.drain import drain, preview
+from freshjoin.streaming.progress import Progress
 from freshjoin.streaming.replica import ChangeSet, Replica
 
-VIEW_NAME = "joined"
-
 
 class JoinView:
     """The sources and the stored join under one storage root. Its jobs run one at a time."""
@@ -67,9 +66,10 @@ class JoinView:
         capture is switched on last, so that the feeds start empty. A side with an entry in
         ``upstreams`` becomes a copy that follows the feed exported there.
         """
-        spark, upstreams = root.spark, upstreams or {}
-        check = partial(check_extract, cluster_on=spec.join_col, ranges=ranges)
+        spark = root.spark
+        upstreams = {spec.side(side).name: feed for side, feed in (upstreams or {}).items()}
         spec.check(loads)
+        check = partial(check_extract, cluster_on=spec.join_col, ranges=ranges)
         extracts = run_together(
             spark, [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
         )
@@ -138,7 +138,7 @@ class JoinView:
                 on_merged(merges[-1])
 
         self._prepare(side)
-        self.consume(side, merge, starting_version, files_per_batch)
+        self._consume(side, merge, starting_version, files_per_batch)
         return merges
 
     def refresh_all(self) -> list[Merge]:
@@ -150,31 +150,10 @@ class JoinView:
         self._prepare(side)
         self._deliver(side, changes, partial(self._merge, side))
 
-    def consume(
-        self,
-        side: str,
-        follower: Callable[[ChangeSet], object] | None,
-        starting_version: int | None = None,
-        files_per_batch: int | None = None,
-    ) -> None:
-        """Pass a side's unprocessed changes to ``follower`` and count them as processed."""
-        stream = self.source(side).feed.stream(starting_version, files_per_batch)
-        started, progress = time.time(), self.progress(side)
-        if drain(stream, progress / "stream", lambda rows, _: self._deliver(side, rows, follower)):
-            Journal(progress / "runs").append({"started": started, "ended": time.time()})
-
-    def progress(self, side: str) -> Folder:
-        """Where a side's progress is kept. A new load of the view or of the source resets it."""
-        return self.table.load_folder / f"progress/{side}_{self.source(side).table.load_id}"
-
-    def recent_changes(self, side: str) -> DataFrame:
-        """The feed rows in files written since the side's last refresh began, for estimates."""
-        last_run = Journal(self.progress(side) / "runs").last()
-        rows = self.source(side).feed.read()
-        if last_run is None:
-            return rows
-        since = f"timestamp_millis({int(last_run['started'] * 1000)})"
-        return rows.where(f"_metadata.file_modification_time >= {since}")
+    def progress(self, side: str) -> Progress:
+        """A side's progress. A new load of the view or of the source resets it."""
+        load_id = self.source(side).table.load_id
+        return Progress(self.table.load_folder / f"progress/{side}_{load_id}")
 
     def preview(self, side: str, bound: object, starting_version: int | None = None) -> DataFrame:
         """A dry run for the join keys at or above a bound, which changes no table or progress.
@@ -220,11 +199,30 @@ class JoinView:
         self._reopen_sources()
         # Until the new rows are in place, a refresh must not build on the old ones.
         self.table.set_properties(built_from=dict.fromkeys(self.sources))
-        run_together(self.spark, [partial(self.consume, side, None) for side in self.sources])
+        run_together(self.spark, [partial(self._consume, side, None) for side in self.sources])
         rebuilt = _full_join(self.spec, self.sources)
         self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
         self._update_summary()
 
+    def _consume(
+        self,
+        side: str,
+        follower: Callable[[ChangeSet], object] | None,
+        starting_version: int | None = None,
+        files_per_batch: int | None = None,
+    ) -> None:
+        """Pass a side's unprocessed changes to ``follower`` and count them as processed."""
+        source, progress = self.source(side), self.progress(side)
+        stream = source.feed.stream(starting_version, files_per_batch)
+        run = {"started": time.time()}
+        if not source.is_copy:
+            # A captured feed has no late rows, so versions that a catch-up merged can be skipped.
+            run["last_version"] = source.feed.last_version()
+            if progress.last_version is not None:
+                stream = stream.where(f"{VERSION} > {progress.last_version}")
+        if drain(stream, progress.checkpoint, lambda rows, _: self._deliver(side, rows, follower)):
+            progress.record(**run)
+
     def _deliver(
         self, side: str, rows: DataFrame, follower: Callable[[ChangeSet], object] | None
     ) -> None:
@@ -272,14 +270,17 @@ class JoinView:
         self.sources = {name: Source.open(self.root / name) for name in self.spec.names}
         for source in self.sources.values():
             source.recover()
+            if not source.is_copy:
+                source.enable_capture()
 
     def _sides_to_read(self, changed: str) -> list[Side]:
         """The sides whose stored rows a refresh needs: the others, and any totals."""
         return [side for side in self.spec.sides if side.name != changed or side.totals]
 
     def _prepare(self, changed: str) -> None:
-        """Refuse sources that the view was not built from, and finish their stopped upserts."""
-        if self.table.properties["built_from"] != _load_ids(self.sources):
+        """Refuse sources that may have changed unseen, and finish their stopped upserts."""
+        tracked = all(source.is_copy or source.captures_changes for source in self.sources.values())
+        if not tracked or self.table.properties["built_from"] != _load_ids(self.sources):
             raise OutOfDateError(f"the view in {self.root} needs a repair or a rebuild first")
         for side in self._sides_to_read(changed):
             self.sources[side.name].recover()

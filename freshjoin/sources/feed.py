@@ -64,6 +64,10 @@ class PublishedFeed(ChangeFeed):
         recent = _from_version(rows, starting_version, LAST_VERSION).drop(LAST_VERSION)
         return _from_version(recent, starting_version)
 
+    def last_version(self) -> int | None:
+        """The newest version that has been published, if any."""
+        return max(self.location.partitions(LAST_VERSION), default=None)
+
     def has(self, last_version: int) -> bool:
         """Whether there is a publication that ends with a version."""
         return self._folder_of(last_version).exists()

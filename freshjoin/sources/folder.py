@@ -70,8 +70,8 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries, without hidden ones."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names of the folder's visible entries, or of its ``hidden`` ones."""
         if not self.exists():
             return []
         statuses = self.file_system.listStatus(self.hadoop_path)
@@ -79,7 +79,12 @@ class Folder:
         # Printed inside the JVM as {path,path}, so that a long listing crosses over in one call.
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         names = f",{listing[1:-1]}".split(f",{self.qualified}/")[1:]
-        return sorted(name for name in names if not name.startswith("."))
+        return sorted(name for name in names if name.startswith(".") == hidden)
+
+    def partitions(self, column: str) -> set[int]:
+        """The values of an integer partition column that have a folder here."""
+        names = (name.partition("=") for name in self.names())
+        return {int(value) for name, _, value in names if name == column}
 
     def size(self) -> int:
         """The bytes stored at and below the location."""
@@ -114,15 +119,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file. It appears whole or not at all, and never replaces another."""
-        draft = (self / f".{name}.{uuid.uuid4().hex}").hadoop_path
-        target = (self / name).hadoop_path
-        stream = self.file_system.create(draft, False)
+        draft = self / unique_name(f".{name}")
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
-            raise AlreadyExistsError(f"{self / name} was written by another job")
+        draft.move_to(self / name)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename what is here to a location that must be free."""
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise AlreadyExistsError(f"{target} was written by another job")
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)

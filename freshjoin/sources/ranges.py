@@ -11,6 +11,7 @@ from freshjoin.concurrency import run_together
 from freshjoin.sources.folder import Folder
 
 RANGE = "_range"
+STAGING_PREFIX = ".spark-staging-"
 FILE = StructField("_file", StructType().add("name", "string").add("size", "long"))
 
 
@@ -23,8 +24,7 @@ class RangeFolder:
 
     def stored(self, among: Collection[int] | None = None) -> list[int]:
         """The ranges that have a folder, optionally only those among the given ones."""
-        names = (name.partition("=") for name in self.folder.names())
-        found = {int(number) for column, _, number in names if column == RANGE}
+        found = self.folder.partitions(RANGE)
         return sorted(found if among is None else found.intersection(among))
 
     def read(self, ranges: Collection[int] | None = None, with_file: bool = False) -> DataFrame:
@@ -69,6 +69,23 @@ class RangeFolder:
         """Add rows as new files, leaving the stored ones alone."""
         rows.write.mode("append").partitionBy(RANGE).parquet(self.folder.path)
 
+    def recover(self) -> list[int]:
+        """Put back, and return, the ranges that an application was swapping when it died.
+
+        Spark removes a range's folder and then renames the complete new one into its place, so
+        that one is still in the staging folder. Only the table's one writer may call this.
+        """
+        restored = []
+        for name in self.folder.names(hidden=True):
+            if name.startswith(STAGING_PREFIX):
+                staging = self.folder / name
+                for number in staging.partitions(RANGE).difference(self.stored()):
+                    (staging / self._part(number).name).move_to(self._part(number))
+                    restored.append(number)
+                # What is left there is out of date from now on, and must never be put back.
+                staging.move_to(self.folder / name.replace(STAGING_PREFIX, ".abandoned-"))
+        return restored
+
     def _write_empty(self, ranges: Collection[int]) -> None:
         """Rewrite ranges that have lost their last row, which a dynamic overwrite passes over."""
         nothing = no_rows(self.folder.spark, self.schema).drop(RANGE)

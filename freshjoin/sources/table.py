@@ -41,10 +41,13 @@ class Scope:
 class Merge:
     """What a merge did: the ranges that it rewrote and the new rows that it put there."""
 
-    ranges: list[int]
+    ranges: Sequence[int]
     rows_written: int
 
 
+NOTHING_MERGED = Merge((), 0)
+
+
 def scopes_of(keys: DataFrame, tables: Sequence[KeyedTable]) -> list[Scope]:
     """Measure keys and find their ranges in several tables, in one pass.
 
@@ -140,6 +143,11 @@ class KeyedTable:
         catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored())
         self._registered = True
 
+    def recover(self) -> None:
+        """Complete a swap of range folders that a dead application left half done."""
+        if restored := self.files.recover():
+            self._announce(restored)
+
     def retired_folders(self) -> list[Folder]:
         """Folders that earlier loads and clusterings left, for a retention job to expire."""
         loads = (self.home / name for name in self.home.names() if name.startswith("load_"))
@@ -159,7 +167,9 @@ class KeyedTable:
         if not self._registered:
             self.register()
         rows = catalog.read_table(self.spark, self.name)
-        return (rows.where(is_among(RANGE, scope.ranges)) if scope else rows).drop(RANGE)
+        if scope:
+            rows = rows.where(is_among(RANGE, self.files.stored(scope.ranges)))
+        return rows.drop(RANGE)
 
     def query_tail(self, bound: object, text: str = catalog.KEY_TAIL_QUERY) -> DataFrame:
         """Answer SQL text with the parameters ``:table``, ``:key`` and ``:bound`` on this table."""
@@ -205,6 +215,7 @@ class KeyedTable:
 
     def combine(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Merge:
         """Store ``merge(stored, rows)`` for the keys of ``rows``, such as the newer of the two."""
+        self.recover()
         scope = self.scope_of(rows)
         return self.replace(scope, merge(self.matching(self.read(scope), scope), rows))
 
@@ -228,8 +239,12 @@ class KeyedTable:
         a replayed micro-batch is harmless.
         """
         if not scope.ranges:
-            return Merge([], 0)
-        fresh = self._ranked(rows, FRESH)
+            return NOTHING_MERGED
+        self.recover()
+        # A row in another range would make the write replace that range, which was not read.
+        stray = "raise_error('a row to merge lies outside the ranges of its keys')"
+        confined = F.expr(f"IF({is_among(RANGE, scope.ranges)}, {RANGE}, {stray})")
+        fresh = self._ranked(rows, FRESH).withColumn(RANGE, confined)
         stored = self.files.read(scope.ranges).selectExpr("*", f"{STORED} AS _rank")
         if scope.small:
             # The rows that stay go straight from their old files to new ones, unshuffled.

@@ -68,9 +68,10 @@ class Replica:
         """Apply the rows of a batch that are not outdated, and pass them on to ``follower``.
 
         A row as new as the remembered one counts again. So after a stop at any point, absorbing
-        the batch once more completes all writes. Only former places are lost by remembering, so
+        the same batch again completes all writes. Only former places are lost by remembering, so
         where rows can move the memory is written last.
         """
+        self.positions.recover()
         with staged(self._not_outdated(batch)) as changes:
             change_set = ChangeSet(changes.drop(FORMER), self._places(changes))
             positions = changes.selectExpr("*", f"{struct_of(self.order)} AS {POSITION}")

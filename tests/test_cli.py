@@ -66,4 +66,4 @@ def test_maintain_and_resume(root, run, load_options):
 
 def test_a_load_test_reports_each_task(run, namespace):
     options = ["--size", 20, "--ratio", 10, "--step", "1,2,-1"]
-    assert "3refreshfromtable1" in run("load-test", "--namespace", namespace, *options)
+    assert "|refreshfromtable1|" in run("load-test", "--namespace", namespace, *options)

@@ -68,6 +68,6 @@ def test_the_generated_chain_ends_with_each_keys_last_batch(spark, sample_dir, s
 
 def test_a_load_test_takes_its_own_steps_and_key(root, namespace):
     done = run_load_test(root, namespace, 100, 10, [(2, 5, -1), (1, 6, 0)], join_col="order_no")
-    assert len(done.seconds) == 5
+    assert len(done.tasks) == 5
     assert done.view.read().selectExpr("max(order_no)").first()[0] == 109
     assert rows_of(done.view.read()) == rows_of(done.view.recompute())

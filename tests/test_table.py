@@ -64,10 +64,26 @@ def test_a_merge_acts_like_a_dictionary_update(spark, tmp_path_factory, loaded,
 
 def test_an_empty_batch_changes_no_file(spark, table):
     before = files_in(table.home)
-    assert table.upsert(frame(spark, ROW)).ranges == []
+    assert not table.upsert(frame(spark, ROW)).ranges
     assert files_in(table.home) == before
 
 
+def test_a_row_outside_its_scope_fails_the_merge_and_harms_nothing(spark, table, any_batch_size):
+    with pytest.raises(Exception, match="outside the ranges"):
+        table.replace(table.locate(spark.range(1)), frame(spark, ROW, [(99, "stray")]))
+    assert_rows(table.read(), LOADED.items())
+
+
+def test_a_range_lost_in_a_half_done_swap_is_put_back(spark, table):
+    # What a killed application leaves between removing a range and renaming its successor.
+    folder = table.files.folder
+    (folder / "_range=0").move_to((folder / ".spark-staging-dead").create() / "_range=0")
+    assert table.read().count() < len(LOADED)
+
+    table.upsert(frame(spark, ROW, [(99, "new")]))
+    assert_rows(table.read_by_name(), (LOADED | {99: "new"}).items())
+
+
 def test_keys_are_broadcast_only_below_the_limit(spark, table, without_broadcasts):
     scope = table.locate(spark.range(5))
     assert not scope.small

@@ -184,6 +184,17 @@ def test_catching_up_goes_on_where_it_stopped(follower, inbox):
     assert_rows(follower.read(), [(1, 9, 0), (2, 2, 0)])
 
 
+def test_refreshes_and_catch_ups_skip_what_the_other_has_merged(spark, view):
+    left = view.source("left")
+    left.upsert(frame(spark, LEFT, [(1, 1)]))
+    view.refresh("left")
+    left.upsert(frame(spark, LEFT, [(1, 2), (2, 2)]))
+    assert_rows(catch_up(view, "left"), [(1, 3, 3, 4, 2, 2)])
+    left.upsert(frame(spark, LEFT, [(2, 3)]))
+    assert [merge.rows_written for merge in view.refresh("left")] == [1]
+    assert_rows(view.read(), [(1, 2, 0), (2, 3, 0)])
+
+
 def test_few_changes_are_refreshed_and_scattered_ones_rebuilt(spark, root, namespace):
     keys = KeySpace(size=4_000, ratio=1_000)
     loads = {f"table{side}": keys.table(spark, side) for side in (1, 2)}

@@ -114,10 +114,11 @@ def test_a_captured_entry_that_moves_leaves_its_old_total(spark, root, namespace
     [
         [Side("a")],
         [Side("a"), Side("a")],
+        [Side("a"), Side("joined")],
         [Side("a", optional=True), Side("b")],
         [Side("a"), Side("b", row_key="x"), Side("c", row_key="y")],
     ],
-    ids=["one side", "same side twice", "optional first", "many to many"],
+    ids=["one side", "same side twice", "reserved name", "optional first", "many to many"],
 )
 def test_joins_that_cannot_be_maintained_are_refused(sides):
     with pytest.raises(InvalidJoinError):
