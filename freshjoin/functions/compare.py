@@ -44,7 +44,7 @@ def count_borders_up_to(position: str, borders: Sequence[Sequence[int]]) -> str:
     """How many of the borders are at or below an ``array<bigint>``, found by binary search."""
     table = f"from_json('{json.dumps(sorted(borders))}', 'array<array<bigint>>')"
     steps = ", ".join(str(1 << bit) for bit in range(len(borders).bit_length(), -1, -1))
-    return (
-        f"aggregate(array({steps}), 0, (_found, _step) -> "
-        f"IF(get({table}, _found + _step - 1) <= {position}, _found + _step, _found))"
-    )
+    # The outer lambda makes Spark build the position once per row rather than once per step.
+    return f"""transform(array({position}), _position -> aggregate(array({steps}), 0,
+        (_found, _step) -> _found + IF(get({table}, _found + _step - 1) <= _position, _step, 0)))[0]
+    """

@@ -1,7 +1,7 @@
 """Checks of keys, feeds and views. Each returns its findings as rows."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,14 @@ def check_join_keys(extracts: Mapping[str, DataFrame], key: str, anchor: str) ->
 
 def summarize_versions(feed: DataFrame, key: str) -> DataFrame:
     """Per version: its time, the keys it inserted, updated and deleted, and idle updates."""
-    changes = _per_key_and_version(_packed(feed, key), key)
+    row = struct_of(payload_columns(feed, key))
+    changes = feed.groupBy(quote(key), VERSION).agg(
+        F.expr(f"max({TIMESTAMP}) AS {TIMESTAMP}"),
+        F.expr(f"bool_or({CHANGE_TYPE} = '{INSERT}') AS _inserts"),
+        F.expr(f"bool_or({CHANGE_TYPE} = '{DELETE}') AS _deletes"),
+        F.expr(f"first(IF({CHANGE_TYPE} = '{PREIMAGE}', {row}, NULL), true) AS _preimage"),
+        F.expr(f"first(IF({CHANGE_TYPE} = '{POSTIMAGE}', {row}, NULL), true) AS _postimage"),
+    )
     idle = same_value("_preimage", "_postimage", changes.schema["_preimage"].dataType)
     return changes.groupBy(F.expr(f"{VERSION} AS version")).agg(
         F.expr(f"max({TIMESTAMP}) AS committed_at"),
@@ -97,26 +104,36 @@ def check_chain(table: Tracked, key: str, slice_rows: int | None = None) -> Data
 
     An old image has the problem ``no_row`` or ``other_values``, and an insert ``row_exists``.
     """
-    loaded = table.load.selectExpr("*", f"'{INSERT}' AS {CHANGE_TYPE}")
-    rows = _packed(loaded.unionByName(table.feed, allowMissingColumns=True), key)
-
-    def mismatch(image: str) -> str:
-        agrees = same_value(image, "_prior.row", rows.schema["_row"].dataType)
-        return f"""CASE WHEN {image} IS NULL THEN NULL WHEN _prior.live IS NOT TRUE THEN 'no_row'
-                        WHEN NOT {agrees} THEN 'other_values' END"""
-
-    findings = f"""stack(3,
-        '{PREIMAGE}', {mismatch("_preimage")},
-        '{DELETE}', {mismatch("_deleted")},
-        '{INSERT}', IF(_inserts AND NOT _deletes AND _prior.live, 'row_exists', NULL)
-        ) AS ({CHANGE_TYPE}, problem)"""
+    row = struct_of(payload_columns(table.load, key))
+    # A row is checked, takes effect, or both. Within a version all checks come first.
+    roles = f"""explode(CASE WHEN {CHANGE_TYPE} = '{PREIMAGE}' THEN array(1)
+        WHEN {CHANGE_TYPE} IN ('{INSERT}', '{DELETE}') THEN array(1, 2) ELSE array(2) END)"""
+    rows = (
+        table.load.unionByName(table.feed, allowMissingColumns=True)
+        .selectExpr("*", f"{roles} AS _turn")
+        .selectExpr(
+            quote(key),
+            VERSION,
+            "_turn",
+            CHANGE_TYPE,
+            f"IF(_turn = 1, {row}, NULL) AS _image",
+            f"IF(_turn = 2, struct({IS_LIVE} AS live, {row} AS row), NULL) AS _state",
+            f"IF({CHANGE_TYPE} = '{DELETE}', {VERSION}, NULL) AS _delete",
+        )
+    )
+    agrees = same_value("_image", "_prior.row", rows.schema["_image"].dataType)
+    problem = f"""CASE WHEN _turn = 2 THEN NULL
+        WHEN {CHANGE_TYPE} = '{INSERT}'
+            THEN IF(_prior.live AND _last_delete IS DISTINCT FROM {VERSION}, 'row_exists', NULL)
+        WHEN _prior.live IS NOT TRUE THEN 'no_row'
+        WHEN NOT {agrees} THEN 'other_values' END AS problem"""
 
     def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
-        checked = timeline.scan(events, _prior=previous("_state"))
-        return checked.selectExpr(quote(key), VERSION, findings).where("problem IS NOT NULL")
+        seen = timeline.scan(events, _prior=previous("_state"), _last_delete=previous("_delete"))
+        return seen.selectExpr(quote(key), VERSION, CHANGE_TYPE, problem)
 
-    fold = partial(_per_key_and_version, key=key)
-    return along_each_key(rows, key, [VERSION], fold, walk, slice_rows)
+    checked = along_each_key(rows, key, [VERSION, "_turn", CHANGE_TYPE], walk, slice_rows)
+    return checked.where("problem IS NOT NULL").distinct()
 
 
 def find_drift(audited: DataFrame, expected: DataFrame, key: str) -> DataFrame:
@@ -150,22 +167,3 @@ def unmatched_keys(first: Tracked, second: Tracked, key: str) -> DataFrame:
             "IF(_live1, _at2, _at1) AS deleted_at",
         )
     )
-
-
-def _packed(feed: DataFrame, key: str) -> DataFrame:
-    payload = f"{struct_of(payload_columns(feed, key))} AS _row"
-    return feed.selectExpr(quote(key), *FEED_COLUMNS, payload)
-
-
-def _per_key_and_version(packed: DataFrame, key: str) -> DataFrame:
-    """All that a version says about a key, in one row. Spark prunes the facts that go unused."""
-    images = {"_preimage": PREIMAGE, "_postimage": POSTIMAGE, "_deleted": DELETE}
-    state = f"struct({IS_LIVE} AS live, _row AS row)"
-    facts = [
-        f"max({TIMESTAMP}) AS {TIMESTAMP}",
-        f"bool_or({CHANGE_TYPE} = '{INSERT}') AS _inserts",
-        f"bool_or({CHANGE_TYPE} = '{DELETE}') AS _deletes",
-        *(f"first(IF({CHANGE_TYPE} = '{v}', _row, NULL), true) AS {k}" for k, v in images.items()),
-        f"max_by({state}, nullif({CHANGE_TYPE}, '{PREIMAGE}')) AS _state",
-    ]
-    return packed.groupBy(quote(key), VERSION).agg(*map(F.expr, facts))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.periods import utc_day
-from freshjoin.functions.sql_text import Key, key_columns, quote, struct_of
+from freshjoin.functions.sql_text import Key, column_list, key_columns, quote, struct_of
 from freshjoin.operators.changes import (
     BY_TIME,
     BY_VERSION,
@@ -24,7 +24,6 @@ from freshjoin.operators.changes import (
     current_rows,
     differing,
     drop_preimages,
-    latest_per_key,
     pairs_to_changes,
     payload_columns,
     strip_change_columns,
@@ -109,14 +108,13 @@ def row_history(table: Tracked, key: str, slice_rows: int | None = None) -> Data
     def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
         return (
             timeline.scan(events, valid_to=following(VERSION))
-            .where(IS_LIVE)
+            .where(f"{IS_LIVE} AND valid_to IS DISTINCT FROM {VERSION}")
             .selectExpr(*map(quote, table.load.columns), f"{VERSION} AS valid_from", "valid_to")
         )
 
     loaded = table.load.selectExpr("*", f"{LOAD_VERSION}L AS {VERSION}")
     rows = with_load(loaded, table.feed.drop(TIMESTAMP))
-    fold = partial(latest_per_key, key=[key, VERSION], order=[CHANGE_TYPE])
-    return along_each_key(rows, key, [VERSION], fold, walk, slice_rows)
+    return along_each_key(rows, key, BY_VERSION, walk, slice_rows)
 
 
 def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = None) -> DataFrame:
@@ -132,10 +130,10 @@ def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = N
         periods = (
             timeline.scan(events, valid_to=following(TIMESTAMP), **sides.earlier_states)
             .selectExpr("*", f"{sides.joined_after} AS _row")
-            .drop(*sides.states, *sides.earlier_states)
-            .selectExpr("*", "IF(_row IS NULL, 0, 1) AS _held")
+            .where(f"_row IS NOT NULL AND (valid_to = {TIMESTAMP}) IS NOT TRUE")
+            .selectExpr("*", "1 AS _one")
         )
-        numbered = timeline.scan(periods, _earlier=sum_before("_held")).where("_held = 1")
+        numbered = timeline.scan(periods, _earlier=sum_before("_one"))
         return numbered.selectExpr(
             quote(key),
             "_earlier + 1 AS period_no",
@@ -144,8 +142,7 @@ def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = N
             "_row.*",
         )
 
-    fold = partial(sides.fold, by=[TIMESTAMP])
-    return along_each_key(sides.changes(), key, [TIMESTAMP], fold, walk, slice_rows)
+    return along_each_key(sides.changes(), key, BY_TIME, walk, slice_rows)
 
 
 def daily_join_changes(tables: Sequence[Tracked], key: str) -> DataFrame:
@@ -155,10 +152,13 @@ def daily_join_changes(tables: Sequence[Tracked], key: str) -> DataFrame:
     more rows than the feeds have days.
     """
     sides = _Sides(tables, key)
-    dated = sides.changes().selectExpr("*", f"{utc_day(TIMESTAMP)} AS change_day")
+    day = F.expr(f"{utc_day(TIMESTAMP)} AS change_day")
+    order = struct_of(BY_TIME)
+    last = (f"max_by({s}, IF({s} IS NULL, NULL, {order})) AS {s}" for s in sides.states)
+    days = sides.changes().groupBy(quote(key), day).agg(*map(F.expr, last))
     pairs = (
         Timeline(key, ["change_day"])
-        .scan(sides.fold(dated, by=["change_day"]), **sides.earlier_states)
+        .scan(days, **sides.earlier_states)
         .where("change_day IS NOT NULL")
         .selectExpr("*", f"{sides.joined_before} AS before", f"{sides.joined_after} AS after")
     )
@@ -175,22 +175,22 @@ def join_changes_as_of(
     instead of being joined, which would pair every change of a key with every state of it.
     """
     partner = _Sides([other], key)
-    changes = drop_preimages(feed).selectExpr(
-        quote(key), *FEED_COLUMNS, f"{struct_of(payload_columns(feed, key))} AS _change"
-    )
+    own = [quote(name) for name in (key, *payload_columns(feed, key))]
+    identity = struct_of(["_turn", *BY_VERSION])
 
     def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        named = events.selectExpr("*", f"{identity} AS _identity")
         return (
-            timeline.scan(events, **partner.earlier_states)
+            timeline.scan(named, _next=following("_identity"), **partner.earlier_states)
             .selectExpr("*", f"{partner.joined_before} AS _partner")
-            .where("_change IS NOT NULL AND _partner IS NOT NULL")
-            .selectExpr(quote(key), "_change.*", "_partner.*", *FEED_COLUMNS)
+            .where("_turn = 2 AND _partner IS NOT NULL AND _next IS DISTINCT FROM _identity")
+            .selectExpr(*own, "_partner.*", *FEED_COLUMNS)
         )
 
-    # The partner's rows have no version here, which puts them ahead of the same instant's changes.
-    rows = changes.unionByName(partner.changes(), allowMissingColumns=True)
-    fold = partial(partner.fold, by=BY_TIME, also=["first(_change) AS _change"])
-    return along_each_key(rows, key, [TIMESTAMP, VERSION], fold, walk, slice_rows)
+    states = partner.changes().selectExpr("*", "1 AS _turn")
+    changes = drop_preimages(feed).selectExpr("*", "2 AS _turn")
+    rows = states.unionByName(changes, allowMissingColumns=True)
+    return along_each_key(rows, key, [TIMESTAMP, "_turn", *BY_VERSION], walk, slice_rows)
 
 
 def _committed_by(feed: DataFrame, instant: datetime) -> DataFrame:
@@ -200,7 +200,7 @@ def _committed_by(feed: DataFrame, instant: datetime) -> DataFrame:
 class _Sides:
     """Several tables on one timeline, with a state column for each.
 
-    A state is ``(live, row)``, or null in an event that did not change the key in that table.
+    A state is a struct of ``_live`` and the payload, or null in the events of other tables.
     """
 
     def __init__(self, tables: Sequence[Tracked], key: str):
@@ -217,25 +217,19 @@ class _Sides:
         rows = (
             with_load(*table).selectExpr(
                 quote(self.key),
-                TIMESTAMP,
-                f"{struct_of(BY_TIME)} AS {state}_order",
-                f"struct({IS_LIVE} AS live, {struct_of(payload)} AS row) AS {state}",
+                *FEED_COLUMNS,
+                f"struct({IS_LIVE} AS _live, {column_list(payload)}) AS {state}",
             )
             for table, (state, payload) in zip(self.tables, self.states.items())
         )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
 
-    def fold(self, rows: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-        """One event per key and group, with the state in which the group leaves each table."""
-        last = (f"max_by({state}, {state}_order) AS {state}" for state in self.states)
-        return rows.groupBy(quote(self.key), *by).agg(*map(F.expr, [*last, *also]))
-
     def _joined(self, template: str) -> str:
         """SQL for the join's payload as a struct, or null unless every table holds the key."""
         fields = (
-            f"{template.format(state)}.row.{quote(name)} AS {quote(name)}"
+            f"{template.format(state)}.{quote(name)} AS {quote(name)}"
             for state, payload in self.states.items()
             for name in payload
         )
-        held = " AND ".join(f"{template.format(state)}.live" for state in self.states)
+        held = " AND ".join(f"{template.format(state)}._live" for state in self.states)
         return f"IF({held}, struct({', '.join(fields)}), NULL)"

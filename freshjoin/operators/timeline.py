@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.compare import count_borders_up_to
-from freshjoin.functions.sql_text import column_list, quote
+from freshjoin.functions.sql_text import column_list, quote, struct_of
 from freshjoin.operators.skew import find_cuts, keys_of, position, split_hot
 from freshjoin.sources.scratch import checkpointed
 
@@ -39,13 +39,13 @@ def previous(column: str) -> Look:
     return Look(
         column,
         window=f"last({column}, true) OVER ({{rows}} {EARLIER_ROWS})",
-        summary=f"max_by({column}, IF({column} IS NULL, NULL, _position))",
+        summary=f"max_by({column}, IF({column} IS NULL, NULL, {{order}}))",
     )
 
 
 def following(column: str) -> Look:
-    """The value in the key's next event. Only a key's first event may hold a null."""
-    return Look(column, f"lead({column}) OVER ({{rows}})", f"min_by({column}, _position)")
+    """The value in the key's next event. Where that is null, a later one may stand in."""
+    return Look(column, f"lead({column}) OVER ({{rows}})", f"min_by({column}, {{order}})")
 
 
 def sum_before(column: str) -> Look:
@@ -70,50 +70,59 @@ class Timeline:
         return events.selectExpr("*", *_windows(looks, [self.key], self.order))
 
 
+@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """The same for events that carry their ``_position`` and the number of their ``_slice``."""
+    """The same for events that carry the number of their ``_slice``, with one task per slice."""
+
+    slices: int
 
     def scan(self, events: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look, with the values that one window per key would give."""
-        slices = [self.key, "_slice"]
-        summaries = events.groupBy(*map(quote, slices)).agg(
-            *(F.expr(f"{look.summary} AS {look.column}") for look in looks.values())
-        )
-        across = {f"_outside_{name}": look for name, look in looks.items()}
-        carried = _windows(across, [self.key], ["_slice"])
-        outside = summaries.selectExpr(*map(quote, slices), *carried)
-        inside = events.selectExpr("*", *_windows(looks, slices, self.order))
+        part = [self.key, "_slice"]
+        placed = events.repartitionById(self.slices, "_slice")
+        inside = placed.selectExpr("*", *_windows(looks, part, self.order))
+        # There are at most two summary rows per cut, and the number of cuts is bounded.
+        both = inside.join(F.broadcast(self._outside(events, looks)), part)
         merged = (
             f"{look.merge.format(inside=name, outside=f'_outside_{name}')} AS {name}"
             for name, look in looks.items()
         )
-        # There are at most two summary rows per cut, and the number of cuts is bounded.
-        both = inside.join(F.broadcast(outside), slices)
         return both.selectExpr(*map(quote, events.columns), *merged)
 
+    def _outside(self, events: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        """Per key and slice, what each look sees in the key's other slices."""
+        order = struct_of(self.order)
+        reduced = {look.column: look.summary.format(order=order) for look in looks.values()}
+        summaries = events.groupBy(quote(self.key), "_slice").agg(
+            *(F.expr(summary).alias(column) for column, summary in reduced.items())
+        )
+        across = {f"_outside_{name}": look for name, look in looks.items()}
+        seen = _windows(across, [self.key], ["_slice"])
+        return summaries.selectExpr(quote(self.key), "_slice", *seen)
+
 
 def along_each_key(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    fold: Callable[[DataFrame], DataFrame],
     walk: Callable[[DataFrame, Timeline], DataFrame],
     slice_rows: int | None = None,
 ) -> DataFrame:
-    """Compute ``walk(fold(rows), timeline)`` for all keys, hot or not.
+    """Compute ``walk(rows, timeline)`` for all keys, hot or not.
 
-    ``fold`` groups raw rows into events by the key, the ``order`` columns and perhaps more, which
-    also removes copies. Order columns are integers, dates or instants.
+    Slices are cut by all ``order`` columns but the last, which must be integers, dates or
+    instants. Copies of a row cannot be cut apart, so those of a hot key are removed first, and
+    ``walk`` must give the same result with and without them.
     """
-    cuts = find_cuts(rows, key, order, slice_rows)
-    hot, ordinary = split_hot(rows, key, keys_of(cuts)) if cuts else (None, rows)
-    walked = walk(fold(ordinary.repartition(quote(key))), Timeline(key, order))
+    cuts = find_cuts(rows, key, order[:-1], slice_rows)
     if not cuts:
-        return walked
-    slice_no = count_borders_up_to("_position", [cut.border for cut in cuts])
-    events = fold(hot).selectExpr("*", f"{position(rows, key, order)} AS _position")
-    sliced = checkpointed(events.selectExpr("*", f"{slice_no} AS _slice"))
-    return walked.union(walk(sliced, SlicedTimeline(key, order)))
+        return walk(rows, Timeline(key, order))
+    hot, ordinary = split_hot(rows, key, keys_of(cuts))
+    slice_no = count_borders_up_to(position(rows, key, order[:-1]), [cut.border for cut in cuts])
+    # Unlike distinct(), grouping also accepts map columns.
+    once = hot.groupBy(*map(quote, hot.columns)).agg(F.expr(f"{slice_no} AS _slice"))
+    sliced = walk(checkpointed(once), SlicedTimeline(key, order, slices=len(cuts) + 1))
+    return walk(ordinary, Timeline(key, order)).union(sliced)
 
 
 def _windows(looks: dict[str, Look], partition: Sequence[str], order: Sequence[str]) -> list[str]:

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError
 from freshjoin.functions.sql_text import Key, is_among, key_columns, quote
@@ -22,7 +22,8 @@ from freshjoin.sources.ranges import RANGE, RangeFolder, no_rows
 
 BROADCAST_LIMIT_SETTING = "spark.freshjoin.maxBroadcastKeyBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-BYTES_PER_HASHED_ROW = 32
+BYTES_PER_KEY = 24
+BYTES_PER_COLUMN = 16
 
 # When several rows of one key meet in a large merge, the highest rank wins.
 STORED, REMOVED, FRESH = range(3)
@@ -54,9 +55,11 @@ def scopes_of(keys: DataFrame, tables: Sequence[KeyedTable]) -> list[Scope]:
     ``keys`` needs each table's layout column. Only a size and range numbers are collected, and
     a layout has a bounded number of those.
     """
-    text = ", ".join(f"CAST({quote(name)} AS STRING)" for name in keys.columns)
+    texts = (field for field in keys.schema if isinstance(field.dataType, (StringType, BinaryType)))
+    widths = [str(BYTES_PER_KEY + BYTES_PER_COLUMN * len(keys.columns))]
+    widths += [f"zeroifnull(octet_length({quote(field.name)}))" for field in texts]
     size, *ranges = keys.selectExpr(
-        f"zeroifnull(sum(octet_length(concat_ws('', {text})) + {BYTES_PER_HASHED_ROW}))",
+        f"zeroifnull(sum({' + '.join(widths)}))",
         *(f"collect_set({table.layout.range_of(keys.columns)})" for table in tables),
     ).first()
     limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
