@@ -13,6 +13,7 @@ from freshjoin.operators.changes import BY_VERSION, VERSION
 from freshjoin.operators.ordering import running_total
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.journal import Entry, Journal
+from freshjoin.sources.scratch import checkpointed
 
 ROUND_COLUMNS = (
     "round_no int, first_version bigint, last_version bigint, n_changes bigint, n_ids bigint, "
@@ -36,8 +37,9 @@ def catch_up(
     """
     source, progress = view.source(side), view.progress(side)
     feed, keys = source.feed.read(), [quote(name) for name in source.table.key]
-    sizes = feed.select(*keys, *BY_VERSION).distinct().groupBy(VERSION)
-    versions = running_total(sizes.agg(F.expr("count(*) AS size")), VERSION, "size", "through")
+    distinct = feed.select(*keys, *BY_VERSION).distinct()
+    sizes = distinct.groupBy(VERSION).agg(F.expr("count(*) AS size"))
+    versions = checkpointed(running_total(sizes, VERSION, "size", "through"))
     if max_changes is None:
         max_changes = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
 

@@ -13,7 +13,7 @@ from freshjoin.errors import NotLoadedError
 from freshjoin.operators.deliveries import delivery_numbers
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import JoinView
-from freshjoin.sources.folder import Folder, read_all
+from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
 
 LOG_COLUMNS = (
@@ -72,7 +72,7 @@ class Chain:
         step. ``until_refresh`` names a delivery and side just before whose refresh the run ends.
         """
         spark, paths = self.view.spark, self._plan.last()["deliveries"]
-        raw = dict(zip(paths, read_all([Folder(spark, path) for path in paths.values()])))
+        raw = {side: Folder(spark, path).read() for side, path in paths.items()}
         numbers = run_together(spark, [partial(delivery_numbers, rows) for rows in raw.values()])
         steps = {self._step(number, side) for side, found in zip(raw, numbers) for number in found}
         finished = {Step(entry["delivery"], entry["side"]) for entry in self._log.newest_first()}

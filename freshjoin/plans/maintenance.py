@@ -7,7 +7,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.sql_text import struct_of
+from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.clustering import cluster_rows, with_z_value
 from freshjoin.plans.source import Source
 from freshjoin.sources import catalog
@@ -79,11 +79,15 @@ def range_health(table: KeyedTable, ranges: Sequence[int] | None = None) -> Data
 def recluster_ranges(table: KeyedTable, ranges: Sequence[int] | None = None) -> DataFrame:
     """Rewrite the decayed ones among some ranges, and report their files before and after."""
     decayed = snapshot(range_health(table, ranges).where("decayed"))
-    numbers, size = decayed.selectExpr("collect_set(range_no)", "sum(bytes)").first()
-    if numbers:
-        files = math.ceil(size / TARGET_FILE_BYTES)
-        rows = cluster_rows(table.files.read(numbers), [RANGE, *table.place_columns], files)
-        table.rewrite_ranges(numbers, rows)
+    sizes = dict(decayed.select("range_no", "bytes").collect())
+    numbers, order = sorted(sizes), [RANGE, *table.place_columns]
+    rows = table.files.read(numbers)
+    if any(size > TARGET_FILE_BYTES for size in sizes.values()):
+        files = math.ceil(sum(sizes.values()) / TARGET_FILE_BYTES)
+        table.rewrite_ranges(numbers, cluster_rows(rows, order, files))
+    elif numbers:
+        one_file_each = rows.repartition(RANGE).sortWithinPartitions(*map(quote, order))
+        table.rewrite_ranges(numbers, one_file_each)
     after = range_health(table, numbers).selectExpr(
         "range_no", "files AS files_after", "bytes AS bytes_after"
     )

@@ -212,8 +212,9 @@ class Source:
         table, changes = self.table, write.changes
 
         def apply() -> Merge:
-            rows = live_rows(latest_changes(changes, table.key))
-            return table.replace(table.locate(changes), rows)
+            several = len(write.versions) > 1
+            newest = latest_changes(changes, table.key) if several else drop_preimages(changes)
+            return table.replace(table.locate(changes), live_rows(newest))
 
         tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
         merged, tallies = run_together(self.spark, [apply, tally.collect])

@@ -12,9 +12,10 @@ from freshjoin.operators.joins import join_sides
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import JoinView
+from freshjoin.queries.schemas import SCHEMAS
 from freshjoin.sources import catalog
 from freshjoin.sources.feed import ChangeFeed
-from freshjoin.sources.folder import Folder, read_all, unique_name
+from freshjoin.sources.folder import Folder, unique_name
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.scratch import scratch_folder
 from freshjoin.sources.synthetic import KeySpace
@@ -49,15 +50,15 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """One input table."""
-        return self.location(table).read()
+        return self.location(table).read(SCHEMAS.get(table))
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several input tables."""
-        return read_all([self.location(table) for table in tables])
+        return [self.read(table) for table in tables]
 
     def loads(self, sides: Sequence[str]) -> dict[str, DataFrame]:
         """The full load of each side."""
-        return dict(zip(sides, self.read_all(*(f"{side}_load" for side in sides))))
+        return {side: self.read(f"{side}_load") for side in sides}
 
     def deliveries(self, sides: Sequence[str]) -> dict[str, Folder]:
         """Where the raw deliveries of each side are."""
@@ -65,12 +66,11 @@ class Dataset:
 
     def feed(self, side: str) -> ChangeFeed:
         """A side's exported feed."""
-        return ChangeFeed(self.location(f"{side}_feed"))
+        return ChangeFeed(self.location(f"{side}_feed"), SCHEMAS[f"{side}_feed"])
 
     def tracked(self, *sides: str) -> list[Tracked]:
         """The load and the feed of each side."""
-        tables = self.read_all(*(f"{side}_{kind}" for side in sides for kind in ("load", "feed")))
-        return [Tracked(load, feed) for load, feed in zip(tables[::2], tables[1::2])]
+        return [Tracked(self.read(f"{side}_load"), self.read(f"{side}_feed")) for side in sides]
 
     def table_name(self, table: str) -> str:
         """A name in the job's namespace, which is created if it is missing."""

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freshjoin.concurrency import run_together
 from freshjoin.errors import AlreadyExistsError
 
 
@@ -104,7 +102,7 @@ class Folder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not self.is_file():
-            return reader.parquet(self.pattern)
+            return reader.option("basePath", self.path).parquet(self.pattern)
         # A stream takes a folder or a wildcard, so a lone file is named by a wildcard.
         parent, slash, name = self.pattern.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -136,11 +134,6 @@ class Folder:
         return getattr(self.spark._jvm, name)
 
 
-def read_all(locations: Sequence[Folder]) -> list[DataFrame]:
-    """Open several Parquet locations, inferring their schemas side by side."""
-    return run_together(locations[0].spark, [each.read for each in locations]) if locations else []
-
-
 def unique_name(label: str) -> str:
     """A folder or table name that starts with the label and has not been used before."""
     return f"{label}_{uuid.uuid4().hex[:16]}"

@@ -97,9 +97,9 @@ def test_a_flawed_extract_stops_the_load_before_any_write(spark, root, loads, co
     assert not root.exists()
 
 
-def test_a_view_can_start_from_empty_loads(spark, root, namespace):
+def test_a_view_can_start_from_empty_loads_in_an_oddly_named_root(spark, root, namespace):
     loads = {"left": frame(spark, LEFT), "right": frame(spark, RIGHT)}
-    view = bootstrap(spark, root, namespace, loads, "key")
+    view = bootstrap(spark, root / "my view [a] 1%", namespace, loads, "key")
     view.source("left").upsert(frame(spark, LEFT, [(1, 1)]))
     view.source("right").upsert(frame(spark, RIGHT, [(1, 2)]))
     view.refresh_all()
