@@ -46,13 +46,13 @@ def refresh(root: Folder, args: Arguments) -> None:
 def maintain(root: Folder, args: Arguments) -> DataFrame:
     """Run the full load, then upsert and refresh every delivery."""
     loads, deliveries = _loads(root, args), _folders(root, args.deliveries)
-    done = chain.maintain(root, args.namespace, loads, deliveries, args.key, args.count_view)
+    done = chain.maintain(root, args.namespace, loads, deliveries, args.key)
     return done.log().orderBy("delivery", "side")
 
 
-def resume(root: Folder, args: Arguments) -> DataFrame:
+def resume(root: Folder, _: Arguments) -> DataFrame:
     """Go on with a stopped 'maintain', and pick up new deliveries."""
-    return chain.Chain.open(root).run(args.count_view).log().orderBy("delivery", "side")
+    return chain.Chain.open(root).run().log().orderBy("delivery", "side")
 
 
 def catch_up(root: Folder, args: Arguments) -> DataFrame:
@@ -147,7 +147,6 @@ OPTIONS = {
     "join-col": {"help": "fail unless the tables are joined on this column"},
     "starting-version": {"type": int, "help": "first feed version to read (default: all)"},
     "keep-deleted": {"action": "store_true", "help": "never remove rows from the view"},
-    "count-view": {"action": "store_true", "help": "log the view's size after each step"},
     "max-changes": {"type": int, "required": True, "help": "feed rows to merge at a time"},
     "version": {"type": int, "required": True, "help": "the last version to keep"},
     "bound": {"required": True, "help": "the least key to show"},
@@ -159,8 +158,8 @@ COMMANDS = {
     bootstrap: ("namespace", "load", "upstream", "key", "spec", "ranges"),
     increment: ("side", "rows", "delivery", "join-col"),
     refresh: ("side", "starting-version", "join-col", "keep-deleted"),
-    maintain: ("namespace", "load", "deliveries", "key", "count-view"),
-    resume: ("count-view",),
+    maintain: ("namespace", "load", "deliveries", "key"),
+    resume: (),
     catch_up: ("side", "max-changes"),
     update: (),
     repair: (),

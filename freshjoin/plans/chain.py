@@ -65,11 +65,10 @@ class Chain:
             raise NotLoadedError(f"no chain has been started in {root}")
         return chain
 
-    def run(self, count_view: bool = False, until_refresh: tuple[int, str] | None = None) -> Chain:
+    def run(self, until_refresh: tuple[int, str] | None = None) -> Chain:
         """Do every unfinished step: deliveries in ascending order, and sides in turn within each.
 
-        ``count_view`` fills the log's view columns, at the price of counting the view after each
-        step. ``until_refresh`` names a delivery and side just before whose refresh the run ends.
+        ``until_refresh`` names a delivery and side just before whose refresh the run ends.
         """
         spark, paths = self.view.spark, self._plan.last()["deliveries"]
         raw = {side: Folder(spark, path).read() for side, path in paths.items()}
@@ -77,7 +76,7 @@ class Chain:
         steps = {self._step(number, side) for side, found in zip(raw, numbers) for number in found}
         finished = {Step(entry["delivery"], entry["side"]) for entry in self._log.newest_first()}
         last = until_refresh and self._step(*until_refresh)
-        view_rows = self.view.read().count() if count_view else None
+        view_rows = self.view.read().count()
 
         for step in sorted(step for step in steps - finished if not last or step <= last):
             side = self.view.spec.names[step.side - 1]
@@ -88,33 +87,36 @@ class Chain:
         return self
 
     def log(self) -> DataFrame:
-        """One row per finished step with what it did to its source and to the view."""
+        """One row per finished step with what it did to its source and to the view.
+
+        For a step that was resumed, the view's updates and inserts are those of its last attempt.
+        """
         return self._log.read(LOG_COLUMNS)
 
     def _step(self, delivery: int, side: str) -> Step:
         return Step(delivery, self.view.spec.names.index(side) + 1)
 
-    def _run_step(self, step: Step, side: str, raw: DataFrame, view_rows: int | None) -> int | None:
-        """Upsert, refresh and log. If the view's size is given, return its new size."""
+    def _run_step(self, step: Step, side: str, raw: DataFrame, view_rows: int) -> int:
+        """Upsert, refresh and log, and return the view's new size."""
         source = self.view.source(side)
         published = source.publish_deliveries(raw, [step.delivery])
         # The source and the view both take their rows from the feed, so neither has to wait.
         _, merges = run_together(
             self.view.spark, [partial(source.merge, published), partial(self.view.refresh, side)]
         )
-        written = sum(merge.rows_written for merge in merges)
-        merged = source.entry_of(step.delivery)
+        upsert = source.entry_of(step.delivery)
+        updated = sum(merge.rows_removed for merge in merges)
+        inserted = sum(merge.rows_written for merge in merges) - updated
         entry = {
             **step._asdict(),
-            "source_updated": merged["updated"],
-            "source_inserted": merged["inserted"],
-            "source_rows": merged["rows_after"],
+            "source_updated": upsert["updated"],
+            "source_inserted": upsert["inserted"],
+            "source_rows": upsert["rows_after"],
+            "view_updated": updated,
+            "view_inserted": inserted,
+            "view_rows": view_rows + inserted,
         }
-        if view_rows is not None:
-            entry["view_rows"] = self.view.read().count()
-            entry["view_inserted"] = entry["view_rows"] - view_rows
-            entry["view_updated"] = written - entry["view_inserted"]
-        return self._log.append(entry).get("view_rows")
+        return self._log.append(entry)["view_rows"]
 
 
 def maintain(
@@ -123,7 +125,6 @@ def maintain(
     loads: Mapping[str, DataFrame],
     deliveries: Mapping[str, Folder],
     join_col: str = "id",
-    count_view: bool = False,
 ) -> Chain:
     """Run the full load and then every upsert and refresh, in order."""
-    return Chain.start(root, namespace, loads, deliveries, join_col).run(count_view)
+    return Chain.start(root, namespace, loads, deliveries, join_col).run()

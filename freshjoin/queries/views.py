@@ -112,8 +112,8 @@ GROUP BY s.delivery, s.side, s.step
 def maintain_view_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each upsert and refresh of the whole chain did to its source and to the view."""
     data = Dataset(spark, data_dir)
-    loads, deliveries = data.loads(PAIR), data.deliveries(PAIR)
-    return chain.maintain(data.root, data.namespace, loads, deliveries, KEY, count_view=True).log()
+    done = chain.maintain(data.root, data.namespace, data.loads(PAIR), data.deliveries(PAIR), KEY)
+    return done.log()
 
 
 REBUILD_VIEW_SQL = f"""

@@ -40,13 +40,14 @@ class Scope:
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did: the ranges that it rewrote and the new rows that it put there."""
+    """What a merge did: the ranges that it rewrote, and the rows it put in and took out."""
 
     ranges: Sequence[int]
     rows_written: int
+    rows_removed: int
 
 
-NOTHING_MERGED = Merge((), 0)
+NOTHING_MERGED = Merge((), 0, 0)
 
 
 def scopes_of(keys: DataFrame, tables: Sequence[KeyedTable]) -> list[Scope]:
@@ -249,16 +250,16 @@ class KeyedTable:
         confined = F.expr(f"IF({is_among(RANGE, scope.ranges)}, {RANGE}, {stray})")
         fresh = self._ranked(rows, FRESH).withColumn(RANGE, confined)
         stored = self.files.read(scope.ranges).selectExpr("*", f"{STORED} AS _rank")
+        before, after = Observation(), Observation()
         if scope.small:
             # The rows that stay go straight from their old files to new ones, unshuffled.
-            staying = self.matching(stored, scope, "left_anti")
+            staying = self.matching(_counted(stored, before), scope, "left_anti")
             merged = staying.union(_gathered(fresh, self.place_columns))
         else:
-            merged = self._sort_merge(stored, scope, fresh)
-        counts = Observation()
-        merged = merged.observe(counts, F.expr(f"count_if(_rank = {FRESH}) AS fresh"))
-        self.rewrite_ranges(scope.ranges, merged.drop("_rank"))
-        return Merge(scope.ranges, counts.get["fresh"])
+            contest = _counted(self._side_by_side(stored, scope, fresh), before)
+            merged = contest.where(f"_rank = _best AND _rank != {REMOVED}")
+        self.rewrite_ranges(scope.ranges, _counted(merged, after).drop("_rank", "_best"))
+        return Merge(scope.ranges, after.get["fresh"], before.get["stored"] - after.get["stored"])
 
     def rewrite_ranges(self, ranges: Sequence[int], rows: DataFrame) -> None:
         """Make rows, which carry their range number, the whole content of some ranges."""
@@ -284,8 +285,8 @@ class KeyedTable:
         elif self.name:
             self.register()
 
-    def _sort_merge(self, stored: DataFrame, scope: Scope, fresh: DataFrame) -> DataFrame:
-        """Merge more keys than can be broadcast with one shuffle, which also clusters the rows."""
+    def _side_by_side(self, stored: DataFrame, scope: Scope, fresh: DataFrame) -> DataFrame:
+        """All rows with their key's ``_best`` rank, from one shuffle that also clusters them."""
         place = [RANGE, *map(quote, self.place_columns)]
         removed = scope.keys
         if not set(self.key) <= set(removed.columns):
@@ -296,9 +297,6 @@ class KeyedTable:
             .unionByName(markers, allowMissingColumns=True)
             .repartitionByRange(*place)
             .selectExpr("*", f"max(_rank) OVER (PARTITION BY {', '.join(place)}) AS _best")
-            .where(f"_rank = _best AND _rank != {REMOVED}")
-            .drop("_best")
-            .sortWithinPartitions(*place)
         )
 
     def _ranked(self, rows: DataFrame, rank: int, columns: Sequence[str] = ()) -> DataFrame:
@@ -334,6 +332,12 @@ def _place_columns(layout: Layout, key: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([layout.column, *key]))
 
 
+def _counted(rows: DataFrame, counts: Observation) -> DataFrame:
+    """Count rows by rank as they pass. In a job's last stage, retried tasks are counted once."""
+    stored, fresh = f"count_if(_rank = {STORED}) AS stored", f"count_if(_rank = {FRESH}) AS fresh"
+    return rows.observe(counts, F.expr(stored), F.expr(fresh))
+
+
 def _gathered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows grouped into few sorted files per range. Spark splits a range too big for one task."""
     return rows.hint("rebalance", RANGE).sortWithinPartitions(RANGE, *map(quote, order))

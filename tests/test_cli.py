@@ -61,7 +61,7 @@ def test_maintain_and_resume(root, run, load_options):
     land(root / "raw", RAW_ORDERS, [(1, 2, 4, "40")])
     run("maintain", *load_options, "--deliveries", f"orders={root / 'raw'}")
     land(root / "raw", RAW_ORDERS, [(2, 3, 4, "41")])
-    assert "|3|1|1|0|4|1|0|3|" in run("resume", "--count-view")
+    assert "|3|1|1|0|4|1|0|3|" in run("resume")
 
 
 def test_a_load_test_reports_each_task(run, namespace):

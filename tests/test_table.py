@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +38,7 @@ def test_an_upsert_rewrites_only_the_ranges_that_it_touches(spark, table, any_ba
     batch = {99: None, 160: "new"}
     merge = table.upsert(frame(spark, ROW, batch.items()))
 
-    assert (len(merge.ranges), merge.rows_written) == (2, 2)
+    assert (len(merge.ranges), merge.rows_written, merge.rows_removed) == (2, 2, 1)
     replaced = {name.split("/")[0] for name in before - files_in(table.files.folder)}
     assert replaced == {f"_range={merge.ranges[0]}"}
     assert_rows(table.read(), (LOADED | batch).items())
@@ -62,6 +63,13 @@ def test_a_merge_acts_like_a_dictionary_update(spark, tmp_path_factory, loaded,
     assert_rows(table.read(), [row for row in (loaded | changes).items() if row[0] not in deleted])
 
 
+def test_a_merge_leaves_every_file_sorted(spark, table, any_batch_size):
+    table.upsert(frame(spark, ROW, [(key, "new") for key in range(120, 0, -7)]))
+    for name in files_in(table.files.folder):
+        keys = pq.ParquetFile(f"{table.files.folder}/{name}").read()["id"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_an_empty_batch_changes_no_file(spark, table):
     before = files_in(table.home)
     assert not table.upsert(frame(spark, ROW)).ranges

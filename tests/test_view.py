@@ -218,14 +218,14 @@ def test_a_chain_resumes_from_its_root_and_picks_up_new_deliveries(spark, root,
     land(folders["left"], f"seq int, delivery int, {LEFT}", [(1, 2, 5, 1)])
     land(folders["right"], f"seq int, delivery int, {RIGHT}", [(1, 2, 5, 2)])
     chain = Chain.start(root, namespace, loads, folders, "key")
-    chain.run(count_view=True, until_refresh=(2, "right"))
+    chain.run(until_refresh=(2, "right"))
     assert chain.view.read().count() == 2
     upserted = files_in(root / "right")
     for name in (*loads, "joined"):
         spark.sql(f"DROP TABLE {namespace}.`{name}`")
 
     land(folders["left"], f"seq int, delivery int, {LEFT}", [(2, 3, 5, 3)])
-    log = Chain.open(root).run(count_view=True).log()
+    log = Chain.open(root).run().log()
     assert files_in(root / "right") == upserted
     assert_rows(spark.sql(f"SELECT a, b FROM {namespace}.joined WHERE key = 5"), [(3, 2)])
     assert_rows(log, [(2, 1, 0, 1, 4, 0, 0, 2), (2, 2, 0, 1, 4, 0, 1, 3), (3, 1, 1, 0, 4, 1, 0, 3)])
