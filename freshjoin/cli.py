@@ -90,7 +90,7 @@ def recluster(root: Folder, args: Arguments) -> DataFrame:
 
 def history(root: Folder, args: Arguments) -> DataFrame:
     """Show the operations on a source, newest first."""
-    return Source.open(root / args.side).history().orderBy("step", ascending=False)
+    return Source.open(root / args.side).history.read().orderBy("step", ascending=False)
 
 
 def tail(root: Folder, args: Arguments) -> DataFrame:

@@ -104,7 +104,7 @@ class Chain:
         _, merges = run_together(
             self.view.spark, [partial(source.merge, published), partial(self.view.refresh, side)]
         )
-        upsert = source.entry_of(step.delivery)
+        upsert = source.history.after_delivery(step.delivery)
         updated = sum(merge.rows_removed for merge in merges)
         inserted = sum(merge.rows_written for merge in merges) - updated
         entry = {

@@ -11,40 +11,32 @@ from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.clustering import cluster_rows, with_z_value
 from freshjoin.plans.source import Source
 from freshjoin.sources import catalog
-from freshjoin.sources.folder import Folder, unique_name
+from freshjoin.sources.folder import Folder
 from freshjoin.sources.ranges import RANGE
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.table import KeyedTable
 
 TARGET_FILE_BYTES = 128 << 20
 MIN_FILES = 8
-
-
-def write_clustered(rows: DataFrame, by: Sequence[str], folder: Folder, size: int) -> DataFrame:
-    """Write rows of about ``size`` stored bytes to a new folder as sorted, disjoint files."""
-    files = max(MIN_FILES, math.ceil(size / TARGET_FILE_BYTES))
-    return catalog.write_new(cluster_rows(rows, by, files), folder, maxRecordsPerFile=0)
+ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
 
 
 def cluster_table(name: str, by: Sequence[str], home: Folder) -> DataFrame:
-    """Replace a plain table that is registered in a folder below ``home`` with its clustered form.
-
-    The name moves to the new files when they are complete. The old ones stay where they are.
-    """
-    rows, folder = catalog.read_table(home.spark, name), home / unique_name("clustered")
-    write_clustered(rows, by, folder, catalog.location_of(home.spark, name).size())
-    catalog.register_folder(name, folder, rows.schema, replaces=home)
-    return catalog.read_table(home.spark, name)
+    """Replace a plain named table below ``home`` with sorted files that do not overlap."""
+    rows, folder = catalog.read_table(home.spark, name), catalog.location_of(home.spark, name)
+    clustered = cluster_rows(rows, by, _files_for(folder))
+    return catalog.replace_table(clustered, name, home, **ONE_FILE_PER_TASK)
 
 
 def write_z_ordered(table: Folder, by: Sequence[str], row_key: str, folder: Folder) -> DataFrame:
     """Copy a table to a new folder in Z-order, so that a filter on any of ``by`` skips files."""
     rows = with_z_value(table.read(), by)
-    return write_clustered(rows, ["z_value", row_key], folder, table.size())
+    clustered = cluster_rows(rows, ["z_value", row_key], _files_for(table))
+    return catalog.write_new(clustered, folder, **ONE_FILE_PER_TASK)
 
 
 def with_file_numbers(clustered: DataFrame) -> DataFrame:
-    """Add ``file_no`` to rows read from ``write_clustered``, whose files are numbered in order."""
+    """Add ``file_no`` to a table just clustered, whose files Spark has numbered in their order."""
     number = "CAST(split_part(_metadata.file_name, '-', 2) AS INT) AS file_no"
     return clustered.selectExpr("*", number)
 
@@ -102,9 +94,13 @@ def recluster_source(source: Source) -> DataFrame:
     source.recover()
     since = takewhile(
         lambda entry: entry["operation"] not in ("cluster", "recluster"),
-        source.journal.newest_first(),
+        source.history.newest_first(),
     )
     merged = sorted({number for entry in since for number in entry.get("ranges", ())})
     report = recluster_ranges(source.table, None if source.is_copy else merged)
-    source.record("recluster")
+    source.history.record("recluster")
     return report
+
+
+def _files_for(table: Folder) -> int:
+    return max(MIN_FILES, math.ceil(table.size() / TARGET_FILE_BYTES))

@@ -15,17 +15,14 @@ def restore_source(source: Source, version: int, feed: DataFrame | None = None)
     ``feed`` holds the changes that led to the stored rows; by default it is the source's own.
     The result has the rows of ``history.undo_actions`` and whether the key ``was_present``.
     """
-    table, undo_version = source.table, source.next_version()
-    if feed is None:
-        feed = source.feed.read()
-    elif (newest := feed.selectExpr(f"max({VERSION})").first()[0]) is not None:
-        undo_version = max(undo_version, newest + 1)
-
+    source.recover()
+    table, feed = source.table, source.feed.read() if feed is None else feed
+    newest = feed.selectExpr(f"max({VERSION})").first()[0]
     scope = table.scope_of(feed.where(f"{VERSION} > {int(version)}"))
     stored = table.thinned(table.read(scope), scope).selectExpr(
         *map(quote, table.key), f"{struct_of(table.schema.names)} AS before"
     )
     actions = snapshot(undo_actions(feed, table.key, version).join(stored, table.key, "left"))
     pairs = actions.where("action != 'unknown'").selectExpr("before", "restored AS after")
-    source.commit(pairs_to_changes(differing(pairs)), undo_version, "restore")
+    source.commit(pairs_to_changes(differing(pairs)), "restore", after=newest)
     return actions.selectExpr("*", "before IS NOT NULL AS was_present").drop("before")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from freshjoin.concurrency import run_together
-from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError
+from freshjoin.errors import ConfigurationError, NotLoadedError
 from freshjoin.functions.sql_text import is_among
 from freshjoin.operators import deliveries as raw_rows
 from freshjoin.operators.changes import (
@@ -28,7 +27,8 @@ from freshjoin.operators.deliveries import DELIVERY
 from freshjoin.operators.upsert import check_batch, conform
 from freshjoin.sources.feed import ChangeFeed, PublishedFeed, feed_schema
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.journal import Entry, Journal
+from freshjoin.sources.history import History, Version
+from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract
 from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.ranges import no_rows
@@ -36,19 +36,14 @@ from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.table import NOTHING_MERGED, KeyedTable, Merge
 from freshjoin.streaming.replica import Replica
 
-FIRST_CHANGE_VERSION = 2
 MERGE = "merge"
-HISTORY_COLUMNS = (
-    "step int, operation string, version bigint, inserted bigint, updated bigint, "
-    "deleted bigint, rows_after bigint, completed_at timestamp"
-)
 
 
 class Write(NamedTuple):
     """The stored change rows of some versions, which have yet to be merged into the table."""
 
     changes: DataFrame
-    versions: Sequence[int]
+    versions: Sequence[Version]
     operation: str = MERGE
 
 
@@ -67,7 +62,7 @@ class Source:
         self.table = table
         self.spark = table.spark
         self.quarantine = Quarantine(table.load_folder / "quarantine", DELIVERY)
-        self.journal = Journal(table.load_folder / "history")
+        self.history = History(table.load_folder / "history")
         self._begun = Journal(table.load_folder / "begun")
         self._captured = PublishedFeed(table.load_folder / "feed", table.schema)
 
@@ -79,14 +74,14 @@ class Source:
         properties = {"capture": False, "upstream": upstream and upstream.qualified}
         source = cls(KeyedTable.load(home, extract, name, properties))
         size = source.table.read().count() if extract.size is None else extract.size
-        source.record("load", inserted=size)
+        source.history.record("load", inserted=size)
         return source
 
     @classmethod
     def open(cls, home: Folder) -> Source:
         """Reopen a source from storage alone."""
         source = cls(KeyedTable(home))
-        if not source.journal.count():
+        if source.history.is_empty():
             raise NotLoadedError(f"the full load into {home} did not finish")
         return source
 
@@ -108,40 +103,18 @@ class Source:
         upstream = Folder(self.spark, self.table.properties["upstream"])
         return ChangeFeed(upstream, feed_schema(self.table.schema))
 
-    @property
-    def version(self) -> int | None:
-        """The last version that has been merged, if any."""
-        return self.journal.last()["last_version"]
-
-    def next_version(self) -> int:
-        """The version for a write that brings no number of its own."""
-        self.recover()
-        return FIRST_CHANGE_VERSION if self.version is None else self.version + 1
-
-    def history(self) -> DataFrame:
-        """Every operation since the load, in order of ``step``, as read from storage."""
-        return self.journal.read(HISTORY_COLUMNS)
-
-    def entry_of(self, version: int) -> Entry:
-        """The history entry of the write that left the table as it was at a version."""
-        return next(
-            entry
-            for entry in self.journal.newest_first()
-            if entry["step"] == 1 or (entry["version"] is not None and entry["version"] <= version)
-        )
-
     def enable_capture(self) -> None:
         """Publish all later writes to the feed. Earlier ones never enter it."""
-        self._require_writable()
+        self._begin()
         if not self.captures_changes:
             self.table.set_properties(capture=True)
-            self.record("enable_capture")
+            self.history.record("enable_capture")
 
     def cluster(self, ranges: int | None = None) -> None:
         """Rewrite the table in a layout fitted to its present keys. No change is published."""
         self.recover()
         self.table.cluster(ranges)
-        self.record("cluster")
+        self.history.record("cluster")
 
     def catch_up(self) -> None:
         """Bring a copy up to date with its upstream feed, without refreshing any view."""
@@ -151,21 +124,21 @@ class Source:
             raise ConfigurationError("a view must see where rows move from; refresh it instead")
         Replica(self.table).follow(self.feed)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> Merge:
+    def upsert(self, rows: DataFrame, delivery: int | None = None) -> Merge:
         """Merge a batch whole or not at all: a null key, repeated key or bad value refuses it.
 
-        Columns are matched by name and cast to the table's types. With a ``version``, offering
-        the batch again does nothing.
+        Columns are matched by name and cast to the table's types. With a ``delivery`` number,
+        offering the batch again does nothing.
         """
-        check_batch(rows, self.table.schema, self.table.key)
-        version = self.next_version() if version is None else version
-        if not self._unmerged([version]):
+        self._begin()
+        if not (versions := self.history.number([delivery])):
             return NOTHING_MERGED
-        upserts = _with_version(conform(rows, self.table.schema), version)
-        return self.merge(self._publish(self._changes_of(upserts, keys=upserts), [version]))
+        check_batch(rows, self.table.schema, self.table.key)
+        upserts = _with_version(conform(rows, self.table.schema), versions)
+        return self.merge(self._publish(self._changes_of(upserts, keys=upserts), versions))
 
     def apply_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Merge:
-        """Upsert deliveries of raw rows in ascending order, each as the version of its number.
+        """Upsert deliveries of raw rows in ascending order, each as one version.
 
         Rows that cannot be applied go to the quarantine, and finished deliveries are skipped.
         Several deliveries cost one rewrite, yet publish what they would one at a time.
@@ -174,17 +147,19 @@ class Source:
 
     def publish_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Write:
         """The first half of ``apply_deliveries``: fill quarantine and feed, but not the table."""
+        self._begin()
         offered = raw_rows.delivery_numbers(raw) if deliveries is None else sorted(set(deliveries))
-        pending = self._unmerged(offered)
+        versions = self.history.number(offered)
+        pending = [version.delivery for version in versions]
         shape = (self.table.schema, self.table.key)
 
         def publish() -> Write:
             if not pending:
                 return Write(no_rows(self.spark, self._captured.schema), [])
             batch = raw.where(is_among(DELIVERY, pending))
-            upserts = _with_version(raw_rows.winners_per_delivery(batch, *shape), DELIVERY)
+            upserts = _with_version(raw_rows.winners_per_delivery(batch, *shape), versions)
             changes = self._changes_of(upserts, keys=raw_rows.valid_rows(batch, *shape))
-            return self._publish(changes, pending)
+            return self._publish(changes, versions)
 
         def set_aside() -> None:
             if lots := [lot for lot in offered if lot in pending or not self.quarantine.has(lot)]:
@@ -193,17 +168,18 @@ class Source:
 
         return run_together(self.spark, [publish, set_aside])[0]
 
-    def reload(self, rows: DataFrame) -> None:
+    def reload(self, rows: DataFrame) -> Merge:
         """Make the table equal to a newer full extract by one version with only the differences."""
+        self._begin()
         check_batch(rows, self.table.schema, self.table.key)
-        version = self.next_version()
         newer = conform(rows, self.table.schema)
-        self.commit(changes_between(self.table.read(), newer, self.table.key), version, "reload")
+        return self.commit(changes_between(self.table.read(), newer, self.table.key), "reload")
 
-    def commit(self, changes: DataFrame, version: int, operation: str) -> None:
-        """Publish and merge one version of change rows that were derived from the stored rows."""
-        if versions := self._unmerged([version]):
-            self.merge(self._publish(_with_version(changes, version), versions, operation))
+    def commit(self, changes: DataFrame, operation: str, after: int | None = None) -> Merge:
+        """Publish and merge ready-made change rows as one version, numbered above ``after``."""
+        self._begin()
+        versions = self.history.number([None], after)
+        return self.merge(self._publish(_with_version(changes, versions), versions, operation))
 
     def merge(self, write: Write) -> Merge:
         """The second half of any write: apply its change rows and record its versions."""
@@ -219,13 +195,13 @@ class Source:
         tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
         merged, tallies = run_together(self.spark, [apply, tally.collect])
         counts = {(version, kind): count for version, kind, count in tallies}
-        for version in filter(self._is_new, write.versions):
-            self.record(
+        for version in filter(self.history.lacks, write.versions):
+            self.history.record(
                 write.operation,
                 version,
-                inserted=counts.get((version, INSERT), 0),
-                updated=counts.get((version, POSTIMAGE), 0),
-                deleted=counts.get((version, DELETE), 0),
+                inserted=counts.get((version.number, INSERT), 0),
+                updated=counts.get((version.number, POSTIMAGE), 0),
+                deleted=counts.get((version.number, DELETE), 0),
                 ranges=merged.ranges,
             )
         return merged
@@ -233,57 +209,33 @@ class Source:
     def recover(self) -> None:
         """Merge what a stopped job published but did not merge."""
         self.table.recover()
-        begun = self._begun.last()
-        if begun and self._is_new(last := begun["versions"][-1]) and self._captured.has(last):
-            changes = self._captured.read_publication(last)
-            self.merge(Write(changes, begun["versions"], begun["operation"]))
-
-    def record(self, operation: str, version: int | None = None, **facts: object) -> Entry:
-        """Add a completed operation to the history."""
-        before = self.journal.last() or {"rows_after": 0, "last_version": None}
-        entry = {"inserted": 0, "updated": 0, "deleted": 0, **facts}
-        return self.journal.append(
-            {
-                "operation": operation,
-                "version": version,
-                **entry,
-                "rows_after": before["rows_after"] + entry["inserted"] - entry["deleted"],
-                "last_version": before["last_version"] if version is None else version,
-                "completed_at": datetime.now(UTC).isoformat(),
-            }
-        )
-
-    def _is_new(self, version: int) -> bool:
-        merged = self.version
-        return merged is None or version > merged
-
-    def _unmerged(self, versions: Sequence[int]) -> list[int]:
-        """The versions that are still to be written. One that was passed over is refused."""
-        self._require_writable()
+        if begun := self._begun.last():
+            *_, last = versions = [Version(*version) for version in begun["versions"]]
+            if self.history.lacks(last) and self._captured.has(last.number):
+                changes = self._captured.read_publication(last.number)
+                self.merge(Write(changes, versions, begun["operation"]))
+
+    def _begin(self) -> None:
+        if self.is_copy:
+            raise ConfigurationError(f"{self.table.home} changes only through its upstream feed")
         self.recover()
-        pending = [version for version in versions if self._is_new(version)]
-        for version in versions:
-            if version not in pending and self.entry_of(version)["version"] != version:
-                raise OutOfDateError(f"too late for version {version}: {self.version} is merged")
-        return pending
 
     def _changes_of(self, upserts: DataFrame, keys: DataFrame) -> DataFrame:
         scope = self.table.scope_of(keys)
         stored = self.table.matching(self.table.read(scope), scope)
         return capture_changes(stored, upserts, self.table.key)
 
-    def _publish(self, changes: DataFrame, versions: list[int], operation: str = MERGE) -> Write:
-        """Fix a write's rows in storage: in the feed, or without capture in scratch space."""
+    def _publish(self, rows: DataFrame, versions: list[Version], operation: str = MERGE) -> Write:
+        """Fix change rows in storage: in the feed, or without capture in scratch space."""
         if not self.captures_changes:
-            return Write(snapshot(drop_preimages(changes)), versions, operation)
+            return Write(snapshot(drop_preimages(rows)), versions, operation)
         self._begun.append({"versions": versions, "operation": operation})
-        self._captured.publish(changes, versions[-1])
-        return Write(self._captured.read_publication(versions[-1]), versions, operation)
-
-    def _require_writable(self) -> None:
-        if self.is_copy:
-            raise ConfigurationError(f"{self.table.home} changes only through its upstream feed")
+        self._captured.publish(rows, versions[-1].number)
+        return Write(self._captured.read_publication(versions[-1].number), versions, operation)
 
 
-def _with_version(rows: DataFrame, version: int | str) -> DataFrame:
-    return rows.selectExpr("*", f"CAST({version} AS BIGINT) AS {VERSION}")
+def _with_version(rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+    """Add the one version's number or, if there are several, that of each row's delivery."""
+    by_delivery = ", ".join(f"{version.delivery}, {version.number}L" for version in versions)
+    number = f"map({by_delivery})[{DELIVERY}]" if len(versions) > 1 else f"{versions[0].number}L"
+    return rows.selectExpr("*", f"{number} AS {VERSION}")

@@ -22,5 +22,5 @@ def offer_deliveries(source: Source, raw: DataFrame) -> DataFrame:
     verdicts = sorted((row.asDict() for row in judged.collect()), key=lambda row: row[DELIVERY])
     source.apply_deliveries(raw, [row[DELIVERY] for row in verdicts if row["accepted"]])
     for row in verdicts:
-        row["rows_after"] = source.entry_of(row[DELIVERY])["rows_after"]
+        row["rows_after"] = source.history.after_delivery(row[DELIVERY])["rows_after"]
     return report_rows(source.spark, verdicts, VERDICT_COLUMNS)

@@ -29,6 +29,8 @@ from freshjoin.operators.changes import (
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import VIEW_NAME, JoinSpec, Side
+from freshjoin.sources import catalog
+from freshjoin.sources.feed import check_feed
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.layout import Extract, check_extract
 from freshjoin.sources.scratch import snapshot
@@ -70,10 +72,11 @@ class JoinView:
         upstreams = {spec.side(side).name: feed for side, feed in (upstreams or {}).items()}
         spec.check(loads)
         check = partial(check_extract, cluster_on=spec.join_col, ranges=ranges)
-        extracts = run_together(
-            spark, [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
-        )
+        checks = [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
+        checks += [partial(check_feed, at, loads[side].schema) for side, at in upstreams.items()]
+        extracts = run_together(spark, checks)[: len(spec.sides)]
 
+        catalog.create_namespace(namespace, root)
         stores = [
             partial(Source.load, root / name, extract, f"{namespace}.{name}", upstreams.get(name))
             for name, extract in zip(spec.names, extracts)
@@ -94,7 +97,8 @@ class JoinView:
         """Reopen tables, settings and progress from storage, and register the names again."""
         table = KeyedTable(root / VIEW_NAME)
         sources = {name: Source.open(root / name) for name in table.properties["built_from"]}
-        run_together(root.spark, [table.register, *(s.table.register for s in sources.values())])
+        table.register()
+        run_together(root.spark, [source.table.register for source in sources.values()])
         return cls(root, table, sources)
 
     def source(self, side: str) -> Source:

@@ -7,11 +7,11 @@ from freshjoin.operators.history import version_at
 from freshjoin.operators.joins import join_changes
 from freshjoin.operators.ordering import key_tail
 from freshjoin.operators.skew import hot_keys
-from freshjoin.plans.source import FIRST_CHANGE_VERSION
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import CUTOFF, KEY, ROW_KEY, Dataset, newest_keys_start
 from freshjoin.sources import catalog
 from freshjoin.sources.feed import ChangeFeed
+from freshjoin.sources.history import FIRST_CHANGE_VERSION
 from freshjoin.streaming.drain import drain_to_files, preview
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows

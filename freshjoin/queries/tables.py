@@ -38,11 +38,9 @@ def load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a named table that is in use with a newer extract, and read it by name."""
     data = Dataset(spark, data_dir)
     load, reload = data.read_all("table2_load", "table2_reload")
-    name = data.table_name("table2")
-    catalog.overwrite_table(load, name)
-    catalog.read_table(spark, name).count()
-    catalog.overwrite_table(reload.distinct(), name)
-    return catalog.read_table(spark, name)
+    name, home = data.table_name("table2"), data.root / "table2"
+    catalog.replace_table(load, name, home).count()
+    return catalog.replace_table(reload.distinct(), name, home)
 
 
 WRITE_NEW_SQL = "SELECT * FROM table1_load JOIN table2_load USING (id)"
@@ -130,8 +128,7 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store side 2's load, rewrite it so that nearby ids share files, and show each row's file."""
     data = Dataset(spark, data_dir)
     name, home = data.table_name("table2"), data.root / "table2"
-    stored = catalog.write_new(data.read("table2_load"), home / "loaded")
-    catalog.register_folder(name, home / "loaded", stored.schema)
+    catalog.replace_table(data.read("table2_load"), name, home)
     return maintenance.with_file_numbers(maintenance.cluster_table(name, [KEY], home))
 
 

@@ -7,9 +7,9 @@ from freshjoin.operators.changes import TIMESTAMP, VERSION, current_rows
 from freshjoin.operators.history import Tracked
 from freshjoin.plans.join_feed import publish_daily_changes
 from freshjoin.plans.restore import restore_source
-from freshjoin.plans.source import FIRST_CHANGE_VERSION
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import CUTOFF, KEY, PAIR, Dataset
+from freshjoin.sources.history import FIRST_CHANGE_VERSION
 from freshjoin.sources.scratch import snapshot
 
 TABLE_AS_OF_VERSION_SQL = f"""

@@ -197,9 +197,8 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     source.cluster()
     source.enable_capture()
     source.apply_deliveries(raw)
-    return source.history().selectExpr(
-        "step", "operation", "CAST(version AS INT) AS delivery", "inserted", "updated", "rows_after"
-    )
+    operations = source.history.read()
+    return operations.select("step", "operation", "delivery", "inserted", "updated", "rows_after")
 
 
 RELOAD_AS_CHANGES_SQL = """

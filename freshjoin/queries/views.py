@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.plans import chain, costs, jobs
 from freshjoin.plans.backlog import catch_up
-from freshjoin.plans.source import FIRST_CHANGE_VERSION, Source
+from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import KEY, PAIR, Dataset, newest_keys_start
+from freshjoin.sources.history import FIRST_CHANGE_VERSION
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.scratch import snapshot
 
@@ -135,6 +136,20 @@ def rebuild_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+REFRESH_AFTER_RELOAD_SQL = """
+SELECT * FROM table1_load JOIN (SELECT DISTINCT * FROM table2_reload) USING (id)
+"""
+
+
+def refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view after side 2's newer extract reaches it as ordinary changes, with no rebuild."""
+    data = Dataset(spark, data_dir)
+    view = data.store_view(PAIR_JOIN, followed=[])
+    view.source("table2").reload(data.read("table2_reload").distinct())
+    view.refresh("table2")
+    return view.read()
+
+
 REPAIR_VIEW_SQL = """
 SELECT a.*, b.* EXCLUDE (id),
        CASE WHEN was.id IS NULL THEN 'inserted' WHEN was IS DISTINCT FROM b THEN 'updated'

@@ -10,8 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Merges copy files that are sorted already, and need not be sorted again by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task that rewrites files of one range then skips the sort; more writers cost much memory.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # One refresh compiles more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than planning a small merge.

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from freshjoin.errors import AlreadyExistsError
 from freshjoin.functions.sql_text import quote, quote_table, string_literal
-from freshjoin.sources.folder import Folder
+from freshjoin.sources.folder import Folder, unique_name
 
 KEY_TAIL_QUERY = """
 SELECT * FROM IDENTIFIER(:table) WHERE IDENTIFIER(:key) >= :bound ORDER BY IDENTIFIER(:key)
@@ -25,9 +25,17 @@ def create_namespace(namespace: str, root: Folder) -> None:
     )
 
 
-def overwrite_table(rows: DataFrame, name: str) -> None:
-    """Create a named table from the rows, or replace its whole contents."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(quote_table(name))
+def replace_table(rows: DataFrame, name: str, home: Folder, **options: object) -> DataFrame:
+    """Create a named table from the rows, or replace its whole contents, and read it by name.
+
+    The rows go to a new folder below ``home`` and the name moves when they are complete. So they
+    may be read from the table itself, and a failed write leaves the old contents in place.
+    """
+    check_name(name, home)
+    folder = home / unique_name("load")
+    write_new(rows, folder, **options)
+    register_folder(name, folder, rows.schema, home=home)
+    return read_table(home.spark, name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -37,7 +45,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def location_of(spark: SparkSession, name: str) -> Folder:
     """The folder that a table name points to."""
-    return Folder(spark, _describe(spark, name)["location"])
+    return Folder(spark, _describe(spark, name)[1])
 
 
 def write_new(rows: DataFrame, folder: Folder, **options: object) -> DataFrame:
@@ -51,28 +59,36 @@ def write_new(rows: DataFrame, folder: Folder, **options: object) -> DataFrame:
     return folder.read(rows.schema)
 
 
+def check_name(name: str, home: Folder) -> str | None:
+    """Refuse a name that belongs to a table outside ``home``; return where it points, if it does.
+
+    A managed table is refused too, since moving its name would make Spark delete its files.
+    """
+    if not home.spark.catalog.tableExists(quote_table(name)):
+        return None
+    kind, location = _describe(home.spark, name)
+    if kind != "EXTERNAL" or not f"{location}/".startswith(f"{home.qualified}/"):
+        raise AlreadyExistsError(f"{name} names another table, at {location}")
+    return location
+
+
 def register_folder(
     name: str,
     folder: Folder,
     schema: StructType,
     *,
     partitioned_by: str | None = None,
-    replaces: Folder | None = None,
+    home: Folder | None = None,
 ) -> None:
     """Expose a Parquet folder as a named table. Repeating this is harmless; no file changes.
 
-    A name that points elsewhere is moved only if it points into ``replaces``, and only the
-    catalog entry of the old table goes.
+    A name that points to another folder is moved only if that lies below ``home``.
     """
     spark, table = folder.spark, quote_table(name)
-    if spark.catalog.tableExists(table):
-        known = _describe(spark, name)
-        location = known["location"]
-        if location == folder.qualified:
-            return
-        movable = replaces is not None and f"{location}/".startswith(f"{replaces.qualified}/")
-        if not movable or known["type"] != "EXTERNAL":
-            raise AlreadyExistsError(f"{name} names another table, at {location}")
+    location = check_name(name, home or folder)
+    if location == folder.qualified:
+        return
+    if location:
         spark.sql(f"DROP TABLE {table}")
     partitioning = f"PARTITIONED BY ({quote(partitioned_by)})" if partitioned_by else ""
     spark.sql(
@@ -97,8 +113,8 @@ def query_key_tail(
     return spark.sql(text, args={"table": quote_table(name), "key": quote(key), "bound": bound})
 
 
-def _describe(spark: SparkSession, name: str) -> dict[str, str | None]:
-    text = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)} AS JSON").first()[0]
-    known = json.loads(text)
-    location = known.get("location") and Folder(spark, unquote(known["location"])).qualified
-    return {"type": known["type"], "location": location}
+def _describe(spark: SparkSession, name: str) -> tuple[str, str | None]:
+    """A table's type and qualified location."""
+    known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)} AS JSON").first()[0])
+    location = known.get("location")
+    return known["type"], location and Folder(spark, unquote(location)).qualified

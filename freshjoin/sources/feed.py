@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from freshjoin.errors import AlreadyExistsError
+from freshjoin.errors import AlreadyExistsError, SchemaMismatchError
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import CHANGE_TYPE, TIMESTAMP, VERSION
 from freshjoin.sources.folder import Folder
@@ -23,6 +23,13 @@ def feed_schema(row_schema: StructType) -> StructType:
     return StructType([*row_schema, *FEED_FIELDS])
 
 
+def check_feed(location: Folder, row_schema: StructType) -> None:
+    """Refuse a feed whose files lack columns of the table, which Spark would read as nulls."""
+    if location.is_file() or any(name[0] != "_" or "=" in name for name in location.names()):
+        if missing := set(feed_schema(row_schema).names).difference(location.read().columns):
+            raise SchemaMismatchError(f"the feed in {location} lacks {sorted(missing)}")
+
+
 class ChangeFeed:
     """Changes that another system exports to a folder or file. Rows may repeat or come late."""
 

@@ -100,6 +100,8 @@ class KeyedTable:
         properties: Mapping[str, Any] | None = None,
     ) -> KeyedTable:
         """Create or replace the table, clustered by its layout, and register its name if any."""
+        if name:
+            catalog.check_name(name, home)
         settings = {
             "name": name,
             "key": list(extract.key),
@@ -143,7 +145,7 @@ class KeyedTable:
         folder, schema = self.files.folder, self.files.schema
         if namespace := self.name.rpartition(".")[0]:
             catalog.create_namespace(namespace, self.home.parent)
-        catalog.register_folder(self.name, folder, schema, partitioned_by=RANGE, replaces=self.home)
+        catalog.register_folder(self.name, folder, schema, partitioned_by=RANGE, home=self.home)
         catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored())
         self._registered = True
 

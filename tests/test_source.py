@@ -39,7 +39,7 @@ def assert_all_delivered(source):
     assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 31)])
     assert_rows(source.feed.read().drop("_commit_timestamp"), CHANGES)
     assert_rows(source.quarantine.read().select("seq", "reason"), [(3, "bad_n"), (4, "null_id")])
-    merges = source.history().where("operation = 'merge'")
+    merges = source.history.read().where("operation = 'merge'")
     assert_rows(
         merges.select("version", "inserted", "updated", "rows_after"),
         [(2, 1, 1, 3), (3, 0, 0, 3), (4, 0, 1, 3)],
@@ -73,8 +73,8 @@ def test_a_retry_completes_an_upsert_that_stopped_after_publishing(source, raw):
 
 @pytest.mark.parametrize("recorded", [0, 1])
 def test_a_retry_completes_an_upsert_that_stopped_after_merging(source, raw, monkeypatch, recorded):
-    calls = iter([*[source.record] * recorded, stop])
-    monkeypatch.setattr(source, "record", lambda *args, **facts: next(calls)(*args, **facts))
+    calls = iter([*[source.history.record] * recorded, stop])
+    monkeypatch.setattr(source.history, "record", lambda *args, **kw: next(calls)(*args, **kw))
     with pytest.raises(Stop):
         source.apply_deliveries(raw)
     Source.open(source.table.home).apply_deliveries(raw)
@@ -87,6 +87,16 @@ def test_a_delivery_that_was_passed_over_is_refused(source, raw):
         source.apply_deliveries(raw, [2])
 
 
+def test_a_delivery_is_applied_even_if_another_write_took_its_number(spark, source, raw):
+    source.upsert(frame(spark, ROW, [(9, 90)]))
+    for _ in range(2):
+        source.apply_deliveries(raw)
+        source.upsert(frame(spark, ROW, [(9, 91)]), delivery=8)
+    assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 31), (9, 91)])
+    numbers = source.history.read().where("operation = 'merge'").select("version", "delivery")
+    assert_rows(numbers, [(2, None), (3, 2), (4, 3), (5, 4), (8, 8)])
+
+
 def test_another_join_column_is_refused(spark, root, source, raw):
     with pytest.raises(InvalidJoinError):
         increment(spark, root, "side", raw, 2, join_col="n")
@@ -126,7 +136,7 @@ def test_a_restore_undoes_upserts_and_reloads_as_a_new_version(spark, source):
 
     actions = restore_source(source, version=2)
     assert_rows(actions.select("id", "action"), [(1, "restore"), (2, "restore"), (4, "remove")])
-    assert source.version == 5
+    assert source.feed.last_version() == 5
     assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 30)])
     replayed = current_rows(frame(spark, ROW, LOAD), source.feed.read(), "id")
     assert rows_of(replayed) == rows_of(source.table.read())

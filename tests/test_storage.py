@@ -31,12 +31,18 @@ def test_registering_twice_copies_nothing(spark, root, namespace):
     assert [row.id for row in catalog.query_key_tail(spark, name, "id", 2).collect()] == [2, 3, 4]
 
 
+def test_a_table_can_be_replaced_with_rows_read_from_itself(spark, root, namespace):
+    catalog.create_namespace(namespace, root)
+    old = catalog.replace_table(spark.range(4), f"{namespace}.t", root)
+    assert_rows(catalog.replace_table(old.where("id > 1"), f"{namespace}.t", root), [(2,), (3,)])
+
+
 def test_a_managed_table_is_never_dropped_to_free_its_name(spark, root, namespace):
     name = f"{namespace}.t"
     catalog.create_namespace(namespace, root)
-    catalog.overwrite_table(spark.range(3), name)
+    spark.range(3).write.saveAsTable(name)
     with pytest.raises(AlreadyExistsError):
-        catalog.register_folder(name, root / "elsewhere", spark.range(1).schema, replaces=root)
+        catalog.replace_table(spark.range(1), name, root)
     assert catalog.read_table(spark, name).count() == 3
 
 

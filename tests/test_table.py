@@ -156,6 +156,7 @@ def test_a_load_that_fails_midway_changes_nothing(spark, table):
 def test_a_name_that_belongs_to_another_folder_is_not_taken(spark, root, table):
     with pytest.raises(AlreadyExistsError):
         KeyedTable.load(root / "other", check_extract(frame(spark, ROW), "id"), table.name)
+    assert not (root / "other").exists()
     assert table.read_by_name().count() == len(LOADED)
 
 

@@ -97,6 +97,12 @@ def test_a_flawed_extract_stops_the_load_before_any_write(spark, root, loads, co
     assert not root.exists()
 
 
+def test_the_feed_of_another_table_is_refused(spark, root, loads, inbox):
+    land(inbox, LEFT_FEED, [change((1, 1), "insert", 2)])
+    with pytest.raises(SchemaMismatchError, match="'b'"):
+        bootstrap(spark, root, "unused", loads, "key", upstreams={"right": inbox})
+
+
 def test_a_view_can_start_from_empty_loads_in_an_oddly_named_root(spark, root, namespace):
     loads = {"left": frame(spark, LEFT), "right": frame(spark, RIGHT)}
     view = bootstrap(spark, root / "my view [a] 1%", namespace, loads, "key")
