@@ -12,7 +12,7 @@ from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import BY_VERSION, VERSION
 from freshjoin.operators.ordering import running_total
 from freshjoin.plans.view import JoinView
-from freshjoin.sources.journal import Entry, Journal
+from freshjoin.sources.journal import Entry
 from freshjoin.sources.scratch import checkpointed
 
 ROUND_COLUMNS = (
@@ -33,7 +33,7 @@ def catch_up(
 
     A round takes as many whole versions as fit its budget, and at least one. The budget is
     ``max_changes`` distinct feed rows or, without that, a ``share`` of the whole feed. Each round
-    is recorded when it is merged. A later call first repeats a stopped round as it was planned.
+    is recorded when it is merged, and a later call goes on after the last recorded version.
     """
     source, progress = view.source(side), view.progress(side)
     feed, keys = source.feed.read(), [quote(name) for name in source.table.key]
@@ -43,24 +43,22 @@ def catch_up(
     if max_changes is None:
         max_changes = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
 
-    plans = Journal(progress.folder / "planned")
-    while plan := _next_round(plans, versions, progress.last_version, max_changes):
+    finished = sum("round_no" in run for run in progress.runs.newest_first())
+    while plan := _next_round(versions, progress.last_version, max_changes):
         span = f"{VERSION} BETWEEN {plan['first_version']} AND {plan['last_version']}"
         changes = feed.where(span)
         _, ids = run_together(
             view.spark, [partial(view.apply, side, changes), changes.select(*keys).distinct().count]
         )
-        done = progress.record(**plan, n_ids=ids, view_rows=view.read().count())
+        finished += 1
+        done = progress.record(round_no=finished, **plan, n_ids=ids, view_rows=view.read().count())
         if on_round:
             on_round(done)
     return progress.runs.read(ROUND_COLUMNS).where("round_no IS NOT NULL")
 
 
-def _next_round(plans: Journal, versions: DataFrame, done: int | None, budget: int) -> Entry | None:
+def _next_round(versions: DataFrame, done: int | None, budget: int) -> Entry | None:
     """The next run of versions within the budget, found in Spark so that no list is collected."""
-    planned = plans.last()
-    if planned and (done is None or planned["first_version"] > done):
-        return planned
     pending = versions if done is None else versions.where(f"{VERSION} > {done}")
     start = pending.selectExpr(f"min(struct({VERSION}, through - size))").first()[0]
     if start is None:
@@ -68,5 +66,4 @@ def _next_round(plans: Journal, versions: DataFrame, done: int | None, budget: i
     first, earlier = start
     fitting = pending.where(f"through <= {earlier + budget} OR {VERSION} = {first}")
     last, through = fitting.selectExpr(f"max({VERSION})", "max(through)").first()
-    span = {"first_version": first, "last_version": last, "n_changes": through - earlier}
-    return plans.append({"round_no": plans.count() + 1, **span})
+    return {"first_version": first, "last_version": last, "n_changes": through - earlier}

@@ -2,11 +2,10 @@
 
 import time
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from freshjoin.concurrency import run_together
 from freshjoin.functions.sql_text import quote
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.report import report_rows
@@ -35,13 +34,19 @@ class Costs:
 def estimate_costs(view: JoinView) -> Costs:
     """Estimate both costs from the pending keys and the stored sizes of their ranges.
 
-    A refresh rewrites the touched ranges once per side, so a backlog scattered over every range
-    on several sides costs more than one rebuild.
+    A refresh also has to read the old view, so a backlog that is too big to broadcast and is
+    scattered over nearly every range costs more than a rebuild.
     """
-    refreshes = [partial(_refresh_cost, view, side) for side in view.spec.names]
-    sources = sum(source.table.files.size() for source in view.sources.values())
-    rebuild = sources * (READ + SHUFFLE) + view.table.files.size() * (SHUFFLE + WRITE)
-    return Costs(sum(run_together(view.spark, refreshes)), rebuild)
+    key = quote(view.spec.join_col)
+    pending = (_recent_changes(view, side).select(key) for side in view.spec.names)
+    tables = [view.table, *(source.table for source in view.sources.values())]
+    scopes = scopes_of(reduce(DataFrame.union, pending), tables)
+    touched = [table.files.size(scope.ranges) for table, scope in zip(tables, scopes)]
+    whole_view, *whole_sources = (table.files.size() for table in tables)
+    return Costs(
+        refresh=sum(touched) * (READ if scopes[0].small else READ + SHUFFLE) + touched[0] * WRITE,
+        rebuild=sum(whole_sources) * (READ + SHUFFLE) + whole_view * (SHUFFLE + WRITE),
+    )
 
 
 def refresh_or_rebuild(view: JoinView) -> DataFrame:
@@ -50,8 +55,7 @@ def refresh_or_rebuild(view: JoinView) -> DataFrame:
     started = time.perf_counter()
     if costs.refresh <= costs.rebuild:
         sizes: list[int] = []
-        for side in view.spec.names:
-            view.refresh(side, on_merged=lambda m: sizes.append(view.table.files.size(m.ranges)))
+        view.refresh_all(on_merged=lambda merge: sizes.append(view.table.files.size(merge.ranges)))
         strategy, rewritten = "refresh", sum(sizes)
     else:
         view.rebuild()
@@ -68,15 +72,6 @@ def refresh_or_rebuild(view: JoinView) -> DataFrame:
     return report_rows(view.spark, [decision], DECISION_COLUMNS)
 
 
-def _refresh_cost(view: JoinView, side: str) -> int:
-    others = [source.table for name, source in view.sources.items() if name != side]
-    keys = _recent_changes(view, side).select(quote(view.spec.join_col))
-    in_view, *in_others = scopes_of(keys, [view.table, *others])
-    rewritten = view.table.files.size(in_view.ranges)
-    scanned = rewritten + sum(t.files.size(scope.ranges) for t, scope in zip(others, in_others))
-    return scanned * (READ if in_view.small else READ + SHUFFLE) + rewritten * WRITE
-
-
 def _recent_changes(view: JoinView, side: str) -> DataFrame:
     """The feed rows in files written since the side's last refresh began: about what is pending."""
     rows, started = view.source(side).feed.read(), view.progress(side).last_started

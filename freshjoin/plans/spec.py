@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -113,6 +113,11 @@ class JoinSpec:
             raise InvalidJoinError(f"unknown side {name!r}; the view joins {self.names}")
         return self.sides[self.names.index(name)]
 
+    def direct_side(self, changed: Collection[str]) -> Side | None:
+        """The changed side whose changes can stand in for its table: a lone one without totals."""
+        side, *others = map(self.side, changed)
+        return None if others or side.totals else side
+
     def check(self, inputs: Mapping[str, DataFrame]) -> None:
         """Refuse sources whose columns do not suit the join, without running any job."""
         if set(inputs) != set(self.names):

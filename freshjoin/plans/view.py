@@ -1,16 +1,9 @@
-"""A stored join that is kept current from its sources' changes instead of being recomputed.
-
-A refresh from side A is ``view[k] = A_new[k] JOIN B_now[k]`` for every key ``k`` that changed.
-The other sides are read as they are now, so a change without a partner simply gives nothing, and
-the row appears when the partner's own change is refreshed. Once every feed is drained, the view
-equals a full recompute, whatever the order of the refreshes.
-"""
+"""A stored join that is kept current from its sources' changes instead of being recomputed."""
 
 from __future__ import annotations
 
 import dataclasses
-import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,14 +12,14 @@ from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError, OutOfDateError
 from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.audits import find_drift
-from freshjoin.operators.changes import (
-    VERSION,
-    drop_preimages,
-    latest_changes,
-    live_rows,
-    strip_change_columns,
-)
+from freshjoin.operators.changes import drop_preimages, latest_changes, strip_change_columns
 from freshjoin.operators.ordering import key_tail
+from freshjoin.plans.incremental import (
+    ChangeSets,
+    consume_feeds,
+    join_changed_keys,
+    reduce_batches,
+)
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import VIEW_NAME, JoinSpec, Side
 from freshjoin.sources import catalog
@@ -36,9 +29,9 @@ from freshjoin.sources.layout import Extract, check_extract
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.subtotals import Subtotals
 from freshjoin.sources.table import KeyedTable, Merge, Scope, scopes_of
-from freshjoin.streaming.drain import drain, preview
+from freshjoin.streaming.drain import preview
 from freshjoin.streaming.progress import Progress
-from freshjoin.streaming.replica import ChangeSet, Replica
+from freshjoin.streaming.replica import Replica
 
 
 class JoinView:
@@ -121,14 +114,14 @@ class JoinView:
 
     def refresh(
         self,
-        side: str,
+        side: str | Sequence[str],
         starting_version: int | None = None,
         *,
         keep_deleted: bool = False,
         files_per_batch: int | None = None,
         on_merged: Callable[[Merge], object] | None = None,
     ) -> list[Merge]:
-        """Stream one side's unprocessed changes into the view, record the progress and stop.
+        """Stream the unprocessed changes of one or more sides into the view, and stop.
 
         With ``keep_deleted`` the view only ever gains and updates rows: a delete is merged like
         any other row image, and a change without a partner leaves the old row. ``on_merged`` is
@@ -136,23 +129,33 @@ class JoinView:
         """
         merges: list[Merge] = []
 
-        def merge(change_set: ChangeSet) -> None:
-            merges.append(self._merge(side, change_set, keep_deleted))
+        def merge(change_sets: ChangeSets) -> None:
+            merges.append(self._merge(change_sets, keep_deleted))
             if on_merged:
                 on_merged(merges[-1])
 
-        self._prepare(side)
-        self._consume(side, merge, starting_version, files_per_batch)
+        sides = [side] if isinstance(side, str) else list(side)
+        self._prepare(sides)
+        self._consume(
+            sides, merge, starting_version=starting_version, files_per_batch=files_per_batch
+        )
         return merges
 
-    def refresh_all(self) -> list[Merge]:
-        """Refresh from every side in turn."""
-        return [merge for side in self.spec.names for merge in self.refresh(side)]
+    def refresh_all(self, on_merged: Callable[[Merge], object] | None = None) -> list[Merge]:
+        """Refresh from all sides at once, which rewrites the view once and not once per side."""
+        return self.refresh(self.spec.names, on_merged=on_merged)
 
     def apply(self, side: str, changes: DataFrame) -> None:
-        """Merge some rows of a side's feed, as a refresh merges one micro-batch."""
-        self._prepare(side)
-        self._deliver(side, changes, partial(self._merge, side))
+        """Merge some rows of a side's feed, as a refresh merges one micro-batch.
+
+        A copy whose rows can move between join keys is refused: after a stop it needs the very
+        same batch again, which only a stream's checkpoint guarantees.
+        """
+        source = self.source(side)
+        if source.is_copy and source.table.rows_can_move:
+            raise ConfigurationError(f"refresh {side!r} with files_per_batch to bound its batches")
+        self._prepare([side])
+        reduce_batches(self.spec, self.sources, self._merge, {side: changes})
 
     def progress(self, side: str) -> Progress:
         """A side's progress. A new load of the view or of the source resets it."""
@@ -203,63 +206,21 @@ class JoinView:
         self._reopen_sources()
         # Until the new rows are in place, a refresh must not build on the old ones.
         self.table.set_properties(built_from=dict.fromkeys(self.sources))
-        run_together(self.spark, [partial(self._consume, side, None) for side in self.sources])
+        self._consume(self.spec.names, follower=lambda _: None)
         rebuilt = _full_join(self.spec, self.sources)
         self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
         self._update_summary()
 
     def _consume(
-        self,
-        side: str,
-        follower: Callable[[ChangeSet], object] | None,
-        starting_version: int | None = None,
-        files_per_batch: int | None = None,
-    ) -> None:
-        """Pass a side's unprocessed changes to ``follower`` and count them as processed."""
-        source, progress = self.source(side), self.progress(side)
-        stream = source.feed.stream(starting_version, files_per_batch)
-        run = {"started": time.time()}
-        if not source.is_copy:
-            # A captured feed has no late rows, so versions that a catch-up merged can be skipped.
-            run["last_version"] = source.feed.last_version()
-            if progress.last_version is not None:
-                stream = stream.where(f"{VERSION} > {progress.last_version}")
-        if drain(stream, progress.checkpoint, lambda rows, _: self._deliver(side, rows, follower)):
-            progress.record(**run)
-
-    def _deliver(
-        self, side: str, rows: DataFrame, follower: Callable[[ChangeSet], object] | None
+        self, sides: Sequence[str], follower: Callable[[ChangeSets], object], **reading: int | None
     ) -> None:
-        """Reduce feed rows to one change per key. A copy applies them and drops outdated ones."""
-        source = self.source(side)
-        table = source.table
-        if source.is_copy:
-            reads_table = bool(self.spec.side(side).totals)
-            Replica(table).absorb(drop_preimages(rows), follower, reads_table)
-        elif follower:
-            places = rows.selectExpr(*map(quote, table.place_columns))
-            follower(ChangeSet(latest_changes(rows, table.key), places))
-
-    def _merge(self, side: str, change_set: ChangeSet, keep_deleted: bool = False) -> Merge:
-        """Compute the view rows of the changed keys and put them in place of the old ones."""
-        changed = self.spec.side(side)
-        places = change_set.places
-        if changed.totals:
-            places = places.selectExpr(quote(self.spec.join_col))
-        stored_sides = self._sides_to_read(side)
-        tables = [self.sources[s.name].table for s in stored_sides]
-        view_scope, *scopes = scopes_of(places, [self.table, *tables])
-
-        inputs = {side: (strip_change_columns if keep_deleted else live_rows)(change_set.changes)}
-        for stored, table, scope in zip(stored_sides, tables, scopes):
-            # A required side's changes confine the join to their keys by themselves.
-            narrow = table.matching if changed.optional or stored.totals else table.thinned
-            inputs[stored.name] = narrow(table.read_by_name(scope), scope)
-        fresh = self.spec.build(inputs)
-        if keep_deleted:
-            keys = fresh.selectExpr(*map(quote, places.columns)).distinct()
-            view_scope = dataclasses.replace(view_scope, keys=keys)
-        return self._replace(view_scope, fresh)
+        handle = partial(reduce_batches, self.spec, self.sources, follower)
+        progress = {side: self.progress(side) for side in sides}
+        consume_feeds(self.sources, progress, handle, **reading)
+
+    def _merge(self, changes: ChangeSets, keep_deleted: bool = False) -> Merge:
+        scope, fresh = join_changed_keys(self.spec, self.sources, self.table, changes, keep_deleted)
+        return self._replace(scope, fresh)
 
     def _replace(self, scope: Scope, rows: DataFrame) -> Merge:
         merge = self.table.replace(scope, rows)
@@ -277,17 +238,14 @@ class JoinView:
             if not source.is_copy:
                 source.enable_capture()
 
-    def _sides_to_read(self, changed: str) -> list[Side]:
-        """The sides whose stored rows a refresh needs: the others, and any totals."""
-        return [side for side in self.spec.sides if side.name != changed or side.totals]
-
-    def _prepare(self, changed: str) -> None:
+    def _prepare(self, changed: Collection[str]) -> None:
         """Refuse sources that may have changed unseen, and finish their stopped upserts."""
         tracked = all(source.is_copy or source.captures_changes for source in self.sources.values())
         if not tracked or self.table.properties["built_from"] != _load_ids(self.sources):
             raise OutOfDateError(f"the view in {self.root} needs a repair or a rebuild first")
-        for side in self._sides_to_read(changed):
-            self.sources[side.name].recover()
+        for side in self.spec.sides:
+            if side is not self.spec.direct_side(changed):
+                self.sources[side.name].recover()
 
 
 def _load_ids(sources: Mapping[str, Source]) -> dict[str, str]:

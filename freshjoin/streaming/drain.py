@@ -1,6 +1,6 @@
 """Running a stream until everything that is present has been processed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
@@ -42,6 +42,28 @@ def drain(stream: DataFrame, progress: Folder, handle: Callable[[DataFrame, int]
     return results
 
 
+def drain_together(
+    streams: Mapping[str, tuple[DataFrame, Folder]], handle: Callable[[dict[str, DataFrame]], T]
+) -> list[T]:
+    """Like ``drain`` for named streams that each have their own progress, but one handler.
+
+    ``handle`` gets a micro-batch from every stream that has one. Each stream is drained inside
+    the batch of the one before it, so none records progress before ``handle`` has returned.
+    """
+    results: list[T] = []
+
+    def visit(names: list[str], batches: dict[str, DataFrame]) -> None:
+        if names:
+            name, *rest = names
+            if not drain(*streams[name], lambda rows, _: visit(rest, batches | {name: rows})):
+                visit(rest, batches)
+        elif batches:
+            results.append(handle(batches))
+
+    visit(list(streams), {})
+    return results
+
+
 def drain_to_files(stream: DataFrame, folder: Folder) -> DataFrame:
     """Append a stream's new rows to a folder, exactly once, and return all rows there."""
     rows = folder / "rows"

@@ -8,7 +8,6 @@ class Progress:
     """Spark's streaming checkpoint, and a log of finished runs that batch jobs share with it."""
 
     def __init__(self, folder: Folder):
-        self.folder = folder
         self.checkpoint = folder / "stream"
         self.runs = Journal(folder / "runs")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,35 +58,24 @@ class Replica:
 
     def drain(self, stream: DataFrame) -> None:
         """Apply the new rows of a stream, which has the table's columns and those of the order."""
-        drain(stream, self.table.load_folder / "progress", lambda batch, _: self.absorb(batch))
-
-    def absorb(
-        self,
-        batch: DataFrame,
-        follower: Callable[[ChangeSet], object] | None = None,
-        follower_reads_table: bool = False,
-    ) -> None:
-        """Apply the rows of a batch that are not outdated, and pass them on to ``follower``.
-
-        A row as new as the remembered one counts again. So after a stop at any point, absorbing
-        the same batch again completes all writes. Only former places are lost by remembering, so
-        where rows can move the memory is written last.
-        """
+        drain(stream, self.table.load_folder / "progress", lambda rows, _: absorb({self: rows}))
+
+    @contextmanager
+    def changes_in(self, batch: DataFrame) -> Iterator[ChangeSet]:
+        """The batch's latest row per key, unless a newer one has been applied already."""
         self.positions.recover()
         with staged(self._not_outdated(batch)) as changes:
-            change_set = ChangeSet(changes.drop(FORMER), self._places(changes))
-            positions = changes.selectExpr("*", f"{struct_of(self.order)} AS {POSITION}")
-            phases = [[partial(self._update_table, change_set)], [], []]
-            if follower:
-                phases[1 if follower_reads_table else 0].append(partial(follower, change_set))
-            remember = partial(self.positions.upsert, positions)
-            phases[2 if self.table.rows_can_move else 0].append(remember)
-            for writes in phases:
-                run_together(self.table.spark, writes)
-
-    def _update_table(self, change_set: ChangeSet) -> None:
+            yield ChangeSet(changes.drop(FORMER), self._places(changes))
+
+    def apply(self, change_set: ChangeSet) -> None:
+        """Merge changes into the table."""
         self.table.replace(self.table.locate(change_set.places), live_rows(change_set.changes))
 
+    def remember(self, change_set: ChangeSet) -> None:
+        """Store the positions of changes."""
+        position = f"{struct_of(self.order)} AS {POSITION}"
+        self.positions.upsert(change_set.changes.selectExpr("*", position))
+
     def _open_positions(self, home: Folder, order: StructType) -> KeyedTable:
         table = self.table
         if table.rows_can_move and not KeyedTable.exists(home):
@@ -115,3 +105,29 @@ class Replica:
         if not self.table.rows_can_move:
             return places
         return places.union(changes.where(f"{FORMER} IS NOT NULL").selectExpr(f"{FORMER}.*"))
+
+
+def absorb(
+    batches: Mapping[Replica, DataFrame],
+    follower: Callable[[list[ChangeSet]], object] | None = None,
+    follower_reads_tables: bool = False,
+) -> None:
+    """Apply a batch to each replica, side by side, and pass their changes on to ``follower``.
+
+    A row as new as the remembered one counts again. So after a stop at any point, absorbing the
+    same batches again completes all writes. Only former places are lost by remembering, so where
+    rows can move the memory is written last.
+    """
+    spark = next(iter(batches)).table.spark
+    with ExitStack() as stack:
+        stagings = [partial(stack.enter_context, r.changes_in(rows)) for r, rows in batches.items()]
+        change_sets = run_together(spark, stagings)
+        first, second, last = [], [], []
+        for replica, changes in zip(batches, change_sets):
+            first.append(partial(replica.apply, changes))
+            phase = last if replica.table.rows_can_move else first
+            phase.append(partial(replica.remember, changes))
+        if follower:
+            (second if follower_reads_tables else first).append(partial(follower, change_sets))
+        for writes in (first, second, last):
+            run_together(spark, writes)

@@ -12,7 +12,7 @@ from freshjoin.queries.dataset import Dataset
 from freshjoin.sources.feed import ChangeFeed
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.table import KeyedTable
-from freshjoin.streaming.drain import drain
+from freshjoin.streaming.drain import drain, drain_together
 from freshjoin.streaming.monitors import ChangeRate, PartnerWait, log_arrivals
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows, upsert_deliveries
@@ -45,6 +45,20 @@ def test_a_failed_batch_comes_again_under_its_number(root, inbox):
     assert seen == [(0, 1), (1, 2)]
 
 
+def test_streams_drained_together_all_wait_for_the_handler(root):
+    def drain_all(handle):
+        return drain_together({n: (stream_of(root / n), root / f"{n}_done") for n in "abc"}, handle)
+
+    for name in "abc":
+        land(root / name, ROW, [(1, 1)])
+    with pytest.raises(Stop):
+        drain_all(stop)
+    assert drain_all(list) == [["a", "b", "c"]]
+    land(root / "b", ROW, [(2, 2)])
+    assert drain_all(list) == [["b"]]
+    assert drain_all(list) == []
+
+
 def test_each_run_logs_only_what_is_new_even_if_its_file_is_old(root, inbox):
     land(inbox, ROW, [(1, 1), (1, 1)])
     log_arrivals(stream_of(inbox), root / "log")

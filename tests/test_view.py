@@ -68,6 +68,17 @@ def test_a_refresh_carries_only_its_own_side_and_only_once(spark, view):
     assert files_in(view.root) == before
 
 
+def test_all_sides_are_refreshed_in_one_rewrite_with_progress_for_each(spark, follower, inbox):
+    land(inbox, LEFT_FEED, [change((2, 0), "delete", 2), change((5, 5), "insert", 2)])
+    follower.source("right").upsert(frame(spark, RIGHT, [(1, 1), (5, 6)]))
+    with pytest.raises(Stop):
+        follower.refresh_all(on_merged=stop)
+
+    assert len(follower.refresh_all()) == 1
+    assert_rows(follower.read(), [(1, 0, 1), (5, 5, 6)])
+    assert follower.refresh("left") == follower.refresh("right") == []
+
+
 def test_versions_before_the_starting_one_are_skipped(spark, view):
     view.source("left").upsert(frame(spark, LEFT, [(1, 1)]))
     view.source("left").upsert(frame(spark, LEFT, [(2, 2)]))
@@ -201,7 +212,8 @@ def test_refreshes_and_catch_ups_skip_what_the_other_has_merged(spark, view):
     assert_rows(view.read(), [(1, 2, 0), (2, 3, 0)])
 
 
-def test_few_changes_are_refreshed_and_scattered_ones_rebuilt(spark, root, namespace):
+@pytest.mark.usefixtures("without_broadcasts")
+def test_nearby_changes_are_refreshed_and_many_scattered_ones_rebuilt(spark, root, namespace):
     keys = KeySpace(size=4_000, ratio=1_000)
     loads = {f"table{side}": keys.table(spark, side) for side in (1, 2)}
     view = JoinView.create(root, namespace, JoinSpec.inner(list(loads)), loads, ranges=8)

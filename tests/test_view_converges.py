@@ -86,7 +86,8 @@ def test_a_drained_view_equals_a_recompute(spark, root, namespace, chance, spec,
     for side, lot in chance.sample(lots, len(lots)):
         land(inboxes[side], f"{COLUMNS[side]}, {FEED}", lot)
         with suppress(Stop):
-            view.refresh(side, on_merged=chance.choice([None, stop]))
+            sides = chance.sample(list(COLUMNS), chance.randint(1, 2))
+            view.refresh(sides, on_merged=chance.choice([None, stop]))
     view.refresh_all()
 
     rows = expected(**states)
