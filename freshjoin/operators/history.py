@@ -106,6 +106,7 @@ def row_history(table: Tracked, key: str, slice_rows: int | None = None) -> Data
     """
 
     def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        # Of several rows in one version, only the last has a period that is not empty.
         return (
             timeline.scan(events, valid_to=following(VERSION))
             .where(f"{IS_LIVE} AND valid_to IS DISTINCT FROM {VERSION}")
@@ -179,6 +180,7 @@ def join_changes_as_of(
     identity = struct_of(["_turn", *BY_VERSION])
 
     def walk(events: DataFrame, timeline: Timeline) -> DataFrame:
+        # Copies of a change are neighbours on the timeline, and only the last of them is kept.
         named = events.selectExpr("*", f"{identity} AS _identity")
         return (
             timeline.scan(named, _next=following("_identity"), **partner.earlier_states)
@@ -187,6 +189,7 @@ def join_changes_as_of(
             .selectExpr(*own, "_partner.*", *FEED_COLUMNS)
         )
 
+    # At any one instant the partner's changes have their turn first.
     states = partner.changes().selectExpr("*", "1 AS _turn")
     changes = drop_preimages(feed).selectExpr("*", "2 AS _turn")
     rows = states.unionByName(changes, allowMissingColumns=True)

@@ -43,6 +43,8 @@ def consume_feeds(
     streams, runs = {}, {}
     for side, done in progress.items():
         feed = sources[side].feed
+        if sources[side].is_copy and not feed.has_started():
+            continue
         stream = feed.stream(starting_version, files_per_batch)
         runs[side] = {"started": time.time()}
         if not sources[side].is_copy:

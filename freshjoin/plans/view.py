@@ -21,14 +21,14 @@ from freshjoin.plans.incremental import (
     reduce_batches,
 )
 from freshjoin.plans.source import Source
-from freshjoin.plans.spec import VIEW_NAME, JoinSpec, Side
+from freshjoin.plans.spec import VIEW_NAME, JoinSpec
 from freshjoin.sources import catalog
 from freshjoin.sources.feed import check_feed
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.layout import Extract, check_extract
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.subtotals import Subtotals
-from freshjoin.sources.table import KeyedTable, Merge, Scope, scopes_of
+from freshjoin.sources.table import KeyedTable, Merge, Scope
 from freshjoin.streaming.drain import preview
 from freshjoin.streaming.progress import Progress
 from freshjoin.streaming.replica import Replica

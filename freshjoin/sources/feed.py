@@ -1,5 +1,7 @@
 """Stored change feeds: Parquet files of row-level changes that are only ever added to."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -7,6 +9,9 @@ from freshjoin.errors import AlreadyExistsError, SchemaMismatchError
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import CHANGE_TYPE, TIMESTAMP, VERSION
 from freshjoin.sources.folder import Folder
+from freshjoin.sources.ranges import no_rows
+
+log = logging.getLogger(__name__)
 
 FEED_FIELDS = StructType(
     [
@@ -37,8 +42,17 @@ class ChangeFeed:
         self.location = location
         self.schema = schema or location.read().schema
 
+    def has_started(self) -> bool:
+        """Whether the location exists. It need not until the first change is exported."""
+        started = self.location.exists()
+        if not started:
+            log.warning("nothing has arrived at %s yet", self.location)
+        return started
+
     def read(self) -> DataFrame:
         """All changes that have arrived so far."""
+        if not self.has_started():
+            return no_rows(self.location.spark, self.schema)
         return self.location.read(self.schema)
 
     def stream(
