@@ -28,7 +28,8 @@ def bootstrap(root: Folder, args: Arguments) -> None:
     """Store the sources and their join, and start change capture."""
     loads = _loads(root, args)
     spec = JoinSpec.from_dict(args.spec) if args.spec else JoinSpec.inner(list(loads), args.key)
-    JoinView.create(root, args.namespace, spec, loads, _folders(root, args.upstream), args.ranges)
+    upstreams = _folders(root, args.upstream)
+    JoinView.create(root, args.namespace, spec, loads, upstreams, args.ranges, args.presorted)
 
 
 def increment(root: Folder, args: Arguments) -> None:
@@ -140,6 +141,7 @@ OPTIONS = {
     "key": {"default": "id", "help": "the join column (default: %(default)s)"},
     "spec": {"type": json_file, "help": "JSON file with a JoinSpec, if not an inner join"},
     "ranges": {"type": int, "help": "key ranges per table (default: by row count)"},
+    "presorted": {"action": "store_true", "help": "the extracts are in key order already"},
     "side": {"required": True, "help": "name of the source"},
     "table": {"default": VIEW_NAME, "help": "a source or the view (default: %(default)s)"},
     "rows": {"required": True, "help": "Parquet file or folder to read"},
@@ -155,7 +157,7 @@ OPTIONS = {
     "step": {"type": step, "action": "append", "metavar": "SIDE,BATCH,OFFSET"},
 }
 COMMANDS = {
-    bootstrap: ("namespace", "load", "upstream", "key", "spec", "ranges"),
+    bootstrap: ("namespace", "load", "upstream", "key", "spec", "ranges", "presorted"),
     increment: ("side", "rows", "delivery", "join-col"),
     refresh: ("side", "starting-version", "join-col", "keep-deleted"),
     maintain: ("namespace", "load", "deliveries", "key"),

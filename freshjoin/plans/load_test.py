@@ -55,7 +55,8 @@ def run_load_test(
         tasks.append(Task(name, seconds, bytes_written))
 
     loads = {f"table{side}": keys.table(spark, side) for side in (1, 2)}
-    view = JoinView.create(root, namespace, JoinSpec.inner(list(loads), join_col), loads)
+    spec = JoinSpec.inner(list(loads), join_col)
+    view = JoinView.create(root, namespace, spec, loads, presorted=True)
     tables = [view.table, *(source.table for source in view.sources.values())]
     finished("full load", sum(table.files.size() for table in tables))
 

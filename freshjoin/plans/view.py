@@ -25,7 +25,7 @@ from freshjoin.plans.spec import VIEW_NAME, JoinSpec
 from freshjoin.sources import catalog
 from freshjoin.sources.feed import check_feed
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.layout import Extract, check_extract
+from freshjoin.sources.layout import Arrangement, Extract, check_extract
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.subtotals import Subtotals
 from freshjoin.sources.table import KeyedTable, Merge, Scope
@@ -53,13 +53,15 @@ class JoinView:
         loads: Mapping[str, DataFrame],
         upstreams: Mapping[str, Folder] | None = None,
         ranges: int | None = None,
+        presorted: bool = False,
     ) -> JoinView:
         """Run the full load; a repeat leaves no old rows, changes or progress in use.
 
         Every extract is checked before anything is written. The sources are then stored as named
         tables clustered on the join column, their join is stored and named ``joined``, and change
         capture is switched on last, so that the feeds start empty. A side with an entry in
-        ``upstreams`` becomes a copy that follows the feed exported there.
+        ``upstreams`` becomes a copy that follows the feed exported there. ``presorted`` spares
+        extracts the shuffle if their partitions hold separate runs of the join column already.
         """
         spark = root.spark
         upstreams = {spec.side(side).name: feed for side, feed in (upstreams or {}).items()}
@@ -68,6 +70,8 @@ class JoinView:
         checks = [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
         checks += [partial(check_feed, at, loads[side].schema) for side, at in upstreams.items()]
         extracts = run_together(spark, checks)[: len(spec.sides)]
+        if presorted:
+            extracts = [dataclasses.replace(e, arrangement=Arrangement.KEEP) for e in extracts]
 
         catalog.create_namespace(namespace, root)
         stores = [
@@ -258,4 +262,4 @@ def _full_join(spec: JoinSpec, sources: Mapping[str, Source]) -> Extract:
     layout = sources[spec.grain.name].table.layout
     if not spec.grain.multiplies:
         layout = dataclasses.replace(layout, hot=())
-    return Extract(rows, [spec.view_key], layout)
+    return Extract(rows, [spec.view_key], layout, arrangement=Arrangement.GATHER)

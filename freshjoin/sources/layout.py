@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from enum import Enum
 from functools import partial
 from typing import Any
 
@@ -71,18 +72,23 @@ class Layout:
         return f"CAST(pmod(coalesce({position}, 0) DIV {width}, {self.slots}) AS INT)"
 
 
+class Arrangement(Enum):
+    """How a load brings the rows of each range together. It affects files, never results."""
+
+    CLUSTER = "sample and shuffle by key, so that no two files overlap"
+    GATHER = "shuffle by range only, for rows that are too costly to compute again for a sample"
+    KEEP = "do not shuffle, for rows whose partitions hold separate runs of keys already"
+
+
 @dataclass(frozen=True)
 class Extract:
-    """Rows with distinct, non-null keys, and a layout that suits them.
-
-    ``size`` is their number if they have been counted. Rows that have not, such as a join, are
-    taken to be too costly to compute twice.
-    """
+    """Rows with distinct, non-null keys, a layout that suits them and, if known, their number."""
 
     rows: DataFrame
     key: Sequence[str]
     layout: Layout
     size: int | None = None
+    arrangement: Arrangement = Arrangement.CLUSTER
 
 
 def check_extract(

@@ -17,7 +17,7 @@ from freshjoin.operators.skew import hot_keys, join_many_to_one
 from freshjoin.sources import catalog
 from freshjoin.sources.folder import Folder, unique_name
 from freshjoin.sources.journal import Entry, Journal
-from freshjoin.sources.layout import Extract, Layout, fit_extract
+from freshjoin.sources.layout import Arrangement, Extract, Layout, fit_extract
 from freshjoin.sources.ranges import RANGE, RangeFolder, no_rows
 
 BROADCAST_LIMIT_SETTING = "spark.freshjoin.maxBroadcastKeyBytes"
@@ -345,15 +345,21 @@ def _gathered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", RANGE).sortWithinPartitions(RANGE, *map(quote, order))
 
 
-def _write(parent: Folder, extract: Extract) -> Entry:
-    """Write an extract to a new folder, and return the settings that describe the result."""
-    rows, layout, name = extract.rows, extract.layout, unique_name("rows")
-    files = RangeFolder((parent / name).create(), rows.schema)
+def _arranged(extract: Extract) -> DataFrame:
+    """An extract's rows with their range number, sorted for writing."""
+    rows, layout = extract.rows, extract.layout
     order = _place_columns(layout, extract.key)
     ranged = rows.selectExpr("*", f"{layout.range_of(rows.columns)} AS {RANGE}")
-    if extract.size is None:
-        files.append(_gathered(ranged, order))
-    elif extract.size:
-        # Sampling the rows first gives files whose key spans do not overlap within a range either.
-        files.append(cluster_rows(ranged, [RANGE, *order]))
-    return {"rows": name, "layout": asdict(layout)}
+    if extract.arrangement is Arrangement.CLUSTER:
+        return cluster_rows(ranged, [RANGE, *order])
+    if extract.arrangement is Arrangement.GATHER:
+        return _gathered(ranged, order)
+    return ranged.sortWithinPartitions(RANGE, *map(quote, order))
+
+
+def _write(parent: Folder, extract: Extract) -> Entry:
+    """Write an extract to a new folder, and return the settings that describe the result."""
+    folder = (parent / unique_name("rows")).create()
+    if extract.size != 0:
+        RangeFolder(folder, extract.rows.schema).append(_arranged(extract))
+    return {"rows": folder.name, "layout": asdict(extract.layout)}

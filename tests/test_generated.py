@@ -5,6 +5,7 @@ import re
 import pytest
 
 from freshjoin.plans.load_test import run_load_test
+from freshjoin.plans.maintenance import range_health
 from freshjoin.queries import generated
 from freshjoin.queries.dataset import Dataset
 from freshjoin.sources.synthetic import KeySpace
@@ -69,5 +70,6 @@ def test_the_generated_chain_ends_with_each_keys_last_batch(spark, sample_dir, s
 def test_a_load_test_takes_its_own_steps_and_key(root, namespace):
     done = run_load_test(root, namespace, 100, 10, [(2, 5, -1), (1, 6, 0)], join_col="order_no")
     assert len(done.tasks) == 5
+    assert range_health(done.view.source("table1").table).where("overlapping_files > 0").isEmpty()
     assert done.view.read().selectExpr("max(order_no)").first()[0] == 109
     assert rows_of(done.view.read()) == rows_of(done.view.recompute())
