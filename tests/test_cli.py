@@ -6,6 +6,7 @@ import pytest
 
 from freshjoin import JoinView
 from freshjoin.cli import main
+from freshjoin.queries.__main__ import main as run_ready_made
 from tests.helpers import FEED, assert_rows, change, land
 
 ORDERS, STATES = "id bigint, total int", "id bigint, state string"
@@ -67,3 +68,8 @@ def test_maintain_and_resume(root, run, load_options):
 def test_a_load_test_reports_each_task(run, namespace):
     options = ["--size", 20, "--ratio", 10, "--step", "1,2,-1"]
     assert "|refreshfromtable1|" in run("load-test", "--namespace", namespace, *options)
+
+
+def test_a_ready_made_job_writes_its_whole_result(root, sample_dir):
+    run_ready_made(["refresh_backlog", sample_dir, "--out", root.path])
+    assert_rows(root.read().select("side"), [(1,), (2,), (3,), (4,)])

@@ -1,23 +1,17 @@
 """Every ready-made job whose result SQL can state returns exactly that result."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from freshjoin import queries
+from freshjoin.queries.__main__ import find_jobs
 from tests.helpers import assert_matches_sql
 
-MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-]
 STATED_JOBS = [
-    pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in MODULES
-    for name, job in vars(module).items()
-    if callable(job) and hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(job, statement, id=name)
+    for name, job in find_jobs().items()
+    if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
 ]
 
 
