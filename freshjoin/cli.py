@@ -102,7 +102,8 @@ def tail(root: Folder, args: Arguments) -> DataFrame:
 def preview(root: Folder, args: Arguments) -> DataFrame:
     """Show what a refresh would write from a key on, without writing it."""
     view = JoinView.open(root)
-    return view.preview(args.side, args.bound, args.starting_version).orderBy(view.spec.view_key)
+    pending = view.preview(args.side, args.bound, args.starting_version, args.keep_deleted)
+    return pending.orderBy(view.spec.view_key)
 
 
 def load_test(root: Folder, args: Arguments) -> DataFrame:
@@ -170,7 +171,7 @@ COMMANDS = {
     recluster: ("table",),
     history: ("side",),
     tail: ("table", "bound"),
-    preview: ("side", "bound", "starting-version"),
+    preview: ("side", "bound", "starting-version", "keep-deleted"),
     load_test: ("namespace", "size", "ratio", "step", "key"),
 }
 

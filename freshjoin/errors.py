@@ -1,4 +1,4 @@
-"""The ways in which a job can refuse its input. Nothing is written when one is raised."""
+"""The ways in which a job can refuse its input."""
 
 
 class FreshJoinError(Exception):

@@ -40,7 +40,7 @@ def estimate_costs(view: JoinView) -> Costs:
     key = quote(view.spec.join_col)
     pending = (_recent_changes(view, side).select(key) for side in view.spec.names)
     tables = [view.table, *(source.table for source in view.sources.values())]
-    scopes = scopes_of(reduce(DataFrame.union, pending), tables)
+    scopes = scopes_of(reduce(DataFrame.union, pending).distinct(), tables)
     touched = [table.files.size(scope.ranges) for table, scope in zip(tables, scopes)]
     whole_view, *whole_sources = (table.files.size() for table in tables)
     return Costs(

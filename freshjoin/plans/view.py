@@ -12,7 +12,7 @@ from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError, OutOfDateError
 from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.audits import find_drift
-from freshjoin.operators.changes import drop_preimages, latest_changes, strip_change_columns
+from freshjoin.operators.changes import drop_preimages, latest_changes
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.incremental import (
     ChangeSets,
@@ -31,7 +31,7 @@ from freshjoin.sources.subtotals import Subtotals
 from freshjoin.sources.table import KeyedTable, Merge, Scope
 from freshjoin.streaming.drain import preview
 from freshjoin.streaming.progress import Progress
-from freshjoin.streaming.replica import Replica
+from freshjoin.streaming.replica import ChangeSet, Replica
 
 
 class JoinView:
@@ -139,6 +139,10 @@ class JoinView:
                 on_merged(merges[-1])
 
         sides = [side] if isinstance(side, str) else list(side)
+        if keep_deleted and not self.spec.direct_side(sides):
+            raise ConfigurationError("keep_deleted needs a single side without totals")
+        if starting_version is not None and len(sides) > 1:
+            raise ConfigurationError("each side has its own versions; refresh one at a time")
         self._prepare(sides)
         self._consume(
             sides, merge, starting_version=starting_version, files_per_batch=files_per_batch
@@ -166,27 +170,31 @@ class JoinView:
         load_id = self.source(side).table.load_id
         return Progress(self.table.load_folder / f"progress/{side}_{load_id}")
 
-    def preview(self, side: str, bound: object, starting_version: int | None = None) -> DataFrame:
-        """A dry run for the join keys at or above a bound, which changes no table or progress.
+    def preview(
+        self,
+        side: str,
+        bound: object,
+        starting_version: int | None = None,
+        keep_deleted: bool = False,
+    ) -> DataFrame:
+        """A dry run of a refresh for the join keys at or above a bound. It changes nothing.
 
-        Each key's latest row image is joined to the other sides. ``action`` says if the result
-        would ``insert`` a view row or ``update`` the one in ``replaces``. Changes that have
-        been merged already show too.
+        ``action`` says whether a row would be an ``insert``, or an ``update`` or ``delete`` of the
+        view row in ``replaces``. No progress is used, so changes that are merged show too.
         """
-        source, join_col, view_key = self.source(side), self.spec.join_col, self.spec.view_key
-        if self.spec.side(side).row_key:
+        join_col, view_key = self.spec.join_col, self.spec.view_key
+        if self.spec.side(side).row_key or self.spec.side(side).totals:
             raise ConfigurationError("only a side with one row per join key can be previewed")
-        stream = key_tail(drop_preimages(source.feed.stream(starting_version)), join_col, bound)
-        inputs = {name: other.table.read_by_name() for name, other in self.sources.items()}
-        inputs[side] = strip_change_columns(latest_changes(preview(stream), join_col))
-        tails = {name: key_tail(rows, join_col, bound) for name, rows in inputs.items()}
-        pending = self.spec.build(tails)
-        stored = key_tail(self.read(), join_col, bound).selectExpr(
+        stream = key_tail(self.source(side).feed.stream(starting_version), join_col, bound)
+        rows = preview(drop_preimages(stream))
+        changes = {side: ChangeSet(latest_changes(rows, join_col), rows.select(quote(join_col)))}
+        scope, fresh = join_changed_keys(self.spec, self.sources, self.table, changes, keep_deleted)
+        obsolete = self.table.matching(self.table.read(scope), scope).selectExpr(
             quote(view_key), f"{struct_of(self.table.schema.names)} AS replaces"
         )
-        return pending.join(stored, view_key, "left").selectExpr(
-            "*", "IF(replaces IS NULL, 'insert', 'update') AS action"
-        )
+        pairs = fresh.selectExpr("*", "true AS _new").join(obsolete, view_key, "full")
+        action = "IF(replaces IS NULL, 'insert', IF(_new, 'update', 'delete')) AS action"
+        return pairs.selectExpr("* EXCEPT (_new)", action)
 
     def repair(self) -> DataFrame:
         """Merge only the rows in which the view differs from a recompute, and list them.

@@ -65,7 +65,7 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     view = Dataset(spark, data_dir).store_view(PAIR_JOIN)
     view.source("table2").catch_up()
     bound = newest_keys_start(view.source("table1").table.read())
-    return view.preview("table1", bound, FIRST_CHANGE_VERSION).selectExpr(
+    return view.preview("table1", bound, FIRST_CHANGE_VERSION, keep_deleted=True).selectExpr(
         "* EXCEPT (replaces)", "replaces.batch1 AS old_batch1", "replaces.random1 AS old_random1"
     )
 

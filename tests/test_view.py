@@ -3,7 +3,13 @@
 import pytest
 
 from freshjoin import Chain, JoinView, Source, bootstrap, refresh
-from freshjoin.errors import InvalidJoinError, InvalidRowsError, OutOfDateError, SchemaMismatchError
+from freshjoin.errors import (
+    ConfigurationError,
+    InvalidJoinError,
+    InvalidRowsError,
+    OutOfDateError,
+    SchemaMismatchError,
+)
 from freshjoin.plans.backlog import catch_up
 from freshjoin.plans.costs import estimate_costs, refresh_or_rebuild
 from freshjoin.plans.spec import JoinSpec
@@ -163,6 +169,18 @@ def test_a_preview_changes_neither_the_view_nor_its_progress(follower, inbox):
     assert follower.preview("left", bound=2).count() == 2
 
 
+def test_a_preview_shows_the_rows_that_a_refresh_would_remove(follower, inbox):
+    land(inbox, LEFT_FEED, [change((key, 7), "delete", 2) for key in (2, 3)])
+    assert_rows(follower.preview("left", 0), [(2, None, None, (2, 0, 0), "delete")])
+    assert_rows(follower.preview("left", 0, keep_deleted=True), [(2, 7, 0, (2, 0, 0), "update")])
+
+
+def test_options_for_one_side_are_refused_for_several(view):
+    for options in ({"keep_deleted": True}, {"starting_version": 2}):
+        with pytest.raises(ConfigurationError):
+            view.refresh(["left", "right"], **options)
+
+
 def test_a_second_full_load_leaves_no_old_rows_changes_or_progress(spark, namespace, view, loads):
     view.source("left").upsert(frame(spark, LEFT, [(4, 4)]))
     view.refresh("left")
