@@ -82,6 +82,12 @@ def restore(root: Folder, args: Arguments) -> DataFrame:
     return restore_source(Source.open(root / args.side), args.version).groupBy("action").count()
 
 
+def cluster(root: Folder, args: Arguments) -> None:
+    """Rewrite a whole table in a layout that suits its present keys."""
+    home = root / args.table
+    (KeyedTable(home) if args.table == VIEW_NAME else Source.open(home)).cluster(args.ranges)
+
+
 def recluster(root: Folder, args: Arguments) -> DataFrame:
     """Rewrite the key ranges of a table whose files have decayed."""
     if args.table == VIEW_NAME:
@@ -168,6 +174,7 @@ COMMANDS = {
     repair: (),
     reload: ("side", "rows"),
     restore: ("side", "version"),
+    cluster: ("table", "ranges"),
     recluster: ("table",),
     history: ("side",),
     tail: ("table", "bound"),

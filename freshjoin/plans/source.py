@@ -114,6 +114,8 @@ class Source:
         """Rewrite the table in a layout fitted to its present keys. No change is published."""
         self.recover()
         self.table.cluster(ranges)
+        if self.is_copy:
+            Replica(self.table).cluster_positions()
         self.history.record("cluster")
 
     def catch_up(self) -> None:

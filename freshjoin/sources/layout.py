@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
 from typing import Any
@@ -68,6 +68,15 @@ class Layout:
             found.update(range(self.slots, 2 * self.slots))
         return sorted(found - {ANY_HOT_RANGE})
 
+    def is_outgrown_by(self, rows: int) -> bool:
+        """Whether a table of this size should have at least twice as many ranges."""
+        return range_count(rows) * ROOM_TO_GROW >= 2 * self.slots
+
+    def open_ended(self, min_width: int) -> Layout:
+        """The layout for a column like time, which moves on steadily and never needs to wrap."""
+        slots = MAX_RANGES * ROOM_TO_GROW
+        return replace(self, width=max(self.width, min_width), slots=slots, hot=())
+
     def _cut(self, position: str, width: int) -> str:
         return f"CAST(pmod(coalesce({position}, 0) DIV {width}, {self.slots}) AS INT)"
 

@@ -278,6 +278,7 @@ class KeyedTable:
 
     def cluster(self, ranges: int | None = None) -> None:
         """Rewrite the whole table in a layout that is fitted to its present keys."""
+        self.recover()
         rows = self.read()
         self.overwrite(fit_extract(rows, self.key, cluster_on=self.layout.column, ranges=ranges))
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.periods import utc_hour, whole_seconds_between
+from freshjoin.functions.periods import MICROS_PER_HOUR, utc_hour, whole_seconds_between
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import (
     CHANGE_TYPE,
@@ -25,10 +25,11 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
+from freshjoin.sources.layout import Layout, fit_extract
 from freshjoin.sources.subtotals import Subtotals, Summary
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain, drain_to_files
-from freshjoin.streaming.upserts import accumulate, table_for
+from freshjoin.streaming.upserts import accumulate
 
 HOURLY_COUNTS = Summary(
     group_by=(SIDE, "hour_start"),
@@ -69,7 +70,11 @@ class ChangeRate:
 
     def _count(self, batch: DataFrame) -> None:
         """Remember the changes and count their hours again, so that repeats add nothing."""
-        seen = table_for(self._seen, batch, batch.columns)
+
+        def by_time() -> Layout:
+            return fit_extract(batch, "hour_start").layout.open_ended(MICROS_PER_HOUR)
+
+        seen = KeyedTable.open_or_start(self._seen, batch.schema, batch.columns, by_time)
         Subtotals(seen, HOURLY_COUNTS).update(seen.insert_missing(batch))
 
 

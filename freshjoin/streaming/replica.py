@@ -16,7 +16,7 @@ from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.changes import BY_VERSION, drop_preimages, latest_per_key, live_rows
 from freshjoin.sources.feed import FEED_FIELDS, ChangeFeed
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.layout import fit_extract
+from freshjoin.sources.layout import Extract, fit_extract
 from freshjoin.sources.scratch import staged
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain
@@ -77,6 +77,15 @@ class Replica:
         position = f"{struct_of(self.order)} AS {POSITION}"
         self.positions.upsert(change_set.changes.selectExpr("*", position))
 
+    def cluster_positions(self) -> None:
+        """Lay the memory out anew, after the table has been."""
+        if self.table.rows_can_move:
+            self.positions.cluster()
+        else:
+            self.positions.recover()
+            rows = self.positions.read()
+            self.positions.overwrite(Extract(rows, self.table.key, self.table.layout))
+
     def _open_positions(self, home: Folder, order: StructType) -> KeyedTable:
         table = self.table
         if table.rows_can_move and not KeyedTable.exists(home):

@@ -26,21 +26,20 @@ def upsert_deliveries(table: KeyedTable, raw_stream: DataFrame) -> None:
     Replica(table, arrival).drain(valid_rows(raw_stream, table.schema, table.key))
 
 
-def table_for(home: Folder, batch: DataFrame, key: Key) -> KeyedTable:
-    """The table that a stream fills. It starts empty, laid out to suit the first batch."""
-    return KeyedTable.open_or_start(home, batch.schema, key, lambda: fit_extract(batch, key).layout)
-
-
 def accumulate(
     home: Folder, rows: DataFrame, key: Key, reduce_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Fold rows into the table in ``home``.
 
     ``reduce_rows`` leaves one row per key and must ignore repeats, as a minimum or maximum does.
-    Neither a replay nor the order of the calls can then change the result.
+    Neither a replay nor the order of the calls can then change the result. The table starts out
+    laid out for the first batch, and is laid out anew whenever it has grown about fourfold.
     """
-    table = table_for(home, rows, key)
+    table = KeyedTable.open_or_start(home, rows.schema, key, lambda: fit_extract(rows, key).layout)
+    was_empty = not table.files.stored()
     table.combine(rows, lambda stored, new: reduce_rows(stored.unionByName(new)))
+    if not was_empty and table.layout.is_outgrown_by(table.read().count()):
+        table.cluster()
 
 
 class LatestRows:

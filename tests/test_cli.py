@@ -54,6 +54,8 @@ def test_a_view_from_a_spec_file_follows_an_upstream_feed(root, tmp_path, run, l
     spec.write_text(json.dumps({"sides": sides}))
     feed = land(root / "feed", f"{STATES}, {FEED}", [change((2, "open"), "update_postimage", 2)])
     run("bootstrap", *load_options, "--spec", spec, "--upstream", f"states={feed}")
+    for table in ("states", "joined"):
+        run("cluster", "--table", table, "--ranges", 2)
     run("catch-up", "--side", "states", "--max-changes", 10)
     assert_rows(JoinView.open(root).read(), [(1, 10, "open"), (2, 20, "open")])
 

@@ -99,6 +99,16 @@ def test_latest_rows_by_two_columns_set_keyless_rows_aside(root, inbox):
     assert_rows(latest.quarantine.read(), [(None, "a", 1, 0), (1, None, 2, 1)])
 
 
+def test_a_table_that_outgrows_its_first_batch_is_laid_out_anew(root, inbox):
+    latest = LatestRows(root, "id", ["n"])
+    for size in (1, 40_000):
+        land(inbox, ROW, [(key, size) for key in range(size)])
+        latest.update(stream_of(inbox))
+    table = KeyedTable(root / "latest")
+    assert_rows(table.read().groupBy("n").count(), [(40_000, 40_000)])
+    assert len(table.locate(table.read().where("id < 1000")).ranges) == 1
+
+
 def test_hourly_counts_take_late_rows_and_ignore_repeats(root, inbox):
     first = [change((1, 1), "insert", 2), change((1, 1), "delete", 6_000)]
     for lot in (first, [*first, change((2, 2), "insert", 3)]):
@@ -109,6 +119,13 @@ def test_hourly_counts_take_late_rows_and_ignore_repeats(root, inbox):
     assert_rows(counts, [(0, 2, 0, 0), (100, 0, 0, 1)])
 
 
+def test_each_new_hour_is_remembered_apart_from_the_earlier_ones(root, inbox):
+    for hours in ([0], [1, 2, 8]):
+        land(inbox, ROW_FEED, [change((1, 1), "insert", 60 * hour) for hour in hours])
+        ChangeRate(root, "id").update([stream_of(inbox)])
+    assert len(KeyedTable(root / "seen").files.stored()) == 4
+
+
 def test_a_waiting_key_finds_its_partner_after_a_restart(spark, root):
     inboxes = [root / "first", root / "second"]
     land(inboxes[0], ROW_FEED, [change((key, 0), "insert", 2) for key in (1, 2, 3)])
