@@ -37,6 +37,8 @@ def catch_up(
     """
     source, progress = view.source(side), view.progress(side)
     feed, keys = source.feed.read(), [quote(name) for name in source.table.key]
+    if max_changes is not None and progress.last_version is not None:
+        feed = feed.where(f"{VERSION} > {progress.last_version}")
     distinct = feed.select(*keys, *BY_VERSION).distinct()
     sizes = distinct.groupBy(VERSION).agg(F.expr("count(*) AS size"))
     versions = checkpointed(running_total(sizes, VERSION, "size", "through"))
@@ -44,14 +46,16 @@ def catch_up(
         max_changes = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
 
     finished = sum("round_no" in run for run in progress.runs.newest_first())
+    view_rows = view.read().count()
     while plan := _next_round(versions, progress.last_version, max_changes):
         span = f"{VERSION} BETWEEN {plan['first_version']} AND {plan['last_version']}"
         changes = feed.where(span)
-        _, ids = run_together(
+        merge, ids = run_together(
             view.spark, [partial(view.apply, side, changes), changes.select(*keys).distinct().count]
         )
         finished += 1
-        done = progress.record(round_no=finished, **plan, n_ids=ids, view_rows=view.read().count())
+        view_rows += merge.rows_written - merge.rows_removed
+        done = progress.record(round_no=finished, **plan, n_ids=ids, view_rows=view_rows)
         if on_round:
             on_round(done)
     return progress.runs.read(ROUND_COLUMNS).where("round_no IS NOT NULL")

@@ -153,7 +153,7 @@ class JoinView:
         """Refresh from all sides at once, which rewrites the view once and not once per side."""
         return self.refresh(self.spec.names, on_merged=on_merged)
 
-    def apply(self, side: str, changes: DataFrame) -> None:
+    def apply(self, side: str, changes: DataFrame) -> Merge:
         """Merge some rows of a side's feed, as a refresh merges one micro-batch.
 
         A copy whose rows can move between join keys is refused: after a stop it needs the very
@@ -163,7 +163,11 @@ class JoinView:
         if source.is_copy and source.table.rows_can_move:
             raise ConfigurationError(f"refresh {side!r} with files_per_batch to bound its batches")
         self._prepare([side])
-        reduce_batches(self.spec, self.sources, self._merge, {side: changes})
+        merges: list[Merge] = []
+        reduce_batches(
+            self.spec, self.sources, lambda sets: merges.append(self._merge(sets)), {side: changes}
+        )
+        return merges[0]
 
     def progress(self, side: str) -> Progress:
         """A side's progress. A new load of the view or of the source resets it."""
