@@ -2,7 +2,8 @@
 
 A text is covered by overlapping chunks. In each chunk, learned filters slide over the embedded
 bytes and keep their strongest response, and a hidden layer turns those into a vote. The mean vote
-of all chunks, through the logistic function, is the text's probability.
+of all chunks moves the prior log-odds, which gives the text's probability. A text that fills only
+part of a chunk moves them by only that part, so an empty one gets the prior.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from freshjoin.llm.arrays import ByteTexts, expand
 
-CHUNK_BYTES = 192
-CHUNK_STRIDE = 176
+CHUNK_BYTES = 384
+CHUNK_STRIDE = 368
 FILTER_WIDTH = 5
 EMBEDDING_SIZE = 8
 N_FILTERS = 32
 N_HIDDEN = 16
 PADDING = 256
 # So many chunks keep all intermediate results in the processor's cache.
-CHUNKS_AT_ONCE = 16
+CHUNKS_AT_ONCE = 8
+
+SMALL_LETTERS, CAPITALS = np.arange(ord("a"), ord("z") + 1), np.arange(ord("A"), ord("Z") + 1)
+DIGITS, NON_ASCII = np.arange(ord("0"), ord("9") + 1), np.arange(0x80, 0x100)
 
 
 def chunk_counts(lengths: np.ndarray) -> np.ndarray:
@@ -54,17 +58,24 @@ class ByteConvNet:
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    prior: float = 0.0
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> ByteConvNet:
-        """Random filters under an output layer that gives every text one half."""
+        """Random filters under an output layer that gives every text one half.
+
+        Bytes of one kind start with the same embedding, so they differ only as far as labels ask.
+        """
 
         def normal(rows: int, columns: int, inputs: int) -> np.ndarray:
             return (random.standard_normal((rows, columns)) / inputs**0.5).astype(np.float32)
 
         window = FILTER_WIDTH * EMBEDDING_SIZE
+        embedding = normal(PADDING + 1, EMBEDDING_SIZE, EMBEDDING_SIZE)
+        for kind in (np.concatenate([SMALL_LETTERS, NON_ASCII]), CAPITALS, DIGITS):
+            embedding[kind] = embedding[kind[0]]
         return cls(
-            embedding=normal(PADDING + 1, EMBEDDING_SIZE, EMBEDDING_SIZE),
+            embedding=embedding,
             filters=normal(N_FILTERS, window, window),
             hidden=normal(N_FILTERS, N_HIDDEN, N_FILTERS),
             hidden_bias=np.zeros(N_HIDDEN, np.float32),
@@ -74,8 +85,8 @@ class ByteConvNet:
 
     @property
     def weights(self) -> list[np.ndarray]:
-        """All arrays, in the order of the fields."""
-        return list(vars(self).values())
+        """All arrays that training adjusts, in the order of the fields."""
+        return [field for field in vars(self).values() if isinstance(field, np.ndarray)]
 
     def probabilities(self, texts: ByteTexts) -> np.ndarray:
         """The probability of label 1 for each whole text."""
@@ -84,9 +95,11 @@ class ByteConvNet:
         votes = np.empty(len(owners))
         for start in range(0, len(owners), CHUNKS_AT_ONCE):
             some = slice(start, start + CHUNKS_AT_ONCE)
-            responses = self._responses(self._windows(cut_chunks(texts, owners[some], numbers[some])))
-            votes[some] = self._activations(responses.max(axis=2).astype(np.float64)) @ self.output
-        return _logistic(np.bincount(owners, votes) / counts + self.output_bias)
+            windows = self._windows(cut_chunks(texts, owners[some], numbers[some]))
+            pooled = self._responses(windows).max(axis=2).astype(np.float64)
+            votes[some] = self._activations(pooled) @ self.output + self.output_bias
+        filled = np.minimum(texts.lengths / CHUNK_BYTES, 1)
+        return _logistic(self.prior + filled * np.bincount(owners, votes) / counts)
 
     def gradient(self, chunks: np.ndarray, labels: np.ndarray) -> ByteConvNet:
         """The gradient of the mean cross-entropy. ``chunks[i]`` holds some chunks of text ``i``."""
@@ -97,10 +110,11 @@ class ByteConvNet:
         peaks = responses.argmax(axis=2)
         pooled = np.take_along_axis(responses, peaks[:, :, None], axis=2)[:, :, 0]
         activations = self._activations(pooled)
-        logits = (activations @ self.output).reshape(n_texts, per_text).mean(axis=1)
+        shares = (chunks != PADDING).mean(axis=1, dtype=pooled.dtype) / per_text
+        votes = shares * (activations @ self.output + self.output_bias)
+        logits = self.prior + votes.reshape(n_texts, per_text).sum(axis=1)
 
-        d_logits = (_logistic(logits + self.output_bias) - labels) / n_texts
-        d_votes = np.repeat(d_logits / per_text, per_text)
+        d_votes = shares * np.repeat((_logistic(logits) - labels) / n_texts, per_text)
         d_hidden = d_votes[:, None] * self.output * (1 - activations**2)
         d_pooled = d_hidden @ self.hidden.T
         # Through the max-pooling, only the window at each filter's peak has any effect.
@@ -113,7 +127,7 @@ class ByteConvNet:
             hidden=pooled.T @ d_hidden,
             hidden_bias=d_hidden.sum(axis=0),
             output=d_votes @ activations,
-            output_bias=d_logits.sum(keepdims=True),
+            output_bias=d_votes.sum(keepdims=True),
         )
 
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
@@ -131,11 +145,16 @@ class ByteConvNet:
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the Adam optimiser. Equal settings and examples give an equal network."""
+    """Settings of the Adam optimiser. Equal settings and examples give an equal network.
+
+    A ``scrambled_share`` of the examples is shown with the alphabet shuffled, so that few labels
+    teach the form of good text instead of its words. Set it to 0 if labels depend on the wording.
+    """
 
     steps: int = 600
     texts_per_step: int = 32
-    chunks_per_text: int = 3
+    chunks_per_text: int = 2
+    scrambled_share: float = 0.5
     learning_rate: float = 0.01
     weight_decay: float = 0.05
     seed: int = 0
@@ -146,7 +165,7 @@ def train(
 ) -> ByteConvNet:
     """Fit a network to texts labelled 0 or 1. Text ``i`` has the chunks from ``offsets[i]`` on.
 
-    Steps draw both labels equally often, and the final bias restores their true odds. Without
+    Steps draw both labels equally often, and the prior restores their true odds. Without
     examples of both labels, every text gets the smoothed share of label 1.
     """
     random = np.random.default_rng(training.seed)
@@ -154,10 +173,12 @@ def train(
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     means, squares = ([np.zeros_like(own) for own in network.weights] for _ in range(2))
     for step in range(1, training.steps + 1 if all(map(len, classes)) else 0):
-        texts = np.concatenate([random.choice(own, training.texts_per_step // 2) for own in classes])
+        texts = np.ravel([random.choice(own, training.texts_per_step // 2) for own in classes])
         shape = (len(texts), training.chunks_per_text)
-        drawn = random.integers(offsets[texts, None], offsets[texts + 1, None], shape)
-        gradient = network.gradient(chunks[drawn], labels[texts].astype(np.float32))
+        examples = chunks[random.integers(offsets[texts, None], offsets[texts + 1, None], shape)]
+        for number in np.flatnonzero(random.random(len(texts)) < training.scrambled_share):
+            examples[number] = _random_alphabet(random)[examples[number]]
+        gradient = network.gradient(examples, labels[texts].astype(np.float32))
         rate = training.learning_rate * min(1.0, 2 * (1 - (step - 1) / training.steps))
         for weights, slope, mean, square in zip(
             network.weights, gradient.weights, means, squares, strict=True
@@ -166,9 +187,15 @@ def train(
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             weights -= rate * (direction + training.weight_decay * weights)
-    network.output_bias += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
+    network.prior = float(np.log((len(classes[1]) + 1) / (len(classes[0]) + 1)))
     return network
 
 
+def _random_alphabet(random: np.random.Generator) -> np.ndarray:
+    symbols, order = np.arange(PADDING + 1), random.permutation(len(CAPITALS))
+    symbols[SMALL_LETTERS], symbols[CAPITALS] = SMALL_LETTERS[order], CAPITALS[order]
+    return symbols
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))

@@ -25,7 +25,7 @@ def train_quality_model(
     labels: DataFrame,
     label_column: str = "quality",
     max_texts: int = 8000,
-    max_chunks: int = 24,
+    max_chunks: int = 12,
     training: Training = Training(),
 ) -> ByteConvNet:
     """Fit a network to a uniform sample of the documents that ``labels`` marks 0 or 1.
