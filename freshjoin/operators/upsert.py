@@ -1,11 +1,12 @@
 """Merging whole rows by key: a matched key is replaced, a new key inserted, the rest kept."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from freshjoin.errors import SchemaMismatchError
+from freshjoin.functions.casting import Cast, cast_by_name
 from freshjoin.functions.sql_text import Key, key_columns, quote, string_literal
 from freshjoin.operators.changes import latest_per_key, pair_rows
 from freshjoin.operators.keys import check_key
@@ -15,36 +16,40 @@ SAFE_DIGITS = {T.ByteType: 2, T.ShortType: 4, T.IntegerType: 9, T.LongType: 18}
 
 
 def conform(rows: DataFrame, target: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Match columns to the target's by name and give them its order and types.
+    """Match columns and nested fields to the target's by name, and give them its order and types.
 
-    Other columns are dropped unless named in ``keep``. A value that does not fit becomes null
-    whatever the session's ANSI mode, so callers check with ``fits`` first.
+    Other columns are dropped unless named in ``keep``. A value that does not fit is nulled or
+    rounded whatever the session's ANSI mode, so callers check with ``fits`` first.
     """
-    retyped = {field.name for field in _retyped_fields(rows, target)}
-    columns = [
-        f"{_cast(field)} AS {quote(field.name)}" if field.name in retyped else quote(field.name)
-        for field in target
-    ]
+    columns = (f"{cast.value} AS {quote(name)}" for name, cast in _casts(rows, target).items())
     return rows.selectExpr(*columns, *map(quote, keep))
 
 
-def fits(rows: DataFrame, target: T.StructType, *, labels: bool = False) -> dict[str, str]:
-    """For each column that ``conform`` casts, SQL that is true where the cast loses nothing.
+def fits(rows: DataFrame, target: T.StructType, labels: Collection[str] = ()) -> dict[str, str]:
+    """For each column that ``conform`` casts, SQL that is true where no value in it changes.
 
-    With ``labels``, text for an integer column must be plain ASCII digits, with spaces allowed
-    around them: signs, decimals, tabs and other scripts' digits do not pass.
+    In the integer columns named in ``labels``, text must be plain ASCII digits, with spaces
+    allowed around them: signs, tabs and other scripts' digits do not pass there.
     """
     conditions = {}
-    for field in _retyped_fields(rows, target):
-        name, digits = quote(field.name), SAFE_DIGITS.get(type(field.dataType))
-        if labels and digits and isinstance(rows.schema[field.name].dataType, T.StringType):
+    for name, cast in _casts(rows, target).items():
+        digits = SAFE_DIGITS.get(type(target[name].dataType))
+        if name in labels and digits and isinstance(rows.schema[name].dataType, T.StringType):
             pattern = string_literal(rf"\A *[0-9]{{1,{digits}}} *\z")
-            conditions[field.name] = f"({name} IS NULL OR {name} RLIKE {pattern})"
-        else:
-            conditions[field.name] = f"({name} IS NULL OR {_cast(field)} IS NOT NULL)"
+            conditions[name] = f"({quote(name)} IS NULL OR {quote(name)} RLIKE {pattern})"
+        elif cast.is_exact != "true":
+            conditions[name] = cast.is_exact
     return conditions
 
 
+def conform_exactly(rows: DataFrame, target: T.StructType) -> DataFrame:
+    """Like ``conform``, but computing the result fails on a value that does not fit."""
+    for name, condition in fits(rows, target).items():
+        complaint = string_literal(f"a value of {name} does not fit the target's type")
+        rows = rows.where(f"assert_true({condition}, {complaint}) IS NULL")
+    return conform(rows, target)
+
+
 def check_batch(rows: DataFrame, target: T.StructType, key: Key) -> None:
     """Refuse a batch with a missing column, a null or repeated key, or an unfit value."""
     fitting = " AND ".join(fits(rows, target).values()) or "true"
@@ -54,13 +59,13 @@ def check_batch(rows: DataFrame, target: T.StructType, key: Key) -> None:
 
 def upsert(target: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The target with a batch of one row per key merged into it."""
-    incoming = conform(batch, target.schema)
+    incoming = conform_exactly(batch, target.schema)
     return incoming.unionByName(target.join(incoming, key_columns(key), "left_anti"))
 
 
 def upsert_with_actions(target: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """Like ``upsert``, with an ``action`` column: ``kept``, ``updated`` or ``inserted``."""
-    merged = pair_rows(target, conform(batch, target.schema), key).selectExpr(
+    merged = pair_rows(target, conform_exactly(batch, target.schema), key).selectExpr(
         "coalesce(after, before) AS _row",
         """CASE WHEN after IS NULL THEN 'kept' WHEN before IS NULL THEN 'inserted'
                 ELSE 'updated' END AS action""",
@@ -71,17 +76,13 @@ def upsert_with_actions(target: DataFrame, batch: DataFrame, key: Key) -> DataFr
 def upsert_newer(target: DataFrame, batch: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """Merge so that no row is replaced by one lower in ``order``. The batch wins a tie."""
     both = target.selectExpr("*", "false AS _incoming").union(
-        conform(batch, target.schema).selectExpr("*", "true AS _incoming")
+        conform_exactly(batch, target.schema).selectExpr("*", "true AS _incoming")
     )
     return latest_per_key(both, key, [*order, "_incoming"]).drop("_incoming")
 
 
-def _retyped_fields(rows: DataFrame, target: T.StructType) -> list[T.StructField]:
-    given = {field.name: field.dataType.simpleString() for field in rows.schema}
+def _casts(rows: DataFrame, target: T.StructType) -> dict[str, Cast]:
+    given = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in target.names if name not in given]:
         raise SchemaMismatchError(f"the batch lacks the target's columns {missing}")
-    return [field for field in target if field.dataType.simpleString() != given[field.name]]
-
-
-def _cast(field: T.StructField) -> str:
-    return f"try_cast({quote(field.name)} AS {field.dataType.simpleString()})"
+    return {f.name: cast_by_name(quote(f.name), given[f.name], f.dataType) for f in target}
