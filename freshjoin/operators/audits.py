@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.compare import same_value
 from freshjoin.functions.sql_text import Key, key_columns, quote, string_literal, struct_of
+from freshjoin.operators.changed_keys import ChangedKeys
 from freshjoin.operators.changes import (
     CHANGE_TYPE,
     CHANGE_TYPES,
@@ -109,7 +110,9 @@ def check_chain(table: Tracked, key: str, slice_rows: int | None = None) -> Data
     roles = f"""explode(CASE WHEN {CHANGE_TYPE} = '{PREIMAGE}' THEN array(1)
         WHEN {CHANGE_TYPE} IN ('{INSERT}', '{DELETE}') THEN array(1, 2) ELSE array(2) END)"""
     rows = (
-        table.load.unionByName(table.feed, allowMissingColumns=True)
+        ChangedKeys([table.feed], key)
+        .touched(table.load)
+        .unionByName(table.feed, allowMissingColumns=True)
         .selectExpr("*", f"{roles} AS _turn")
         .selectExpr(
             quote(key),

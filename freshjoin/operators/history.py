@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.periods import utc_day
 from freshjoin.functions.sql_text import Key, column_list, key_columns, quote, struct_of
+from freshjoin.operators.changed_keys import ChangedKeys
 from freshjoin.operators.changes import (
     BY_TIME,
     BY_VERSION,
@@ -49,8 +50,10 @@ def version_at(feed: DataFrame, instant: datetime) -> int:
 
 
 def table_as_of(table: Tracked, key: str, version: int) -> DataFrame:
-    """A table as it stood after a version."""
-    return current_rows(table.load, table.feed.where(f"{VERSION} <= {int(version)}"), key)
+    """A table as it stood after a version. Rows that had not changed by then are not shuffled."""
+    feed = table.feed.where(f"{VERSION} <= {int(version)}")
+    keys = ChangedKeys([feed], key)
+    return current_rows(keys.touched(table.load), feed, key).union(keys.untouched(table.load))
 
 
 def join_as_of(tables: Sequence[Tracked], key: str, instant: datetime) -> DataFrame:
@@ -64,8 +67,9 @@ def net_changes(table: Tracked, key: str, since_version: int) -> DataFrame:
     state = f"IF({IS_LIVE}, {struct_of(table.load.columns)}, NULL)"
     order = struct_of(BY_VERSION)
     old_order = f"IF({VERSION} > {int(since_version)}, NULL, {order})"
+    keys = ChangedKeys([table.feed.where(f"{VERSION} > {int(since_version)}")], key)
     pairs = (
-        with_load(*table)
+        keys.touched(with_load(*table))
         .groupBy(quote(key))
         .agg(
             F.expr(f"max_by({state}, {old_order}) AS before"),
@@ -113,9 +117,11 @@ def row_history(table: Tracked, key: str, slice_rows: int | None = None) -> Data
             .selectExpr(*map(quote, table.load.columns), f"{VERSION} AS valid_from", "valid_to")
         )
 
-    loaded = table.load.selectExpr("*", f"{LOAD_VERSION}L AS {VERSION}")
+    keys = ChangedKeys([table.feed], key)
+    loaded = keys.touched(table.load).selectExpr("*", f"{LOAD_VERSION}L AS {VERSION}")
     rows = with_load(loaded, table.feed.drop(TIMESTAMP))
-    return along_each_key(rows, key, BY_VERSION, walk, slice_rows)
+    unchanged = keys.untouched(table.load).selectExpr("*", f"{LOAD_VERSION}L", "bigint(NULL)")
+    return along_each_key(rows, key, BY_VERSION, walk, slice_rows).union(unchanged)
 
 
 def join_history(tables: Sequence[Tracked], key: str, slice_rows: int | None = None) -> DataFrame:
@@ -152,7 +158,8 @@ def daily_join_changes(tables: Sequence[Tracked], key: str) -> DataFrame:
     Changes are reduced to one row per key and day first, so even a hot key's window holds no
     more rows than the feeds have days.
     """
-    sides = _Sides(tables, key)
+    keys = ChangedKeys([table.feed for table in tables], key)
+    sides = _Sides([Tracked(keys.touched(load), feed) for load, feed in tables], key)
     day = F.expr(f"{utc_day(TIMESTAMP)} AS change_day")
     order = struct_of(BY_TIME)
     last = (f"max_by({s}, IF({s} IS NULL, NULL, {order})) AS {s}" for s in sides.states)
@@ -175,7 +182,7 @@ def join_changes_as_of(
     A change of the other table at the same instant counts. The two are merged into one timeline
     instead of being joined, which would pair every change of a key with every state of it.
     """
-    partner = _Sides([other], key)
+    partner = _Sides([Tracked(*map(ChangedKeys([feed], key).touched, other))], key)
     own = [quote(name) for name in (key, *payload_columns(feed, key))]
     identity = struct_of(["_turn", *BY_VERSION])
 

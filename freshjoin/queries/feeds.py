@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.operators import changes
 from freshjoin.operators.history import version_at
+from freshjoin.operators.changed_keys import ChangedKeys
 from freshjoin.operators.joins import join_changes
 from freshjoin.operators.ordering import key_tail
 from freshjoin.operators.skew import hot_keys
@@ -12,6 +13,7 @@ from freshjoin.queries.dataset import CUTOFF, KEY, ROW_KEY, Dataset, newest_keys
 from freshjoin.sources import catalog
 from freshjoin.sources.feed import ChangeFeed
 from freshjoin.sources.history import FIRST_CHANGE_VERSION
+from freshjoin.sources.scratch import snapshot
 from freshjoin.streaming.drain import drain_to_files, preview
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows
@@ -109,7 +111,10 @@ def join_changes_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side 2's stream of changes, each joined to side 1's current row."""
     data = Dataset(spark, data_dir)
     (left,) = data.tracked("table1")
-    current = changes.current_rows(left.load, left.feed, KEY)
+    keys = ChangedKeys([left.feed], KEY)
+    # Only changed rows are worked out, and only once; the others are read as they were loaded.
+    changed = snapshot(changes.current_rows(keys.touched(left.load), left.feed, KEY))
+    current = keys.untouched(left.load).union(changed)
     return _join_stream(data, data.feed("table2"), current, feed_first=False)
 
 

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from freshjoin import Folder, build_session
+from freshjoin.operators.changed_keys import BROADCAST_LIMIT_SETTING
 from freshjoin.sources.folder import unique_name
-from freshjoin.sources.table import BROADCAST_LIMIT_SETTING
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.ui.retainedExecutions": "10",
@@ -31,7 +32,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.001")
 
 
 @pytest.fixture(scope="session")

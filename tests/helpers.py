@@ -64,6 +64,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute rows and count those that all shuffles of the final plan wrote."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(below, children))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir: str, text: str, **results: DataFrame) -> pa.Table:
     """Answer DuckDB SQL over a data folder's tables and some named Spark results."""
     with duckdb.connect() as database:
