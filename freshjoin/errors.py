@@ -31,3 +31,7 @@ class OutOfDateError(FreshJoinError):
 
 class ConfigurationError(FreshJoinError):
     """The session or a table is not set up for the requested job."""
+
+
+class DamagedTableError(FreshJoinError):
+    """A merge stopped while it replaced files, so reading the table could miss rows."""

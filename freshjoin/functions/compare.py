@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 
 from freshjoin.functions.sql_text import quote
 
+# The types whose order ``ordinal`` keeps.
+ORDERED_TYPES = (T.IntegralType, T.DateType, T.TimestampType)
+
 
 def same_value(left: str, right: str, data_type: T.DataType) -> str:
     """True where two expressions of one type are equal. Nulls are equal, at any depth."""

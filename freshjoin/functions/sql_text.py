@@ -44,3 +44,8 @@ def is_among(expression: str, numbers: Iterable[int]) -> str:
     """True where an integer expression equals one of the numbers, of which there may be none."""
     listed = ", ".join(str(int(number)) for number in numbers)
     return f"{expression} IN ({listed})" if listed else "false"
+
+
+def long_array(numbers: Iterable[int]) -> str:
+    """Integers, of which there may be none, as an ``array<bigint>``."""
+    return f"CAST(array({', '.join(str(int(number)) for number in numbers)}) AS ARRAY<BIGINT>)"

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from freshjoin.errors import AlreadyExistsError
-from freshjoin.functions.sql_text import quote, quote_table, string_literal
+from freshjoin.functions.sql_text import column_list, quote, quote_table, string_literal
 from freshjoin.sources.folder import Folder, unique_name
 
 KEY_TAIL_QUERY = """
@@ -17,6 +18,14 @@ SELECT * FROM IDENTIFIER(:table) WHERE IDENTIFIER(:key) >= :bound ORDER BY IDENT
 """
 
 
+class Description(NamedTuple):
+    """What the catalog knows of a table: its type, qualified location and column names."""
+
+    kind: str
+    location: str | None
+    columns: list[str]
+
+
 def create_namespace(namespace: str, root: Folder) -> None:
     """Create a namespace whose tables live under ``root``, unless it exists."""
     root.spark.sql(
@@ -45,7 +54,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def location_of(spark: SparkSession, name: str) -> Folder:
     """The folder that a table name points to."""
-    return Folder(spark, _describe(spark, name)[1])
+    return Folder(spark, _describe(spark, name).location)
 
 
 def write_new(rows: DataFrame, folder: Folder, **options: object) -> DataFrame:
@@ -59,17 +68,17 @@ def write_new(rows: DataFrame, folder: Folder, **options: object) -> DataFrame:
     return folder.read(rows.schema)
 
 
-def check_name(name: str, home: Folder) -> str | None:
-    """Refuse a name that belongs to a table outside ``home``; return where it points, if it does.
+def check_name(name: str, home: Folder) -> Description | None:
+    """Refuse a name that belongs to a table outside ``home``; describe its table, if it has one.
 
     A managed table is refused too, since moving its name would make Spark delete its files.
     """
     if not home.spark.catalog.tableExists(quote_table(name)):
         return None
-    kind, location = _describe(home.spark, name)
-    if kind != "EXTERNAL" or not f"{location}/".startswith(f"{home.qualified}/"):
-        raise AlreadyExistsError(f"{name} names another table, at {location}")
-    return location
+    known = _describe(home.spark, name)
+    if known.kind != "EXTERNAL" or not f"{known.location}/".startswith(f"{home.qualified}/"):
+        raise AlreadyExistsError(f"{name} names another table, at {known.location}")
+    return known
 
 
 def register_folder(
@@ -79,22 +88,40 @@ def register_folder(
     *,
     partitioned_by: str | None = None,
     home: Folder | None = None,
-) -> None:
-    """Expose a Parquet folder as a named table. Repeating this is harmless; no file changes.
+) -> bool:
+    """Expose a Parquet folder as a named table, and tell whether that was news to the catalog.
 
-    A name that points to another folder is moved only if that lies below ``home``.
+    Repeating this is harmless, and no file changes. A name that points to another folder, or has
+    other columns, is replaced only if its folder lies below ``home``.
     """
     spark, table = folder.spark, quote_table(name)
-    location = check_name(name, home or folder)
-    if location == folder.qualified:
-        return
-    if location:
+    known = check_name(name, home or folder)
+    if known and (known.location, known.columns) == (folder.qualified, schema.names):
+        return False
+    if known:
         spark.sql(f"DROP TABLE {table}")
     partitioning = f"PARTITIONED BY ({quote(partitioned_by)})" if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
         f"{partitioning} LOCATION {string_literal(folder.qualified)}"
     )
+    return True
+
+
+def check_view_name(spark: SparkSession, name: str, table: str) -> None:
+    """Refuse a name that is in use, unless as the view that stands in front of ``table``."""
+    exists = spark.catalog.tableExists
+    if exists(quote_table(name)):
+        if _describe(spark, name).kind != "VIEW" or not exists(quote_table(table)):
+            raise AlreadyExistsError(f"{name} names another table")
+
+
+def register_view(spark: SparkSession, name: str, table: str, columns: Iterable[str]) -> None:
+    """Let a name show some columns of a table."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_table(name)} "
+        f"AS SELECT {column_list(columns)} FROM {quote_table(table)}"
+    )
 
 
 def announce_partitions(spark: SparkSession, name: str, column: str, values: Iterable[int]) -> None:
@@ -113,8 +140,7 @@ def query_key_tail(
     return spark.sql(text, args={"table": quote_table(name), "key": quote(key), "bound": bound})
 
 
-def _describe(spark: SparkSession, name: str) -> tuple[str, str | None]:
-    """A table's type and qualified location."""
+def _describe(spark: SparkSession, name: str) -> Description:
     known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)} AS JSON").first()[0])
-    location = known.get("location")
-    return known["type"], location and Folder(spark, unquote(location)).qualified
+    location = known.get("location") and Folder(spark, unquote(known["location"])).qualified
+    return Description(known["type"], location, [column["name"] for column in known["columns"]])

@@ -9,7 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freshjoin.errors import AlreadyExistsError
+from freshjoin.errors import AlreadyExistsError, ConfigurationError
+
+ATOMIC_SCHEMES_SETTING = "spark.freshjoin.atomicRenameSchemes"
+DEFAULT_ATOMIC_SCHEMES = "file,hdfs,viewfs,webhdfs,swebhdfs"
 
 
 class Folder:
@@ -20,7 +23,10 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        if "file_system" in vars(self):
+            child.file_system = self.file_system
+        return child
 
     def __str__(self) -> str:
         return self.path
@@ -55,6 +61,21 @@ class Folder:
         """The Hadoop ``FileSystem`` that holds the location."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def renames_atomically(self) -> bool:
+        """Whether the file system is known to rename a whole folder in one step."""
+        schemes = self.spark.conf.get(ATOMIC_SCHEMES_SETTING, DEFAULT_ATOMIC_SCHEMES).split(",")
+        location = self.path if re.match(r"[A-Za-z][\w+.-]*:", self.path) else self.qualified
+        return location.partition(":")[0] in schemes
+
+    def require_atomic_renames(self) -> None:
+        """Refuse a location where a stop could leave half of a published version visible."""
+        if not self.renames_atomically:
+            raise ConfigurationError(
+                f"{self} may not rename folders atomically, which sources and views need; "
+                f"if it does, add its scheme to {ATOMIC_SCHEMES_SETTING}"
+            )
+
     def exists(self) -> bool:
         """Whether anything is stored at the location."""
         return self.file_system.exists(self.hadoop_path)
@@ -68,8 +89,8 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def names(self, hidden: bool = False) -> list[str]:
-        """The sorted names of the folder's visible entries, or of its ``hidden`` ones."""
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries, except those that start with a dot."""
         if not self.exists():
             return []
         statuses = self.file_system.listStatus(self.hadoop_path)
@@ -77,7 +98,7 @@ class Folder:
         # Printed inside the JVM as {path,path}, so that a long listing crosses over in one call.
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         names = f",{listing[1:-1]}".split(f",{self.qualified}/")[1:]
-        return sorted(name for name in names if name.startswith(".") == hidden)
+        return sorted(name for name in names if not name.startswith("."))
 
     def partitions(self, column: str) -> set[int]:
         """The values of an integer partition column that have a folder here."""
@@ -90,6 +111,10 @@ class Folder:
             return 0
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def modified(self) -> int:
+        """When the file or folder last changed, in milliseconds since 1970."""
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The Parquet rows at the location. A known schema saves the job that infers it."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -115,14 +140,18 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file. It appears whole or not at all, and never replaces another."""
-        draft = self / unique_name(f".{name}")
-        stream = self.file_system.create(draft.hadoop_path, False)
+    def write_text(self, text: str) -> None:
+        """Make the location a small UTF-8 file with this content."""
+        stream = self.file_system.create(self.hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file. It appears whole or not at all, and never replaces another."""
+        draft = self / unique_name(f".{name}")
+        draft.write_text(text)
         draft.move_to(self / name)
 
     def move_to(self, target: Folder) -> None:

@@ -16,21 +16,29 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._counted = 0
 
     def count(self) -> int:
-        """The number of entries."""
-        return len(self.folder.names())
+        """The number of entries, found by a search from the last count instead of a listing."""
+        found, stride = self._counted, 1
+        while self._has(found + stride):
+            found, stride = found + stride, 2 * stride
+        while stride := stride // 2:
+            found += stride if self._has(found + stride) else 0
+        self._counted = found
+        return found
 
     def append(self, entry: Entry) -> Entry:
         """Store an entry, and return it with its ``step``, which counts from 1."""
         entry = {**entry, "step": self.count() + 1}
-        self.folder.add_text(f"{entry['step']:010d}.json", json.dumps(entry) + "\n")
+        self.folder.add_text(_file_name(entry["step"]), json.dumps(entry) + "\n")
+        self._counted = entry["step"]
         return entry
 
     def newest_first(self) -> Iterator[Entry]:
         """The entries from the last to the first, each read only when it is reached."""
-        for name in reversed(self.folder.names()):
-            yield json.loads(self.folder.read_text(name))
+        for step in range(self.count(), 0, -1):
+            yield json.loads(self.folder.read_text(_file_name(step)))
 
     def last(self) -> Entry | None:
         """The newest entry, if there is one."""
@@ -39,3 +47,10 @@ class Journal:
     def read(self, columns: str) -> DataFrame:
         """All entries as rows with the given DDL columns; a missing field is null."""
         return self.folder.spark.read.schema(columns).json(self.folder.create().pattern)
+
+    def _has(self, step: int) -> bool:
+        return (self.folder / _file_name(step)).exists()
+
+
+def _file_name(step: int) -> str:
+    return f"{step:010d}.json"

@@ -7,78 +7,121 @@ ranges that it touches, where hash buckets would all be hit.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freshjoin.concurrency import run_together
 from freshjoin.functions.compare import ordinal
-from freshjoin.functions.sql_text import Key, is_among, key_columns
+from freshjoin.functions.sql_text import Key, is_among, key_columns, long_array
 from freshjoin.operators.estimates import MAX_SKETCHES
 from freshjoin.operators.keys import check_key
 
 QUANTILES = 64
 ROOM_TO_GROW = 8
-MAX_RANGES = 16_384
-ANY_HOT_RANGE = -1
+RANGE_BYTES = 256 << 20
+MAX_RANGES = 1 << 22
+MAX_HOT_VALUES = 4096
+MEASURED_ROWS = 10_000
+# Smaller tables reach RANGE_BYTES only with rows of several kilobytes each.
+MIN_ROWS_TO_MEASURE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Ranges of equal ``width`` on one column, numbered modulo ``slots``.
+    """Ranges of equal ``width`` on one column.
 
-    The modulo bounds the number of folders however far apart the keys lie. Where many rows
-    share a value of the column, the ``hot`` values get folders of their own, cut by row key, so
-    that changing one of their rows does not rewrite all the others. ``position`` and
-    ``row_position`` are SQL for the column and the row key as bigints.
+    The ``slots`` ranges from ``origin`` on are numbered in key order, so a bound on the key rules
+    most of them out. Keys outside them share as many overflow ranges, modulo ``slots``, which
+    bounds the number of folders however far apart the keys lie.
+
+    Where rows may share a value of the column, null and each ``hot`` value have a band of ranges
+    to themselves, cut by row key, so that changing one of their rows does not rewrite the others.
+    ``position`` and ``row_position`` are SQL for the column and the row key as bigints.
     """
 
     column: str
     position: str
+    origin: int
     width: int
     slots: int
     row_column: str
     row_position: str
-    row_width: int
-    hot: tuple[int, ...]
+    hot: tuple[int, ...] = ()
+    band_widths: tuple[int, ...] = ()
+    band_slots: tuple[int, ...] = ()
 
     @classmethod
     def from_dict(cls, stored: dict[str, Any]) -> Layout:
         """The layout that ``dataclasses.asdict`` described."""
-        return cls(**{**stored, "hot": tuple(stored["hot"])})
+        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()})
+
+    @property
+    def fitted_ranges(self) -> int:
+        """How many ranges the rows had that the layout was fitted to."""
+        return self.slots // ROOM_TO_GROW
 
     def range_of(self, columns: Collection[str]) -> str:
-        """SQL for a row's range. Without the row key, a hot value gives ``ANY_HOT_RANGE``."""
-        usual = self._cut(self.position, self.width)
-        if not self.hot:
-            return usual
-        split = f"{self.slots} + {self._cut(self.row_position, self.row_width)}"
-        own = split if self.row_column in columns else ANY_HOT_RANGE
-        return f"IF({is_among(self.position, self.hot)}, {own}, {usual})"
+        """SQL for a row's range. Without the row key, band ``b`` as a whole is ``-1 - b``."""
+        cell, first = f"(zeroifnull({self.position}) DIV {self.width})", self._cell(self.origin)
+        number = (
+            f"IF({cell} >= {first} AND {cell} <= {first + self.slots - 1}, "
+            f"{cell} - ({first}), {self.slots} + pmod({cell}, {self.slots}))"
+        )
+        if self.band_slots:
+            band = f"int(zeroifnull(array_position({long_array(self.hot)}, {self.position})))"
+            start, width, slots = (
+                f"{long_array(values)}[{band}]"
+                for values in (self._band_starts, self.band_widths, self.band_slots)
+            )
+            own = f"{start} + pmod(zeroifnull({self.row_position}) DIV {width}, {slots})"
+            banded = f"{self.position} IS NULL OR {is_among(self.position, self.hot)}"
+            in_band = own if self.row_column in columns else f"-1 - {band}"
+            number = f"IF({banded}, {in_band}, {number})"
+        return f"CAST({number} AS INT)"
 
     def resolve(self, ranges: Iterable[int]) -> list[int]:
-        """The sorted range numbers, with ``ANY_HOT_RANGE`` spelled out."""
-        found = set(ranges)
-        if ANY_HOT_RANGE in found:
-            found.update(range(self.slots, 2 * self.slots))
-        return sorted(found - {ANY_HOT_RANGE})
+        """The sorted range numbers, with whole bands spelled out."""
+        found, starts = set(), self._band_starts
+        for number in ranges:
+            found.update([number] if number >= 0 else range(starts[-1 - number], starts[-number]))
+        return sorted(found)
+
+    def between(self, ranges: Iterable[int], low: int | None, high: int | None) -> list[int]:
+        """Those of the ranges that can hold a position from ``low`` to ``high``, both included."""
+        low, high = -(2**63) if low is None else low, 2**63 if high is None else high
+        first, last = (self._cell(bound) - self._cell(self.origin) for bound in (low, high))
+        in_order = range(max(first, 0), min(last + 1, self.slots))
+        overflow = range(self.slots, 2 * self.slots) if first < 0 or last >= self.slots else ()
+        bands = (-1 - band for band, value in enumerate(self.hot, start=1) if low <= value <= high)
+        banded = set(self.resolve(bands))
+        return [n for n in ranges if n in in_order or n in overflow or n in banded]
 
     def is_outgrown_by(self, rows: int) -> bool:
         """Whether a table of this size should have at least twice as many ranges."""
-        return range_count(rows) * ROOM_TO_GROW >= 2 * self.slots
+        return range_count(rows) >= 2 * self.fitted_ranges
+
+    def without_bands(self) -> Layout:
+        """The layout for a table that has one row per value of the column."""
+        return replace(self, hot=(), band_widths=(), band_slots=())
 
     def open_ended(self, min_width: int) -> Layout:
         """The layout for a column like time, which moves on steadily and never needs to wrap."""
-        slots = MAX_RANGES * ROOM_TO_GROW
-        return replace(self, width=max(self.width, min_width), slots=slots, hot=())
+        return replace(self.without_bands(), width=max(self.width, min_width), slots=1 << 17)
 
-    def _cut(self, position: str, width: int) -> str:
-        return f"CAST(pmod(coalesce({position}, 0) DIV {width}, {self.slots}) AS INT)"
+    @property
+    def _band_starts(self) -> list[int]:
+        return list(accumulate(self.band_slots, initial=2 * self.slots))
+
+    def _cell(self, position: int) -> int:
+        """The position divided by the width as SQL does it, rounding towards zero."""
+        return position // self.width if position >= 0 else -(-position // self.width)
 
 
 class Arrangement(Enum):
@@ -111,7 +154,7 @@ def check_extract(
 def fit_extract(
     rows: DataFrame, key: Key, *, cluster_on: str | None = None, ranges: int | None = None
 ) -> Extract:
-    """Fit a layout to rows in one pass over their key columns, without a shuffle.
+    """Fit a layout to the key columns of rows.
 
     The rows are laid out on ``cluster_on``, by default the first key column, in about
     ``ranges`` ranges, by default ``range_count`` of them.
@@ -120,35 +163,69 @@ def fit_extract(
     column = cluster_on or key[0]
     row_column = next((name for name in key if name != column), column)
     position, row_position = ordinal(rows.schema[column]), ordinal(rows.schema[row_column])
-    shares = f"array({', '.join(f'{k / QUANTILES}D' for k in range(QUANTILES + 1))})"
-    spreads = (f"percentile_approx({of}, {shares}, 1000)" for of in (position, row_position))
-    size, *found = rows.coalesce(MAX_SKETCHES).selectExpr("count(*)", *spreads).first()
-    quantiles, row_quantiles = (values or [] for values in found)
-
-    ranges = ranges or range_count(size)
-    repeats = Counter(quantiles) if row_column != column and size > QUANTILES else {}
-    hot = {value: times for value, times in repeats.items() if times > 1}
-    hot_ranges = math.ceil(ranges * sum(hot.values()) / (QUANTILES + 1))
-    layout = Layout(
-        column=column,
-        position=position,
-        width=_width([value for value in quantiles if value not in hot], ranges - hot_ranges),
-        slots=ranges * ROOM_TO_GROW,
-        row_column=row_column,
-        row_position=row_position,
-        row_width=_width(row_quantiles, hot_ranges),
-        hot=tuple(hot),
-    )
+    places = rows.selectExpr(f"{position} AS position", f"{row_position} AS row_position")
+    if row_column == column:
+        size, quantiles = places.coalesce(MAX_SKETCHES).selectExpr(*_spread("position")).first()
+        ranges = usual_ranges = ranges or range_count(size, _row_bytes(rows, size))
+        bands = {}
+    else:
+        size = places.count()
+        ranges = ranges or range_count(size, _row_bytes(rows, size))
+        (usual_ranges, quantiles), bands = _fit_bands(places, max(size / ranges, 1))
+    quantiles = quantiles or [0]
+    width = _width(quantiles, usual_ranges)
+    # Far outliers go to the overflow ranges, rather than pushing all other keys there.
+    origin = max(quantiles[0], quantiles[len(quantiles) // 2] - 2 * ranges * width)
+    slots = ranges * ROOM_TO_GROW
+    layout = Layout(column, position, origin, width, slots, row_column, row_position, **bands)
     return Extract(rows, key, layout, size)
 
 
-def range_count(rows: int) -> int:
-    """How many ranges a table should have: 50 for ten million rows, 15,625 for a trillion.
+def range_count(rows: int, row_bytes: float = 0) -> int:
+    """How many ranges a table should have: 50 for ten million small rows.
+
+    More ranges make a merge rewrite less, and fewer keep files large. The square root lets both
+    costs grow at the same pace until a range has ``RANGE_BYTES``; from then on that size stays.
+    """
+    wanted = max(1, math.sqrt(rows) / 64, rows * row_bytes / RANGE_BYTES)
+    return min(MAX_RANGES, math.ceil(wanted))
+
+
+def _row_bytes(rows: DataFrame, size: int) -> float:
+    """About how large a row is before compression."""
+    if size < MIN_ROWS_TO_MEASURE:
+        return 0
+    width = "octet_length(CAST(struct(*) AS STRING))"
+    sample = rows.selectExpr(width).take(MEASURED_ROWS)
+    return sum(row[0] for row in sample) / len(sample)
+
+
+def _fit_bands(places: DataFrame, range_rows: float) -> tuple[tuple[int, list[int]], dict]:
+    """The ranges and quantiles of the usual values, and the fields of a layout for all others.
 
-    More ranges make a merge rewrite less, and fewer keep files large and listings short. The
-    square root lets both costs grow at the same pace.
+    A value is hot if it would fill half a range by itself.
     """
-    return min(MAX_RANGES, max(1, math.ceil(math.sqrt(rows) / 64)))
+    counts = places.where("position IS NOT NULL").groupBy("position").count()
+    crowded = counts.where(f"count > {max(range_rows / 2, 1)}").orderBy(F.desc("count"), "position")
+    hot = sorted(row.position for row in crowded.take(MAX_HOT_VALUES))
+    hot_band = f"nullif(array_position({long_array(hot)}, position), 0)"
+    band = f"IF(position IS NULL, 0, {hot_band}) AS band"
+    groups = places.selectExpr("*", band).coalesce(MAX_SKETCHES).groupBy("band")
+    found = groups.agg(*map(F.expr, _spread("IF(band IS NULL, position, row_position)"))).collect()
+    spreads = {band: (math.ceil(size / range_rows), quantiles) for band, size, quantiles in found}
+    # Without a null so far, suppose that those to come have consecutive row keys.
+    bands = [spreads.get(band, (1, [0, int(range_rows)])) for band in range(len(hot) + 1)]
+    return spreads.get(None, (1, [])), {
+        "hot": tuple(hot),
+        "band_widths": tuple(_width(quantiles, ranges) for ranges, quantiles in bands),
+        "band_slots": tuple(ranges * ROOM_TO_GROW for ranges, _ in bands),
+    }
+
+
+def _spread(value: str) -> list[str]:
+    """SQL aggregates for the number of rows and the quantiles of a value."""
+    shares = ", ".join(f"{k / QUANTILES}D" for k in range(QUANTILES + 1))
+    return ["count(*)", f"percentile_approx({value}, array({shares}), 1000)"]
 
 
 def _width(quantiles: Sequence[int], ranges: int) -> int:

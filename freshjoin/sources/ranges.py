@@ -1,5 +1,15 @@
-"""A Parquet folder partitioned by range number, read and replaced one range at a time."""
+"""A Parquet folder partitioned by range number, read and replaced one range at a time.
 
+Ranges are replaced by Spark's dynamic partition overwrite, which is no transaction. So a note in
+the folder says which ranges are being replaced, and a stop never passes unnoticed:
+
+* Where folders are renamed atomically, each range is then old, new or gone. The job's retry
+  takes care of the first two, and a range that is gone raises an error.
+* Elsewhere a range may be half filled. There the new rows are first written as an ordinary
+  Parquet copy, from which ``recover`` simply repeats the overwrite.
+"""
+
+import json
 from collections.abc import Collection
 from functools import partial
 
@@ -8,22 +18,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from freshjoin.concurrency import run_together
-from freshjoin.sources.folder import Folder
+from freshjoin.errors import DamagedTableError
+from freshjoin.sources.folder import Folder, unique_name
 
 RANGE = "_range"
-STAGING_PREFIX = ".spark-staging-"
+NOTE = "_replacing.json"
 FILE = StructField("_file", StructType().add("name", "string").add("size", "long"))
+# Asking for one folder takes about as long as listing this many.
+LISTED_PER_LOOKUP = 200
 
 
 class RangeFolder:
     """``<folder>/_range=<n>/*.parquet``: ordinary partitioned Parquet that any engine can read."""
 
-    def __init__(self, folder: Folder, row_schema: StructType):
+    def __init__(
+        self, folder: Folder, row_schema: StructType, n_ranges: int = 0, via_copy: bool = False
+    ):
+        """``n_ranges`` is about how many there are. ``via_copy`` distrusts any file system."""
         self.folder = folder
         self.schema = StructType([*row_schema, StructField(RANGE, IntegerType())])
+        self._n_ranges = n_ranges
+        self._via_copy = via_copy
+        self._note = folder / NOTE
 
     def stored(self, among: Collection[int] | None = None) -> list[int]:
         """The ranges that have a folder, optionally only those among the given ones."""
+        if among is not None and len(among) * LISTED_PER_LOOKUP <= self._n_ranges:
+            return sorted(number for number in among if self._part(number).exists())
         found = self.folder.partitions(RANGE)
         return sorted(found if among is None else found.intersection(among))
 
@@ -32,6 +53,7 @@ class RangeFolder:
 
         ``with_file`` adds ``_file``, the name and size of the file that holds each row.
         """
+        self.check_whole()
         spark, stored = self.folder.spark, self.stored(ranges)
         if not stored:
             return no_rows(spark, StructType([*self.schema, FILE]) if with_file else self.schema)
@@ -44,47 +66,79 @@ class RangeFolder:
     def size(self, ranges: Collection[int] | None = None) -> int:
         """The stored bytes of some ranges, or of all."""
         if ranges is None:
-            return self.folder.size()
+            return self.folder.size() - self._note.size()
         return sum(self._part(number).size() for number in self.stored(ranges))
 
     def write(self, rows: DataFrame, ranges: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of the ranges that they fall in, and of ``ranges``.
 
-        The rows may be read from those same ranges: a dynamic partition overwrite swaps the
-        files in only after every task has succeeded. The mode is set on the writer because
-        the session's default would replace every range.
+        The rows may be read from those same ranges: files are swapped in only after every task
+        has succeeded.
         """
-        written = Observation()
-        (
-            rows.observe(written, F.expr(f"collect_set({RANGE}) AS ranges"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RANGE)
-            .parquet(self.folder.path)
-        )
-        if unwritten := set(ranges).difference(written.get["ranges"]):
-            self._write_empty(self.stored(unwritten))
+        if self.folder.renames_atomically and not self._via_copy:
+            self._replace(rows, ranges, copy=None)
+            return
+        copy = self.folder.parent / unique_name("rows")
+        rows.write.parquet(copy.path)
+        self._replace(copy.read(self.schema), ranges, copy.name)
+        copy.file_system.delete(copy.hadoop_path, True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones alone."""
         rows.write.mode("append").partitionBy(RANGE).parquet(self.folder.path)
 
     def recover(self) -> list[int]:
-        """Put back, and return, the ranges that an application was swapping when it died.
+        """Repeat a stopped replacement from its copy, and return its ranges.
 
-        Spark removes a range's folder and then renames the complete new one into its place, so
-        that one is still in the staging folder. Only the table's one writer may call this.
+        Only the table's one writer may call this.
         """
-        restored = []
-        for name in self.folder.names(hidden=True):
-            if name.startswith(STAGING_PREFIX):
-                staging = self.folder / name
-                for number in staging.partitions(RANGE).difference(self.stored()):
-                    (staging / self._part(number).name).move_to(self._part(number))
-                    restored.append(number)
-                # What is left there is out of date from now on, and must never be put back.
-                staging.move_to(self.folder / name.replace(STAGING_PREFIX, ".abandoned-"))
-        return restored
+        note = self._read_note()
+        if not note.get("copy"):
+            self.check_whole()
+            return []
+        copy = self.folder.parent / note["copy"]
+        self._replace(copy.read(self.schema), note["ranges"], copy.name)
+        return note["ranges"]
+
+    def check_whole(self) -> None:
+        """Refuse to go on if a replacement that has not ended may have left rows missing."""
+        if not (note := self._read_note()):
+            return
+        if note["copy"]:
+            raise DamagedTableError(f"a merge into {self.folder} has not ended; run its job again")
+        if lost := [number for number in note["present"] if self._was_being_removed(number)]:
+            raise DamagedTableError(
+                f"a merge stopped while replacing the ranges {lost} of {self.folder}; "
+                "rebuild the view or load the source again"
+            )
+
+    def _replace(self, rows: DataFrame, ranges: Collection[int], copy: str | None) -> None:
+        present = self.stored(ranges)
+        note = {"ranges": list(ranges), "present": present, "copy": copy}
+        self._note.write_text(json.dumps(note))
+        written = Observation()
+        (
+            rows.observe(written, F.expr(f"collect_set({RANGE}) AS ranges"))
+            .write.mode("overwrite")
+            # Set on the writer, because the session's default would replace every range.
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(RANGE)
+            .parquet(self.folder.path)
+        )
+        if emptied := set(present).difference(written.get["ranges"]):
+            self._write_empty(emptied)
+        self._note.write_text("")
+
+    def _read_note(self) -> dict:
+        return json.loads((self._note.exists() and self.folder.read_text(NOTE)) or "{}")
+
+    def _was_being_removed(self, number: int) -> bool:
+        """Whether a range is gone, or has changed since the note and yet holds older files."""
+        part, noted = self._part(number), self._note.modified()
+        if not part.exists():
+            return True
+        ages = [(part / name).modified() for name in part.names()]
+        return part.modified() > noted and min(ages, default=0) < noted
 
     def _write_empty(self, ranges: Collection[int]) -> None:
         """Rewrite ranges that have lost their last row, which a dynamic overwrite passes over."""

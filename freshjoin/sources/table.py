@@ -6,12 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError
-from freshjoin.functions.sql_text import Key, is_among, key_columns, quote
+from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError, SchemaMismatchError
+from freshjoin.functions.compare import ORDERED_TYPES
+from freshjoin.functions.sql_text import Key, is_among, key_columns, quote, quote_table
+from freshjoin.operators.changed_keys import broadcast_limit, key_bytes
 from freshjoin.operators.clustering import cluster_rows
 from freshjoin.operators.skew import hot_keys, join_many_to_one
 from freshjoin.sources import catalog
@@ -20,10 +22,8 @@ from freshjoin.sources.journal import Entry, Journal
 from freshjoin.sources.layout import Arrangement, Extract, Layout, fit_extract
 from freshjoin.sources.ranges import RANGE, RangeFolder, no_rows
 
-BROADCAST_LIMIT_SETTING = "spark.freshjoin.maxBroadcastKeyBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
-BYTES_PER_KEY = 24
-BYTES_PER_COLUMN = 16
+# A table's name is a view of its own columns. The partitioned table behind it has this suffix.
+PARTITIONED_SUFFIX = "_by_range"
 
 # When several rows of one key meet in a large merge, the highest rank wins.
 STORED, REMOVED, FRESH = range(3)
@@ -56,14 +56,11 @@ def scopes_of(keys: DataFrame, tables: Sequence[KeyedTable]) -> list[Scope]:
     ``keys`` needs each table's layout column. Only a size and range numbers are collected, and
     a layout has a bounded number of those.
     """
-    texts = (field for field in keys.schema if isinstance(field.dataType, (StringType, BinaryType)))
-    widths = [str(BYTES_PER_KEY + BYTES_PER_COLUMN * len(keys.columns))]
-    widths += [f"zeroifnull(octet_length({quote(field.name)}))" for field in texts]
     size, *ranges = keys.selectExpr(
-        f"zeroifnull(sum({' + '.join(widths)}))",
+        f"zeroifnull(sum({key_bytes(keys.schema)}))",
         *(f"collect_set({table.layout.range_of(keys.columns)})" for table in tables),
     ).first()
-    limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(keys.sparkSession)
     return [Scope(keys, t.layout.resolve(found), size <= limit) for t, found in zip(tables, ranges)]
 
 
@@ -74,6 +71,10 @@ class KeyedTable:
     and a failed one changes nothing. Whatever belongs to one load, such as its feed or the
     progress made on it, lives in ``load_folder`` and is left behind by the next. One job at a
     time may write to a table.
+
+    Two properties matter here and to raw deliveries. ``merge_via_copy`` makes merges as careful
+    on any file system as they are on an object store, and ``labels`` names the integer columns
+    whose text must be plain digits.
     """
 
     def __init__(self, home: Folder):
@@ -86,6 +87,11 @@ class KeyedTable:
             raise NotLoadedError(f"{home} holds no table")
         self._adopt(settings)
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> KeyedTable:
+        """Open the table that has a name in the session's catalog."""
+        return cls(catalog.location_of(spark, name + PARTITIONED_SUFFIX).parent.parent)
+
     @staticmethod
     def exists(home: Folder) -> bool:
         """Whether a table has been stored in ``home``."""
@@ -101,7 +107,8 @@ class KeyedTable:
     ) -> KeyedTable:
         """Create or replace the table, clustered by its layout, and register its name if any."""
         if name:
-            catalog.check_name(name, home)
+            catalog.check_name(name + PARTITIONED_SUFFIX, home)
+            catalog.check_view_name(home.spark, name, name + PARTITIONED_SUFFIX)
         settings = {
             "name": name,
             "key": list(extract.key),
@@ -134,28 +141,49 @@ class KeyedTable:
         """Whether an update can move a row to another range, as its layout column is no key."""
         return self.layout.column not in self.key
 
+    @property
+    def labels(self) -> list[str]:
+        """The integer columns that raw deliveries may give only as plain digits."""
+        return self.properties.get("labels", [])
+
     def set_properties(self, **properties: Any) -> None:
         """Store properties with the table. No rows are rewritten."""
         self._save(properties=self.properties | properties)
 
-    def register(self) -> None:
-        """Make the table, its namespace and its ranges known to this session's catalog."""
+    def add_columns(self, columns: StructType) -> None:
+        """Add the missing columns. Stored rows show null in them, and none is rewritten."""
+        for field in (field for field in columns if field.name in self.schema.names):
+            if field.dataType.simpleString() != self.schema[field.name].dataType.simpleString():
+                raise SchemaMismatchError(f"{self.home} has {field.name!r} with another type")
+        if added := [field for field in columns if field.name not in self.schema.names]:
+            self._save(schema=StructType([*self.schema, *added]).toNullable().jsonValue())
+        if self.name:
+            self.register()
+
+    def register(self, rescan: bool = True) -> None:
+        """Make the table, its namespace and its ranges known to this session's catalog.
+
+        Every merge announces the ranges that it writes, so without ``rescan`` a table that the
+        catalog has already is left as it is.
+        """
         if not self.name:
             raise ConfigurationError(f"the table in {self.home} has no name")
-        folder, schema = self.files.folder, self.files.schema
+        name, folder, schema = self.name + PARTITIONED_SUFFIX, self.files.folder, self.files.schema
         if namespace := self.name.rpartition(".")[0]:
             catalog.create_namespace(namespace, self.home.parent)
-        catalog.register_folder(self.name, folder, schema, partitioned_by=RANGE, home=self.home)
-        catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored())
+        is_new = catalog.register_folder(name, folder, schema, partitioned_by=RANGE, home=self.home)
+        if is_new or rescan or not self.spark.catalog.tableExists(quote_table(self.name)):
+            catalog.announce_partitions(self.spark, name, RANGE, self.files.stored())
+            catalog.register_view(self.spark, self.name, name, self.schema.names)
         self._registered = True
 
     def recover(self) -> None:
-        """Complete a swap of range folders that a dead application left half done."""
+        """Complete a replacement of files that a stopped job left half done, or raise an error."""
         if restored := self.files.recover():
             self._announce(restored)
 
     def retired_folders(self) -> list[Folder]:
-        """Folders that earlier loads and clusterings left, for a retention job to expire."""
+        """Folders that earlier loads, clusterings and stops left, for a retention job to expire."""
         loads = (self.home / name for name in self.home.names() if name.startswith("load_"))
         rows = (self.load_folder / n for n in self.load_folder.names() if n.startswith("rows_"))
         return [
@@ -169,20 +197,34 @@ class KeyedTable:
 
     def read_by_name(self, scope: Scope | None = None) -> DataFrame:
         """The current rows through the catalog, optionally only from the ranges of a scope."""
-        self._check_current()
-        if not self._registered:
-            self.register()
-        rows = catalog.read_table(self.spark, self.name)
-        if scope:
-            rows = rows.where(is_among(RANGE, self.files.stored(scope.ranges)))
-        return rows.drop(RANGE)
+        return self._read_ranges_by_name(self.files.stored(scope and scope.ranges))
+
+    def read_between(self, column: str, low: object = None, high: object = None) -> DataFrame:
+        """By name, the rows with ``low <= column < high``. Either bound may be left out.
+
+        Bounds on the layout column skip the files of all ranges that cannot hold such rows.
+        """
+        ranges, value = self.files.stored(), F.col(quote(column))
+        if column == self.layout.column and isinstance(self.schema[column].dataType, ORDERED_TYPES):
+            ranges = self.layout.between(ranges, self._position_of(low), self._position_of(high))
+        rows = self._read_ranges_by_name(ranges)
+        rows = rows if low is None else rows.where(value >= low)
+        return rows if high is None else rows.where(value < high)
+
+    def query(
+        self, text: str, low: object = None, high: object = None, **args: object
+    ) -> DataFrame:
+        """Answer SQL text in which ``:table`` is ``read_between`` on the layout column ``:key``."""
+        name = unique_name("between")
+        self.read_between(self.layout.column, low, high).createTempView(name)
+        try:
+            return self.spark.sql(text, {"table": name, "key": quote(self.layout.column), **args})
+        finally:
+            self.spark.catalog.dropTempView(name)
 
     def query_tail(self, bound: object, text: str = catalog.KEY_TAIL_QUERY) -> DataFrame:
-        """Answer SQL text with the parameters ``:table``, ``:key`` and ``:bound`` on this table."""
-        if not self._registered:
-            self.register()
-        answer = catalog.query_key_tail(self.spark, self.name, self.layout.column, bound, text)
-        return answer.drop(RANGE)
+        """Answer SQL text about the rows from the key ``:bound`` on, as ``query`` does."""
+        return self.query(text, low=bound, bound=bound)
 
     def locate(self, places: DataFrame) -> Scope:
         """The scope of keys whose old and new places are all among ``places``."""
@@ -282,11 +324,30 @@ class KeyedTable:
         rows = self.read()
         self.overwrite(fit_extract(rows, self.key, cluster_on=self.layout.column, ranges=ranges))
 
+    def _read_ranges_by_name(self, ranges: Sequence[int]) -> DataFrame:
+        self._check_current()
+        self.files.check_whole()
+        if not self._registered:
+            self.register(rescan=False)
+        # Another application may have written these ranges without sharing this catalog.
+        name = self.name + PARTITIONED_SUFFIX
+        catalog.announce_partitions(self.spark, name, RANGE, ranges)
+        return catalog.read_table(self.spark, name).where(is_among(RANGE, ranges)).drop(RANGE)
+
+    def _position_of(self, bound: object) -> int | None:
+        field = self.schema[self.layout.column]
+        if bound is None or (isinstance(bound, int) and isinstance(field.dataType, IntegralType)):
+            return bound
+        typed = self.spark.range(1).select(F.lit(bound).try_cast(field.dataType).alias(field.name))
+        return typed.selectExpr(self.layout.position).first()[0]
+
     def _announce(self, ranges: Sequence[int]) -> None:
-        if self._registered:
-            catalog.announce_partitions(self.spark, self.name, RANGE, self.files.stored(ranges))
-        elif self.name:
-            self.register()
+        if not self.name:
+            return
+        if not self._registered:
+            self.register(rescan=False)
+        name = self.name + PARTITIONED_SUFFIX
+        catalog.announce_partitions(self.spark, name, RANGE, self.files.stored(ranges))
 
     def _side_by_side(self, stored: DataFrame, scope: Scope, fresh: DataFrame) -> DataFrame:
         """All rows with their key's ``_best`` rank, from one shuffle that also clusters them."""
@@ -328,7 +389,12 @@ class KeyedTable:
         self.properties: dict[str, Any] = settings["properties"]
         self.load_id: str = settings["load"]
         self.load_folder = self.home / self.load_id
-        self.files = RangeFolder(self.load_folder / settings["rows"], self.schema)
+        self.files = RangeFolder(
+            self.load_folder / settings["rows"],
+            self.schema,
+            self.layout.fitted_ranges,
+            via_copy=self.properties.get("merge_via_copy", False),
+        )
 
 
 def _place_columns(layout: Layout, key: Sequence[str]) -> list[str]:

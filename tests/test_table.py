@@ -1,19 +1,29 @@
 """Stored keyed tables: what a merge rewrites, and what it leaves alone."""
 
+import shutil
+import statistics
+import time
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freshjoin import Folder
-from freshjoin.errors import AlreadyExistsError, NotLoadedError, OutOfDateError
-from freshjoin.sources.layout import ROOM_TO_GROW, check_extract, fit_extract, range_count
+from freshjoin import Folder, read_key_range
+from freshjoin.errors import AlreadyExistsError, DamagedTableError, NotLoadedError, OutOfDateError
+from freshjoin.sources.layout import (
+    RANGE_BYTES,
+    ROOM_TO_GROW,
+    check_extract,
+    fit_extract,
+    range_count,
+)
 from freshjoin.sources.table import KeyedTable
-from tests.helpers import assert_rows, files_in, frame, plan_of, rows_of
+from tests.helpers import Stop, assert_rows, files_in, frame, plan_of, rows_of, stop
 
 ROW = "id bigint, v string"
 LOADED = {n: "old" for n in range(100)}
@@ -82,14 +92,62 @@ def test_a_row_outside_its_scope_fails_the_merge_and_harms_nothing(spark, table,
     assert_rows(table.read(), LOADED.items())
 
 
-def test_a_range_lost_in_a_half_done_swap_is_put_back(spark, table):
-    # What a killed application leaves between removing a range and renaming its successor.
-    folder = table.files.folder
-    (folder / "_range=0").move_to((folder / ".spark-staging-dead").create() / "_range=0")
-    assert table.read().count() < len(LOADED)
+def stop_a_merge(spark, table, monkeypatch):
+    """Leave two files in the first range, and stop a merge just before it replaces them."""
+    table.upsert(frame(spark, ROW, [(1, "old")]))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("freshjoin.sources.ranges.Observation", stop)
+        table.upsert(frame(spark, ROW, [(0, "new")]))
+    time.sleep(0.05)
+    return Path(table.files.folder.path) / "_range=0"
+
+
+def lose_a_file(folder):
+    max(folder.glob("*.parquet"), key=lambda file: file.stat().st_size).unlink()
+
+
+@pytest.mark.parametrize("damage", [shutil.rmtree, lose_a_file])
+def test_a_half_replaced_range_is_an_error(spark, table, monkeypatch, damage):
+    first_range = stop_a_merge(spark, table, monkeypatch)
+    assert_rows(table.read(), LOADED.items())
+    damage(first_range)
+    for use in (KeyedTable.recover, KeyedTable.read, KeyedTable.read_by_name):
+        with pytest.raises(DamagedTableError):
+            use(KeyedTable(table.home))
+
+
+@pytest.mark.parametrize("damage", [shutil.rmtree, lose_a_file])
+def test_without_atomic_renames_a_stopped_merge_is_repeated(spark, table, monkeypatch, damage):
+    monkeypatch.setattr("freshjoin.sources.folder.DEFAULT_ATOMIC_SCHEMES", "hdfs")
+    damage(stop_a_merge(spark, table, monkeypatch))
+    with pytest.raises(DamagedTableError):
+        table.read()
+    KeyedTable(table.home).upsert(frame(spark, ROW, [(99, "new")]))
+    assert_rows(table.read_by_name(), (LOADED | {0: "new", 99: "new"}).items())
+    assert len(table.retired_folders()) == 1
+
 
-    table.upsert(frame(spark, ROW, [(99, "new")]))
-    assert_rows(table.read_by_name(), (LOADED | {99: "new"}).items())
+def test_a_name_shows_only_the_tables_own_columns(spark, table):
+    assert spark.sql(f"SELECT * FROM {table.name}").columns == ["id", "v"]
+
+
+@pytest.mark.parametrize(
+    ("low", "high", "ranges"),
+    [(30, 40, 1), (90, None, 4), (None, 5, 3), (150, 170, 1), (10**12, None, 2), (40, 10, 0)],
+)
+def test_a_read_between_keys_skips_other_ranges(spark, table, low, high, ranges):
+    added = {160: "near", 10**12 + 7: "far", -60: "below"}
+    table.upsert(frame(spark, ROW, added.items()))
+    rows = read_key_range(spark, table.name, "id", low, high)
+    bounds = range(-100 if low is None else low, 2**62 if high is None else high)
+    assert_rows(rows, [row for row in (LOADED | added).items() if row[0] in bounds])
+    assert len({Path(file).parent for file in rows.inputFiles()}) == ranges
+
+
+def test_sql_text_on_the_key_tail_has_partition_filters(table):
+    tail = table.query_tail("98")
+    assert [row.id for row in tail.collect()] == [98, 99]
+    assert "_range" in plan_of(tail).partition("PartitionFilters: [")[2].partition("]")[0]
 
 
 def test_keys_are_broadcast_only_below_the_limit(spark, table, without_broadcasts):
@@ -178,7 +236,8 @@ def test_a_folder_without_a_load_cannot_be_opened(root):
 )
 def test_a_layout_is_balanced_and_bounded_for_any_keys(spark, key):
     sizes = range_sizes(fit_extract(spark.range(20_000).selectExpr(f"{key} AS k"), "k", ranges=20))
-    assert len(sizes) <= 20 * ROOM_TO_GROW
+    in_order, overflow = 20 * ROOM_TO_GROW, 20 * ROOM_TO_GROW
+    assert len(sizes) <= in_order + overflow
     assert max(sizes.values()) < 2 * 20_000 / 20
 
 
@@ -188,5 +247,14 @@ def test_a_hot_value_is_spread_over_ranges_of_its_own(spark):
     assert max(sizes.values()) < 2 * 21_000 / 21
 
 
-def test_the_number_of_ranges_grows_slowly():
-    assert [range_count(rows) for rows in (0, 10**7, 10**12)] == [1, 50, 15_625]
+def test_nulls_and_a_key_with_a_hundredth_of_the_rows_are_split(spark):
+    key = "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 17 ELSE id END AS id"
+    rows = spark.range(400_000).selectExpr("id AS row_id", key)
+    sizes = range_sizes(fit_extract(rows, "row_id", cluster_on="id", ranges=2_000))
+    assert max(sizes.values()) < 2 * statistics.median(sizes.values())
+
+
+def test_ranges_stop_growing_once_they_are_large_enough():
+    assert [range_count(rows, row_bytes=100) for rows in (0, 10**7)] == [1, 50]
+    for rows in (10**10, 10**11, 10**12):
+        assert 100 * rows / range_count(rows, row_bytes=100) == pytest.approx(RANGE_BYTES, 0.01)
