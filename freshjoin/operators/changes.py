@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.compare import same_value
-from freshjoin.functions.sql_text import Key, key_columns, quote, struct_of
+from freshjoin.functions.sql_text import Key, any_null, column_list, key_columns, quote, struct_of
 
 CHANGE_TYPE = "_change_type"
 VERSION = "_commit_version"
@@ -120,17 +120,25 @@ def capture_changes(stored: DataFrame, upserts: DataFrame, key: Key) -> DataFram
     """The change rows that upserting into ``stored`` causes.
 
     ``upserts`` has the table's columns and ``_commit_version``, with at most one row per key and
-    version. A matched key gives both images even if they are equal. A key's window holds one row
-    per version in this call, however many raw rows it had.
+    version. A matched key gives both images even if they are equal.
     """
-    keys = [quote(name) for name in key_columns(key)]
-    image = f"{struct_of(stored.columns)} AS after"
-    states = stored.selectExpr(*keys, image, f"CAST(NULL AS BIGINT) AS {VERSION}").union(
-        upserts.selectExpr(*keys, image, VERSION)
+    return pairs_to_changes(pair_with_replaced(stored, upserts, key, [VERSION]), keep=[VERSION])
+
+
+def pair_with_replaced(
+    stored: DataFrame, upserts: DataFrame, key: Key, order: Sequence[str]
+) -> DataFrame:
+    """Each upsert's ``order`` columns, its row as ``after``, and the one it replaces as ``before``.
+
+    A key's window holds one row per upsert in this call, however many raw rows it had.
+    """
+    keys, steps = column_list(key_columns(key)), column_list(order)
+    image = [f"struct({keys}) AS _key", f"{struct_of(stored.columns)} AS after"]
+    states = upserts.selectExpr(*image, *map(quote, order)).unionByName(
+        stored.selectExpr(*image), allowMissingColumns=True
     )
-    earlier = f"lag(after) OVER (PARTITION BY {', '.join(keys)} ORDER BY {VERSION}) AS before"
-    pairs = states.selectExpr(earlier, "after", VERSION).where(f"{VERSION} IS NOT NULL")
-    return pairs_to_changes(pairs, keep=[VERSION])
+    earlier = f"lag(after) OVER (PARTITION BY _key ORDER BY {steps}) AS before"
+    return states.selectExpr(earlier, "after", *map(quote, order)).where(f"NOT {any_null(order)}")
 
 
 def pair_rows(old: DataFrame, new: DataFrame, key: Key) -> DataFrame:

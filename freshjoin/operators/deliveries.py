@@ -4,52 +4,82 @@ Raw rows have the target's columns, possibly as text, plus ``delivery``, the lot
 in, and ``seq``, the sender's row number. Rows that agree in these two are copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freshjoin.functions.sql_text import Key, any_null, key_columns, quote, string_literal
-from freshjoin.operators.changes import latest_per_key
+from freshjoin.errors import InvalidRowsError
+from freshjoin.functions.sql_text import (
+    Key,
+    any_null,
+    key_columns,
+    quote,
+    string_literal,
+    struct_of,
+)
+from freshjoin.operators.changes import latest_per_key, pair_with_replaced
 from freshjoin.operators.upsert import conform, fits
 
 DELIVERY = "delivery"
 SEQUENCE = "seq"
 ARRIVAL = (DELIVERY, SEQUENCE)
 REASON = "reason"
+OUTCOME = "outcome"
+RECEIVED = "received"
+
+Labels = Collection[str]
+
+
+def delivery_fingerprints(raw: DataFrame) -> dict[int, list[int]]:
+    """Per delivery in ascending order, two numbers that change whenever it gains or loses rows."""
+    totals = ["count(*)", f"sum(hash({SEQUENCE}))", f"count_if({any_null(ARRIVAL)})"]
+    found = raw.groupBy(DELIVERY).agg(*map(F.expr, totals)).collect()
+    if any(unnumbered for *_, unnumbered in found):
+        raise InvalidRowsError(f"every raw row needs a {DELIVERY} and a {SEQUENCE}")
+    return {delivery: fingerprint for delivery, *fingerprint, _ in sorted(found)}
 
 
 def delivery_numbers(raw: DataFrame) -> list[int]:
     """The deliveries that the rows belong to, in the order in which to apply them."""
-    return sorted(raw.selectExpr(f"collect_set({DELIVERY})").first()[0])
+    return list(delivery_fingerprints(raw))
 
 
-def valid_rows(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
+def valid_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels = ()) -> DataFrame:
     """The rows with a key and good values, in the target's types, with delivery and number."""
-    return conform(raw.where(f"{_fault(raw, target, key)} IS NULL"), target, keep=ARRIVAL)
+    return conform(raw.where(f"{_fault(raw, target, key, labels)} IS NULL"), target, keep=ARRIVAL)
+
+
+def invalid_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels = ()) -> DataFrame:
+    """All other rows as received, with a ``reason``: ``null_<key column>`` or ``bad_<column>``."""
+    judged = raw.selectExpr("*", f"{_fault(raw, target, key, labels)} AS {REASON}")
+    return judged.where(f"{REASON} IS NOT NULL")
 
 
-def winners_per_delivery(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
+def winners_per_delivery(
+    raw: DataFrame, target: StructType, key: Key, labels: Labels = ()
+) -> DataFrame:
     """What each delivery upserts: per key, its valid row with the greatest number."""
-    return latest_per_key(valid_rows(raw, target, key), [*key_columns(key), DELIVERY], [SEQUENCE])
+    valid = valid_rows(raw, target, key, labels)
+    return latest_per_key(valid, [*key_columns(key), DELIVERY], [SEQUENCE])
 
 
-def final_rows(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
+def final_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels = ()) -> DataFrame:
     """What all deliveries together upsert: per key, the last valid row of the last delivery."""
-    return latest_per_key(valid_rows(raw, target, key), key, ARRIVAL).drop(*ARRIVAL)
+    return latest_per_key(valid_rows(raw, target, key, labels), key, ARRIVAL).drop(*ARRIVAL)
 
 
-def rejected_rows(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
+def rejected_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels = ()) -> DataFrame:
     """The distinct rows that no upsert applies, exactly as received, with a ``reason``.
 
     The reason is the first that applies of ``null_<key column>``, ``bad_<column>`` and
     ``superseded``. Winners are ruled out by their row number rather than by their key, so the
     many rows of a hot key never meet in one task.
     """
-    judged = raw.selectExpr("*", f"{_fault(raw, target, key)} AS {REASON}")
+    judged = raw.selectExpr("*", f"{_fault(raw, target, key, labels)} AS {REASON}")
     winners = (
-        valid_rows(raw, target, key)
+        valid_rows(raw, target, key, labels)
         .groupBy(DELIVERY, *map(quote, key_columns(key)))
         .agg(F.expr(f"max({SEQUENCE}) AS {SEQUENCE}"))
     )
@@ -58,11 +88,59 @@ def rejected_rows(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
     return losers.selectExpr(*map(quote, raw.columns), reason)
 
 
-def judge_deliveries(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
+def judge_rows(
+    raw: DataFrame,
+    stored: DataFrame,
+    key: Key,
+    labels: Labels = (),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """What upserting the deliveries into ``stored``, one after the other, makes of each row.
+
+    ``earlier`` holds results of former calls. A late row loses to a row of its key that was
+    applied there with a greater delivery and number.
+
+    Besides delivery, number and ``key``, a row has an ``outcome``. If that is ``inserted`` or
+    ``updated``, it has the table's row ``before`` and ``after``. If it is ``invalid`` or
+    ``superseded``, it has a ``reason`` and the row as ``received``, in JSON.
+    """
+    key, target = key_columns(key), stored.schema
+    winners = winners_per_delivery(raw, target, key, labels)
+    if earlier is not None:
+        winners = _not_overtaken(winners, earlier, key)
+    applied = pair_with_replaced(stored, winners, key, ARRIVAL)
+
+    notes = [f"{_fault(raw, target, key, labels)} AS _fault", "to_json(struct(*)) AS _received"]
+    typed_key = StructType([target[name] for name in key])
+    offered = conform(raw.selectExpr("*", *notes), typed_key, [*ARRIVAL, "_fault", "_received"])
+    offered = offered.selectExpr(*ARRIVAL, f"{struct_of(key)} AS key", "_fault", "_received")
+    facts = ("key", "_fault", "_received", "before", "after")
+    # Grouping by row number joins the two, removes repeats and spreads a hot key, in one shuffle.
+    return (
+        offered.unionByName(applied, allowMissingColumns=True)
+        .groupBy(*ARRIVAL)
+        .agg(*(F.expr(f"first({name}, true) AS {name}") for name in facts))
+        .selectExpr(
+            f"int({DELIVERY}) AS {DELIVERY}",
+            f"bigint({SEQUENCE}) AS {SEQUENCE}",
+            "key",
+            f"""CASE WHEN _fault IS NOT NULL THEN 'invalid' WHEN after IS NULL THEN 'superseded'
+                     WHEN before IS NULL THEN 'inserted' ELSE 'updated' END AS {OUTCOME}""",
+            f"IF(after IS NULL, coalesce(_fault, 'superseded'), NULL) AS {REASON}",
+            f"IF(after IS NULL, _received, NULL) AS {RECEIVED}",
+            "before",
+            "after",
+        )
+    )
+
+
+def judge_deliveries(
+    raw: DataFrame, target: StructType, key: Key, labels: Labels = ()
+) -> DataFrame:
     """Per delivery: its distinct rows, the invalid ones, repeated keys, and if it is flawless."""
     key = key_columns(key)
     keys = [quote(name) for name in key]
-    invalid = f"{_fault(raw, target, key)} IS NOT NULL AS _invalid"
+    invalid = f"{_fault(raw, target, key, labels)} IS NOT NULL AS _invalid"
     typed_key = StructType([target[name] for name in key])
     return (
         conform(raw.selectExpr("*", invalid), typed_key, keep=[*ARRIVAL, "_invalid"])
@@ -79,11 +157,21 @@ def judge_deliveries(raw: DataFrame, target: StructType, key: Key) -> DataFrame:
     )
 
 
-def _fault(raw: DataFrame, target: StructType, key: Key) -> str:
+def _not_overtaken(winners: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = (
+        earlier.where(f"{REASON} IS NULL")
+        .groupBy(*(F.expr(f"key.{quote(name)} AS {quote(name)}") for name in key))
+        .agg(F.expr(f"max({struct_of(ARRIVAL)}) AS _newest"))
+    )
+    is_newer = f"_newest IS NULL OR {struct_of(ARRIVAL)} > _newest"
+    return winners.join(newest, key, "left").where(is_newer).drop("_newest")
+
+
+def _fault(raw: DataFrame, target: StructType, key: Key, labels: Labels) -> str:
     """SQL for the first thing that is wrong with a row by itself, or null."""
     checks: Sequence[tuple[str, str]] = [
         *((f"{quote(name)} IS NULL", f"null_{name}") for name in key_columns(key)),
-        *((f"NOT {good}", f"bad_{name}") for name, good in fits(raw, target, labels=True).items()),
+        *((f"NOT {good}", f"bad_{name}") for name, good in fits(raw, target, labels).items()),
     ]
     branches = " ".join(f"WHEN {wrong} THEN {string_literal(why)}" for wrong, why in checks)
     return f"CASE {branches} END"

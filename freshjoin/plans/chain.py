@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from freshjoin.concurrency import run_together
 from freshjoin.errors import NotLoadedError
-from freshjoin.operators.deliveries import delivery_numbers
+from freshjoin.operators.deliveries import delivery_fingerprints
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.journal import Journal
+from freshjoin.sources.journal import Entry, Journal
 
 LOG_COLUMNS = (
     "delivery int, side int, source_updated bigint, source_inserted bigint, source_rows bigint, "
@@ -33,7 +33,8 @@ class Chain:
     """Keeps an inner join current from folders of raw deliveries, one folder per side.
 
     Everything needed to go on is stored under the view's root, so a chain that stopped anywhere
-    is resumed by opening it and running it again. That also picks up new deliveries.
+    is resumed by opening it and running it again. That also picks up new deliveries, and late files
+    of finished ones.
     """
 
     def __init__(self, view: JoinView):
@@ -49,11 +50,12 @@ class Chain:
         loads: Mapping[str, DataFrame],
         deliveries: Mapping[str, Folder],
         join_col: str = "id",
+        labels: Collection[str] = (),
     ) -> Chain:
         """Run the full load, and note where the deliveries of each changing side arrive."""
         spec = JoinSpec.inner(list(loads), join_col)
         paths = {spec.side(side).name: folder.qualified for side, folder in deliveries.items()}
-        chain = cls(JoinView.create(root, namespace, spec, loads))
+        chain = cls(JoinView.create(root, namespace, spec, loads, labels=labels))
         chain._plan.append({"deliveries": paths})
         return chain
 
@@ -72,51 +74,59 @@ class Chain:
         """
         spark, paths = self.view.spark, self._plan.last()["deliveries"]
         raw = {side: Folder(spark, path).read() for side, path in paths.items()}
-        numbers = run_together(spark, [partial(delivery_numbers, rows) for rows in raw.values()])
-        steps = {self._step(number, side) for side, found in zip(raw, numbers) for number in found}
-        finished = {Step(entry["delivery"], entry["side"]) for entry in self._log.newest_first()}
+        found = run_together(spark, [partial(delivery_fingerprints, rows) for rows in raw.values()])
+        offered = {
+            self._step(delivery, side): fingerprint
+            for side, deliveries in zip(raw, found)
+            for delivery, fingerprint in deliveries.items()
+        }
+        oldest_first = reversed(list(self._log.newest_first()))
+        finished = {Step(done["delivery"], done["side"]): done["offered"] for done in oldest_first}
+        steps = sorted(step for step in offered if offered[step] != finished.get(step))
         last = until_refresh and self._step(*until_refresh)
         view_rows = self.view.read().count()
 
-        for step in sorted(step for step in steps - finished if not last or step <= last):
+        for step in (step for step in steps if not last or step <= last):
             side = self.view.spec.names[step.side - 1]
             if step == last:
                 self.view.source(side).apply_deliveries(raw[side], [step.delivery])
             else:
-                view_rows = self._run_step(step, side, raw[side], view_rows)
+                done = self._run_step(step, side, raw[side], view_rows)
+                view_rows = self._log.append(done | {"offered": offered[step]})["view_rows"]
         return self
 
     def log(self) -> DataFrame:
         """One row per finished step with what it did to its source and to the view.
 
-        For a step that was resumed, the view's updates and inserts are those of its last attempt.
+        A step is logged again whenever its delivery has gained rows. The source's updates and
+        inserts are those of the whole delivery so far, and the view's those of the last attempt.
         """
         return self._log.read(LOG_COLUMNS)
 
     def _step(self, delivery: int, side: str) -> Step:
         return Step(delivery, self.view.spec.names.index(side) + 1)
 
-    def _run_step(self, step: Step, side: str, raw: DataFrame, view_rows: int) -> int:
-        """Upsert, refresh and log, and return the view's new size."""
+    def _run_step(self, step: Step, side: str, raw: DataFrame, view_rows: int) -> Entry:
+        """Upsert and refresh, and return the step's entry for the log."""
         source = self.view.source(side)
         published = source.publish_deliveries(raw, [step.delivery])
         # The source and the view both take their rows from the feed, so neither has to wait.
         _, merges = run_together(
             self.view.spark, [partial(source.merge, published), partial(self.view.refresh, side)]
         )
-        upsert = source.history.after_delivery(step.delivery)
+        upserts = source.history.raw_upserts(since_delivery=step.delivery)
+        own = [upsert for upsert in upserts if upsert["delivery"] == step.delivery]
         updated = sum(merge.rows_removed for merge in merges)
         inserted = sum(merge.rows_written for merge in merges) - updated
-        entry = {
+        return {
             **step._asdict(),
-            "source_updated": upsert["updated"],
-            "source_inserted": upsert["inserted"],
-            "source_rows": upsert["rows_after"],
+            "source_updated": sum(upsert["updated"] for upsert in own),
+            "source_inserted": sum(upsert["inserted"] for upsert in own),
+            "source_rows": source.history.rows,
             "view_updated": updated,
             "view_inserted": inserted,
             "view_rows": view_rows + inserted,
         }
-        return self._log.append(entry)["view_rows"]
 
 
 def maintain(
@@ -125,6 +135,7 @@ def maintain(
     loads: Mapping[str, DataFrame],
     deliveries: Mapping[str, Folder],
     join_col: str = "id",
+    labels: Collection[str] = (),
 ) -> Chain:
     """Run the full load and then every upsert and refresh, in order."""
-    return Chain.start(root, namespace, loads, deliveries, join_col).run()
+    return Chain.start(root, namespace, loads, deliveries, join_col, labels).run()

@@ -1,15 +1,17 @@
-"""A stored source: a keyed table with its change feed, its quarantine and its history."""
+"""A stored source: a keyed table with its change feed, its receipts and its history."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError, NotLoadedError
-from freshjoin.functions.sql_text import is_among
+from freshjoin.functions.sql_text import is_among, quote
 from freshjoin.operators import deliveries as raw_rows
 from freshjoin.operators.changes import (
     CHANGE_TYPE,
@@ -22,18 +24,19 @@ from freshjoin.operators.changes import (
     drop_preimages,
     latest_changes,
     live_rows,
+    pairs_to_changes,
 )
-from freshjoin.operators.deliveries import DELIVERY
+from freshjoin.operators.deliveries import ARRIVAL, DELIVERY, REASON, RECEIVED
 from freshjoin.operators.upsert import check_batch, conform
 from freshjoin.sources.feed import ChangeFeed, PublishedFeed, feed_schema
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.history import History, Version
 from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract
-from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.ranges import no_rows
+from freshjoin.sources.receipts import RUN, Receipts
 from freshjoin.sources.scratch import snapshot
-from freshjoin.sources.table import NOTHING_MERGED, KeyedTable, Merge
+from freshjoin.sources.table import NOTHING_MERGED, KeyedTable, Merge, Scope
 from freshjoin.streaming.replica import Replica
 
 MERGE = "merge"
@@ -45,6 +48,7 @@ class Write(NamedTuple):
     changes: DataFrame
     versions: Sequence[Version]
     operation: str = MERGE
+    scope: Scope | None = None
 
 
 class Source:
@@ -61,17 +65,28 @@ class Source:
     def __init__(self, table: KeyedTable):
         self.table = table
         self.spark = table.spark
-        self.quarantine = Quarantine(table.load_folder / "quarantine", DELIVERY)
         self.history = History(table.load_folder / "history")
         self._begun = Journal(table.load_folder / "begun")
-        self._captured = PublishedFeed(table.load_folder / "feed", table.schema)
 
     @classmethod
     def load(
-        cls, home: Folder, extract: Extract, name: str | None = None, upstream: Folder | None = None
+        cls,
+        home: Folder,
+        extract: Extract,
+        name: str | None = None,
+        upstream: Folder | None = None,
+        labels: Collection[str] = (),
     ) -> Source:
-        """Store a full extract, clustered, in place of any old rows, changes and history."""
-        properties = {"capture": False, "upstream": upstream and upstream.qualified}
+        """Store a full extract, clustered, in place of any old rows, changes and history.
+
+        ``labels`` names the integer columns that raw deliveries may give only as plain digits.
+        """
+        home.require_atomic_renames()
+        properties = {
+            "capture": False,
+            "upstream": upstream and upstream.qualified,
+            "labels": [column for column in extract.rows.columns if column in labels],
+        }
         source = cls(KeyedTable.load(home, extract, name, properties))
         size = source.table.read().count() if extract.size is None else extract.size
         source.history.record("load", inserted=size)
@@ -103,6 +118,14 @@ class Source:
         upstream = Folder(self.spark, self.table.properties["upstream"])
         return ChangeFeed(upstream, feed_schema(self.table.schema))
 
+    def receipts(self) -> DataFrame:
+        """What became of every distinct raw row offered so far; see ``Receipts``."""
+        return self._receipts.read([entry["version"] for entry in self.history.raw_upserts()])
+
+    def quarantine(self) -> DataFrame:
+        """The invalid and superseded raw rows: why, and each row as received, in JSON."""
+        return self.receipts().where(f"{REASON} IS NOT NULL").select(*ARRIVAL, REASON, RECEIVED)
+
     def enable_capture(self) -> None:
         """Publish all later writes to the feed. Earlier ones never enter it."""
         self._begin()
@@ -133,42 +156,38 @@ class Source:
         offering the batch again does nothing.
         """
         self._begin()
-        if not (versions := self.history.number([delivery])):
+        if not (versions := self.history.number(delivery)):
             return NOTHING_MERGED
-        check_batch(rows, self.table.schema, self.table.key)
-        upserts = _with_version(conform(rows, self.table.schema), versions)
-        return self.merge(self._publish(self._changes_of(upserts, keys=upserts), versions))
+        table = self.table
+        upserts = _with_version(conform(rows, table.schema), versions)
+        check = partial(check_batch, rows, table.schema, table.key)
+        _, scope = run_together(self.spark, [check, partial(table.scope_of, upserts)])
+        changes = capture_changes(table.matching(table.read(scope), scope), upserts, table.key)
+        return self.merge(self._publish(changes, versions, scope=scope))
 
     def apply_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Merge:
-        """Upsert deliveries of raw rows in ascending order, each as one version.
+        """Upsert the raw rows not seen before, each delivery as one version, in ascending order.
 
-        Rows that cannot be applied go to the quarantine, and finished deliveries are skipped.
-        Several deliveries cost one rewrite, yet publish what they would one at a time.
+        Every row gets a receipt, which tells a resent row from a late one. Late rows become a new
+        version unless a newer raw row of their key was applied, so the table ends as if nothing
+        had been late. Several deliveries cost one rewrite, yet publish what they would one by one.
         """
         return self.merge(self.publish_deliveries(raw, deliveries))
 
     def publish_deliveries(self, raw: DataFrame, deliveries: Sequence[int] | None = None) -> Write:
-        """The first half of ``apply_deliveries``: fill quarantine and feed, but not the table."""
+        """The first half of ``apply_deliveries``: write receipts and feed, but not the table."""
         self._begin()
-        offered = raw_rows.delivery_numbers(raw) if deliveries is None else sorted(set(deliveries))
-        versions = self.history.number(offered)
-        pending = [version.delivery for version in versions]
-        shape = (self.table.schema, self.table.key)
-
-        def publish() -> Write:
-            if not pending:
-                return Write(no_rows(self.spark, self._captured.schema), [])
-            batch = raw.where(is_among(DELIVERY, pending))
-            upserts = _with_version(raw_rows.winners_per_delivery(batch, *shape), versions)
-            changes = self._changes_of(upserts, keys=raw_rows.valid_rows(batch, *shape))
-            return self._publish(changes, versions)
-
-        def set_aside() -> None:
-            if lots := [lot for lot in offered if lot in pending or not self.quarantine.has(lot)]:
-                rows = raw.where(is_among(DELIVERY, lots))
-                self.quarantine.write(raw_rows.rejected_rows(rows, *shape))
-
-        return run_together(self.spark, [publish, set_aside])[0]
+        table = self.table
+        batch, pending, earlier = self._unseen(raw, deliveries)
+        if not (versions := self.history.number_run(pending)):
+            return Write(no_rows(self.spark, self._captured.schema), [])
+        scope = table.scope_of(raw_rows.valid_rows(batch, table.schema, table.key, table.labels))
+        stored = table.matching(table.read(scope), scope)
+        judged = raw_rows.judge_rows(batch, stored, table.key, table.labels, earlier)
+        run = f"{versions[0].run} AS {RUN}"
+        self._receipts.write(_with_version(judged, versions).selectExpr("*", run))
+        pairs = self._receipts.read([version.number for version in versions])
+        return self._publish(pairs_to_changes(pairs, keep=[VERSION]), versions, scope=scope)
 
     def reload(self, rows: DataFrame) -> Merge:
         """Make the table equal to a newer full extract by one version with only the differences."""
@@ -180,7 +199,7 @@ class Source:
     def commit(self, changes: DataFrame, operation: str, after: int | None = None) -> Merge:
         """Publish and merge ready-made change rows as one version, numbered above ``after``."""
         self._begin()
-        versions = self.history.number([None], after)
+        versions = self.history.number(after=after)
         return self.merge(self._publish(_with_version(changes, versions), versions, operation))
 
     def merge(self, write: Write) -> Merge:
@@ -192,7 +211,12 @@ class Source:
         def apply() -> Merge:
             several = len(write.versions) > 1
             newest = latest_changes(changes, table.key) if several else drop_preimages(changes)
-            return table.replace(table.locate(changes), live_rows(newest))
+            if write.scope is None:
+                return table.replace(table.locate(changes), live_rows(newest))
+            places = newest.selectExpr(*map(quote, table.place_columns))
+            if table.rows_can_move:
+                places = changes.selectExpr(*map(quote, table.place_columns))
+            return table.replace(dataclasses.replace(write.scope, keys=places), live_rows(newest))
 
         tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
         merged, tallies = run_together(self.spark, [apply, tally.collect])
@@ -217,23 +241,46 @@ class Source:
                 changes = self._captured.read_publication(last.number)
                 self.merge(Write(changes, versions, begun["operation"]))
 
+    @property
+    def _captured(self) -> PublishedFeed:
+        return PublishedFeed(self.table.load_folder / "feed", self.table.schema)
+
+    @property
+    def _receipts(self) -> Receipts:
+        return Receipts(self.table.load_folder / "receipts", self.table.schema, self.table.key)
+
     def _begin(self) -> None:
         if self.is_copy:
             raise ConfigurationError(f"{self.table.home} changes only through its upstream feed")
+        self.table.home.require_atomic_renames()
         self.recover()
 
-    def _changes_of(self, upserts: DataFrame, keys: DataFrame) -> DataFrame:
-        scope = self.table.scope_of(keys)
-        stored = self.table.matching(self.table.read(scope), scope)
-        return capture_changes(stored, upserts, self.table.key)
-
-    def _publish(self, rows: DataFrame, versions: list[Version], operation: str = MERGE) -> Write:
+    def _unseen(
+        self, raw: DataFrame, deliveries: Sequence[int] | None
+    ) -> tuple[DataFrame, list[int], DataFrame | None]:
+        """The offered rows that have no receipt, their deliveries, and receipts to compare with."""
+        offered = raw_rows.delivery_numbers(raw) if deliveries is None else sorted(set(deliveries))
+        batch = raw.where(is_among(DELIVERY, offered))
+        if not offered or not (entries := self.history.raw_upserts(since_delivery=offered[0])):
+            return batch, offered, None
+        earlier = self._receipts.read([entry["version"] for entry in entries])
+        unseen = snapshot(batch.join(earlier.select(*ARRIVAL), list(ARRIVAL), "left_anti"))
+        return unseen, raw_rows.delivery_numbers(unseen), earlier
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        versions: list[Version],
+        operation: str = MERGE,
+        scope: Scope | None = None,
+    ) -> Write:
         """Fix change rows in storage: in the feed, or without capture in scratch space."""
         if not self.captures_changes:
-            return Write(snapshot(drop_preimages(rows)), versions, operation)
+            return Write(snapshot(rows), versions, operation, scope)
+        numbers, feed = [version.number for version in versions], self._captured
         self._begun.append({"versions": versions, "operation": operation})
-        self._captured.publish(rows, versions[-1].number)
-        return Write(self._captured.read_publication(versions[-1].number), versions, operation)
+        feed.publish(rows, numbers)
+        return Write(feed.read_publication(numbers[-1]), versions, operation, scope)
 
 
 def _with_version(rows: DataFrame, versions: Sequence[Version]) -> DataFrame:

@@ -18,9 +18,10 @@ def offer_deliveries(source: Source, raw: DataFrame) -> DataFrame:
     All deliveries are judged before anything is written. A null key, a bad value or a repeated
     key refuses a delivery, which then leaves table and feed untouched.
     """
-    judged = judge_deliveries(raw, source.table.schema, source.table.key)
+    judged = judge_deliveries(raw, source.table.schema, source.table.key, source.table.labels)
     verdicts = sorted((row.asDict() for row in judged.collect()), key=lambda row: row[DELIVERY])
     source.apply_deliveries(raw, [row[DELIVERY] for row in verdicts if row["accepted"]])
+    sizes = source.history.sizes_after([row[DELIVERY] for row in verdicts])
     for row in verdicts:
-        row["rows_after"] = source.history.after_delivery(row[DELIVERY])["rows_after"]
+        row["rows_after"] = sizes[row[DELIVERY]]
     return report_rows(source.spark, verdicts, VERDICT_COLUMNS)

@@ -1,12 +1,14 @@
 """Stored change feeds: Parquet files of row-level changes that are only ever added to."""
 
 import logging
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from freshjoin.errors import AlreadyExistsError, SchemaMismatchError
-from freshjoin.functions.sql_text import quote
+from freshjoin.functions.sql_text import long_array, quote
 from freshjoin.operators.changes import CHANGE_TYPE, TIMESTAMP, VERSION
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.ranges import no_rows
@@ -53,13 +55,18 @@ class ChangeFeed:
         """All changes that have arrived so far."""
         if not self.has_started():
             return no_rows(self.location.spark, self.schema)
-        return self.location.read(self.schema)
+        return self._own_columns(self.location.read(self.schema))
 
     def stream(
         self, starting_version: int | None = None, files_per_batch: int | None = None
     ) -> DataFrame:
         """The changes as a stream, from a version on, inclusive."""
-        return _from_version(self.location.stream(self.schema, files_per_batch), starting_version)
+        rows = self._own_columns(self.location.stream(self.schema, files_per_batch))
+        return _from_version(rows, starting_version)
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        """Leave out the columns that Spark makes of the exporter's partition folders."""
+        return rows.drop(*set(rows.columns).difference(self.schema.names))
 
 
 class PublishedFeed(ChangeFeed):
@@ -98,13 +105,18 @@ class PublishedFeed(ChangeFeed):
         folder = self._folder_of(last_version)
         return folder.read(self.schema) if folder.exists() else self.read().where("false")
 
-    def publish(self, changes: DataFrame, last_version: int) -> None:
-        """Add the change rows of one or more versions, stamped with the present time."""
+    def publish(self, changes: DataFrame, versions: Sequence[int]) -> None:
+        """Add the change rows of some ascending versions, committed now, a microsecond apart."""
+        micros = f"{time.time_ns() // 1000} + array_position({long_array(versions)}, {VERSION})"
+        stamped = changes.selectExpr("*", f"timestamp_micros({micros}) AS {TIMESTAMP}")
+        self.append(stamped, versions[-1])
+
+    def append(self, changes: DataFrame, last_version: int) -> None:
+        """Add change rows that have their commit times. Without rows, nothing is published."""
         if self.has(last_version):
             raise AlreadyExistsError(f"version {last_version} is already in {self.location}")
         (
-            changes.selectExpr("*", f"current_timestamp() AS {TIMESTAMP}")
-            .selectExpr(*map(quote, self.schema.names), f"{last_version}L AS {LAST_VERSION}")
+            changes.selectExpr(*map(quote, self.schema.names), f"{last_version}L AS {LAST_VERSION}")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LAST_VERSION)

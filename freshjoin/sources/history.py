@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,15 @@ HISTORY_COLUMNS = (
     "step int, operation string, version bigint, delivery int, inserted bigint, updated bigint, "
     "deleted bigint, rows_after bigint, completed_at timestamp"
 )
-BEFORE_THE_LOAD = {"rows_after": 0, "last_version": None, "last_delivery": None}
+BEFORE_THE_LOAD = {"rows_after": 0, "last_version": None, "last_delivery": None, "last_run": 0}
 
 
 class Version(NamedTuple):
-    """A version's number, and the delivery that it applies, if any."""
+    """A version's number, the delivery that it applies, and the run that offered its raw rows."""
 
     number: int
-    delivery: int | None
+    delivery: int | None = None
+    run: int | None = None
 
 
 class History:
@@ -48,45 +50,66 @@ class History:
         last = self._last()["last_version"]
         return last is None or version.number > last
 
-    def after_delivery(self, delivery: int) -> Entry:
-        """The entry of a delivery, or else of the last one before it, or else of the load."""
-        entry = BEFORE_THE_LOAD
-        for entry in self.newest_first():
-            if entry["delivery"] is not None and entry["delivery"] <= delivery:
-                break
-        return entry
+    @property
+    def rows(self) -> int:
+        """The size of the table after the last operation."""
+        return self._last()["rows_after"]
 
-    def number(self, deliveries: Sequence[int | None], after: int | None = None) -> list[Version]:
-        """Give versions to ascending deliveries, or with ``None`` to a write that is no delivery.
+    def sizes_after(self, deliveries: Sequence[int]) -> dict[int, int]:
+        """The rows after each delivery, or else after the last one before it or the load."""
+        sizes, waiting, entry = {}, sorted(deliveries), BEFORE_THE_LOAD
+        for entry in takewhile(lambda _: waiting, self.newest_first()):
+            while waiting and entry["delivery"] is not None and entry["delivery"] <= waiting[-1]:
+                sizes[waiting.pop()] = entry["rows_after"]
+        return sizes | dict.fromkeys(waiting, entry["rows_after"])
 
-        A delivery gets its own number unless another write has used that up. Finished deliveries
-        are left out, and one that a later delivery has overtaken is refused.
+    def raw_upserts(self, since_delivery: int | None = None) -> list[Entry]:
+        """The entries that applied raw rows, optionally only of a delivery or a later one."""
+
+        def reaches(delivery: int | None) -> bool:
+            return delivery is not None and (since_delivery is None or delivery >= since_delivery)
+
+        recent = takewhile(lambda entry: reaches(entry["last_delivery"]), self.newest_first())
+        return [entry for entry in recent if entry["run"] and reaches(entry["delivery"])]
+
+    def number(self, delivery: int | None = None, after: int | None = None) -> list[Version]:
+        """The version for a whole batch, numbered above ``after``; none for a finished delivery.
+
+        A delivery that a later one has overtaken is refused: without row numbers, there is no
+        telling which of its rows are still the newest.
         """
         last = self._last()
         used = [number for number in (last["last_version"], after) if number is not None]
-        versions = []
+        if delivery is None:
+            return [Version(max(used) + 1 if used else FIRST_CHANGE_VERSION)]
+        if last["last_delivery"] is None or delivery > last["last_delivery"]:
+            return [Version(max([delivery - 1, *used]) + 1, delivery)]
+        if any(entry["delivery"] == delivery for entry in self.newest_first()):
+            return []
+        raise OutOfDateError(f"delivery {delivery} comes after {last['last_delivery']}")
+
+    def number_run(self, deliveries: Sequence[int]) -> list[Version]:
+        """Versions for the raw rows of ascending deliveries: their own numbers, unless used up."""
+        last, versions = self._last(), []
+        number = last["last_version"]
         for delivery in deliveries:
-            if delivery is None:
-                used.append(max(used) + 1 if used else FIRST_CHANGE_VERSION)
-            elif last["last_delivery"] is None or delivery > last["last_delivery"]:
-                used.append(max([delivery - 1, *used]) + 1)
-            elif self.after_delivery(delivery)["delivery"] == delivery:
-                continue
-            else:
-                raise OutOfDateError(f"delivery {delivery} comes after {last['last_delivery']}")
-            versions.append(Version(used[-1], delivery))
+            number = delivery if number is None else max(delivery, number + 1)
+            versions.append(Version(number, delivery, last["last_run"] + 1))
         return versions
 
     def record(self, operation: str, version: Version | None = None, **facts: object) -> None:
         """Add a completed operation, with its ``inserted``, ``updated`` and ``deleted`` rows."""
-        last, (number, delivery) = self._last(), version or (None, None)
+        last, (number, delivery, run) = self._last(), version or (None, None, None)
+        deliveries = [each for each in (last["last_delivery"], delivery) if each is not None]
         entry = {"operation": operation, "inserted": 0, "updated": 0, "deleted": 0, **facts}
         entry.update(
             version=number,
             delivery=delivery,
+            run=run,
             rows_after=last["rows_after"] + entry["inserted"] - entry["deleted"],
             last_version=last["last_version"] if number is None else number,
-            last_delivery=last["last_delivery"] if delivery is None else delivery,
+            last_delivery=max(deliveries, default=None),
+            last_run=run or last["last_run"],
             completed_at=datetime.now(UTC).isoformat(),
         )
         self._journal.append(entry)

@@ -24,10 +24,6 @@ class Quarantine:
             .parquet(self.folder.path)
         )
 
-    def has(self, lot: int) -> bool:
-        """Whether rows of a lot have been stored."""
-        return (self.folder / f"{self.lot_column}={lot}").exists()
-
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All stored rows. An empty quarantine can only be read with their schema."""
         rows = self.folder.create().read(schema)

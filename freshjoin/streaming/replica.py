@@ -55,11 +55,8 @@ class Replica:
     def follow(self, feed: ChangeFeed, files_per_batch: int | None = None) -> None:
         """Apply what has arrived in a feed since the last call, deletes included."""
         if feed.has_started():
-            self.drain(drop_preimages(feed.stream(files_per_batch=files_per_batch)))
-
-    def drain(self, stream: DataFrame) -> None:
-        """Apply the new rows of a stream, which has the table's columns and those of the order."""
-        drain(stream, self.table.load_folder / "progress", lambda rows, _: absorb({self: rows}))
+            stream = drop_preimages(feed.stream(files_per_batch=files_per_batch))
+            drain(stream, self.table.load_folder / "progress", lambda rows, _: absorb({self: rows}))
 
     @contextmanager
     def changes_in(self, batch: DataFrame) -> Iterator[ChangeSet]:

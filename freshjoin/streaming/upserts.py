@@ -9,21 +9,33 @@ from pyspark.sql.types import StructType
 from freshjoin.concurrency import run_together
 from freshjoin.functions.sql_text import Key, any_null, key_columns
 from freshjoin.operators.changes import latest_per_key
-from freshjoin.operators.deliveries import ARRIVAL, valid_rows
+from freshjoin.operators.deliveries import ARRIVAL, invalid_rows, valid_rows
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.layout import fit_extract
 from freshjoin.sources.quarantine import Quarantine
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain
-from freshjoin.streaming.replica import Replica
+from freshjoin.streaming.replica import Replica, absorb
 
 BATCH = "_batch"
 
 
-def upsert_deliveries(table: KeyedTable, raw_stream: DataFrame) -> None:
-    """Upsert raw delivery rows as they land. Per key, the greatest delivery and number wins."""
-    arrival = StructType([raw_stream.schema[name] for name in ARRIVAL])
-    Replica(table, arrival).drain(valid_rows(raw_stream, table.schema, table.key))
+def upsert_deliveries(table: KeyedTable, raw_stream: DataFrame) -> Quarantine:
+    """Upsert raw delivery rows as they land, and return the quarantine of the invalid ones.
+
+    Per key, the greatest delivery and number wins.
+    """
+    replica = Replica(table, StructType([raw_stream.schema[name] for name in ARRIVAL]))
+    quarantine = Quarantine(table.load_folder / "quarantine", BATCH)
+    shape = (table.schema, table.key, table.labels)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        invalid = invalid_rows(batch, *shape).selectExpr("*", f"{number}L AS {BATCH}")
+        apply = partial(absorb, {replica: valid_rows(batch, *shape)})
+        run_together(table.spark, [apply, partial(quarantine.write, invalid)])
+
+    drain(raw_stream, table.load_folder / "progress", merge)
+    return quarantine
 
 
 def accumulate(
@@ -36,9 +48,11 @@ def accumulate(
     laid out for the first batch, and is laid out anew whenever it has grown about fourfold.
     """
     table = KeyedTable.open_or_start(home, rows.schema, key, lambda: fit_extract(rows, key).layout)
-    was_empty = not table.files.stored()
-    table.combine(rows, lambda stored, new: reduce_rows(stored.unionByName(new)))
-    if not was_empty and table.layout.is_outgrown_by(table.read().count()):
+    merge = table.combine(rows, lambda stored, new: reduce_rows(stored.unionByName(new)))
+    # A stop can make this running count too low, which only delays the new layout.
+    size = table.properties.get("size", 0) + merge.rows_written - merge.rows_removed
+    table.set_properties(size=size)
+    if table.layout.is_outgrown_by(size):
         table.cluster()
 
 

@@ -120,11 +120,12 @@ def test_every_distinct_raw_row_is_either_applied_or_rejected(spark):
     ]
     raw, target = frame(spark, RAW, rows), StructType.fromDDL(ROW)
     assert_rows(
-        deliveries.rejected_rows(raw, target, "id").select("seq", "reason"),
+        deliveries.rejected_rows(raw, target, "id", ["n"]).select("seq", "reason"),
         [(1, "superseded"), (3, "bad_n"), (4, "null_id")],
     )
-    assert_rows(deliveries.winners_per_delivery(raw, target, "id"), [(1, 2, 2, 2), (1, None, 3, 0)])
-    assert_rows(deliveries.final_rows(raw, target, "id"), [(1, None)])
+    winners = deliveries.winners_per_delivery(raw, target, "id", ["n"])
+    assert_rows(winners, [(1, 2, 2, 2), (1, None, 3, 0)])
+    assert_rows(deliveries.final_rows(raw, target, "id", ["n"]), [(1, None)])
 
 
 def test_two_different_unknown_types_are_no_repeat(spark):

@@ -1,5 +1,7 @@
 """Upserts into a stored source, its captured feed, and recovery from stopped writes."""
 
+import json
+
 import pytest
 
 from freshjoin import Source, increment
@@ -7,6 +9,7 @@ from freshjoin.errors import ConfigurationError, InvalidJoinError, InvalidRowsEr
 from freshjoin.operators.changes import current_rows
 from freshjoin.plans.restore import restore_source
 from freshjoin.plans.strict import offer_deliveries
+from freshjoin.sources.feed import PublishedFeed
 from freshjoin.sources.layout import check_extract
 from tests.helpers import Stop, assert_rows, files_in, frame, rows_of, stop
 
@@ -38,7 +41,7 @@ def raw(spark):
 def assert_all_delivered(source):
     assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 31)])
     assert_rows(source.feed.read().drop("_commit_timestamp"), CHANGES)
-    assert_rows(source.quarantine.read().select("seq", "reason"), [(3, "bad_n"), (4, "null_id")])
+    assert_rows(source.quarantine().select("seq", "reason"), [(3, "bad_n"), (4, "null_id")])
     merges = source.history.read().where("operation = 'merge'")
     assert_rows(
         merges.select("version", "inserted", "updated", "rows_after"),
@@ -81,10 +84,55 @@ def test_a_retry_completes_an_upsert_that_stopped_after_merging(source, raw, mon
     assert_all_delivered(source)
 
 
-def test_a_delivery_that_was_passed_over_is_refused(source, raw):
+def test_versions_applied_together_have_rising_commit_times(source, raw):
+    source.apply_deliveries(raw)
+    commits = source.feed.read().select("_commit_timestamp", "_commit_version").distinct().collect()
+    assert [version for _, version in sorted(commits)] == [2, 4]
+    assert len({time for time, _ in commits}) == 2
+
+
+def test_a_plain_batch_that_was_passed_over_is_refused(spark, source, raw):
     source.apply_deliveries(raw, [4])
     with pytest.raises(OutOfDateError):
-        source.apply_deliveries(raw, [2])
+        source.upsert(frame(spark, ROW, [(3, 0)]), delivery=2)
+
+
+def test_a_late_delivery_leaves_the_table_as_if_it_had_been_on_time(source, raw):
+    source.apply_deliveries(raw, [4])
+    source.apply_deliveries(raw, [2])
+    assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 31)])
+    assert_rows(source.quarantine().select("seq", "reason"), [(2, "superseded"), (3, "bad_n")])
+
+
+def test_late_rows_of_an_applied_delivery_become_a_new_version(spark, root, source, raw):
+    source.apply_deliveries(raw)
+    late = [(6, 2, 7, "70"), (7, 2, 3, "0"), (0, 2, 1, "0"), (8, 2, 2, "21"), (9, 2, 8, "?")]
+    for _ in range(2):
+        increment(spark, root, "side", frame(spark, RAW, DELIVERIES + late + late))
+    assert_rows(source.table.read(), [(1, 11), (2, 21), (3, 31), (7, 70)])
+    added = [(7, 70, "insert", 5), (2, 20, "update_preimage", 5), (2, 21, "update_postimage", 5)]
+    assert_rows(source.feed.read().drop("_commit_timestamp"), CHANGES + added)
+    assert_rows(
+        source.receipts().where("run = 2").select("seq", "outcome"),
+        [(6, "inserted"), (7, "superseded"), (0, "superseded"), (8, "updated"), (9, "invalid")],
+    )
+    (received,) = source.quarantine().where("seq = 9").select("received").first()
+    assert json.loads(received) == {"seq": 9, "delivery": 2, "id": 8, "n": "?"}
+
+
+def test_receipts_of_an_upsert_that_never_published_do_not_count(spark, source, raw, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PublishedFeed, "publish", stop)
+        source.apply_deliveries(raw)
+    source.upsert(frame(spark, ROW, [(9, 90)]))
+    assert_rows(source.receipts(), [])
+    source.apply_deliveries(raw)
+    assert_rows(source.table.read(), [(1, 11), (2, 20), (3, 31), (9, 90)])
+
+
+def test_a_raw_row_without_a_delivery_is_refused(spark, source):
+    with pytest.raises(InvalidRowsError):
+        source.apply_deliveries(frame(spark, RAW, [(1, None, 1, "1")]))
 
 
 def test_a_delivery_is_applied_even_if_another_write_took_its_number(spark, source, raw):
