@@ -1,7 +1,7 @@
 """Keeps stored joins current from the row-level changes of their sources, on plain Parquet."""
 
 from freshjoin.plans.chain import Chain, maintain
-from freshjoin.plans.jobs import bootstrap, increment, refresh
+from freshjoin.plans.jobs import bootstrap, increment, read_key_range, refresh
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec, Side
 from freshjoin.plans.view import JoinView
@@ -21,5 +21,6 @@ __all__ = [
     "build_session",
     "increment",
     "maintain",
+    "read_key_range",
     "refresh",
 ]

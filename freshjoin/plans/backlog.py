@@ -1,6 +1,7 @@
 """Working off a long backlog in rounds of bounded size that never split a version."""
 
 import math
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -13,7 +14,8 @@ from freshjoin.operators.changes import BY_VERSION, VERSION
 from freshjoin.operators.ordering import running_total
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.journal import Entry
-from freshjoin.sources.scratch import checkpointed
+from freshjoin.sources.scratch import checkpointed, staged
+from freshjoin.streaming.drain import drain
 
 ROUND_COLUMNS = (
     "round_no int, first_version bigint, last_version bigint, n_changes bigint, n_ids bigint, "
@@ -29,36 +31,49 @@ def catch_up(
     share: float = 1.0,
     on_round: Callable[[Entry], object] | None = None,
 ) -> DataFrame:
-    """Merge a side's pending versions into the view in order; return one row per round so far.
+    """Merge a side's pending changes into the view by version; return one row per round so far.
 
-    A round takes as many whole versions as fit its budget, and at least one. The budget is
-    ``max_changes`` distinct feed rows or, without that, a ``share`` of the whole feed. Each round
-    is recorded when it is merged, and a later call goes on after the last recorded version.
+    Pending is whatever has arrived since the side's last refresh or catch-up, however low its
+    version. A round takes as many whole versions of that as fit its budget, and at least one. The
+    budget is ``max_changes`` distinct feed rows or, without that, a ``share`` of the pending ones.
+    Each round is recorded when it is merged, and a stopped catch-up goes on from there.
     """
-    source, progress = view.source(side), view.progress(side)
-    feed, keys = source.feed.read(), [quote(name) for name in source.table.key]
-    if max_changes is not None and progress.last_version is not None:
-        feed = feed.where(f"{VERSION} > {progress.last_version}")
-    distinct = feed.select(*keys, *BY_VERSION).distinct()
-    sizes = distinct.groupBy(VERSION).agg(F.expr("count(*) AS size"))
-    versions = checkpointed(running_total(sizes, VERSION, "size", "through"))
-    if max_changes is None:
-        max_changes = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
+    source, progress, started = view.source(side), view.progress(side), time.time()
+    keys = [quote(name) for name in source.table.key]
 
-    finished = sum("round_no" in run for run in progress.runs.newest_first())
-    view_rows = view.read().count()
-    while plan := _next_round(versions, progress.last_version, max_changes):
-        span = f"{VERSION} BETWEEN {plan['first_version']} AND {plan['last_version']}"
-        changes = feed.where(span)
-        merge, ids = run_together(
-            view.spark, [partial(view.apply, side, changes), changes.select(*keys).distinct().count]
-        )
-        finished += 1
-        view_rows += merge.rows_written - merge.rows_removed
-        done = progress.record(round_no=finished, **plan, n_ids=ids, view_rows=view_rows)
-        if on_round:
-            on_round(done)
-    return progress.runs.read(ROUND_COLUMNS).where("round_no IS NOT NULL")
+    def work_off(backlog: DataFrame, batch_no: int) -> None:
+        distinct = backlog.select(*keys, *BY_VERSION).distinct()
+        sizes = distinct.groupBy(VERSION).agg(F.expr("count(*) AS size"))
+        versions = checkpointed(running_total(sizes, VERSION, "size", "through"))
+        budget = max_changes
+        if budget is None:
+            budget = math.ceil(share * versions.selectExpr("zeroifnull(sum(size))").first()[0])
+
+        # The stream repeats a stopped batch with the same rows, so its finished rounds still hold.
+        last = progress.rounds.last() or {}
+        done = last["last_version"] if last.get("batch_no") == batch_no else None
+        view_rows = view.read().count()
+        while plan := _next_round(versions, done, budget):
+            done = plan["last_version"]
+            changes = backlog.where(f"{VERSION} BETWEEN {plan['first_version']} AND {done}")
+            count_ids = changes.select(*keys).distinct().count
+            merge, ids = run_together(view.spark, [partial(view.apply, {side: changes}), count_ids])
+            view_rows += merge.rows_written - merge.rows_removed
+            facts = {"round_no": progress.rounds.count() + 1, "n_ids": ids, "view_rows": view_rows}
+            entry = progress.rounds.append({"batch_no": batch_no, **plan, **facts})
+            if on_round:
+                on_round(entry)
+
+    def stage_and_work_off(batch: DataFrame, batch_no: int) -> None:
+        # Stored in version order, so that each round reads only its own part.
+        with staged(batch.repartitionByRange(VERSION, *keys).sortWithinPartitions(VERSION)) as rows:
+            work_off(rows, batch_no)
+
+    if not source.is_copy or source.feed.has_started():
+        stream = source.feed.stream(progress.starting_version(None))
+        if drain(stream, progress.checkpoint, stage_and_work_off):
+            progress.runs.append({"started": started})
+    return progress.rounds.read(ROUND_COLUMNS)
 
 
 def _next_round(versions: DataFrame, done: int | None, budget: int) -> Entry | None:

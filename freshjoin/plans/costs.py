@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from freshjoin.functions.sql_text import quote
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.report import report_rows
+from freshjoin.sources.scratch import staged
 from freshjoin.sources.table import scopes_of
 
-# What a byte costs in each kind of step, relative to reading it.
-READ, SHUFFLE, WRITE = 1, 2, 3
+# What a byte costs in each kind of step, relative to reading it. A changed row is reduced to its
+# latest change, joined, and gathered into its range.
+READ, SHUFFLE, WRITE, CHANGE = 1, 2, 3, 12
 
 DECISION_COLUMNS = (
     "strategy string, refresh_cost bigint, rebuild_cost bigint, seconds double, "
@@ -34,18 +36,21 @@ class Costs:
 def estimate_costs(view: JoinView) -> Costs:
     """Estimate both costs from the pending keys and the stored sizes of their ranges.
 
-    A refresh also has to read the old view, so a backlog that is too big to broadcast and is
-    scattered over nearly every range costs more than a rebuild.
+    A refresh rewrites the ranges that it touches and pays extra for every changed row, so a
+    backlog that changes a good part of the keys costs more than a rebuild.
     """
     key = quote(view.spec.join_col)
     pending = (_recent_changes(view, side).select(key) for side in view.spec.names)
     tables = [view.table, *(source.table for source in view.sources.values())]
-    scopes = scopes_of(reduce(DataFrame.union, pending).distinct(), tables)
+    with staged(reduce(DataFrame.union, pending).distinct()) as keys:
+        scopes, n_keys = scopes_of(keys, tables), keys.count()
+    changed_share = n_keys / max(n_keys, view.source(view.spec.names[0]).history.rows, 1)
     touched = [table.files.size(scope.ranges) for table, scope in zip(tables, scopes)]
     whole_view, *whole_sources = (table.files.size() for table in tables)
+    rewrite = sum(touched) * (READ if scopes[0].small else READ + SHUFFLE) + touched[0] * WRITE
     return Costs(
-        refresh=sum(touched) * (READ if scopes[0].small else READ + SHUFFLE) + touched[0] * WRITE,
-        rebuild=sum(whole_sources) * (READ + SHUFFLE) + whole_view * (SHUFFLE + WRITE),
+        refresh=rewrite + round(changed_share * whole_view * CHANGE),
+        rebuild=sum(whole_sources) * (READ + SHUFFLE) + whole_view * WRITE,
     )
 
 

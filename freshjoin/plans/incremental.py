@@ -12,10 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.changes import (
-    VERSION,
     drop_preimages,
     latest_changes,
     live_rows,
@@ -40,26 +40,21 @@ def consume_feeds(
     files_per_batch: int | None = None,
 ) -> None:
     """Stream the unprocessed feed rows of the sides in ``progress`` to ``handle``, and stop."""
-    streams, runs = {}, {}
+    started, streams = time.time(), {}
     for side, done in progress.items():
-        feed = sources[side].feed
-        if sources[side].is_copy and not feed.has_started():
-            continue
-        stream = feed.stream(starting_version, files_per_batch)
-        runs[side] = {"started": time.time()}
-        if not sources[side].is_copy:
-            # A captured feed has no late rows, so what a catch-up has merged can be skipped.
-            runs[side]["last_version"] = feed.last_version()
-            if done.last_version is not None:
-                stream = stream.where(f"{VERSION} > {done.last_version}")
-        streams[side] = (stream, done.checkpoint)
+        feed, first_version = sources[side].feed, done.starting_version(starting_version)
+        if not sources[side].is_copy or feed.has_started():
+            streams[side] = (feed.stream(first_version, files_per_batch), done.checkpoint)
 
     def handle_and_name(batches: Batches) -> set[str]:
         handle(batches)
         return set(batches)
 
-    for side in set().union(*drain_together(streams, handle_and_name)):
-        progress[side].record(**runs[side])
+    # Streams that are cut into several batches take turns, so that no batch is merged twice.
+    turns = [{side: own} for side, own in streams.items()] if files_per_batch else [streams]
+    for together in turns:
+        for side in set().union(*drain_together(together, handle_and_name)):
+            progress[side].runs.append({"started": started})
 
 
 def reduce_batches(
@@ -116,8 +111,14 @@ def join_changed_keys(
         narrow = table.matching if side is confining or side.totals else table.thinned
         inputs[side.name] = narrow(table.read_by_name(scope), scope)
 
-    fresh = spec.build(inputs)
+    fresh = spec.build(inputs, known_hot_keys(sources[spec.grain.name].table))
     if keep_deleted:
         keys = fresh.selectExpr(*map(quote, places.columns)).distinct()
         obsolete = dataclasses.replace(obsolete, keys=keys)
     return obsolete, fresh
+
+
+def known_hot_keys(table: KeyedTable) -> Sequence[int] | None:
+    """The join keys that a table's layout found hot, unless it knows them only by their hashes."""
+    is_integer = isinstance(table.schema[table.layout.column].dataType, IntegralType)
+    return table.layout.hot if is_integer else None

@@ -1,6 +1,6 @@
-"""The three jobs to schedule. They share nothing but the storage root."""
+"""The three jobs to schedule, which share nothing but the storage root, and reads by name."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import JoinView
 from freshjoin.sources.folder import Folder
+from freshjoin.sources.table import KeyedTable
 
 
 def bootstrap(
@@ -18,14 +19,16 @@ def bootstrap(
     loads: Mapping[str, DataFrame],
     join_col: str = "id",
     upstreams: Mapping[str, str | Folder] | None = None,
+    labels: Collection[str] = (),
 ) -> JoinView:
     """Full load: store and cluster the named extracts, store their inner join, start capture.
 
     ``upstreams`` gives the location of the exported feed of each side that is written elsewhere.
+    ``labels`` names the integer columns that raw deliveries may give only as plain digits.
     """
     feeds = {side: Folder(spark, path) for side, path in (upstreams or {}).items()}
     spec = JoinSpec.inner(list(loads), join_col)
-    return JoinView.create(Folder(spark, root), namespace, spec, loads, feeds)
+    return JoinView.create(Folder(spark, root), namespace, spec, loads, feeds, labels=labels)
 
 
 def increment(
@@ -61,6 +64,13 @@ def refresh(
     return view
 
 
+def read_key_range(
+    spark: SparkSession, name: str, key: str, low: object = None, high: object = None
+) -> DataFrame:
+    """The rows of a named source or view with ``low <= key < high``, from only their own files."""
+    return KeyedTable.named(spark, name).read_between(key, low, high)
+
+
 def _check_join_col(given: str | None, stored: str) -> None:
     if given not in (None, stored):
         raise InvalidJoinError(f"the tables are joined on {stored!r}, not on {given!r}")

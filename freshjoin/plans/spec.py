@@ -13,6 +13,7 @@ from freshjoin.errors import InvalidJoinError
 from freshjoin.functions.sql_text import quote
 from freshjoin.operators.joins import joined_columns
 from freshjoin.operators.skew import hot_keys, join_many_to_one
+from freshjoin.sources.ranges import RANGE
 from freshjoin.sources.subtotals import Summary
 
 VIEW_NAME = "joined"
@@ -126,20 +127,35 @@ class JoinSpec:
         if missing := {self.join_col, self.view_key}.difference(columns):
             raise InvalidJoinError(f"the view's columns must include {sorted(missing)}")
 
-    def build(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
-        """The view's rows for the given rows of each source."""
-        many = self.grain.multiplies
-        return self._join(inputs, hot_keys(inputs[self.grain.name], self.join_col) if many else ())
+    def build(self, inputs: Mapping[str, DataFrame], hot: Sequence | None = None) -> DataFrame:
+        """The view's rows for the given rows of each source. Unknown ``hot`` keys are sampled."""
+        if hot is None and self.grain.multiplies:
+            hot = hot_keys(inputs[self.grain.name], self.join_col)
+        return self._join(inputs, hot or ())
 
-    def _join(self, inputs: Mapping[str, DataFrame], hot: Sequence[int]) -> DataFrame:
-        key = self.join_col
+    def build_by_range(self, inputs: Mapping[str, DataFrame], range_of: str) -> DataFrame:
+        """The rows of a view with one row per join key, with each range's rows in one task.
+
+        The sides are shuffled by ``range_of``, SQL on the join column, so that the result can be
+        written as it is. Spark keeps that partitioning if it need not use all keys of a join.
+        """
+        return self._join(inputs, (), range_of)
+
+    def _join(
+        self, inputs: Mapping[str, DataFrame], hot: Sequence, range_of: str | None = None
+    ) -> DataFrame:
+        key, on = self.join_col, [self.join_col]
         prepared = {side.name: side.prepare(inputs[side.name], key) for side in self.sides}
         names = dict.fromkeys([self.view_key, *joined_columns(list(prepared.values()), key)])
+        if range_of:
+            on = [RANGE, key]
+            for name, rows in prepared.items():
+                prepared[name] = rows.selectExpr("*", f"{range_of} AS {RANGE}").repartition(RANGE)
 
         first, *others = (side for side in self.sides if not side.multiplies)
         joined = prepared[first.name]
         for side in others:
-            joined = joined.join(prepared[side.name], key, "left" if side.optional else "inner")
+            joined = joined.join(prepared[side.name], on, "left" if side.optional else "inner")
         if self.grain.multiplies:
             joined = join_many_to_one(prepared[self.grain.name], joined, key, hot)
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError, OutOfDateError
@@ -15,17 +17,22 @@ from freshjoin.operators.audits import find_drift
 from freshjoin.operators.changes import drop_preimages, latest_changes
 from freshjoin.operators.ordering import key_tail
 from freshjoin.plans.incremental import (
+    Batches,
     ChangeSets,
     consume_feeds,
     join_changed_keys,
+    known_hot_keys,
     reduce_batches,
 )
+from freshjoin.plans.join_feed import ViewCapture
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import VIEW_NAME, JoinSpec
+from freshjoin.session import session_setting
 from freshjoin.sources import catalog
-from freshjoin.sources.feed import check_feed
+from freshjoin.sources.feed import PublishedFeed, check_feed
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.layout import Arrangement, Extract, check_extract
+from freshjoin.sources.ranges import no_rows
 from freshjoin.sources.scratch import snapshot
 from freshjoin.sources.subtotals import Subtotals
 from freshjoin.sources.table import KeyedTable, Merge, Scope
@@ -33,6 +40,8 @@ from freshjoin.streaming.drain import preview
 from freshjoin.streaming.progress import Progress
 from freshjoin.streaming.replica import ChangeSet, Replica
 
+ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 class JoinView:
     """The sources and the stored join under one storage root. Its jobs run one at a time."""
@@ -54,6 +63,7 @@ class JoinView:
         upstreams: Mapping[str, Folder] | None = None,
         ranges: int | None = None,
         presorted: bool = False,
+        labels: Collection[str] = (),
     ) -> JoinView:
         """Run the full load; a repeat leaves no old rows, changes or progress in use.
 
@@ -62,8 +72,10 @@ class JoinView:
         capture is switched on last, so that the feeds start empty. A side with an entry in
         ``upstreams`` becomes a copy that follows the feed exported there. ``presorted`` spares
         extracts the shuffle if their partitions hold separate runs of the join column already.
+        ``labels`` names the integer columns that raw deliveries may give only as plain digits.
         """
         spark = root.spark
+        root.require_atomic_renames()
         upstreams = {spec.side(side).name: feed for side, feed in (upstreams or {}).items()}
         spec.check(loads)
         check = partial(check_extract, cluster_on=spec.join_col, ranges=ranges)
@@ -74,8 +86,9 @@ class JoinView:
             extracts = [dataclasses.replace(e, arrangement=Arrangement.KEEP) for e in extracts]
 
         catalog.create_namespace(namespace, root)
+        load = partial(Source.load, labels=labels)
         stores = [
-            partial(Source.load, root / name, extract, f"{namespace}.{name}", upstreams.get(name))
+            partial(load, root / name, extract, f"{namespace}.{name}", upstreams.get(name))
             for name, extract in zip(spec.names, extracts)
         ]
         sources = dict(zip(spec.names, run_together(spark, stores)))
@@ -84,18 +97,20 @@ class JoinView:
         home, name = root / VIEW_NAME, f"{namespace}.{VIEW_NAME}"
         store_join = partial(KeyedTable.load, home, _full_join(spec, sources), name, properties)
         start_copies = [partial(Replica, s.table) for s in sources.values() if s.is_copy]
-        view = cls(root, run_together(spark, [store_join, *start_copies])[0], sources)
+        with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"):
+            view = cls(root, run_together(spark, [store_join, *start_copies])[0], sources)
         view._update_summary()
         run_together(spark, [s.enable_capture for s in sources.values() if not s.is_copy])
         return view
 
     @classmethod
     def open(cls, root: Folder) -> JoinView:
-        """Reopen tables, settings and progress from storage, and register the names again."""
+        """Reopen tables, settings and progress from storage, and register missing names."""
         table = KeyedTable(root / VIEW_NAME)
         sources = {name: Source.open(root / name) for name in table.properties["built_from"]}
-        table.register()
-        run_together(root.spark, [source.table.register for source in sources.values()])
+        tables = [table, *(source.table for source in sources.values())]
+        catalog.create_namespace(table.name.rpartition(".")[0], root)
+        run_together(root.spark, [partial(each.register, rescan=False) for each in tables])
         return cls(root, table, sources)
 
     def source(self, side: str) -> Source:
@@ -108,7 +123,9 @@ class JoinView:
 
     def recompute(self) -> DataFrame:
         """What the view should be: the whole join of the stored sources as they are now."""
-        return _full_join(self.spec, self.sources).rows
+        inputs = {name: source.table.read() for name, source in self.sources.items()}
+        rows = self.spec.build(inputs, known_hot_keys(self.sources[self.spec.grain.name].table))
+        return rows.selectExpr(*map(quote, self.table.schema.names))
 
     def summary(self) -> DataFrame:
         """The stored totals that the view's ``JoinSpec.summary`` asks for."""
@@ -116,6 +133,35 @@ class JoinView:
             raise ConfigurationError(f"the view in {self.root} keeps no summary")
         return Subtotals(self.table, self.spec.summary).read()
 
+    @property
+    def captures_changes(self) -> bool:
+        """Whether refreshes publish how they change the view."""
+        return self.table.properties.get("capture", False)
+
+    @property
+    def feed(self) -> PublishedFeed:
+        """The view's own changes since ``enable_capture``. Another view can follow its location."""
+        return ViewCapture(self.table).feed
+
+    def enable_capture(self) -> None:
+        """Publish what each later refresh, repair or rebuild changes as one version of ``feed``."""
+        if not self.captures_changes:
+            self.feed.location.create()
+            self.table.set_properties(capture=True)
+
+    def add_columns(self, side: str, columns: StructType) -> None:
+        """Let a side and the view carry further columns from now on, without rewriting a row.
+
+        Rows stored so far show null in them, and refreshes go on from their progress. Until this
+        is called, a refresh does not read columns that only the feed has.
+        """
+        inputs = {name: no_rows(self.spark, s.table.schema) for name, s in self.sources.items()}
+        added = {field.name: F.lit(None).cast(field.dataType) for field in columns}
+        inputs[side] = inputs[self.spec.side(side).name].withColumns(added)
+        # The view comes first: after a stop in between, a refresh then fails and loses no value.
+        self.table.add_columns(self.spec.build(inputs, hot=()).schema)
+        self.source(side).table.add_columns(columns)
+
     def refresh(
         self,
         side: str | Sequence[str],
@@ -127,6 +173,7 @@ class JoinView:
     ) -> list[Merge]:
         """Stream the unprocessed changes of one or more sides into the view, and stop.
 
+        ``starting_version`` counts only in a side's first run; later the progress decides.
         With ``keep_deleted`` the view only ever gains and updates rows: a delete is merged like
         any other row image, and a change without a partner leaves the old row. ``on_merged`` is
         called after each write to the view, before its progress is recorded.
@@ -153,19 +200,19 @@ class JoinView:
         """Refresh from all sides at once, which rewrites the view once and not once per side."""
         return self.refresh(self.spec.names, on_merged=on_merged)
 
-    def apply(self, side: str, changes: DataFrame) -> Merge:
-        """Merge some rows of a side's feed, as a refresh merges one micro-batch.
+    def apply(self, batches: Batches) -> Merge:
+        """Merge some feed rows of one or more sides, as a refresh merges its micro-batches.
 
         A copy whose rows can move between join keys is refused: after a stop it needs the very
         same batch again, which only a stream's checkpoint guarantees.
         """
-        source = self.source(side)
-        if source.is_copy and source.table.rows_can_move:
-            raise ConfigurationError(f"refresh {side!r} with files_per_batch to bound its batches")
-        self._prepare([side])
+        for side in batches:
+            if self.source(side).is_copy and self.source(side).table.rows_can_move:
+                raise ConfigurationError(f"refresh {side!r} with files_per_batch to bound batches")
+        self._prepare(list(batches))
         merges: list[Merge] = []
         reduce_batches(
-            self.spec, self.sources, lambda sets: merges.append(self._merge(sets)), {side: changes}
+            self.spec, self.sources, lambda sets: merges.append(self._merge(sets)), batches
         )
         return merges[0]
 
@@ -207,6 +254,7 @@ class JoinView:
         the view's key and a ``problem``: ``missing``, ``stale`` or ``extra``.
         """
         self._reopen_sources()
+        self._update_summary(*ViewCapture(self.table).recover().ranges)
         drift = snapshot(find_drift(self.read(), self.recompute(), self.spec.view_key))
         before, after = (
             drift.where(f"{state} IS NOT NULL").selectExpr(f"{state}.*")
@@ -223,8 +271,13 @@ class JoinView:
         # Until the new rows are in place, a refresh must not build on the old ones.
         self.table.set_properties(built_from=dict.fromkeys(self.sources))
         self._consume(self.spec.names, follower=lambda _: None)
+        if self.captures_changes:
+            # Followers need the differences, so those are worked out and merged instead.
+            self.repair()
+            return
         rebuilt = _full_join(self.spec, self.sources)
-        self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
+        with session_setting(self.spark, ALL_JOIN_KEYS_SETTING, "false"):
+            self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
         self._update_summary()
 
     def _consume(
@@ -239,8 +292,9 @@ class JoinView:
         return self._replace(scope, fresh)
 
     def _replace(self, scope: Scope, rows: DataFrame) -> Merge:
-        merge = self.table.replace(scope, rows)
-        self._update_summary(*merge.ranges)
+        target = ViewCapture(self.table) if self.captures_changes else self.table
+        merge = target.replace(scope, rows)
+        self._update_summary(*scope.ranges)
         return merge
 
     def _update_summary(self, *ranges: int) -> None:
@@ -270,8 +324,11 @@ def _load_ids(sources: Mapping[str, Source]) -> dict[str, str]:
 
 def _full_join(spec: JoinSpec, sources: Mapping[str, Source]) -> Extract:
     """The join of the stored sources, read by location, in the layout of its finest side."""
-    rows = spec.build({name: source.table.read() for name, source in sources.items()})
-    layout = sources[spec.grain.name].table.layout
-    if not spec.grain.multiplies:
-        layout = dataclasses.replace(layout, hot=())
-    return Extract(rows, [spec.view_key], layout, arrangement=Arrangement.GATHER)
+    inputs = {name: source.table.read() for name, source in sources.items()}
+    finest = sources[spec.grain.name].table
+    if spec.grain.multiplies:
+        rows = spec.build(inputs, known_hot_keys(finest))
+        return Extract(rows, [spec.view_key], finest.layout, arrangement=Arrangement.GATHER)
+    layout = finest.layout.without_bands()
+    rows = spec.build_by_range(inputs, layout.range_of([spec.join_col]))
+    return Extract(rows, [spec.view_key], layout, arrangement=Arrangement.KEEP)

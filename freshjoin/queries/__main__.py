@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,10 @@ from freshjoin import Folder, build_session, queries
 from freshjoin.sources.catalog import write_new
 
 
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, data_dir)`` in this package, by name."""
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__))
-    modules = (importlib.import_module(f"{queries.__name__}.{name}") for name in names)
+def find_jobs(package: ModuleType = queries) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of ``(spark, data_dir)`` in a package, by name."""
+    names = (module.name for module in pkgutil.iter_modules(package.__path__))
+    modules = (importlib.import_module(f"{package.__name__}.{name}") for name in names)
     return {
         name: job
         for module in modules
@@ -24,11 +25,11 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, package: ModuleType = queries) -> None:
     """Run the job that the arguments name; ``--help`` lists all of them."""
-    parser = argparse.ArgumentParser(prog="python -m freshjoin.queries")
+    parser = argparse.ArgumentParser(prog=f"python -m {package.__name__}")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(package).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshjoin.operators.changes import current_rows
 from freshjoin.operators.history import Tracked
 from freshjoin.operators.joins import join_sides
+from freshjoin.plans.chain import Chain
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import JoinView
@@ -24,6 +25,8 @@ from freshjoin.sources.table import KeyedTable
 KEY = "id"
 ROW_KEY = "row_id"
 PAIR = ("table1", "table2")
+# Side tags and batch numbers, which raw deliveries send as text.
+LABELS = ("table1", "batch1", "table2", "batch2")
 CUTOFF = datetime(2025, 3, 15, tzinfo=UTC)
 
 
@@ -78,15 +81,16 @@ class Dataset:
         return f"{self.namespace}.{table}"
 
     def store_table(
-        self, side: str, rows: DataFrame, key: str = KEY, named: bool = False
+        self, side: str, rows: DataFrame, key: str = KEY, named: bool = False, **properties: object
     ) -> KeyedTable:
         """Store rows as a keyed table without a feed."""
         name = self.table_name(side) if named else None
-        return KeyedTable.load(self.root / side, check_extract(rows, key), name)
+        properties = {"labels": LABELS, **properties}
+        return KeyedTable.load(self.root / side, check_extract(rows, key), name, properties)
 
     def store_source(self, side: str, rows: DataFrame, capture: bool = True) -> Source:
         """Store rows as a source, by default with change capture on."""
-        source = Source.load(self.root / side, check_extract(rows, KEY))
+        source = Source.load(self.root / side, check_extract(rows, KEY), labels=LABELS)
         if capture:
             source.enable_capture()
         return source
@@ -95,7 +99,13 @@ class Dataset:
         """Store a view from the loads. The ``followed`` sides, or all, track their feeds."""
         sides = spec.names if followed is None else followed
         feeds = {side: self.location(f"{side}_feed") for side in sides}
-        return JoinView.create(self.root, self.namespace, spec, self.loads(spec.names), feeds)
+        loads = self.loads(spec.names)
+        return JoinView.create(self.root, self.namespace, spec, loads, feeds, labels=LABELS)
+
+    def start_chain(self) -> Chain:
+        """Store the join of sides 1 and 2, to be kept current from their raw deliveries."""
+        loads, deliveries = self.loads(PAIR), self.deliveries(PAIR)
+        return Chain.start(self.root, self.namespace, loads, deliveries, KEY, LABELS)
 
 
 def current_join(tables: Sequence[Tracked]) -> DataFrame:

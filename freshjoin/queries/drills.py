@@ -7,7 +7,7 @@ from freshjoin.operators.deliveries import delivery_numbers
 from freshjoin.plans import jobs
 from freshjoin.plans.chain import Chain
 from freshjoin.queries import plain_sql as sql
-from freshjoin.queries.dataset import KEY, PAIR, Dataset
+from freshjoin.queries.dataset import KEY, Dataset
 from freshjoin.sources.scratch import snapshot
 
 STOPPED_DELIVERY = 3
@@ -40,7 +40,7 @@ SELECT 'finished', * FROM {sql.upserted(1)} JOIN {sql.upserted(2)} USING (id)
 def maintain_view_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view when the chain stops between an upsert and its refresh, and after it resumes."""
     data = Dataset(spark, data_dir)
-    chain = Chain.start(data.root, data.namespace, data.loads(PAIR), data.deliveries(PAIR), KEY)
+    chain = data.start_chain()
     stopped = snapshot(chain.run(until_refresh=(STOPPED_DELIVERY, "table2")).view.read())
     finished = Chain.open(data.root).run().view.read()
     return stopped.selectExpr("'stopped' AS stage", "*").union(

@@ -1,6 +1,8 @@
 """Storing, naming, inspecting and clustering tables."""
 
 from contextlib import suppress
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +10,8 @@ from freshjoin.errors import AlreadyExistsError
 from freshjoin.operators.deliveries import delivery_numbers, final_rows
 from freshjoin.operators.joins import join_sides
 from freshjoin.operators.ordering import key_tail, sort_with_positions
-from freshjoin.plans import maintenance
+from freshjoin.plans import jobs, maintenance
+from freshjoin.plans.spec import JoinSpec
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import KEY, PAIR, ROW_KEY, Dataset, current_join, newest_keys_start
 from freshjoin.sources import catalog
@@ -71,7 +74,7 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = data.store_table("table1", load, named=True)
     table.register()
     table.read_by_name().count()
-    table.upsert(final_rows(raw, table.schema, KEY))
+    table.upsert(final_rows(raw, table.schema, KEY, table.labels))
     by_name, by_path = (
         rows.selectExpr(
             f"'{access}' AS access",
@@ -93,10 +96,52 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     load, raw = data.read_all("table1_load", "table1_batches")
     table = data.store_table("table1", load, named=True)
-    table.upsert(final_rows(raw, table.schema, KEY))
+    table.upsert(final_rows(raw, table.schema, KEY, table.labels))
     return table.query_tail(newest_keys_start(load))
 
 
+# Where the reads of ``read_key_ranges`` are cut, in ten-thousandths of the loaded keys.
+READ_BORDERS = [*range(1000, 10_000, 1000), 9998]
+
+KEY_RANGE_TOTALS_SQL = f"""
+WITH cuts AS (
+    SELECT [share * size // 10000 FOR share IN {READ_BORDERS}] AS borders
+    FROM (SELECT CAST(greatest(max(id), -1) AS HUGEINT) + 1 AS size FROM table1_load)),
+placed AS (
+    SELECT id, batch1, len([border FOR border IN borders IF border <= id]) AS range_no
+    FROM {sql.current(1)} JOIN table2_load USING (id), cuts)
+SELECT CAST(range_no AS INT) AS range_no, count(id) AS n_rows, min(id) AS min_id,
+       max(id) AS max_id, CAST(coalesce(sum(batch1), 0) AS BIGINT) AS batch_sum, 7 AS n_columns
+FROM range(11) AS numbers (range_no) LEFT JOIN placed USING (range_no)
+GROUP BY range_no
+"""
+
+
+def read_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the refreshed view by name in eleven key ranges, counting the rows and files of each."""
+    data = Dataset(spark, data_dir)
+    view = data.store_view(JoinSpec.inner(PAIR, KEY), followed=["table1"])
+    view.refresh("table1")
+    size = data.read("table1_load").selectExpr(f"greatest(max({KEY}), -1)").first()[0] + 1
+    borders = [None, *(share * size // 10_000 for share in READ_BORDERS), None]
+    files_total, reports = len(view.read().inputFiles()), []
+    for number, (low, high) in enumerate(pairwise(borders)):
+        rows = jobs.read_key_range(spark, view.table.name, KEY, low, high)
+        reports.append(
+            rows.selectExpr(
+                f"{number} AS range_no",
+                "count(*) AS n_rows",
+                "min(id) AS min_id",
+                "max(id) AS max_id",
+                "zeroifnull(sum(batch1)) AS batch_sum",
+                f"{len(rows.columns)} AS n_columns",
+                f"{len(rows.inputFiles())}L AS files_read",
+                f"{files_total}L AS files_total",
+            )
+        )
+    return reduce(DataFrame.union, reports)
+
+
 JOIN_FULL_SQL = f"SELECT * FROM {sql.current(1)} JOIN {sql.current(2)} USING (id)"
 
 

@@ -160,7 +160,7 @@ def view_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily changes of the join of sides 1 and 2 as a feed of its own."""
     data = Dataset(spark, data_dir)
     feed = publish_daily_changes(data.tracked(*PAIR), KEY, data.root / "joined_feed")
-    return feed.read().drop(VERSION, TIMESTAMP)
+    return feed.read().selectExpr(f"* EXCEPT ({VERSION}, {TIMESTAMP}, change_day)", "change_day")
 
 
 def _without(table: Tracked, *columns: str) -> Tracked:

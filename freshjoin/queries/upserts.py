@@ -18,7 +18,7 @@ from freshjoin.operators.deliveries import (
 from freshjoin.plans import jobs
 from freshjoin.plans.strict import offer_deliveries
 from freshjoin.queries import plain_sql as sql
-from freshjoin.queries.dataset import KEY, Dataset
+from freshjoin.queries.dataset import KEY, LABELS, Dataset
 from freshjoin.sources.quarantine import Quarantine
 
 FIRST_CAPTURED_DELIVERY = 3
@@ -30,7 +30,7 @@ UPSERT_SQL = f"SELECT * FROM {sql.upserted(2)}"
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side 2's load with all of its deliveries merged in as one batch."""
     load, raw = Dataset(spark, data_dir).read_all("table2_load", "table2_batches")
-    return merge.upsert(load, final_rows(raw, load.schema, KEY), KEY)
+    return merge.upsert(load, final_rows(raw, load.schema, KEY, LABELS), KEY)
 
 
 UPSERT_CAST_SQL = f"""
@@ -44,7 +44,7 @@ FROM {sql.upserted(1)}
 def upsert_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge side 1's raw rows, whose labels are text, and show what happened to each row."""
     load, raw = Dataset(spark, data_dir).read_all("table1_load", "table1_batches")
-    return merge.upsert_with_actions(load, final_rows(raw, load.schema, KEY), KEY)
+    return merge.upsert_with_actions(load, final_rows(raw, load.schema, KEY, LABELS), KEY)
 
 
 UPSERT_NEWER_ONLY_SQL = f"""
@@ -60,7 +60,7 @@ def upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     load, raw = data.read_all("table1_load", "table1_batches")
     table = data.store_table("table1", load)
-    labelled = valid_rows(raw, table.schema, KEY).where("batch1 IS NOT NULL")
+    labelled = valid_rows(raw, table.schema, KEY, LABELS).where("batch1 IS NOT NULL")
 
     def newer(stored: DataFrame, rows: DataFrame) -> DataFrame:
         newest = latest_per_key(rows, KEY, ["batch1", SEQUENCE])
@@ -70,6 +70,18 @@ def upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+MERGE_ON_OBJECT_STORE_SQL = f"SELECT * FROM {sql.upserted(1)}"
+
+
+def merge_on_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge side 1's deliveries by way of a copy, as on storage that cannot rename folders."""
+    data = Dataset(spark, data_dir)
+    load, raw = data.read_all("table1_load", "table1_batches")
+    table = data.store_table("table1", load, merge_via_copy=True)
+    table.upsert(final_rows(raw, table.schema, KEY, LABELS))
+    return table.read()
+
+
 APPLY_INCREMENT_SQL = UPSERT_SQL
 
 
@@ -128,7 +140,7 @@ def quarantine_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for side, raw in enumerate(data.read_all("table1_batches", "table2_batches"), start=1):
         labelled = raw.withColumnsRenamed({f"table{side}": "table", f"batch{side}": "batch"})
         per_side.append(
-            rejected_rows(labelled, CHECKED_COLUMNS, KEY).selectExpr(
+            rejected_rows(labelled, CHECKED_COLUMNS, KEY, ["table", "batch"]).selectExpr(
                 f"{side} AS side",
                 SEQUENCE,
                 DELIVERY,

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshjoin.plans import chain, costs, jobs
+from freshjoin.plans import costs, daily, jobs
 from freshjoin.plans.backlog import catch_up
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.queries import plain_sql as sql
-from freshjoin.queries.dataset import KEY, PAIR, Dataset, newest_keys_start
+from freshjoin.queries.dataset import KEY, LABELS, PAIR, Dataset, newest_keys_start
 from freshjoin.sources.history import FIRST_CHANGE_VERSION
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.scratch import snapshot
@@ -75,9 +75,7 @@ MAINTAIN_VIEW_SQL = f"SELECT * FROM {sql.upserted(1)} JOIN {sql.upserted(2)} USI
 
 def maintain_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored join after the full load and an upsert and refresh per delivery and side."""
-    data = Dataset(spark, data_dir)
-    done = chain.maintain(data.root, data.namespace, data.loads(PAIR), data.deliveries(PAIR), KEY)
-    return done.view.read()
+    return Dataset(spark, data_dir).start_chain().run().view.read()
 
 
 MAINTAIN_VIEW_RUN_LOG_SQL = f"""
@@ -112,9 +110,7 @@ GROUP BY s.delivery, s.side, s.step
 
 def maintain_view_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each upsert and refresh of the whole chain did to its source and to the view."""
-    data = Dataset(spark, data_dir)
-    done = chain.maintain(data.root, data.namespace, data.loads(PAIR), data.deliveries(PAIR), KEY)
-    return done.log()
+    return Dataset(spark, data_dir).start_chain().run().log()
 
 
 REBUILD_VIEW_SQL = f"""
@@ -130,7 +126,7 @@ def rebuild_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for extract in (right, snapshot(reload.distinct())):
         loads = {"table1": left, "table2": extract}
-        view = jobs.bootstrap(spark, data.root, data.namespace, loads, KEY)
+        view = jobs.bootstrap(spark, data.root, data.namespace, loads, KEY, labels=LABELS)
         view.source("table1").apply_deliveries(raw)
         view.refresh("table1")
     return view.read()
@@ -207,6 +203,11 @@ def catch_up_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(view, "table1", share=0.25)
 
 
+def refresh_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the view with each day of both feeds in turn, and report what each day rewrote."""
+    return daily.refresh_days(Dataset(spark, data_dir).store_view(PAIR_JOIN))
+
+
 def refresh_or_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the view up to date with both feeds the cheaper way, and report time and bytes."""
     return costs.refresh_or_rebuild(Dataset(spark, data_dir).store_view(PAIR_JOIN))

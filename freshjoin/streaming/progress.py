@@ -1,26 +1,32 @@
 """How far a view has got with the feed of one side."""
 
+from freshjoin.errors import OutOfDateError
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.journal import Entry, Journal
+from freshjoin.sources.journal import Journal
 
 
 class Progress:
-    """Spark's streaming checkpoint, and a log of finished runs that batch jobs share with it."""
+    """Spark's streaming checkpoint, which alone says what is pending, and logs of finished work."""
 
     def __init__(self, folder: Folder):
         self.checkpoint = folder / "stream"
         self.runs = Journal(folder / "runs")
-
-    @property
-    def last_version(self) -> int | None:
-        """The version up to which the feed is known to be merged, late rows aside."""
-        return (self.runs.last() or {}).get("last_version")
+        self.rounds = Journal(folder / "rounds")
+        self.days = Journal(folder / "days")
+        self._start = Journal(folder / "start")
 
     @property
     def last_started(self) -> float | None:
-        """When the last run that read the whole feed began, in seconds since 1970."""
-        return next((run["started"] for run in self.runs.newest_first() if "started" in run), None)
+        """When the last run that drained the feed began, in seconds since 1970."""
+        return (self.runs.last() or {}).get("started")
+
+    def starting_version(self, asked: int | None) -> int | None:
+        """The version that the side is read from, which its first run fixes for good.
 
-    def record(self, **facts: object) -> Entry:
-        """Log a finished run. Without a ``last_version`` of its own it keeps the one before."""
-        return self.runs.append({"last_version": self.last_version, **facts})
+        Asking for a later one skips nothing, since the checkpoint would count the skipped rows
+        as merged. Asking for an earlier one is refused, since those rows have been passed over.
+        """
+        version = (self._start.last() or self._start.append({"version": asked}))["version"]
+        if None not in (asked, version) and asked < version:
+            raise OutOfDateError(f"the feed is read from version {version} on; repair the view")
+        return version

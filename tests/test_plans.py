@@ -2,8 +2,13 @@
 
 import pytest
 
+from freshjoin.operators import history
+from freshjoin.operators.audits import check_chain
+from freshjoin.plans.spec import JoinSpec
+from freshjoin.plans.view import ALL_JOIN_KEYS_SETTING
 from freshjoin.queries import audits, feeds, monitoring, tables, time_travel
-from tests.helpers import plan_of
+from freshjoin.session import session_setting
+from tests.helpers import FEED, assert_matches_sql, change, frame, plan_of, rows_shuffled
 
 UNSCALABLE_STEPS = ("Python", "Cartesian", "NestedLoop", "SinglePartition")
 
@@ -29,6 +34,32 @@ def test_jobs_shuffle_no_more_than_they_must(spark, sample_dir, without_broadcas
     assert not any(step in plan for step in UNSCALABLE_STEPS)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda table: history.net_changes(table, "id", 0),
+        lambda table: history.table_as_of(table, "id", 9),
+        lambda table: history.row_history(table, "id"),
+        lambda table: history.daily_join_changes([table], "id"),
+        lambda table: history.join_changes_as_of(table.feed.drop("n"), table, "id"),
+        lambda table: check_chain(table, "id"),
+    ],
+    ids=["net changes", "as of", "row history", "daily changes", "changes as of", "chain check"],
+)
+def test_shuffled_rows_follow_the_feed_and_not_the_load(spark, job):
+    load = spark.range(10_000).selectExpr("id", "0 AS n")
+    changes = [change((key, 1), "insert", 2) for key in range(5)]
+    feed = frame(spark, f"id bigint, n int, {FEED}", changes)
+    assert 0 < rows_shuffled(job(history.Tracked(load, feed))) < 50
+
+
+def test_a_join_by_range_shuffles_each_side_once(spark, without_broadcasts):
+    sides = {name: spark.range(100).selectExpr("id", f"id AS {name}") for name in "ab"}
+    with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"):
+        plan = plan_of(JoinSpec.inner("ab").build_by_range(sides, "id DIV 10"))
+    assert plan.count("Exchange ") == plan.count("hashpartitioning(_range") == 2
+
+
 def test_the_key_bound_reaches_every_scan(spark, sample_dir, capsys):
     tables.filter_key_tail(spark, sample_dir).explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
@@ -48,3 +79,11 @@ def test_sorted_results_come_in_key_order(spark, awkward_dir):
     for job in (tables.sort_by_key, tables.sql_query):
         ids = [row.id for row in job(spark, awkward_dir).collect()]
         assert ids == sorted(ids) != []
+
+
+def test_reads_by_key_range_open_few_files_twice(spark, data_dir):
+    reads = tables.read_key_ranges(spark, data_dir)
+    totals = reads.drop("files_read", "files_total")
+    assert_matches_sql(totals, data_dir, tables.KEY_RANGE_TOTALS_SQL)
+    opened, stored = reads.selectExpr("sum(files_read)", "max(files_total)").first()
+    assert stored <= opened <= 2 * (stored + 10)

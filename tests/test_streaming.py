@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from freshjoin.operators.changes import current_rows
+from freshjoin.operators.history import Tracked
 from freshjoin.operators.joins import join_sides
 from freshjoin.plans.join_feed import publish_daily_changes
 from freshjoin.queries.dataset import Dataset
@@ -16,10 +17,22 @@ from freshjoin.streaming.drain import drain, drain_together
 from freshjoin.streaming.monitors import ChangeRate, PartnerWait, log_arrivals
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows, upsert_deliveries
-from tests.helpers import FEED, START, Stop, assert_rows, change, frame, land, rows_of, stop
+from tests.helpers import (
+    FEED,
+    START,
+    Stop,
+    assert_rows,
+    change,
+    files_in,
+    frame,
+    land,
+    rows_of,
+    stop,
+)
 
 ROW = "id bigint, n int"
 ROW_FEED = f"{ROW}, {FEED}"
+ARRIVES_FIRST = "_commit_version % 2 = 0 AND _commit_timestamp < '2025-03-15'"
 
 
 @pytest.fixture
@@ -83,8 +96,9 @@ def test_raw_rows_may_land_in_any_order_and_twice(table, inbox):
     newer, older = [(1, 3, 1, "3"), (2, 3, 2, "x")], [(9, 2, 1, "2"), (8, 2, 2, "2")]
     for lot in (newer, older + newer):
         land(inbox, raw, lot)
-        upsert_deliveries(table, stream_of(inbox))
+        quarantine = upsert_deliveries(table, stream_of(inbox))
     assert_rows(table.read(), [(1, 3), (2, 2)])
+    assert_rows(quarantine.read(), [(2, 3, 2, "x", "bad_n", batch) for batch in (0, 1)])
 
 
 def test_latest_rows_by_two_columns_set_keyless_rows_aside(root, inbox):
@@ -140,6 +154,11 @@ def test_a_copy_of_the_join_can_follow_the_joins_own_feed(spark, root, sample_di
     tables = Dataset(spark, sample_dir).tracked("table1", "table2")
     loaded = join_sides([table.load for table in tables], "id")
     copy = KeyedTable.load(root / "copy", check_extract(loaded, "id"))
-    Replica(copy).follow(publish_daily_changes(tables, "id", root / "feed"))
+    on_time = [Tracked(load, feed.where(ARRIVES_FIRST)) for load, feed in tables]
+    published = []
+    for arrived in (on_time, tables, tables):
+        Replica(copy).follow(publish_daily_changes(arrived, "id", root / "feed"))
+        published.append(files_in(root / "feed"))
+    assert published[0] < published[1] == published[2]
     current = join_sides([current_rows(*table, "id") for table in tables], "id")
     assert rows_of(copy.read()) == rows_of(current)

@@ -1,6 +1,9 @@
 """Refreshing a stored inner join: each step, what it rewrites, and what happens after a stop."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql.types import StructType
 
 from freshjoin import Chain, JoinView, Source, bootstrap, refresh
 from freshjoin.errors import (
@@ -12,9 +15,11 @@ from freshjoin.errors import (
 )
 from freshjoin.plans.backlog import catch_up
 from freshjoin.plans.costs import estimate_costs, refresh_or_rebuild
+from freshjoin.plans.daily import refresh_days
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.synthetic import KeySpace
+from freshjoin.sources.table import KeyedTable
 from tests.helpers import FEED, Stop, assert_rows, change, files_in, frame, land, rows_of, stop
 
 LEFT, RIGHT = "key bigint, a int", "key bigint, b int"
@@ -92,6 +97,21 @@ def test_versions_before_the_starting_one_are_skipped(spark, view):
     assert_rows(view.read(), [(1, 0, 0), (2, 2, 0)])
 
 
+def test_a_later_starting_version_skips_nothing_once_there_is_progress(spark, view):
+    view.refresh("left", starting_version=2)
+    view.source("left").upsert(frame(spark, LEFT, [(1, 1)]))
+    view.source("left").upsert(frame(spark, LEFT, [(2, 2)]))
+    view.refresh("left", starting_version=3)
+    assert_rows(view.read(), [(1, 1, 0), (2, 2, 0)])
+    with pytest.raises(OutOfDateError):
+        view.refresh("left", starting_version=1)
+
+
+def test_a_root_without_atomic_renames_is_refused(spark, loads):
+    with pytest.raises(ConfigurationError, match="atomically"):
+        bootstrap(spark, "s3a://made-up-bucket/view", "unused", loads, "key")
+
+
 def test_unknown_sides_and_join_columns_are_refused(spark, view):
     with pytest.raises(InvalidJoinError, match="unknown side"):
         refresh(spark, view.root, "middle")
@@ -189,7 +209,7 @@ def test_a_second_full_load_leaves_no_old_rows_changes_or_progress(spark, namesp
     assert_rows(again.source("left").feed.read(), [])
     again.source("left").upsert(frame(spark, LEFT, [(1, 1)]))
     again.refresh("left")
-    assert_rows(spark.table(f"{namespace}.joined").drop("_range"), [(1, 1, 0), (2, 0, 0)])
+    assert_rows(spark.table(f"{namespace}.joined"), [(1, 1, 0), (2, 0, 0)])
 
 
 def test_a_replaced_source_needs_a_repair_and_only_one(spark, view):
@@ -219,6 +239,17 @@ def test_catching_up_goes_on_where_it_stopped(follower, inbox):
     assert_rows(follower.read(), [(1, 9, 0), (2, 2, 0)])
 
 
+def test_catching_up_takes_versions_that_arrive_late(follower, inbox):
+    land(inbox, LEFT_FEED, [change((1, 5), "update_postimage", 5)])
+    catch_up(follower, "left", max_changes=2)
+    late = [change((key, 3), "update_postimage", 3) for key in (1, 2)]
+    land(inbox, LEFT_FEED, [*late, change((4, 6), "insert", 6)])
+    report = catch_up(follower, "left", max_changes=2)
+    assert_rows(report, [(1, 5, 5, 1, 1, 2), (2, 3, 3, 2, 2, 2), (3, 6, 6, 1, 1, 3)])
+    assert_rows(follower.read(), [(1, 5, 0), (2, 3, 0), (4, 6, 0)])
+    assert follower.refresh("left") == []
+
+
 def test_refreshes_and_catch_ups_skip_what_the_other_has_merged(spark, view):
     left = view.source("left")
     left.upsert(frame(spark, LEFT, [(1, 1)]))
@@ -249,6 +280,98 @@ def test_nearby_changes_are_refreshed_and_many_scattered_ones_rebuilt(spark, roo
     assert rows_of(view.read()) == rows_of(view.recompute())
 
 
+def test_at_default_settings_a_change_to_every_row_is_rebuilt(spark, root, namespace):
+    keys = KeySpace(size=4_000, ratio=1_000)
+    view = bootstrap(spark, root, namespace, {f"table{n}": keys.table(spark, n) for n in (1, 2)})
+    view.source("table1").upsert(keys.table(spark, 1).where("id % 500 = 0"))
+    assert refresh_or_rebuild(view).first().strategy == "refresh"
+    view.source("table1").upsert(keys.table(spark, 1))
+    assert refresh_or_rebuild(view).first().strategy == "rebuild"
+    assert rows_of(view.read()) == rows_of(view.recompute())
+
+
+def test_a_chain_picks_up_a_late_file_of_a_finished_delivery(root, namespace, loads):
+    raw, folder = f"seq int, delivery int, {LEFT}", root / "raw"
+    land(folder, raw, [(1, 2, 1, 1), (5, 3, 2, 3)])
+    Chain.start(root, namespace, loads, {"left": folder}, "key").run()
+    land(folder, raw, [(2, 2, 4, 2), (3, 2, 2, 2)])
+    chain = Chain.open(root).run()
+    assert_rows(chain.view.read(), [(1, 1, 0), (2, 3, 0), (4, 2, 0)])
+    assert chain.run().log().count() == 3
+
+
+def test_sides_cut_into_several_batches_merge_each_once(spark, follower, inbox):
+    for key in (1, 2):
+        land(inbox, LEFT_FEED, [change((key, key), "update_postimage", 2)])
+    follower.source("right").upsert(frame(spark, RIGHT, [(3, 3)]))
+    merges = follower.refresh(["right", "left"], files_per_batch=1)
+    assert [merge.rows_written for merge in merges] == [1, 1, 1]
+    assert_rows(follower.read(), [(1, 1, 0), (2, 2, 0), (3, 0, 3)])
+
+
+def test_a_second_view_follows_the_first_ones_own_feed(spark, root, namespace, follower, inbox):
+    follower.enable_capture()
+    loads = {"pair": follower.read(), "more": frame(spark, "key bigint, c int", [(1, 9), (2, 9)])}
+    followed = {"pair": follower.feed.location}
+    second = bootstrap(spark, root / "second", f"{namespace}_2", loads, "key", followed)
+    lots = [[change((1, 5), "update_postimage", 5)], [change((1, 3), "update_postimage", 3)]]
+    for lot in [*lots, [change((2, 0), "delete", 4)], []]:
+        land(inbox, LEFT_FEED, lot)
+        follower.refresh_all()
+        second.refresh_all()
+    assert_rows(second.read(), [(1, 5, 0, 9)])
+    published = follower.feed.read().orderBy("_commit_timestamp", "a").drop("_commit_timestamp")
+    assert published.collect() == [
+        (1, 0, 0, "update_preimage", 2),
+        (1, 5, 0, "update_postimage", 2),
+        (2, 0, 0, "delete", 3),
+    ]
+
+
+def test_a_view_version_is_published_once_despite_a_stop(spark, view, monkeypatch):
+    view.enable_capture()
+    view.source("left").upsert(frame(spark, LEFT, [(4, 4)]))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(KeyedTable, "replace", stop)
+        view.refresh("left")
+    view.source("right").upsert(frame(spark, RIGHT, [(3, 3)]))
+    view.rebuild()
+    changes = view.feed.read().drop("_commit_timestamp")
+    assert_rows(changes, [(4, 4, 0, "insert", 2), (3, 0, 3, "insert", 3)])
+    assert rows_of(view.read()) == rows_of(view.recompute())
+
+
+def test_added_columns_reach_the_view_without_a_rewrite(spark, namespace, follower, inbox):
+    before = files_in(follower.root)
+    for _ in range(2):
+        follower.add_columns("left", StructType.fromDDL("s struct<x: int, y: string>"))
+    assert files_in(follower.root) == before
+    with pytest.raises(SchemaMismatchError):
+        follower.add_columns("left", StructType.fromDDL("b int"))
+
+    wider = f"{LEFT}, s struct<y: string, x: int>, {FEED}"
+    land(inbox, wider, [change((1, 1, {"y": "why", "x": 7}), "update_postimage", 2)])
+    view = refresh(spark, follower.root, "left")
+    for rows in (view.read(), view.recompute(), spark.table(f"{namespace}.joined")):
+        assert_rows(rows, [(1, 1, 0, (7, "why")), (2, 0, 0, None)])
+
+
+def test_days_are_refreshed_once_unless_they_gain_rows(spark, root, namespace, loads, inbox):
+    view = bootstrap(spark, root, namespace, loads, "key", {"left": inbox, "right": root / "quiet"})
+    next_day = 24 * 60
+    land(inbox, LEFT_FEED, [change((1, 1), "update_postimage", 2), change((2, 0), "insert", 2)])
+    land(inbox, LEFT_FEED, [change((2, 0), "delete", next_day)])
+    first, second = refresh_days(view).collect()
+    assert first[:5] == (date(2025, 3, 1), 0, 1, 0, 2)
+    assert second[:5] == (date(2025, 3, 2), 0, 0, 1, 1)
+    assert (second.bytes_total, second.rewritten_share) == (view.table.files.size(), 1)
+
+    land(inbox, LEFT_FEED, [change((4, 4), "insert", 3)])
+    assert_rows(refresh_days(view, date(2025, 3, 2)), [])
+    assert [row[:5] for row in refresh_days(view).collect()] == [(date(2025, 3, 1), 1, 0, 0, 2)]
+    assert_rows(view.read(), [(1, 1, 0), (4, 4, 0)])
+
+
 def test_a_chain_resumes_from_its_root_and_picks_up_new_deliveries(spark, root, namespace, loads):
     folders = {side: root / f"raw_{side}" for side in loads}
     land(folders["left"], f"seq int, delivery int, {LEFT}", [(1, 2, 5, 1)])
@@ -258,7 +381,8 @@ def test_a_chain_resumes_from_its_root_and_picks_up_new_deliveries(spark, root,
     assert chain.view.read().count() == 2
     upserted = files_in(root / "right")
     for name in (*loads, "joined"):
-        spark.sql(f"DROP TABLE {namespace}.`{name}`")
+        spark.sql(f"DROP VIEW {namespace}.`{name}`")
+        spark.sql(f"DROP TABLE {namespace}.{name}_by_range")
 
     land(folders["left"], f"seq int, delivery int, {LEFT}", [(2, 3, 5, 3)])
     log = Chain.open(root).run().log()
