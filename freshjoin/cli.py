@@ -4,22 +4,28 @@ import argparse
 import json
 import sys
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freshjoin.errors import FreshJoinError
-from freshjoin.plans import backlog, chain, costs, jobs, maintenance
+from freshjoin.operators.changes import BY_VERSION
+from freshjoin.operators.ordering import key_tail
+from freshjoin.plans import backlog, chain, costs, daily, jobs, maintenance
 from freshjoin.plans.load_test import DEFAULT_STEPS, Step, run_load_test
 from freshjoin.plans.restore import restore_source
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import VIEW_NAME, JoinSpec
 from freshjoin.plans.view import JoinView
 from freshjoin.session import build_session
+from freshjoin.sources.catalog import write_new
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.report import report_rows
 from freshjoin.sources.synthetic import DEFAULT_RATIO, DEFAULT_SIZE
 from freshjoin.sources.table import KeyedTable
+from freshjoin.streaming import drain
 
 Arguments = argparse.Namespace
 
@@ -29,7 +35,13 @@ def bootstrap(root: Folder, args: Arguments) -> None:
     loads = _loads(root, args)
     spec = JoinSpec.from_dict(args.spec) if args.spec else JoinSpec.inner(list(loads), args.key)
     upstreams = _folders(root, args.upstream)
-    JoinView.create(root, args.namespace, spec, loads, upstreams, args.ranges, args.presorted)
+    layout = {"ranges": args.ranges, "presorted": args.presorted}
+    JoinView.create(root, args.namespace, spec, loads, upstreams, labels=args.label, **layout)
+
+
+def upsert(root: Folder, args: Arguments) -> None:
+    """Merge a plain batch into a source, whole or not at all, and publish its changes."""
+    Source.open(root / args.side).upsert(Folder(root.spark, args.rows).read())
 
 
 def increment(root: Folder, args: Arguments) -> None:
@@ -47,7 +59,7 @@ def refresh(root: Folder, args: Arguments) -> None:
 def maintain(root: Folder, args: Arguments) -> DataFrame:
     """Run the full load, then upsert and refresh every delivery."""
     loads, deliveries = _loads(root, args), _folders(root, args.deliveries)
-    done = chain.maintain(root, args.namespace, loads, deliveries, args.key)
+    done = chain.maintain(root, args.namespace, loads, deliveries, args.key, args.label)
     return done.log().orderBy("delivery", "side")
 
 
@@ -62,6 +74,23 @@ def catch_up(root: Folder, args: Arguments) -> DataFrame:
     return backlog.catch_up(view, args.side, max_changes=args.max_changes).orderBy("round_no")
 
 
+def refresh_days(root: Folder, args: Arguments) -> DataFrame:
+    """Refresh with one UTC day of the exported feeds, or with every pending day in turn."""
+    return daily.refresh_days(JoinView.open(root), args.day)
+
+
+def publish_changes(root: Folder, _: Arguments) -> None:
+    """Publish the view's own changes from now on, and print where another view can follow them."""
+    view = JoinView.open(root)
+    view.enable_capture()
+    print(view.feed.location.qualified)
+
+
+def add_columns(root: Folder, args: Arguments) -> None:
+    """Add columns to a source and to the view, without rewriting either."""
+    JoinView.open(root).add_columns(args.side, StructType.fromDDL(args.columns))
+
+
 def update(root: Folder, _: Arguments) -> DataFrame:
     """Refresh from all sides or rebuild, whichever is expected to be cheaper."""
     return costs.refresh_or_rebuild(JoinView.open(root))
@@ -100,6 +129,11 @@ def history(root: Folder, args: Arguments) -> DataFrame:
     return Source.open(root / args.side).history.read().orderBy("step", ascending=False)
 
 
+def receipts(root: Folder, args: Arguments) -> DataFrame:
+    """Show what became of each raw row that a source was offered."""
+    return Source.open(root / args.side).receipts().drop("before", "after")
+
+
 def tail(root: Folder, args: Arguments) -> DataFrame:
     """Show a table's rows from a key on."""
     return KeyedTable(root / args.table).query_tail(args.bound)
@@ -112,6 +146,13 @@ def preview(root: Folder, args: Arguments) -> DataFrame:
     return pending.orderBy(view.spec.view_key)
 
 
+def preview_feed(root: Folder, args: Arguments) -> DataFrame:
+    """Show a source's change rows from a key on, without consuming them."""
+    source = Source.open(root / args.side)
+    key, stream = source.table.layout.column, source.feed.stream(args.starting_version)
+    return drain.preview(key_tail(stream, key, args.bound)).orderBy(key, *BY_VERSION)
+
+
 def load_test(root: Folder, args: Arguments) -> DataFrame:
     """Run the whole chain on generated rows and time each task."""
     steps = args.step or DEFAULT_STEPS
@@ -140,12 +181,14 @@ PER_SIDE = {"type": assignment, "action": "append", "metavar": "SIDE=PATH"}
 OPTIONS = {
     "root": {"required": True, "help": "storage root of the view"},
     "show": {"type": int, "default": 50, "help": "result rows to print (default: %(default)s)"},
+    "out": {"help": "new folder for the whole result as Parquet, instead of printing its start"},
     "conf": {**PER_SIDE, "metavar": "NAME=VALUE", "default": [], "help": "a Spark setting"},
     "namespace": {"required": True, "help": "catalog namespace of the tables"},
     "load": {**PER_SIDE, "required": True, "help": "a side's full extract, in column order"},
     "upstream": {**PER_SIDE, "default": [], "help": "the exported feed that a side follows"},
     "deliveries": {**PER_SIDE, "required": True, "help": "where a side's raw rows arrive"},
     "key": {"default": "id", "help": "the join column (default: %(default)s)"},
+    "label": {"action": "append", "default": [], "help": "an integer column sent as plain digits"},
     "spec": {"type": json_file, "help": "JSON file with a JoinSpec, if not an inner join"},
     "ranges": {"type": int, "help": "key ranges per table (default: by row count)"},
     "presorted": {"action": "store_true", "help": "the extracts are in key order already"},
@@ -157,6 +200,8 @@ OPTIONS = {
     "starting-version": {"type": int, "help": "first feed version to read (default: all)"},
     "keep-deleted": {"action": "store_true", "help": "never remove rows from the view"},
     "max-changes": {"type": int, "required": True, "help": "feed rows to merge at a time"},
+    "day": {"type": date.fromisoformat, "help": "a UTC date (default: every pending one)"},
+    "columns": {"required": True, "help": "the new columns, such as 'due timestamp, n int'"},
     "version": {"type": int, "required": True, "help": "the last version to keep"},
     "bound": {"required": True, "help": "the least key to show"},
     "size": {"type": int, "default": DEFAULT_SIZE, "help": "rows per side (default: %(default)s)"},
@@ -164,12 +209,16 @@ OPTIONS = {
     "step": {"type": step, "action": "append", "metavar": "SIDE,BATCH,OFFSET"},
 }
 COMMANDS = {
-    bootstrap: ("namespace", "load", "upstream", "key", "spec", "ranges", "presorted"),
+    bootstrap: ("namespace", "load", "upstream", "key", "spec", "ranges", "presorted", "label"),
+    upsert: ("side", "rows"),
     increment: ("side", "rows", "delivery", "join-col"),
     refresh: ("side", "starting-version", "join-col", "keep-deleted"),
-    maintain: ("namespace", "load", "deliveries", "key"),
+    maintain: ("namespace", "load", "deliveries", "key", "label"),
     resume: (),
     catch_up: ("side", "max-changes"),
+    refresh_days: ("day",),
+    publish_changes: (),
+    add_columns: ("side", "columns"),
     update: (),
     repair: (),
     reload: ("side", "rows"),
@@ -177,8 +226,10 @@ COMMANDS = {
     cluster: ("table", "ranges"),
     recluster: ("table",),
     history: ("side",),
+    receipts: ("side",),
     tail: ("table", "bound"),
     preview: ("side", "bound", "starting-version", "keep-deleted"),
+    preview_feed: ("side", "bound", "starting-version"),
     load_test: ("namespace", "size", "ratio", "step", "key"),
 }
 
@@ -191,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in ("root", *options, "show", "conf"):
+        for option in ("root", *options, "show", "out", "conf"):
             command.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
@@ -202,11 +253,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     try:
         result = args.run(Folder(spark, args.root), args)
+        if result is not None and args.out:
+            write_new(result, Folder(spark, args.out))
+        elif result is not None:
+            result.show(args.show, truncate=False)
     except FreshJoinError as error:
         print(f"freshjoin: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(args.show, truncate=False)
     return 0
 
 

@@ -60,6 +60,23 @@ def test_a_view_from_a_spec_file_follows_an_upstream_feed(root, tmp_path, run, l
     assert_rows(JoinView.open(root).read(), [(1, 10, "open"), (2, 20, "open")])
 
 
+def test_plain_upserts_feed_previews_and_whole_results(root, run, load_options):
+    run("bootstrap", *load_options, "--label", "total")
+    feed = run("publish-changes").strip()
+    run("add-columns", "--side", "states", "--columns", "note string")
+    batch = land(root / "in", ORDERS, [(n, 0) for n in range(4, 99)])
+    run("upsert", "--side", "orders", "--rows", batch)
+    assert "|98|0|insert|2|" in run("preview-feed", "--side", "orders", "--bound", 98)
+    assert run("tail", "--table", "orders", "--bound", 0, "--out", root / "tail") == ""
+    assert (root / "tail").read().count() == 98
+    assert "holdsdata" in run("history", "--side", "orders", "--out", root / "tail", status=1)
+
+    run("increment", "--side", "orders", "--rows", land(root / "in", RAW_ORDERS, [(1, 7, 1, "-5")]))
+    assert "|invalid|bad_total|" in run("receipts", "--side", "orders")
+    run("refresh", "--side", "orders")
+    assert_rows(root.spark.read.parquet(feed).select("id", "note"), [(4, None)])
+
+
 def test_maintain_and_resume(root, run, load_options):
     land(root / "raw", RAW_ORDERS, [(1, 2, 4, "40")])
     run("maintain", *load_options, "--deliveries", f"orders={root / 'raw'}")
