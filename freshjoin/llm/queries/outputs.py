@@ -13,6 +13,18 @@ from freshjoin.sources.scratch import scratch_folder
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKENIZER = "byte_bpe_50k.json"
 
+PAGE_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
+           if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY html), page_id) AS response
+    FROM (SELECT page_id, coalesce(html, '') AS html FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(response = page_id, 'response', 'revisit') AS record_type,
+       nullif(response, page_id) AS refers_to
+FROM payloads
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC files, read them back, and list them by their capture index."""
