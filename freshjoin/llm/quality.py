@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.llm import convnet
-from freshjoin.llm.arrays import ByteTexts, expand, list_array, offsets_of
+from freshjoin.llm.arrays import ByteTexts, expand, offsets_of
 from freshjoin.llm.convnet import CHUNK_BYTES, ByteConvNet, Training
 from freshjoin.llm.documents import ROW_KEY, document_text, keyed_texts
 from freshjoin.sources.scratch import snapshot
@@ -39,18 +39,15 @@ def train_quality_model(
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(draw, "doc_id")
     labelled = keyed_texts(documents).join(F.broadcast(chosen.limit(max_texts)), "doc_id")
-    schema = "doc_id long, variant long, label int, chunks array<short>"
+    schema = "doc_id long, variant long, label int, chunks binary"
     examples = snapshot(labelled.mapInArrow(partial(_spread_chunks, max_chunks), schema))
     if examples.count() > max_texts:  # Only if ids repeat.
         examples = examples.orderBy(draw, *ROW_KEY).limit(max_texts)
     sample = examples.toArrow().sort_by([(name, "ascending") for name in ROW_KEY])
-    lists = sample["chunks"].combine_chunks()
-    return convnet.train(
-        lists.flatten().to_numpy().reshape(-1, CHUNK_BYTES),
-        offsets_of(lists.value_lengths().to_numpy() // CHUNK_BYTES),
-        sample["label"].to_numpy(),
-        training,
-    )
+    packed = ByteTexts.of(sample["chunks"])
+    chunks = packed.data.view(np.int16).reshape(-1, CHUNK_BYTES)
+    offsets = packed.offsets // (CHUNK_BYTES * chunks.itemsize)
+    return convnet.train(chunks, offsets, sample["label"].to_numpy(), training)
 
 
 def score_quality(documents: DataFrame, model: ByteConvNet, threshold: float = 0.5) -> DataFrame:
@@ -80,5 +77,6 @@ def _spread_chunks(max_chunks: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         taken = np.minimum(available, max_chunks)
         owners, turns = expand(taken)
         chunks = convnet.cut_chunks(texts, owners, turns * available[owners] // taken[owners])
-        lists = list_array(offsets_of(taken * CHUNK_BYTES), chunks.ravel())
-        yield batch.drop_columns("text").append_column("chunks", lists)
+        offsets = offsets_of(taken * CHUNK_BYTES * chunks.itemsize)
+        packed = ByteTexts(chunks.view(np.uint8).ravel(), offsets)
+        yield batch.drop_columns("text").append_column("chunks", packed.to_arrow().cast(pa.binary()))
