@@ -2,12 +2,18 @@
 
 Each stage's result is written as Parquet to the shared folder and read back for the next, so a
 lost executor never costs more than the running stage.
+
+Usage: ``python corpus_pipeline.py DATA_DIR OUT_DIR``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from freshjoin import Folder, build_session
 from freshjoin.llm import stages
 from freshjoin.llm.queries.tables import read_table
+from freshjoin.sources.catalog import write_new
 from freshjoin.sources.scratch import snapshot
 
 STAGES = [
@@ -19,9 +25,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the index of the token files."""
+def run(spark: SparkSession, sf_dir: str, token_folder: Folder | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and return the index of the token files.
+
+    The files go to ``token_folder``, which must be new, or else to scratch space.
+    """
+    *filters, (_, tokenize) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = snapshot(stage(spark, docs, sf_dir))
-    return docs
+    return snapshot(tokenize(spark, docs, sf_dir, token_folder))
+
+
+def main() -> None:
+    """Write ``tokens``, the ORC files, and ``index``, each document's place in them."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the result")
+    args = parser.parse_args()
+    out = Folder(build_session(), args.out_dir)
+    write_new(run(out.spark, args.data_dir, out / "tokens"), out / "index")
+
+
+if __name__ == "__main__":
+    main()
