@@ -4,8 +4,8 @@
 2. Inverted lists of the sketch values show which sets overlap. A similar pair shares many values,
    so a set needs to stand only in the lists of its rarest ones. That keeps boilerplate out.
 3. Each list's members are compared with its leader, which is linear and connects most groups.
-4. Members of a list that are still in different components are compared in tiles of bounded size.
-   No list is capped, and pairs inside a component are never formed.
+4. Lists that still span several components are finished by ``open_lists``. No list is capped, and
+   pairs inside a component are never formed.
 
 Every comparison first estimates the similarity from the sketch of the pair's union, and every link
 is confirmed by the exact Jaccard similarity of the full sets.
@@ -17,10 +17,10 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.llm.arrays import ByteTexts, byte_bounded_batches, expand, list_array, offsets_of
+from freshjoin.llm.arrays import ByteTexts, byte_bounded_batches, list_array, offsets_of
 from freshjoin.llm.components import connected_components
 from freshjoin.llm.documents import (
     ROW_KEY,
@@ -29,11 +29,10 @@ from freshjoin.llm.documents import (
     reported_id,
     without_documents,
 )
-from freshjoin.llm.sketches import NO_VALUE, Similarity, union_overlaps
+from freshjoin.llm.open_lists import remaining_candidates
+from freshjoin.llm.sketches import BATCH_BYTES, Similarity
 from freshjoin.sources.scratch import snapshot
 
-BATCH_BYTES = 8 << 20
-PAIRS_AT_ONCE = 8192
 SKETCH_SCHEMA = (
     "doc_id long, variant long, n_shingles long, set_digest binary, required int, "
     "sketch array<long>"
@@ -56,16 +55,17 @@ def find_near_duplicates(
     sketched = texts.mapInArrow(partial(_sketch, similarity), SKETCH_SCHEMA)
     rows = snapshot(sketched.withColumn("row", F.monotonically_increasing_id()))
     copies = _copies(rows)
-    members = _list_members(rows.join(copies, "row", "left_anti"))
-    member_texts = snapshot(texts.join(snapshot(members.select(*ROW_KEY, "row")), ROW_KEY).distinct())
+    listed = _list_members(rows.join(copies, "row", "left_anti"))
+    members = snapshot(texts.join(listed, ROW_KEY).dropDuplicates(ROW_KEY))
 
     postings = _postings(members)
-    first_links = _confirm(_leader_candidates(postings, members, similarity), member_texts, similarity)
-    labels = connected_components(first_links.union(copies.select("doc_id", "original_id")))
+    links = _confirm(_leader_candidates(postings, members, similarity), members, similarity)
+    labels = connected_components(links.union(copies.select("doc_id", "original_id")))
 
-    undecided = _tile_candidates(postings, members, labels, similarity, tile_size)
-    later_links = _confirm(undecided, member_texts, similarity)
-    labels = connected_components(labels.union(later_links))
+    remaining = remaining_candidates(_labelled(postings, labels), members, similarity, tile_size)
+    links = snapshot(_confirm(remaining, members, similarity))
+    if not links.isEmpty():
+        labels = connected_components(labels.union(links))
 
     return _labelled(rows, labels).select(
         reported_id(),
@@ -138,13 +138,19 @@ def _list_members(sets: DataFrame) -> DataFrame:
 
 
 def _postings(members: DataFrame) -> DataFrame:
-    """The entries of the inverted lists other than their leaders, each beside its leader."""
-    entries = members.select("row", "doc_id", F.explode("lists").alias("value"))
-    leaders = snapshot(entries.groupBy("value").agg(F.min("row").alias("leader")))
-    return snapshot(entries.join(leaders, "value").where("row != leader"))
+    """The entries of the inverted lists other than their leaders, each beside its leader.
+
+    The leader is the member that stands in the most lists, since it has the least of its own.
+    """
+    ranked = members.withColumn("rank", F.struct(F.size("lists"), "row"))
+    entries = ranked.select("row", "doc_id", "rank", F.explode("lists").alias("value"))
+    leaders = snapshot(entries.groupBy("value").agg(F.max("rank")["row"].alias("leader")))
+    return snapshot(entries.drop("rank").join(leaders, "value").where("row != leader"))
 
 
-def _leader_candidates(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _leader_candidates(
+    postings: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
     pairs = postings.select(F.col("leader").alias("left"), F.col("row").alias("right")).distinct()
     pairs = _look_up(pairs, members, "sketch", "required")
     left, right = F.col("of_left.sketch"), F.col("of_right.sketch")
@@ -153,115 +159,25 @@ def _leader_candidates(postings: DataFrame, members: DataFrame, similarity: Simi
     return pairs.where(overlap >= F.greatest("of_left.required", "of_right.required"))
 
 
-def _tile_candidates(
-    postings: DataFrame, members: DataFrame, labels: DataFrame, similarity: Similarity, size: int
-) -> DataFrame:
-    """The promising pairs that share a list but no component yet.
-
-    Every such pair has a member outside the list's largest component. Only those members probe
-    the list, so a large group with a few outsiders costs little more than its length.
-    """
-    entries = snapshot(_labelled(postings, labels).select("value", "row", "component"))
-    lists = snapshot(
-        entries.groupBy("value", "component")
-        .count()
-        .groupBy("value")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil(F.sum("count") / size).alias("n_targets"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("n_probes"),
-        )
-        .where("n_probes > 0")
-    )
-
-    def own(n_tiles: str) -> Column:
-        return F.pmod(F.xxhash64("row"), F.col(n_tiles))
-
-    def tile(probe: Column, target: Column, probes: bool) -> Column:
-        return F.struct(probe.alias("probe"), target.alias("target"), F.lit(probes).alias("probes"))
-
-    def every(n_tiles: str) -> Column:
-        return F.sequence(F.lit(0), F.col(n_tiles) - 1)
-
-    as_target = F.transform(every("n_probes"), lambda probe: tile(probe, own("n_targets"), False))
-    as_probe = F.transform(every("n_targets"), lambda target: tile(own("n_probes"), target, True))
-    outside = F.col("component") != F.col("largest")
-    tiles = F.when(outside, F.concat(as_target, as_probe)).otherwise(as_target)
-    facts = ["value", "row", "component", "n_shingles", "required", "sketch", "lists"]
-
-    def compare(tile_rows: pa.Table) -> pa.Table:
-        return _compare_tile(tile_rows, similarity)
-
-    return (
-        entries.join(lists, "value")
-        .join(members, "row")
-        .select(*facts, outside.alias("outside"), F.inline(tiles))
-        .groupBy("value", "probe", "target")
-        .applyInArrow(compare, "left long, right long")
-    )
-
-
-def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    row, component, sizes, required, outside, is_probe = (
-        tile[name].to_numpy()
-        for name in ("row", "component", "n_shingles", "required", "outside", "probes")
-    )
-    probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    down = probes[:, None]
-    top, bottom = similarity.ratio.as_integer_ratio()
-    is_open = (component[down] != component[targets]) & (~outside[targets] | (row[down] < row[targets]))
-    is_open &= (sizes[down] * bottom >= sizes[targets] * top)
-    is_open &= (sizes[targets] * bottom >= sizes[down] * top)
-    is_open &= ~_share_rarer_list(_padded(tile["lists"]), tile["value"][0].as_py(), probes, targets)
-
-    probe_numbers, target_numbers = np.nonzero(is_open)
-    left, right = probes[probe_numbers], targets[target_numbers]
-    sketches = _padded(tile["sketch"], similarity.sketch_size)
-    overlaps = np.empty(len(left), np.int64)
-    for start in range(0, len(left), PAIRS_AT_ONCE):
-        some = slice(start, start + PAIRS_AT_ONCE)
-        overlaps[some] = union_overlaps(sketches[left[some]], sketches[right[some]])
-    passes = overlaps >= np.maximum(required[left], required[right])
-    return pa.table({"left": row[left[passes]], "right": row[right[passes]]})
-
-
-def _share_rarer_list(
-    lists: np.ndarray, value: int, probes: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    """Which probes and targets also meet in a rarer list, and so are compared there."""
-    members, places = expand((lists == value).argmax(axis=1))
-    rarer, numbers = np.unique(lists[members, places], return_inverse=True)
-    stands_in = np.zeros((len(lists), len(rarer)), np.bool_)
-    stands_in[members, numbers] = True
-    stands_in = stands_in[:, stands_in[probes].any(axis=0) & stands_in[targets].any(axis=0)]
-    return stands_in[probes].astype(np.float32) @ stands_in[targets].T.astype(np.float32) > 0
-
-
-def _padded(lists: pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    lists = lists.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.full((len(lists), max(width, lengths.max())), NO_VALUE)
-    matrix[expand(lengths)] = lists.flatten().to_numpy()
-    return matrix
-
-
-def _confirm(pairs: DataFrame, member_texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The document ids of the pairs whose full sets reach the threshold."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=4)(similarity.shingles)
-        top, bottom = similarity.ratio.as_integer_ratio()
         for batch in batches:
             linked = []
             for texts in zip(batch["left_text"], batch["right_text"], strict=True):
                 left, right = (shingles(text.as_buffer().to_pybytes()) for text in texts)
                 common = len(left & right)
-                linked.append(bottom * common >= top * (len(left) + len(right) - common))
+                linked.append(similarity.is_reached(common, len(left) + len(right) - 2 * common))
             yield batch.select(["left_id", "right_id"]).filter(linked)
 
-    texts = _look_up(snapshot(pairs.select("left", "right")), member_texts, "doc_id", "text")
-    flat = texts.select("of_left.*", "of_right.*").toDF("left_id", "left_text", "right_id", "right_text")
-    return flat.mapInArrow(confirm, "left_id long, right_id long")
+    return (
+        _look_up(snapshot(pairs.select("left", "right")), members, "doc_id", "text")
+        .select("of_left.*", "of_right.*")
+        .toDF("left_id", "left_text", "right_id", "right_text")
+        .mapInArrow(confirm, "left_id long, right_id long")
+    )
 
 
 def _look_up(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ has none.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -19,6 +20,8 @@ from freshjoin.llm.text import WHITE_SPACE
 
 # Fills up the sketch of a small set. Hashes are kept below it.
 NO_VALUE = np.iinfo(np.int64).max
+# How much text a task should shingle at once.
+BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -39,18 +42,26 @@ class Similarity:
         if self.sampled_overlap < 1:
             raise ValueError("sketch_size is too small for this threshold and miss_rate")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         """The threshold as the exact decimal that it was written as."""
         return Fraction(str(self.threshold))
 
-    @property
+    @cached_property
     def sampled_overlap(self) -> int:
         """How many of the k smallest values of a similar pair's union both sets have, at least."""
         k, p = self.sketch_size, self.ratio
         chances = accumulate(comb(k, i) * p**i * (1 - p) ** (k - i) for i in range(k + 1))
         return sum(chance <= self.miss_rate for chance in chances)
 
+    def is_reached(self, common, differing):
+        """Whether sets with so many shingles in both, and in only one, are similar.
+
+        The counts may be integers, arrays or columns. The comparison is exact.
+        """
+        top, bottom = self.ratio.as_integer_ratio()
+        return bottom * common >= top * (common + differing)
+
     def required_overlap(self, set_sizes: np.ndarray) -> np.ndarray:
         """How many values of a union sketch a set of each size shares with any set similar to it.
 
