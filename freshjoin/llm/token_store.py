@@ -5,6 +5,7 @@ streams, in stripes that separate tasks can read. Each stripe has a row index an
 ``doc_id``, so reading a few documents skips the files, stripes and row groups without them.
 """
 
+import math
 import os
 import zlib
 from collections.abc import Collection, Iterator
@@ -25,13 +26,14 @@ from freshjoin.sources.scratch import snapshot
 
 TOKENS_SCHEMA = "doc_id long, token_ids array<int>"
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-BATCH_BYTES = 20 << 20
+BATCH_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """The sizes of stripes and row groups, and the error rate of the Bloom filters."""
+    """The text per file, the sizes of stripes and row groups, and the Bloom filters' error rate."""
 
+    text_bytes_per_file: int = 256 << 20
     stripe_bytes: int = 32 << 20
     rows_per_group: int = 1000
     false_positive_rate: float = 0.01
@@ -84,7 +86,11 @@ def write_tokens(
             token_ids = encoder.encode(ByteTexts.of(batch["text"]), end_id)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
-    ordered = keyed_texts(documents).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_files = max(math.ceil(n_bytes / layout.text_bytes_per_file), cores)
+    ranged = keyed_texts(documents).repartitionByRange(n_files, *ROW_KEY)
+    ordered = ranged.sortWithinPartitions(*ROW_KEY)
     tokens = ordered.select(reported_id(), "text").mapInArrow(encode, TOKENS_SCHEMA)
     tokens.write.options(**layout.options()).orc(folder.path)
 

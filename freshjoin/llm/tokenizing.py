@@ -1,75 +1,103 @@
 """Encoding batches of texts with the ``tokenizers`` library, each distinct word only once."""
 
+from itertools import batched, pairwise
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from freshjoin.llm.arrays import (
-    ByteTexts,
-    byte_bounded_slices,
-    list_array,
-    offsets_of,
-    sorted_distinct,
-)
+from freshjoin.llm.arrays import ByteTexts, list_array, offsets_of, sorted_distinct
 
-CALL_BYTES = 1 << 16
+ID_TYPE = np.dtype(np.int32)
+PIECES_PER_CALL = 4096
+MAX_REMEMBERED_PIECES = 700_000
+MAX_REMEMBERED_BYTES = 48
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
 
-    A byte-level tokenizer always starts a new token at a space that follows a visible character.
-    Cutting there and encoding only the distinct pieces gives the same ids in a fraction of the
-    time. Other kinds of tokenizer get whole texts.
+    A byte-level tokenizer always starts a new token where a word ends. Cutting there and encoding
+    only the pieces not seen before gives the same ids in a fraction of the time. Other kinds of
+    tokenizer get whole texts.
     """
 
     def __init__(self, tokenizer_json: str, special_tokens_as_text: bool = False):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = special_tokens_as_text
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_words = _starts_tokens_at_spaces(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = special_tokens_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = tokenizer.get_added_tokens_decoder()
+        self._in_added_tokens = "".join(token.content for token in added.values()).encode()
+        self._token_bytes = _token_bytes(tokenizer) if _ends_tokens_with_words(tokenizer) else None
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: ByteTexts, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
         cuts = texts.offsets
-        if self._cuts_words:
-            cuts = np.concatenate([cuts, _spaces_after_visible_characters(texts.data)])
+        if self._token_bytes is not None:
+            cuts = np.concatenate([cuts, _word_ends(texts, never_before=self._in_added_tokens)])
         cuts = sorted_distinct(cuts)
         pieces = ByteTexts(texts.data, cuts).to_arrow().dictionary_encode()
-        encoded = self._encode_each(pieces.dictionary.cast(pa.large_string())).take(pieces.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
+        packed = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = ByteTexts.of(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // ID_TYPE.itemsize
+        ids = np.insert(encoded.data.view(ID_TYPE), offsets[1:], end_id)
         return list_array(offsets + np.arange(len(offsets)), ids)
 
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, counts = [], []
-        for rows in byte_bounded_slices(pieces, CALL_BYTES):
-            words = pieces[rows].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        nothing = [np.empty(0, np.int32)]
-        return list_array(
-            offsets_of(np.concatenate(counts or nothing)), np.concatenate(ids or nothing)
-        )
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of distinct pieces. Frequent words come early, so they get remembered."""
+        found = list(map(self._known.get, pieces))
+        missing = (at for at, ids in enumerate(found) if ids is None)
+        for places in batched(missing, PIECES_PER_CALL):
+            has_room = len(self._known) < MAX_REMEMBERED_PIECES
+            for at, ids in zip(places, self._encode([pieces[at] for at in places]), strict=True):
+                found[at] = ids
+                if has_room and len(pieces[at]) <= MAX_REMEMBERED_BYTES:
+                    self._known[pieces[at]] = ids
+        return found
+
+    def _encode(self, pieces: list[bytes]) -> list[bytes]:
+        texts, encode = [piece.decode() for piece in pieces], self._tokenizer.encode_batch_fast
+        if self._token_bytes is None:
+            encodings = encode(texts, add_special_tokens=False)
+            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        (together,) = encode([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(together.ids, ID_TYPE)
+        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([*map(len, pieces)]))
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((borders * ID_TYPE.itemsize).tolist())]
 
 
-def _starts_tokens_at_spaces(tokenizer: Tokenizer) -> bool:
+def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
+    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(" " in token.content or token.rstrip for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(getattr(tokenizer.model, option, None) for option in model_options)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
-def _spaces_after_visible_characters(data: np.ndarray) -> np.ndarray:
-    """Where a space follows printable ASCII or a character from U+00C0 to U+07FF."""
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return np.flatnonzero(ends_visible[:-1] & (data[1:] == 0x20)) + 1
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has one character per byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _word_ends(texts: ByteTexts, never_before: bytes) -> np.ndarray:
+    """Where another ASCII character follows a Latin letter, or a space any visible character."""
+    data = texts.data
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)  # À to ÿ without × and ÷.
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF.
+    ends = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_visible[:-1] & (data[1:] == 0x20)
+    return np.flatnonzero(ends & ~texts.mask(never_before)[1:]) + 1
