@@ -24,7 +24,10 @@ from freshjoin.sources.scratch import scratch_folder, snapshot
 # Never null, and unique together. Cuts may fall anywhere in it, also within one URL's captures.
 SORT_KEY = ["url_key", "date", "page_id", "archive", "offset"]
 BLOCK_ROWS = 512
-URL_PARTS = r"(?s)^[^/?#]*://(?:[^/?#]*@)?(?i:www\.)?([^/?#]*?)(?::80|:443|(:\d+))?(?=[/?#]|\z)/?([^#]*)"
+URL_PARTS = (
+    r"(?s)^[^/?#]*://(?:[^/?#]*@)?(?i:www\.)?"
+    r"([^/?#]*?)(?::80|:443|(:\d+))?(?=[/?#]|\z)/?([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -103,7 +106,7 @@ def _merge_range(
 
 
 def _runs_in(entries: list[tuple]) -> list[list[tuple]]:
-    """Cut wherever the order breaks, so the merge is right however the shuffle delivers the runs."""
+    """Cut wherever the order breaks, so the merge is right however the runs were delivered."""
     breaks = [at for at in range(1, len(entries)) if entries[at] < entries[at - 1]]
     return [entries[start:end] for start, end in pairwise([0, *breaks, len(entries)])]
 

@@ -91,7 +91,7 @@ def find_contamination(
 
 
 def remove_hit_spans(documents: DataFrame, report: DataFrame) -> DataFrame:
-    """The documents with the spans of ``find_contamination`` cut out. Other texts stay as they are."""
+    """The documents with the spans of ``find_contamination`` cut out of their texts."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True)
@@ -102,11 +102,13 @@ def remove_hit_spans(documents: DataFrame, report: DataFrame) -> DataFrame:
         return pa.array(rests, texts.type)
 
     hits = report.where("n_hit > 0").dropDuplicates(ROW_KEY)
-    hits = snapshot(hits.select(F.struct(document_id().alias("doc_id"), "variant", "spans").alias("hit")))
+    packed = F.struct(document_id().alias("doc_id"), "variant", "spans")
+    hits = snapshot(hits.select(packed.alias("hit")))
     hit = hits["hit"]
     same_row = (document_id() == hit["doc_id"]) & (F.xxhash64(document_text()) == hit["variant"])
     rest = F.arrow_udf(cut, "string")(document_text(), hit["spans"])
-    return documents.join(hits, same_row, "left").withColumn("text", F.coalesce(rest, "text")).drop(hit)
+    joined = documents.join(hits, same_row, "left")
+    return joined.withColumn("text", F.coalesce(rest, "text")).drop(hit)
 
 
 @dataclass(frozen=True)
@@ -157,20 +159,20 @@ def _search_shards(
         words = Words.of(ByteTexts.of(shard["text"]), SEPARATORS)
         sequence, word_numbers = _sequence_of(words, windows.vocabulary)
         found, positions = FmIndex(sequence).find(windows.symbols, windows.starts, windows.lengths)
-        firsts = word_numbers[positions]
+        firsts, items = word_numbers[positions], windows.item_numbers[found]
         yield pa.record_batch(
             {
                 "doc_id": shard["doc_id"],
                 "variant": shard["variant"],
                 "n_words": words.counts,
-                "item_ids": _item_lists(words, firsts, windows.item_numbers[found], windows.item_ids),
+                "item_ids": _item_lists(words, firsts, items, windows.item_ids),
                 "spans": _span_lists(words, firsts, firsts + windows.lengths[found]),
             }
         )
 
 
 def _sequence_of(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A shard as symbols, with runs of gaps cut to one, and the word that each symbol stands for."""
+    """A shard as symbols, with runs of gaps cut to one, and the word behind each symbol."""
     known = pc.index_in(words.lower_cased(), vocabulary).fill_null(GAP - FIRST_WORD).to_numpy()
     symbols = np.insert(known + FIRST_WORD, words.offsets[1:], GAP)
     numbers = np.insert(np.arange(len(known)), words.offsets[1:], -1)

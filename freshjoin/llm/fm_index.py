@@ -75,14 +75,16 @@ class FmIndex:
     def find(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of the phrases ``symbols[start:start + length]``: phrase and position."""
+        """The phrase and position of every occurrence of ``symbols[start:start + length]``."""
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._size)
         phrases, remaining = np.arange(len(starts)), lengths - 1
         while len(phrases):
             wanted = symbols[starts[phrases] + remaining]
             low[phrases] = self._transform.descend(low[phrases], wanted)
             high[phrases] = np.where(
-                wanted <= self._top_symbol, self._transform.descend(high[phrases], wanted), low[phrases]
+                wanted <= self._top_symbol,
+                self._transform.descend(high[phrases], wanted),
+                low[phrases],
             )
             goes_on = (low[phrases] < high[phrases]) & (remaining > 0)
             phrases, remaining = phrases[goes_on], remaining[goes_on] - 1

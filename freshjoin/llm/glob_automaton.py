@@ -3,7 +3,7 @@
 Every pattern owns a start bit and one bit per byte that it must consume; the bits of all patterns
 are packed side by side into 64-bit words. Reading a byte shifts all set bits one place on and
 keeps those that the byte allows, and a wildcard is a bit that may also stay where it is
-(Baeza-Yates and Gonnet, 1992). The cost per byte is a few operations per word, with no backtracking.
+(Baeza-Yates and Gonnet, 1992). A byte costs a few operations per word, and nothing backtracks.
 """
 
 import re

@@ -2,7 +2,7 @@
 
 Only line hashes are shuffled. They are range-partitioned and sorted by hash, document and
 position, so one pass sees each line's first occurrence before its repeats. The verdicts go back
-to the documents as bitmaps, which are far smaller than the text and can be stored and applied later.
+to the documents as bitmaps, which are far smaller than the text and can be stored for later.
 
 A keep bitmap has one bit per line in words of 64, set where the line stays. It is run-length
 compressed as a list of ``(full_words, bits)``: that many words with all bits set, then one literal
@@ -32,7 +32,7 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFram
 
     A null or empty text is one empty line, and the work on a very long text is linear in its
     lines. A document never loses lines to itself or to rows with the same id, so repeated rows get
-    equal results. A null id ranks last, other columns are ignored, and an empty table gives no rows.
+    equal results. A null id ranks last, other columns are ignored, and no rows give no rows.
     """
     return apply_keep_bitmaps(documents, keep_bitmaps(documents, min_chars))
 

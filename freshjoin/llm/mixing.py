@@ -80,7 +80,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """Carry out a mix: each row of ``mix_sources`` as often as it is taken, numbered by ``epoch``."""
+    """Each row of ``mix_sources`` as often as it is taken, numbered by ``epoch`` from 1."""
     epochs = F.slice(F.sequence(F.lit(0), F.col("copies")), 2, F.col("copies").cast("int"))
     return mixed.withColumn("epoch", F.explode(epochs))
 
@@ -89,7 +89,8 @@ def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal a repeating list of weights to the sources in code point order, null last."""
     sources = snapshot(documents.select("source").distinct())
     ranked = with_prefix_sums(sources, {"rank": F.lit(1)}, [F.asc_nulls_last("source")])
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("rank") % len(cycle)).cast("int"))
+    turn = (F.col("rank") % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
     return ranked.select("source", weight.alias("weight"))
 
 

@@ -31,9 +31,10 @@ def with_prefix_sums(
     )
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = F.struct(*(_sum_before(F.col(name), across).alias(name) for name in sums))
+    offsets = totals.select("_group", "_slice", carried.alias("_carried"))
     within = Window.partitionBy("_group", "_slice").orderBy(*order_by)
     return (
-        sliced.join(totals.select("_group", "_slice", carried.alias("_carried")), ["_group", "_slice"])
+        sliced.join(offsets, ["_group", "_slice"])
         .withColumns(
             {name: F.col("_carried")[name] + _sum_before(sums[name], within) for name in sums}
         )

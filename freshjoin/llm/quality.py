@@ -51,7 +51,7 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: ByteConvNet, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
+    """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, or 0.
 
     Columns of those names are replaced. A score depends on the text alone, so repeated rows score
     alike and nulls in other columns pass through. A null text scores as the empty one, a very long
@@ -79,4 +79,5 @@ def _spread_chunks(max_chunks: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         chunks = convnet.cut_chunks(texts, owners, turns * available[owners] // taken[owners])
         offsets = offsets_of(taken * CHUNK_BYTES * chunks.itemsize)
         packed = ByteTexts(chunks.view(np.uint8).ravel(), offsets)
-        yield batch.drop_columns("text").append_column("chunks", packed.to_arrow().cast(pa.binary()))
+        column = packed.to_arrow().cast(pa.binary())
+        yield batch.drop_columns("text").append_column("chunks", column)

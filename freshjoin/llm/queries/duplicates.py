@@ -61,7 +61,8 @@ GROUP BY doc_id
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines of ten or more characters that an earlier document has, and digest the rest."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_chars=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

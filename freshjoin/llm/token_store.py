@@ -124,7 +124,8 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch["token_ids"]
         ids = lists.values.to_numpy().astype("<i4", copy=False)
-        checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]
+        bounds = pairwise(lists.offsets.to_numpy())
+        checksums = [zlib.crc32(ids[start:end]) for start, end in bounds]
         yield (
             batch.drop_columns("token_ids")
             .append_column("n_tokens", lists.value_lengths().cast(pa.int64()))

@@ -64,7 +64,8 @@ class BatchEncoder:
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         (together,) = encode([texts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(together.ids, ID_TYPE)
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([*map(len, pieces)]))
+        piece_offsets = offsets_of([len(piece) for piece in pieces])
+        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
         packed = ids.tobytes()
         return [packed[start:end] for start, end in pairwise((borders * ID_TYPE.itemsize).tolist())]
 
@@ -99,5 +100,6 @@ def _word_ends(texts: ByteTexts, never_before: bytes) -> np.ndarray:
     is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)  # À to ÿ without × and ÷.
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF.
-    ends = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_visible[:-1] & (data[1:] == 0x20)
+    ends = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    ends |= is_visible[:-1] & (data[1:] == ord(" "))
     return np.flatnonzero(ends & ~texts.mask(never_before)[1:]) + 1

@@ -97,7 +97,8 @@ def read_archives(folder: Folder, with_payloads: bool = True) -> DataFrame:
     if with_payloads:
         schema = schema.append(pa.field("payload", pa.binary()))
     files = manifest.repartitionByRange(max(1, manifest.count()), "archive")
-    return files.mapInArrow(partial(_read_files, folder.qualified, schema), from_arrow_schema(schema))
+    read = partial(_read_files, folder.qualified, schema)
+    return files.mapInArrow(read, from_arrow_schema(schema))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
