@@ -88,6 +88,11 @@ class ByteConvNet:
         """All arrays that training adjusts, in the order of the fields."""
         return [field for field in vars(self).values() if isinstance(field, np.ndarray)]
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether a text has any influence on its probability."""
+        return bool(self.output.any())
+
     def probabilities(self, texts: ByteTexts) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         counts = chunk_counts(texts.lengths)

@@ -8,6 +8,7 @@ from freshjoin.llm.decontamination import find_contamination
 from freshjoin.llm.quality import score_quality, train_quality_model
 from freshjoin.llm.queries.tables import read_table
 from freshjoin.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, site_rules
+from freshjoin.sources.folder import Folder
 
 MIN_QUALITY_SCORE = 0.7
 
@@ -38,16 +39,17 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def fit_quality_model(documents: DataFrame, data_dir: str) -> ByteConvNet:
-    """Train on the documents whose label in the data folder is not held out."""
-    labels = read_table(documents.sparkSession, data_dir, "labels")
+def fit_quality_model(folder: Folder) -> ByteConvNet:
+    """Train on a data folder's documents, with those of its labels that are not held out."""
+    documents = read_table(folder.spark, folder.path, "documents")
+    labels = read_table(folder.spark, folder.path, "labels")
     return train_quality_model(documents, labels.where(~is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
-    scored = score_quality(documents, fit_quality_model(documents, data_dir), MIN_QUALITY_SCORE)
+    model = fit_quality_model(Folder(spark, data_dir))
+    scored = score_quality(read_table(spark, data_dir, "documents"), model, MIN_QUALITY_SCORE)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -22,12 +22,14 @@ from freshjoin.sources.folder import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a classifier trained on ``labels`` scores at 0.7 or more.
+    """Keep the documents that score 0.7 or more, by a model of the folder's labelled documents.
 
-    Only the text counts, with null as empty, so repeated rows stay or go together. Without any
-    usable label every score is one half and nothing stays.
+    Only the text counts, with null as empty, so repeated rows stay or go together. Unless the
+    labels show both good and bad texts there is nothing to learn, and every document stays.
     """
-    model = fit_quality_model(docs, data_dir)
+    model = fit_quality_model(Folder(spark, data_dir))
+    if not model.is_trained:
+        return docs
     return docs.where(quality_score(document_text(), model) >= MIN_QUALITY_SCORE)
 
 

@@ -15,14 +15,26 @@ CLEAN, JUNK = range(60), range(100, 130)
 NEAR_COPY, EXACT_COPY, LEAK = 200, 201, 202
 
 
+def labelled_rows():
+    # The junk is deliberately spoilt text, made up for the test.
+    junk = [(n, "!! ".join(made_up_words(n, 80)).upper()) for n in JUNK]
+    return [(n, prose(n, 120)) for n in CLEAN] + junk
+
+
+def write_side_tables(folder, labelled):
+    tables = {
+        "documents": arrow_table("doc_id bigint, text string", labelled),
+        "labels": arrow_table("doc_id long, quality int", [(n, int(n < 100)) for n, _ in labelled]),
+        "benchmark": arrow_table("item_id bigint, text string", [(1, prose("item", 20))]),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def side_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
-    labels = [(n, int(n in CLEAN)) for n in [*CLEAN, *JUNK]]
-    pq.write_table(arrow_table("doc_id bigint, quality int", labels), folder / "labels.parquet")
-    items = arrow_table("item_id bigint, text string", [(1, prose("item", 20))])
-    pq.write_table(items, folder / "benchmark.parquet")
-    return str(folder)
+    return write_side_tables(tmp_path_factory.mktemp("corpus"), labelled_rows())
 
 
 def run_stages(spark, docs, data_dir):
@@ -34,10 +46,7 @@ def run_stages(spark, docs, data_dir):
 
 @pytest.fixture(scope="module")
 def results(spark, side_tables):
-    rows = [(n, prose(n, 120)) for n in CLEAN]
-    # Deliberately spoilt text, made up for the test.
-    rows += [(n, "!! ".join(made_up_words(n, 80)).upper()) for n in JUNK]
-    rows += [(NEAR_COPY, prose(1, 119)), (EXACT_COPY, prose(2, 120))]
+    rows = [*labelled_rows(), (NEAR_COPY, prose(1, 119)), (EXACT_COPY, prose(2, 120))]
     rows += [(LEAK, f"{prose(LEAK, 100)} {prose('item', 20)}"), *odd_rows()]
     sourced = [(doc_id, text, ["a", "b", None][(doc_id or 0) % 3]) for doc_id, text in rows]
     return run_stages(spark, with_clashing_columns(frame(spark, COLUMNS, sourced)), side_tables)
@@ -83,6 +92,12 @@ def test_texts_without_words_are_clean(spark, side_tables, stage):
     assert rows_of(dict(corpus_pipeline.STAGES)[stage](spark, docs, side_tables)) == rows_of(docs)
 
 
+def test_without_labels_no_document_is_rejected(spark, tmp_path):
+    docs = frame(spark, COLUMNS, [(1, "any text", "a"), (None, None, None)])
+    stage = dict(corpus_pipeline.STAGES)["quality"]
+    assert rows_of(stage(spark, docs, write_side_tables(tmp_path, []))) == rows_of(docs)
+
+
 def test_an_empty_table_passes_every_stage(spark, side_tables):
     results = run_stages(spark, frame(spark, COLUMNS), side_tables)
     assert all(rows.isEmpty() for rows in results.values())
