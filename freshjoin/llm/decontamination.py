@@ -75,7 +75,9 @@ def find_contamination(
     texts = keyed_texts(documents)
     passes = []
     for items in _item_blocks(benchmark, benchmark_block_bytes):
-        search = partial(_search_shards, _Windows.of(items, window_words), shard_bytes)
+        # Every shard is searched for all windows, so it should not be smaller than they are.
+        size = max(shard_bytes, items["text"].nbytes)
+        search = partial(_search_shards, _Windows.of(items, window_words), size)
         passes.append(snapshot(texts.mapInArrow(search, HITS_SCHEMA)))
     hits = passes[0] if len(passes) == 1 else _combine(passes)
     covered = F.aggregate(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshjoin.functions.sql_text import quote
 from freshjoin.llm.arrays import ByteTexts, Words, byte_bounded_slices
 from freshjoin.llm.documents import document_id, document_text
 from freshjoin.llm.prefix_sums import with_prefix_sums
@@ -73,7 +74,7 @@ def mix_sources(
         "copies": copies,
         "taken": draw["size"] * copies,
     }
-    own = (drawn[f"`{name}`"] for name in documents.drop(*added, "_draw").columns)
+    own = (drawn[quote(name)] for name in documents.drop(*added, "_draw").columns)
     return drawn.join(quotas, drawn["source"].eqNullSafe(quotas["source"])).select(
         *own, *(value.alias(name) for name, value in added.items())
     )
