@@ -12,7 +12,9 @@ T = TypeVar("T")
 MAX_THREADS = 8
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], max_threads: int = MAX_THREADS
+) -> list[T]:
     """Run actions side by side and return their results in order.
 
     An incremental write is too small to fill a cluster, so overlapping it with its neighbours
@@ -23,6 +25,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     if len(actions) < 2:
         return [action() for action in actions]
     first, *others = actions
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(max_threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
         return [first(), *(future.result() for future in running)]

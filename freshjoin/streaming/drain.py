@@ -1,14 +1,17 @@
 """Running a stream until everything that is present has been processed."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
+from functools import partial
+from queue import SimpleQueue
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from freshjoin.sources.folder import Folder
-from freshjoin.sources.ranges import no_rows
+from freshjoin.concurrency import run_together
+from freshjoin.sources.folder import Folder, unique_name
 from freshjoin.sources.scratch import scratch_folder
 
 T = TypeVar("T")
@@ -22,12 +25,10 @@ def drain(stream: DataFrame, progress: Folder, handle: Callable[[DataFrame, int]
     """
     results: list[T] = []
     failures: list[Exception] = []
-    own_session = no_rows(stream.sparkSession, stream.schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         try:
-            # Spark passes the batch in a throwaway session, which would compile every plan anew.
-            results.append(handle(own_session.union(batch), number))
+            results.append(handle(_in_session(stream.sparkSession, batch), number))
         except Exception as error:
             failures.append(error)
             raise
@@ -47,21 +48,42 @@ def drain_together(
 ) -> list[T]:
     """Like ``drain`` for named streams that each have their own progress, but one handler.
 
-    ``handle`` gets a micro-batch from every stream that has one. Each stream is drained inside
-    the batch of the one before it, so none records progress before ``handle`` has returned.
+    The streams run side by side and in step: ``handle`` gets the next micro-batch of each one that
+    has any left, every batch once, and none records its progress before ``handle`` has returned.
     """
-    results: list[T] = []
+    # Each running stream puts one thing here per step: a batch that it waits on, or its end.
+    offers: SimpleQueue[tuple[str, DataFrame, Future] | None] = SimpleQueue()
 
-    def visit(names: list[str], batches: dict[str, DataFrame]) -> None:
-        if names:
-            name, *rest = names
-            if not drain(*streams[name], lambda rows, _: visit(rest, batches | {name: rows})):
-                visit(rest, batches)
-        elif batches:
-            results.append(handle(batches))
+    def offer(name: str, batch: DataFrame, _: int) -> None:
+        handled: Future = Future()
+        offers.put((name, batch, handled))
+        handled.result()
 
-    visit(list(streams), {})
-    return results
+    def run_stream(name: str) -> None:
+        try:
+            drain(*streams[name], partial(offer, name))
+        finally:
+            offers.put(None)
+
+    def handle_steps() -> list[T]:
+        results, running = [], len(streams)
+        while step := [each for _ in range(running) if (each := offers.get())]:
+            running, batches = len(step), {name: batch for name, batch, _ in step}
+            try:
+                results.append(handle({name: batches[name] for name in streams if name in batches}))
+            except BaseException as error:
+                for _, _, handled in step:
+                    handled.set_exception(error)
+                raise
+            for _, _, handled in step:
+                handled.set_result(None)
+        return results
+
+    if not streams:
+        return []
+    spark = next(iter(streams.values()))[0].sparkSession
+    actions = [handle_steps, *(partial(run_stream, name) for name in streams)]
+    return run_together(spark, actions, max_threads=len(streams))[0]
 
 
 def drain_to_files(stream: DataFrame, folder: Folder) -> DataFrame:
@@ -83,6 +105,16 @@ def preview(stream: DataFrame, name: str | None = None) -> DataFrame:
     return rows
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch out of the stream's throwaway session, which would compile every plan anew."""
+    name = unique_name("batch")
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _run(writer: DataStreamWriter, progress: Folder) -> None:
     query = writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start()
     try:
