@@ -184,9 +184,9 @@ class Source:
         scope = table.scope_of(raw_rows.valid_rows(batch, table.schema, table.key, table.labels))
         stored = table.matching(table.read(scope), scope)
         judged = raw_rows.judge_rows(batch, stored, table.key, table.labels, earlier)
-        run = f"{versions[0].run} AS {RUN}"
-        self._receipts.write(_with_version(judged, versions).selectExpr("*", run))
-        pairs = self._receipts.read([version.number for version in versions])
+        numbers, run = [version.number for version in versions], f"{versions[0].run} AS {RUN}"
+        self._receipts.write(_with_version(judged, versions).selectExpr("*", run), numbers)
+        pairs = self._receipts.read(numbers)
         return self._publish(pairs_to_changes(pairs, keep=[VERSION]), versions, scope=scope)
 
     def reload(self, rows: DataFrame) -> Merge:
@@ -213,9 +213,8 @@ class Source:
             newest = latest_changes(changes, table.key) if several else drop_preimages(changes)
             if write.scope is None:
                 return table.replace(table.locate(changes), live_rows(newest))
-            places = newest.selectExpr(*map(quote, table.place_columns))
-            if table.rows_can_move:
-                places = changes.selectExpr(*map(quote, table.place_columns))
+            images = changes if table.rows_can_move else drop_preimages(changes)
+            places = images.selectExpr(*map(quote, table.place_columns))
             return table.replace(dataclasses.replace(write.scope, keys=places), live_rows(newest))
 
         tally = changes.groupBy(VERSION, CHANGE_TYPE).count()

@@ -88,14 +88,17 @@ class RangeFolder:
         rows.write.mode("append").partitionBy(RANGE).parquet(self.folder.path)
 
     def recover(self) -> list[int]:
-        """Repeat a stopped replacement from its copy, and return its ranges.
+        """Check a stopped replacement, or repeat it from its copy, and return its ranges.
 
         Only the table's one writer may call this.
         """
         note = self._read_note()
-        if not note.get("copy"):
-            self.check_whole()
+        if not note:
             return []
+        if not note["copy"]:
+            self.check_whole()
+            self._note.write_text("")
+            return note["ranges"]
         copy = self.folder.parent / note["copy"]
         self._replace(copy.read(self.schema), note["ranges"], copy.name)
         return note["ranges"]

@@ -36,8 +36,12 @@ class Receipts:
             .add(VERSION, "long")
         )
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, versions: Collection[int]) -> None:
         """Store the receipts of one or more versions."""
+        # What a stopped attempt left must go even if this one has no rows for that version.
+        for part in self._parts(versions):
+            empty = no_rows(self.folder.spark, self.schema).drop(VERSION)
+            empty.write.mode("overwrite").parquet(part.path)
         (
             rows.select(*self.schema.names)
             .write.mode("overwrite")
@@ -48,8 +52,11 @@ class Receipts:
 
     def read(self, versions: Collection[int]) -> DataFrame:
         """The receipts of some versions. One without rows has none."""
-        parts = (self.folder / f"{VERSION}={version}" for version in versions)
-        if not (paths := [part.pattern for part in parts if part.exists()]):
+        if not (paths := [part.pattern for part in self._parts(versions)]):
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths)
+
+    def _parts(self, versions: Collection[int]) -> list[Folder]:
+        parts = (self.folder / f"{VERSION}={version}" for version in versions)
+        return [part for part in parts if part.exists()]

@@ -205,7 +205,8 @@ class KeyedTable:
         Bounds on the layout column skip the files of all ranges that cannot hold such rows.
         """
         ranges, value = self.files.stored(), F.col(quote(column))
-        if column == self.layout.column and isinstance(self.schema[column].dataType, ORDERED_TYPES):
+        is_ordered = isinstance(self.schema[column].dataType, ORDERED_TYPES)
+        if column == self.layout.column and is_ordered and (low, high) != (None, None):
             ranges = self.layout.between(ranges, self._position_of(low), self._position_of(high))
         rows = self._read_ranges_by_name(ranges)
         rows = rows if low is None else rows.where(value >= low)
@@ -273,6 +274,7 @@ class KeyedTable:
         Nothing is rewritten, which suits a table whose rows never change.
         """
         self._check_current()
+        self.recover()
         scope = self.scope_of(rows)
         stored = self.thinned(self.read(scope), scope)
         missing = rows.dropDuplicates(self.key).join(stored, self.key, "left_anti")
