@@ -47,6 +47,17 @@ def current(side: int, where: str = "true", order: str = NEWEST_VERSION_FIRST) -
         SELECT * EXCLUDE ({FEED_COLUMNS}) FROM {changes} WHERE _change_type <> 'delete')"""
 
 
+def after_each_day(side: int) -> str:
+    """The side's rows after each ``day``, numbered ``n``, of a table ``days``; null is the load."""
+    return f"""(
+        SELECT * FROM days JOIN (
+            SELECT * FROM table{side}_load
+            UNION ALL BY NAME SELECT * FROM table{side}_feed WHERE {NOT_PREIMAGE})
+        ON _commit_timestamp IS NULL OR {UTC_DAY} <= day
+        QUALIFY row_number() OVER (PARTITION BY n, id ORDER BY {NEWEST_VERSION_FIRST}) = 1
+            AND _change_type IS DISTINCT FROM 'delete')"""
+
+
 def good_label(column: str) -> str:
     """True for a raw label that can be read as an int."""
     return f"({column} IS NULL OR regexp_full_match({column}, ' *[0-9]{{1,9}} *'))"

@@ -203,6 +203,24 @@ def catch_up_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(view, "table1", share=0.25)
 
 
+DAILY_VIEW_CHANGES_SQL = f"""
+WITH days AS (
+    SELECT day, row_number() OVER (ORDER BY day NULLS FIRST) AS n
+    FROM (SELECT {sql.UTC_DAY} AS day FROM table1_feed
+          UNION SELECT {sql.UTC_DAY} FROM table2_feed UNION SELECT NULL)),
+states AS (
+    SELECT n, id, (table1, batch1, random1, table2, batch2, random2) AS row
+    FROM {sql.after_each_day(1)} JOIN {sql.after_each_day(2)} USING (n, id)),
+steps AS (
+    SELECT n, old.row AS before, new.row AS after
+    FROM (SELECT n + 1 AS n, id, row FROM states) AS old FULL JOIN states AS new USING (n, id))
+SELECT day AS change_day, count(after) FILTER (before IS NULL) AS inserted,
+       count(after) FILTER (before IS NOT NULL AND before IS DISTINCT FROM after) AS updated,
+       count(before) FILTER (after IS NULL) AS deleted, count(after) AS view_rows
+FROM days LEFT JOIN steps USING (n) WHERE n > 1 GROUP BY day
+"""
+
+
 def refresh_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the view with each day of both feeds in turn, and report what each day rewrote."""
     return daily.refresh_days(Dataset(spark, data_dir).store_view(PAIR_JOIN))

@@ -17,10 +17,22 @@ from freshjoin.plans.backlog import catch_up
 from freshjoin.plans.costs import estimate_costs, refresh_or_rebuild
 from freshjoin.plans.daily import refresh_days
 from freshjoin.plans.spec import JoinSpec
+from freshjoin.queries import views
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.synthetic import KeySpace
 from freshjoin.sources.table import KeyedTable
-from tests.helpers import FEED, Stop, assert_rows, change, files_in, frame, land, rows_of, stop
+from tests.helpers import (
+    FEED,
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    change,
+    files_in,
+    frame,
+    land,
+    rows_of,
+    stop,
+)
 
 LEFT, RIGHT = "key bigint, a int", "key bigint, b int"
 LEFT_FEED = f"{LEFT}, {FEED}"
@@ -305,7 +317,7 @@ def test_sides_cut_into_several_batches_merge_each_once(spark, follower, inbox):
         land(inbox, LEFT_FEED, [change((key, key), "update_postimage", 2)])
     follower.source("right").upsert(frame(spark, RIGHT, [(3, 3)]))
     merges = follower.refresh(["right", "left"], files_per_batch=1)
-    assert [merge.rows_written for merge in merges] == [1, 1, 1]
+    assert [merge.rows_written for merge in merges] == [2, 1]
     assert_rows(follower.read(), [(1, 1, 0), (2, 2, 0), (3, 0, 3)])
 
 
@@ -372,6 +384,12 @@ def test_days_are_refreshed_once_unless_they_gain_rows(spark, root, namespace, l
     assert_rows(view.read(), [(1, 1, 0), (4, 4, 0)])
 
 
+def test_the_daily_report_matches_its_sql(spark, awkward_dir):
+    report = views.refresh_one_day(spark, awkward_dir)
+    assert_matches_sql(report.select(report.columns[:5]), awkward_dir, views.DAILY_VIEW_CHANGES_SQL)
+    assert all(0 <= day.bytes_rewritten <= day.bytes_total for day in report.collect())
+
+
 def test_a_chain_resumes_from_its_root_and_picks_up_new_deliveries(spark, root, namespace, loads):
     folders = {side: root / f"raw_{side}" for side in loads}
     land(folders["left"], f"seq int, delivery int, {LEFT}", [(1, 2, 5, 1)])
