@@ -39,32 +39,34 @@ class Collection:
         self, length: int, bwt: np.ndarray, lcp: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Add the suffixes of the given length to the arrays of all shorter ones."""
-        n_strings = len(self.lengths)
         if length == 0:
-            return self._columns[0], np.zeros(n_strings, lcp.dtype)
+            return self._columns[0], np.zeros(len(self.lengths), lcp.dtype)
         if length >= len(self._columns):
             return bwt, lcp
 
-        # Ordered by their symbols, the rows are the tails of all non-empty suffixes in order.
-        tails = np.argsort(bwt, kind="stable")[np.count_nonzero(self.lengths < length) :]
-        is_newest = np.zeros(len(bwt), np.bool_)
-        is_newest[self._newest_rows] = True
-        inserted = is_newest.take(tails)
-        places = np.flatnonzero(inserted)
-
+        # Ordered by symbol and then row, the rows are the tails of all non-empty suffixes in order.
+        # Both go into one integer, because sorting values is much faster than sorting indices.
+        key_type, row_bits = (np.uint32, 24) if len(bwt) <= 1 << 24 else (np.uint64, 56)
+        keys = bwt.astype(key_type) << row_bits | np.arange(len(bwt), dtype=key_type)
         symbols = bwt[self._newest_rows]
         growing = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == BOUNDARY) :]
-        self._newest_strings, self._newest_rows = self._newest_strings[growing], places + n_strings
-
-        is_old = np.concatenate([np.ones(n_strings, np.bool_), ~inserted])
-        new_bwt, new_lcp = np.empty(len(is_old), np.uint8), np.zeros(len(is_old), lcp.dtype)
-        new_bwt[is_old], new_lcp[is_old] = bwt, lcp
-        new_bwt[self._newest_rows] = self._columns[length, self._newest_strings]
+        tails = keys[self._newest_rows[growing]]
+        keys.sort()
+        places = np.searchsorted(keys, tails)
+        rows = places + len(growing)  # Unfinished strings have an empty suffix but no boundary.
+        self._newest_rows, self._newest_strings = rows, self._newest_strings[growing]
+
+        is_old = np.ones(len(bwt) + len(rows), np.bool_)
+        is_old[rows] = False
+        new_bwt, new_lcp = np.empty(len(is_old), np.uint8), np.empty(len(is_old) + 1, lcp.dtype)
+        new_bwt[is_old], new_lcp[:-1][is_old] = bwt, lcp
+        new_bwt[rows] = self._columns[length].take(self._newest_strings)
 
         # Only a new suffix and the one below it have a new neighbour above.
-        changed = np.flatnonzero(inserted[1:] | inserted[:-1]) + 1
-        new_lcp[changed + n_strings] = _extended_prefixes(bwt, lcp, tails[changed - 1], tails[changed])
-        return new_bwt, new_lcp
+        neighbours = keys.take(places[:, None] + np.arange(-1, 2), mode="clip")
+        common = _extended_prefixes(lcp, neighbours >> row_bits, neighbours & (1 << row_bits) - 1)
+        new_lcp[rows], new_lcp[rows + 1] = common.T
+        return new_bwt, new_lcp[:-1]
 
     def suffix_array(self, bwt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The string and the start of each suffix, by walking all strings through the transform."""
@@ -77,7 +79,8 @@ class Collection:
         while len(rows):
             owners[rows], starts[rows] = strings, remaining
             goes_on = remaining > 0
-            rows, strings, remaining = one_longer[rows[goes_on]], strings[goes_on], remaining[goes_on] - 1
+            rows, strings = one_longer[rows[goes_on]], strings[goes_on]
+            remaining = remaining[goes_on] - 1
         return owners, starts
 
 
@@ -92,7 +95,9 @@ def build_transforms(
     longest = max((int(collection.lengths.max()) for collection in collections), default=0)
     schema = pa.schema({"bwt": pa.uint8(), "lcp": pa.from_numpy_dtype(np.min_scalar_type(longest))})
 
-    def advance(stored: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    def advance(
+        stored: Iterator[pa.RecordBatch], lengths: Sequence[int]
+    ) -> Iterator[pa.RecordBatch]:
         for collection, batch in zip(collections, stored, strict=True):
             arrays = batch["bwt"].to_numpy(), batch["lcp"].to_numpy()
             for length in lengths:
@@ -105,15 +110,11 @@ def build_transforms(
     return ((batch["bwt"].to_numpy(), batch["lcp"].to_numpy()) for batch in stored)
 
 
-def _extended_prefixes(
-    bwt: np.ndarray, lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray
-) -> np.ndarray:
-    """What pairs of suffixes have in common once each is extended by its symbol.
+def _extended_prefixes(lcp: np.ndarray, symbols: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """What the middle one of three suffixes, each a symbol and a tail, shares with the other two.
 
-    With equal symbols, that is one more than the least ``lcp`` between their rows.
+    With equal symbols, that is one more than the least ``lcp`` between the rows of the tails.
     """
-    same = np.flatnonzero(bwt[upper] == bwt[lower])
-    bounds = np.column_stack([upper[same], lower[same]]).ravel()
-    common = np.zeros(len(upper), lcp.dtype)
-    common[same] = np.minimum.reduceat(np.roll(lcp, -1), bounds)[::2] + 1
-    return common
+    tails = np.where(symbols == symbols[:, 1:2], tails, tails[:, 1:2]).astype(np.int64)
+    least = np.minimum.reduceat(np.concatenate([lcp[1:], lcp[:1]]), tails.ravel()).reshape(-1, 3)
+    return (least[:, :2] + 1) * (tails[:, :2] < tails[:, 1:])
