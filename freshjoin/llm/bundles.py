@@ -1,41 +1,65 @@
 """Shuffling many small entries as one row of lists per sender and receiver.
 
 A Spark row costs tens of bytes and about a microsecond at each end of a shuffle, which is more
-than an entry of two integers is worth. Spark still partitions and moves the bundles.
+than an entry of two integers is worth. Spark still partitions and moves the bundles. The bytes of
+a binary field are joined and compressed together, which halves short pieces of text.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+
+from freshjoin.llm.arrays import ByteTexts, list_array, offsets_of, starts_run
 
-from freshjoin.llm.arrays import list_array, starts_run
+PACKED_BYTES = "struct<lengths: array<int>, data: binary>"
 
 
 def bundle_schema(**entry_types: str) -> str:
-    """The Spark schema of bundles whose entries have these fields."""
-    lists = (f"{name} array<{data_type}>" for name, data_type in entry_types.items())
-    return ", ".join(["sender int", "receiver int", *lists])
+    """The Spark schema of bundles whose entries have these fields. The first must not be binary."""
+    types = (PACKED_BYTES if own == "binary" else f"array<{own}>" for own in entry_types.values())
+    return ", ".join(["sender int", "receiver int", *map("{} {}".format, entry_types, types)])
 
 
 def bundle(sender: int, receivers: np.ndarray, entries: pa.Table) -> pa.Table:
     """Gather entries by their receivers, keeping their order."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(starts_run(receivers[order]))
+    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    firsts = np.flatnonzero(starts_run(narrow[order]))
     offsets = np.append(firsts, len(order))
-    addresses = {
+    columns = {
         "sender": np.full(len(firsts), sender, np.int32),
-        "receiver": receivers[order[firsts]].astype(np.int32),
+        "receiver": narrow[order[firsts]].astype(np.int32),
     }
-    lists = {
-        name: list_array(offsets, entries[name].combine_chunks().take(order))
-        for name in entries.column_names
-    }
-    return pa.table(addresses | lists)
+    for name in entries.column_names:
+        values = entries[name].combine_chunks().take(order)
+        is_binary = values.type in (pa.binary(), pa.large_binary())
+        columns[name] = _pack(offsets, values) if is_binary else list_array(offsets, values)
+    return pa.table(columns)
 
 
 def unbundle(bundles: pa.Table) -> pa.Table:
-    """The entries of some bundles, each with its ``sender``."""
-    lists = bundles.drop_columns(["sender", "receiver"])
-    sizes = pc.list_value_length(lists.column(0)).to_numpy()
-    entries = {name: pc.list_flatten(lists[name]) for name in lists.column_names}
+    """The entries of some bundles, each with its ``sender``. Null bytes have become empty."""
+    fields = bundles.drop_columns(["sender", "receiver"])
+    sizes = pc.list_value_length(fields.column(0)).to_numpy()
+    entries = {
+        name: _unpack(column) if pa.types.is_struct(column.type) else pc.list_flatten(column)
+        for name, column in zip(fields.column_names, fields.columns, strict=True)
+    }
     return pa.table(entries | {"sender": np.repeat(bundles["sender"].to_numpy(), sizes)})
+
+
+def _pack(offsets: np.ndarray, values: pa.Array) -> pa.StructArray:
+    texts, compress = ByteTexts.of(values), zstandard.ZstdCompressor().compress
+    data = [compress(texts.data[start:end]) for start, end in pairwise(texts.offsets[offsets])]
+    lengths = list_array(offsets, texts.lengths.astype(np.int32))
+    return pa.StructArray.from_arrays([lengths, pa.array(data, pa.binary())], ["lengths", "data"])
+
+
+def _unpack(packed: pa.ChunkedArray) -> pa.Array:
+    lengths, data = packed.flatten()
+    joined = b"".join(map(zstandard.ZstdDecompressor().decompress, data.to_pylist()))
+    offsets = offsets_of(pc.list_flatten(lengths).to_numpy())
+    return ByteTexts(np.frombuffer(joined, np.uint8), offsets).to_arrow()

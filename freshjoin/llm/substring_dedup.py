@@ -37,7 +37,9 @@ from freshjoin.sources.scratch import scratch_folder
 
 ANCHOR_COUNTS = bundle_schema(fingerprint="int", n_documents="int")
 SHARED_ANCHORS = bundle_schema(fingerprint="int", frequent="boolean")
-PIECES = bundle_schema(fingerprint="int", doc_id="long", start="int", n_windows="byte", text="binary")
+PIECES = bundle_schema(
+    fingerprint="int", doc_id="long", start="int", n_windows="byte", text="binary"
+)
 SPANS = bundle_schema(start="int", end="int")
 RESULT = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
@@ -77,7 +79,8 @@ def remove_repeated_passages(
     def blocks():
         # Each use needs columns of its own. Spark sees that they are alike and shuffles once.
         number = F.pmod(F.xxhash64("doc_id", "variant"), F.lit(n_blocks)).cast("int")
-        return keyed_texts(documents).select(number.alias("block"), "doc_id", "text").groupBy("block")
+        numbered = keyed_texts(documents).select(number.alias("block"), "doc_id", "text")
+        return numbered.groupBy("block")
 
     def at_shards(bundles: DataFrame, step: Callable, schema: str) -> DataFrame:
         return bundles.groupBy("receiver").applyInArrow(lambda own: step(own), schema)
@@ -142,22 +145,25 @@ class _Steps:
 
         pieces = Pieces.of(texts, self.window)
         keys = pa.array(self._keys(pieces.anchors))
-        rare = pieces[_is_in(keys, shared_keys[~is_frequent])].cut(min(self.window, MAX_PIECE_WINDOWS))
+        max_windows = min(self.window, MAX_PIECE_WINDOWS)
+        rare = pieces[_is_in(keys, shared_keys[~is_frequent])].cut(max_windows)
         singles = pieces[_is_in(keys, shared_keys[is_frequent])].cut(1)
         singles = replace(singles, anchors=self._content_hashes(texts, singles))
-        entries = pa.concat_tables(self._combine(own, doc_ids, texts, number) for own in (rare, singles))
+        addressed = (self._combine(own, doc_ids, texts, number) for own in (rare, singles))
+        entries = pa.concat_tables(addressed)
         return bundle(number, entries["shard"].to_numpy(), entries.drop_columns("shard"))
 
     def find_spans(self, bundles: pa.Table) -> pa.Table:
         pieces = unbundle(bundles).sort_by("fingerprint")
         n_windows = pieces["n_windows"].to_numpy().astype(np.int32)
         covered = np.arange(MAX_PIECE_WINDOWS) < n_windows[:, None]
-        is_open = pieces["text"].is_valid().to_numpy()
+        is_open = pc.binary_length(pieces["text"]).to_numpy() > 0
         covered[is_open] = self._in_earlier_document(pieces.filter(is_open))
 
         # The windows of a piece all overlap, so those that are covered make one span.
         starts = pieces["start"].to_numpy()
-        first, last = covered.argmax(axis=1), MAX_PIECE_WINDOWS - 1 - covered[:, ::-1].argmax(axis=1)
+        first = covered.argmax(axis=1)
+        last = MAX_PIECE_WINDOWS - 1 - covered[:, ::-1].argmax(axis=1)
         bounds = {"start": starts + first, "end": starts + last + self.window}
         hit = covered.any(axis=1)
         spans = pa.table({name: own[hit].astype(np.int32) for name, own in bounds.items()})
@@ -191,7 +197,8 @@ class _Steps:
     def _strings(self, texts: ByteTexts, pieces: Pieces) -> pa.Array:
         lengths, longest = pieces.n_windows + self.window - 1, MAX_PIECE_WINDOWS + self.window
         rows = sliding_window_view(np.pad(texts.data, (0, longest)), longest)[pieces.starts]
-        return ByteTexts(rows[np.arange(longest) < lengths[:, None]], offsets_of(lengths)).to_arrow()
+        data = rows[np.arange(longest) < lengths[:, None]]
+        return ByteTexts(data, offsets_of(lengths)).to_arrow()
 
     def _content_hashes(self, texts: ByteTexts, pieces: Pieces) -> np.ndarray:
         encoded = self._strings(texts, pieces).dictionary_encode()
@@ -199,8 +206,10 @@ class _Steps:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[encoded.indices.to_numpy()]
 
-    def _combine(self, pieces: Pieces, doc_ids: np.ndarray, texts: ByteTexts, block: int) -> pa.Table:
-        """Address pieces to their shards. Those that the block can settle itself go without text."""
+    def _combine(
+        self, pieces: Pieces, doc_ids: np.ndarray, texts: ByteTexts, block: int
+    ) -> pa.Table:
+        """Address pieces to their shards. Those that the block has settled go without text."""
         strings, ids = self._strings(texts, pieces), doc_ids[pieces.owners]
         numbers = strings.dictionary_encode().indices.to_numpy()
         settled = ids > _least(numbers, ids)[numbers]
@@ -212,7 +221,7 @@ class _Steps:
                 "doc_id": ids,
                 "start": pieces.starts.astype(np.int32),
                 "n_windows": pieces.n_windows.astype(np.int8),
-                "text": strings.take(pa.array(np.arange(len(ids)), mask=settled)).cast(pa.binary()),
+                "text": strings.take(pa.array(np.arange(len(ids)), mask=settled)),
             }
         )
 
