@@ -159,7 +159,7 @@ class Training:
     steps: int = 600
     texts_per_step: int = 32
     chunks_per_text: int = 2
-    scrambled_share: float = 0.5
+    scrambled_share: float = 0.9
     learning_rate: float = 0.01
     weight_decay: float = 0.05
     seed: int = 0
