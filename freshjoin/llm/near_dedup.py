@@ -112,7 +112,8 @@ def _copies(rows: DataFrame) -> DataFrame:
     """The rows whose set, by its 128-bit digest, another row stands for."""
     sets = rows.where("n_shingles > 0").select("set_digest", "doc_id", "row")
     first = F.min(F.struct("doc_id", "row")).alias("first")
-    originals = snapshot(sets.groupBy("set_digest").agg(first, F.count("*").alias("n")).where("n > 1"))
+    groups = sets.groupBy("set_digest").agg(first, F.count("*").alias("n_rows"))
+    originals = snapshot(groups.where("n_rows > 1"))
     copies = sets.join(originals, "set_digest").where(F.col("row") != F.col("first.row"))
     return snapshot(copies.select("row", "doc_id", F.col("first.doc_id").alias("original_id")))
 
@@ -130,9 +131,9 @@ def _list_members(sets: DataFrame) -> DataFrame:
     listed = snapshot(
         values.join(shared, "value")
         .groupBy("row", "required")
-        .agg(by_rarity.alias("lists"))
+        .agg(by_rarity.alias("lists"), F.sum("count").alias("overlaps"))
         .where(n_lists > 0)
-        .select("row", F.slice("lists", 1, n_lists).alias("lists"))
+        .select("row", "overlaps", F.slice("lists", 1, n_lists).alias("lists"))
     )
     return snapshot(sets.drop("set_digest").join(listed, "row"))
 
@@ -140,9 +141,9 @@ def _list_members(sets: DataFrame) -> DataFrame:
 def _postings(members: DataFrame) -> DataFrame:
     """The entries of the inverted lists other than their leaders, each beside its leader.
 
-    The leader is the member that stands in the most lists, since it has the least of its own.
+    The leader is the member whose sketch overlaps most with all others: the centre of its group.
     """
-    ranked = members.withColumn("rank", F.struct(F.size("lists"), "row"))
+    ranked = members.withColumn("rank", F.struct("overlaps", "row"))
     entries = ranked.select("row", "doc_id", "rank", F.explode("lists").alias("value"))
     leaders = snapshot(entries.groupBy("value").agg(F.max("rank")["row"].alias("leader")))
     return snapshot(entries.drop("rank").join(leaders, "value").where("row != leader"))

@@ -2,22 +2,24 @@
 
 Such lists mostly hold texts that share a passage and nothing else. A set can only match through
 shingles that another component has too, so counting those rules most members out for certain, in
-linear time. The rest are compared in tiles of bounded size, and only across components.
+linear time. The rest are compared in tiles of bounded size, and only across components. There,
+parity bitmaps rule out near misses, so that hardly any pair leaves a tile unless it is a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.llm.arrays import ByteTexts, byte_bounded_batches, expand, list_array, offsets_of
-from freshjoin.llm.sketches import BATCH_BYTES, NO_VALUE, Similarity, union_overlaps
+from freshjoin.llm.sketches import BATCH_BYTES, NO_VALUE, Similarity, parity_bitmap, union_overlaps
 from freshjoin.sources.scratch import snapshot
 
-PAIRS_AT_ONCE = 8192
+PAIRS_AT_ONCE = 2048
 ENTRY = ["value", "row", "component"]
 
 
@@ -31,11 +33,15 @@ def remaining_candidates(
     """
     entries = snapshot(entries.select(*ENTRY))
     entries = snapshot(entries.join(_in_several_components(entries), "value", "left_semi"))
-    entries = _within_reach(entries, _shared_counts(entries, members, similarity), similarity)
+    texts = entries.select("row", "component").distinct().join(members.select("row", "text"), "row")
+    schema = "row long, component long, hashes array<long>, parities array<long>"
+    sets = snapshot(texts.mapInArrow(partial(_full_sets, similarity), schema))
+    entries = _within_reach(entries, _shared_counts(sets), similarity)
     facts = members.select("row", "required", "sketch", "lists")
-    tiles = _dealt_into_tiles(entries, tile_size).join(facts, "row")
     return (
-        tiles.select("*", F.inline("tiles"))
+        _dealt_into_tiles(entries, tile_size)
+        .join(facts.join(sets.select("row", "parities"), "row"), "row")
+        .select("*", F.inline("tiles"))
         .drop("tiles")
         .groupBy("value", "probe_tile", "target_tile")
         .applyInArrow(lambda tile: _compare(tile, similarity), "left long, right long")
@@ -47,11 +53,8 @@ def _in_several_components(entries: DataFrame) -> DataFrame:
     return snapshot(entries.groupBy("value").agg(is_mixed).where("is_mixed").select("value"))
 
 
-def _shared_counts(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_counts(sets: DataFrame) -> DataFrame:
     """Per row, its shingles that another component has too (``n_shared``), and the rest."""
-    rows = entries.select("row", "component").distinct().join(members.select("row", "text"), "row")
-    schema = "row long, component long, hashes array<long>"
-    sets = snapshot(rows.mapInArrow(partial(_full_sets, similarity), schema))
     sized = sets.withColumn("size", F.size("hashes"))
     shingles = sized.select("row", "component", "size", F.explode("hashes").alias("value"))
     n_shared = F.count("*")
@@ -67,8 +70,11 @@ def _full_sets(
 ) -> Iterator[pa.RecordBatch]:
     for batch in byte_bounded_batches(batches, BATCH_BYTES):
         sets = list(similarity.hashed_sets(ByteTexts.of(batch["text"])))
-        hashes = list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets))
-        yield batch.drop_columns("text").append_column("hashes", hashes)
+        rows = batch.drop_columns("text")
+        for name, lists in (("hashes", sets), ("parities", list(map(parity_bitmap, sets)))):
+            offsets = offsets_of([len(own) for own in lists])
+            rows = rows.append_column(name, list_array(offsets, np.concatenate(lists)))
+        yield rows
 
 
 def _within_reach(entries: DataFrame, counts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -76,7 +82,8 @@ def _within_reach(entries: DataFrame, counts: DataFrame, similarity: Similarity)
     counted = snapshot(entries.join(counts, "row"))
     best = snapshot(counted.groupBy("value").agg(F.min("n_private").alias("least_private")))
     differing = F.col("n_private") + F.col("least_private")
-    reaching = counted.join(best, "value").where(similarity.is_reached(F.col("n_shared"), differing))
+    is_reached = similarity.is_reached(F.col("n_shared"), differing)
+    reaching = counted.join(best, "value").where(is_reached)
     return snapshot(reaching.drop("least_private"))
 
 
@@ -115,9 +122,19 @@ def _dealt_into_tiles(entries: DataFrame, size: int) -> DataFrame:
 
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    row, component, shared, private, required, outside, is_probe = (
+    pairs = _open_pairs(tile, similarity)
+    for passes in (_parities_allow, _estimate_allows):
+        if len(pairs):
+            pairs = pairs[passes(tile, pairs, similarity)]
+    left, right = tile["row"].to_numpy()[pairs.T]
+    return pa.table({"left": left, "right": right})
+
+
+def _open_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """The pairs of places in a tile that are its to compare, and that their counts allow."""
+    row, component, shared, private, outside, is_probe = (
         tile[name].to_numpy()
-        for name in ("row", "component", "n_shared", "n_private", "required", "outside", "probes")
+        for name in ("row", "component", "n_shared", "n_private", "outside", "probes")
     )
     probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
     down = probes[:, None]
@@ -127,17 +144,38 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
         np.minimum(shared[down], shared[targets]),
         private[down] + private[targets] + abs(shared[down] - shared[targets]),
     )
-    is_open &= ~_share_rarer_list(_padded(tile["lists"]), tile["value"][0].as_py(), probes, targets)
-
+    if is_open.any():
+        lists, value = _padded(tile["lists"], NO_VALUE), tile["value"][0].as_py()
+        is_open &= ~_share_rarer_list(lists, value, probes, targets)
     probe_numbers, target_numbers = np.nonzero(is_open)
-    left, right = probes[probe_numbers], targets[target_numbers]
-    sketches = _padded(tile["sketch"], similarity.sketch_size)
-    overlaps = np.empty(len(left), np.int64)
-    for start in range(0, len(left), PAIRS_AT_ONCE):
-        some = slice(start, start + PAIRS_AT_ONCE)
-        overlaps[some] = union_overlaps(sketches[left[some]], sketches[right[some]])
-    passes = overlaps >= np.maximum(required[left], required[right])
-    return pa.table({"left": row[left[passes]], "right": row[right[passes]]})
+    return np.column_stack([probes[probe_numbers], targets[target_numbers]])
+
+
+def _parities_allow(tile: pa.Table, pairs: np.ndarray, similarity: Similarity) -> np.ndarray:
+    bitmaps = _padded(tile["parities"], 0).view(np.uint64)
+    widths = pc.list_value_length(tile["parities"]).to_numpy()[pairs].min(axis=1)
+    differing = np.empty(len(pairs), np.int64)
+    for width in np.unique(widths):
+        folded = np.bitwise_xor.reduce(bitmaps.reshape(len(bitmaps), -1, width), axis=1)
+        differing[widths == width] = _measure(_differing_bits, folded, pairs[widths == width])
+    sizes = tile["n_shared"].to_numpy() + tile["n_private"].to_numpy()
+    # Both counts are doubled: the two sizes less the difference are twice the intersection.
+    return similarity.is_reached(sizes[pairs].sum(axis=1) - differing, 2 * differing)
+
+
+def _estimate_allows(tile: pa.Table, pairs: np.ndarray, similarity: Similarity) -> np.ndarray:
+    sketches = _padded(tile["sketch"], NO_VALUE, similarity.sketch_size)
+    required = tile["required"].to_numpy()[pairs].max(axis=1)
+    return _measure(union_overlaps, sketches, pairs) >= required
+
+
+def _measure(measure: Callable, matrix: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    parts = np.split(pairs, range(PAIRS_AT_ONCE, len(pairs), PAIRS_AT_ONCE))
+    return np.concatenate([measure(matrix[part[:, 0]], matrix[part[:, 1]]) for part in parts])
+
+
+def _differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
 
 
 def _share_rarer_list(
@@ -152,9 +190,9 @@ def _share_rarer_list(
     return stands_in[probes].astype(np.float32) @ stands_in[targets].T.astype(np.float32) > 0
 
 
-def _padded(lists: pa.ChunkedArray, width: int = 0) -> np.ndarray:
+def _padded(lists: pa.ChunkedArray, filler: int, width: int = 0) -> np.ndarray:
     lists = lists.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.full((len(lists), max(width, lengths.max())), NO_VALUE)
+    matrix = np.full((len(lists), max(width, lengths.max())), filler)
     matrix[expand(lengths)] = lists.flatten().to_numpy()
     return matrix

@@ -22,6 +22,8 @@ from freshjoin.llm.text import WHITE_SPACE
 NO_VALUE = np.iinfo(np.int64).max
 # How much text a task should shingle at once.
 BATCH_BYTES = 8 << 20
+PARITY_BITS_PER_SHINGLE = 8
+MAX_PARITY_BITS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -105,3 +107,14 @@ def union_overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     repeats = (merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] != NO_VALUE)
     smaller_values = np.cumsum(~repeats, axis=1, dtype=np.int32)
     return np.count_nonzero(repeats & (smaller_values < left.shape[1]), axis=1)
+
+
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A power of two of bits, each the parity of the hashes whose low bits point at it.
+
+    Shingles in both of two sets cancel out, so their bitmaps differ in no more bits than the sets
+    differ in shingles (Sandes, Teodoro and Melo, 2020).
+    """
+    wanted = max(64, min(MAX_PARITY_BITS, PARITY_BITS_PER_SHINGLE * len(hashes)))
+    n_bits = 1 << wanted.bit_length() - 1
+    return np.packbits(np.bincount(hashes & n_bits - 1, minlength=n_bits) & 1).view(np.int64)

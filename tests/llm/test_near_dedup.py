@@ -10,7 +10,7 @@ import pytest
 from freshjoin.llm.arrays import ByteTexts
 from freshjoin.llm.components import connected_components
 from freshjoin.llm.near_dedup import find_near_duplicates
-from freshjoin.llm.sketches import NO_VALUE, Similarity, union_overlaps
+from freshjoin.llm.sketches import NO_VALUE, Similarity, parity_bitmap, union_overlaps
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import documents, made_up_words, odd_rows, prose, rank
 
@@ -97,6 +97,14 @@ def test_the_estimate_passes_pairs_exactly_at_the_threshold(union):
         assert union_overlaps(left, right)[0] >= required.max()
 
 
+@pytest.mark.parametrize("size", [3, 60, 64, 70, 5000])
+def test_parity_bitmaps_never_overstate_a_difference(size):
+    hashes = np.random.default_rng(size).integers(-(2**63), 2**63, size + 12)
+    narrow, wide = parity_bitmap(hashes[:size]), parity_bitmap(hashes[2:])
+    folded = np.bitwise_xor.reduce(wide.reshape(-1, len(narrow)))
+    assert 8 <= np.bitwise_count((narrow ^ folded).view(np.uint64)).sum() <= 14
+
+
 def test_a_sketch_too_small_for_its_miss_rate_is_refused():
     with pytest.raises(ValueError, match="sketch_size"):
         Similarity(threshold=0.3, sketch_size=8)
