@@ -5,7 +5,6 @@ streams, in stripes that separate tasks can read. Each stripe has a row index an
 ``doc_id``, so reading a few documents skips the files, stripes and row groups without them.
 """
 
-import math
 import os
 import zlib
 from collections.abc import Collection, Iterator
@@ -31,9 +30,8 @@ BATCH_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """The text per file, the sizes of stripes and row groups, and the Bloom filters' error rate."""
+    """The sizes of stripes and row groups, and the error rate of the Bloom filters."""
 
-    text_bytes_per_file: int = 256 << 20
     stripe_bytes: int = 32 << 20
     rows_per_group: int = 1000
     false_positive_rate: float = 0.01
@@ -78,19 +76,18 @@ def write_tokens(
     ignored, and an empty table gives a store without rows.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the encoder's memory.
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = BatchEncoder(own["tokenizer"], special_tokens_as_text)
         for batch in byte_bounded_batches(batches, BATCH_BYTES):
-            encoder = encoder or BatchEncoder(tokenizer_json, special_tokens_as_text)
-            token_ids = encoder.encode(ByteTexts.of(batch["text"]), end_id)
+            token_ids = own["encoder"].encode(ByteTexts.of(batch["text"]), end_id)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
-    n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_files = max(math.ceil(n_bytes / layout.text_bytes_per_file), cores)
-    ranged = keyed_texts(documents).repartitionByRange(n_files, *ROW_KEY)
-    ordered = ranged.sortWithinPartitions(*ROW_KEY)
+    ordered = keyed_texts(documents).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
     tokens = ordered.select(reported_id(), "text").mapInArrow(encode, TOKENS_SCHEMA)
     tokens.write.options(**layout.options()).orc(folder.path)
 

@@ -1,5 +1,6 @@
 """Encoding batches of texts with the ``tokenizers`` library, each distinct word only once."""
 
+from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -58,14 +59,16 @@ class BatchEncoder:
         return found
 
     def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        texts, encode = [piece.decode() for piece in pieces], self._tokenizer.encode_batch_fast
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         if self._token_bytes is None:
-            encodings = encode(texts, add_special_tokens=False)
+            encodings = encode([piece.decode() for piece in pieces])
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        (together,) = encode([texts], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(together.ids, ID_TYPE)
-        piece_offsets = offsets_of([len(piece) for piece in pieces])
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
+        # Neighbours that meet at a word end are passed as one string, which is cheaper.
+        joined = ByteTexts.of(pa.array(pieces, pa.large_binary()))
+        cuts = np.setdiff1d(joined.offsets, _word_ends(joined, self._in_added_tokens), True)
+        strings = ByteTexts(joined.data, cuts).to_arrow().cast(pa.large_string()).to_pylist()
+        ids = np.array(encode([strings], is_pretokenized=True)[0].ids, ID_TYPE)
+        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets)
         packed = ids.tobytes()
         return [packed[start:end] for start, end in pairwise((borders * ID_TYPE.itemsize).tolist())]
 
