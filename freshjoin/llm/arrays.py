@@ -137,3 +137,5 @@ def byte_bounded_batches(
     for batch in batches:
         for rows in byte_bounded_slices(batch["text"], max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, so memory that Arrow holds on to would add up over stages.
+        pa.default_memory_pool().release_unused()

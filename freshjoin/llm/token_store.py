@@ -25,7 +25,7 @@ from freshjoin.sources.scratch import snapshot
 
 TOKENS_SCHEMA = "doc_id long, token_ids array<int>"
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)

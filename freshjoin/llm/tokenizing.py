@@ -11,7 +11,7 @@ from freshjoin.llm.arrays import ByteTexts, list_array, offsets_of, sorted_disti
 
 ID_TYPE = np.dtype(np.int32)
 PIECES_PER_CALL = 4096
-MAX_REMEMBERED_PIECES = 700_000
+MAX_REMEMBERED_PIECES = 340_000  # About 50 MB.
 MAX_REMEMBERED_BYTES = 48
 
 
