@@ -105,17 +105,21 @@ def _dealt_into_tiles(entries: DataFrame, size: int) -> DataFrame:
         .where("n_probe_tiles > 0")
     )
 
-    def tiles(own_side: str, other_side: str) -> Column:
-        def tile(other: Column) -> Column:
-            own = F.pmod(F.xxhash64("row"), F.col(f"n_{own_side}_tiles"))
-            numbers = {own_side: own, other_side: other}
-            named = (numbers[side].alias(f"{side}_tile") for side in ("probe", "target"))
-            return F.struct(*named, F.lit(own_side == "probe").alias("probes"))
-
-        return F.transform(F.sequence(F.lit(0), F.col(f"n_{other_side}_tiles") - 1), tile)
+    outside = F.col("component") != F.col("largest")
+    n_probe_tiles, n_target_tiles = F.col("n_probe_tiles"), F.col("n_target_tiles")
+    own_probe, own_target = (F.pmod(F.xxhash64("row"), n) for n in (n_probe_tiles, n_target_tiles))
+
+    def tile(probe: Column, target: Column) -> Column:
+        return F.struct(
+            probe.alias("probe_tile"),
+            target.alias("target_tile"),
+            (outside & (probe == own_probe)).alias("is_probe"),
+            (target == own_target).alias("is_target"),
+        )
 
-    outside, as_target = F.col("component") != F.col("largest"), tiles("target", "probe")
-    roles = F.when(outside, F.concat(as_target, tiles("probe", "target"))).otherwise(as_target)
+    as_target = F.transform(F.sequence(F.lit(0), n_probe_tiles - 1), lambda n: tile(n, own_target))
+    as_probe = F.transform(F.sequence(F.lit(0), n_target_tiles - 1), lambda n: tile(own_probe, n))
+    roles = F.when(outside, F.array_union(as_target, as_probe)).otherwise(as_target)
     return entries.join(lists, "value").select(
         *entries.columns, outside.alias("outside"), roles.alias("tiles")
     )
@@ -132,11 +136,10 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _open_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """The pairs of places in a tile that are its to compare, and that their counts allow."""
-    row, component, shared, private, outside, is_probe = (
-        tile[name].to_numpy()
-        for name in ("row", "component", "n_shared", "n_private", "outside", "probes")
+    row, component, shared, private, outside = (
+        tile[name].to_numpy() for name in ("row", "component", "n_shared", "n_private", "outside")
     )
-    probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    probes, targets = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_probe", "is_target"))
     down = probes[:, None]
     is_open = component[down] != component[targets]
     is_open &= ~outside[targets] | (row[down] < row[targets])
