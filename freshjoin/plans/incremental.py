@@ -70,8 +70,7 @@ def reduce_batches(
         if sources[side].is_copy:
             copies[side] = (Replica(table), drop_preimages(rows))
         else:
-            places = rows.selectExpr(*map(quote, table.place_columns))
-            captured[side] = ChangeSet(latest_changes(rows, table.key), places)
+            captured[side] = ChangeSet(latest_changes(rows, table.key), sources[side].places(rows))
 
     def follow(absorbed: Sequence[ChangeSet]) -> None:
         follower(captured | dict(zip(copies, absorbed)))

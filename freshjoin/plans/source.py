@@ -126,6 +126,11 @@ class Source:
         """The invalid and superseded raw rows: why, and each row as received, in JSON."""
         return self.receipts().where(f"{REASON} IS NOT NULL").select(*ARRIVAL, REASON, RECEIVED)
 
+    def places(self, changes: DataFrame) -> DataFrame:
+        """Where change rows touch the table. Preimages count only if updates can move rows."""
+        images = changes if self.table.rows_can_move else drop_preimages(changes)
+        return images.selectExpr(*map(quote, self.table.place_columns))
+
     def enable_capture(self) -> None:
         """Publish all later writes to the feed. Earlier ones never enter it."""
         self._begin()
@@ -211,11 +216,9 @@ class Source:
         def apply() -> Merge:
             several = len(write.versions) > 1
             newest = latest_changes(changes, table.key) if several else drop_preimages(changes)
-            if write.scope is None:
-                return table.replace(table.locate(changes), live_rows(newest))
-            images = changes if table.rows_can_move else drop_preimages(changes)
-            places = images.selectExpr(*map(quote, table.place_columns))
-            return table.replace(dataclasses.replace(write.scope, keys=places), live_rows(newest))
+            places = self.places(changes)
+            scope = write.scope or table.locate(places)
+            return table.replace(dataclasses.replace(scope, keys=places), live_rows(newest))
 
         tally = changes.groupBy(VERSION, CHANGE_TYPE).count()
         merged, tallies = run_together(self.spark, [apply, tally.collect])

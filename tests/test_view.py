@@ -302,6 +302,13 @@ def test_at_default_settings_a_change_to_every_row_is_rebuilt(spark, root, names
     assert rows_of(view.read()) == rows_of(view.recompute())
 
 
+def test_preimages_take_no_room_among_the_broadcast_keys(spark, follower):
+    right = follower.source("right")
+    right.upsert(frame(spark, RIGHT, [(1, 5), (2, 5)]))
+    assert right.feed.read().count() == 4
+    assert_rows(right.places(right.feed.read()), [(1,), (2,)])
+
+
 def test_a_chain_picks_up_a_late_file_of_a_finished_delivery(root, namespace, loads):
     raw, folder = f"seq int, delivery int, {LEFT}", root / "raw"
     land(folder, raw, [(1, 2, 1, 1), (5, 3, 2, 3)])
