@@ -12,9 +12,10 @@ from freshjoin.sources.report import report_rows
 from freshjoin.sources.scratch import staged
 from freshjoin.sources.table import scopes_of
 
-# What a byte costs in each kind of step, relative to reading it. A changed row is reduced to its
-# latest change, joined, and gathered into its range.
-READ, SHUFFLE, WRITE, CHANGE = 1, 2, 3, 12
+# What a byte costs in each kind of step, relative to reading it. A merge too big to broadcast
+# samples, shuffles and sorts the stored rows. A changed row is reduced to its latest change,
+# joined, and gathered into its range. These two are fitted to timed refreshes of 4 million rows.
+READ, SHUFFLE, WRITE, MERGE, CHANGE = 1, 2, 3, 5, 13
 
 DECISION_COLUMNS = (
     "strategy string, refresh_cost bigint, rebuild_cost bigint, seconds double, "
@@ -47,7 +48,7 @@ def estimate_costs(view: JoinView) -> Costs:
     changed_share = n_keys / max(n_keys, view.source(view.spec.names[0]).history.rows, 1)
     touched = [table.files.size(scope.ranges) for table, scope in zip(tables, scopes)]
     whole_view, *whole_sources = (table.files.size() for table in tables)
-    rewrite = sum(touched) * (READ if scopes[0].small else READ + SHUFFLE) + touched[0] * WRITE
+    rewrite = sum(touched) * (READ if scopes[0].small else READ + MERGE) + touched[0] * WRITE
     return Costs(
         refresh=rewrite + round(changed_share * whole_view * CHANGE),
         rebuild=sum(whole_sources) * (READ + SHUFFLE) + whole_view * WRITE,
