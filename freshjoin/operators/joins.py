@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from freshjoin.errors import SchemaMismatchError
 from freshjoin.functions.sql_text import quote
+from freshjoin.operators.changed_keys import ChangedKeys
 from freshjoin.operators.changes import drop_preimages, strip_change_columns
-from freshjoin.operators.skew import join_many_to_one
+from freshjoin.operators.skew import hot_keys, join_many_to_one
 
 
 def joined_columns(sides: Sequence[DataFrame], key: str) -> list[str]:
@@ -42,3 +43,11 @@ def join_changes(
     changes = strip_change_columns(drop_preimages(feed))
     columns = joined_columns([changes, other] if feed_first else [other, changes], key)
     return join_many_to_one(changes, other, key, hot).selectExpr(*map(quote, columns))
+
+
+def join_change_batch(
+    batch: DataFrame, other: DataFrame, key: str, *, feed_first: bool
+) -> DataFrame:
+    """``join_changes`` for a finite batch, whose keys first narrow the other side in place."""
+    partners = ChangedKeys([batch], key).touched(other)
+    return join_changes(batch, partners, key, feed_first=feed_first, hot=hot_keys(batch, key))

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.operators import changes
-from freshjoin.operators.history import version_at
 from freshjoin.operators.changed_keys import ChangedKeys
-from freshjoin.operators.joins import join_changes
+from freshjoin.operators.history import version_at
 from freshjoin.operators.ordering import key_tail
-from freshjoin.operators.skew import hot_keys
 from freshjoin.queries import plain_sql as sql
 from freshjoin.queries.dataset import CUTOFF, KEY, ROW_KEY, Dataset, newest_keys_start
 from freshjoin.sources import catalog
@@ -15,6 +13,7 @@ from freshjoin.sources.feed import ChangeFeed
 from freshjoin.sources.history import FIRST_CHANGE_VERSION
 from freshjoin.sources.scratch import snapshot
 from freshjoin.streaming.drain import drain_to_files, preview
+from freshjoin.streaming.joins import join_change_stream
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows
 
@@ -148,6 +147,5 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _join_stream(data: Dataset, feed: ChangeFeed, other: DataFrame, feed_first: bool) -> DataFrame:
-    stream, hot = feed.stream(FIRST_CHANGE_VERSION), hot_keys(feed.read(), KEY)
-    joined = join_changes(stream, other, KEY, feed_first=feed_first, hot=hot)
-    return drain_to_files(joined, data.root)
+    stream = feed.stream(FIRST_CHANGE_VERSION)
+    return join_change_stream(stream, other, KEY, data.root, feed_first=feed_first)

@@ -4,6 +4,7 @@ import pytest
 
 from freshjoin.operators import history
 from freshjoin.operators.audits import check_chain
+from freshjoin.operators.joins import join_change_batch
 from freshjoin.plans.spec import JoinSpec
 from freshjoin.plans.view import ALL_JOIN_KEYS_SETTING
 from freshjoin.queries import audits, feeds, monitoring, tables, time_travel
@@ -53,6 +54,14 @@ def test_shuffled_rows_follow_the_feed_and_not_the_load(spark, job):
     assert 0 < rows_shuffled(job(history.Tracked(load, feed))) < 50
 
 
+def test_a_batch_of_changes_shuffles_only_its_own_partners(spark):
+    other = spark.range(10_000).selectExpr("id", "0 AS m")
+    changes = [change((key, 1), "insert", 2) for key in range(5)]
+    batch = frame(spark, f"id bigint, n int, {FEED}", changes)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert 0 < rows_shuffled(join_change_batch(batch, other, "id", feed_first=False)) < 50
+
+
 def test_a_join_by_range_shuffles_each_side_once(spark, without_broadcasts):
     sides = {name: spark.range(100).selectExpr("id", f"id AS {name}") for name in "ab"}
     with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"):

@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from freshjoin.sources.feed import ChangeFeed
 from freshjoin.sources.layout import check_extract
 from freshjoin.sources.table import KeyedTable
 from freshjoin.streaming.drain import drain, drain_together
+from freshjoin.streaming.joins import join_change_stream
 from freshjoin.streaming.monitors import ChangeRate, PartnerWait, log_arrivals
 from freshjoin.streaming.replica import Replica
 from freshjoin.streaming.upserts import LatestRows, upsert_deliveries
@@ -162,3 +164,22 @@ def test_a_copy_of_the_join_can_follow_the_joins_own_feed(spark, root, sample_di
     assert published[0] < published[1] == published[2]
     current = join_sides([current_rows(*table, "id") for table in tables], "id")
     assert rows_of(copy.read()) == rows_of(current)
+
+
+def test_a_joined_stream_keeps_each_change_once_across_runs_and_replays(spark, root):
+    columns, inbox = f"id bigint, n int, {FEED}", (root / "inbox").create()
+    other = frame(spark, "id bigint, m int", [(1, 10), (2, 20)])
+
+    def run():
+        stream = inbox.stream(frame(spark, columns).schema)
+        return join_change_stream(stream, other, "id", root, feed_first=True)
+
+    assert_rows(run(), [])
+    land(inbox, columns, [change((1, 1), "insert", 2), change((3, 1), "insert", 2)])
+    assert_rows(run(), [(1, 1, 10)])
+    land(inbox, columns, [change((2, 0), "update_preimage", 3), change((2, 2), "delete", 4)])
+    assert_rows(run(), [(1, 1, 10), (2, 2, 20)])
+    # As if the job had stopped after its write, before it recorded its progress.
+    for name in ("1", ".1.crc"):
+        Path(root.path, "progress/commits", name).unlink()
+    assert_rows(run(), [(1, 1, 10), (2, 2, 20)])
