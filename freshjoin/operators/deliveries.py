@@ -57,11 +57,8 @@ def invalid_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels =
     return judged.where(f"{REASON} IS NOT NULL")
 
 
-def winners_per_delivery(
-    raw: DataFrame, target: StructType, key: Key, labels: Labels = ()
-) -> DataFrame:
+def winners_per_delivery(valid: DataFrame, key: Key) -> DataFrame:
     """What each delivery upserts: per key, its valid row with the greatest number."""
-    valid = valid_rows(raw, target, key, labels)
     return latest_per_key(valid, [*key_columns(key), DELIVERY], [SEQUENCE])
 
 
@@ -88,32 +85,36 @@ def rejected_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels =
     return losers.selectExpr(*map(quote, raw.columns), reason)
 
 
+def validate_rows(raw: DataFrame, target: StructType, key: Key, labels: Labels = ()) -> DataFrame:
+    """Every row in the target's types, with its fault if it has one, and as it was received."""
+    notes = [f"{_fault(raw, target, key, labels)} AS _fault", "to_json(struct(*)) AS _received"]
+    return conform(raw.selectExpr("*", *notes), target, [*ARRIVAL, "_fault", "_received"])
+
+
+def without_faults(validated: DataFrame) -> DataFrame:
+    """The ``valid_rows`` among the result of ``validate_rows``."""
+    return validated.where("_fault IS NULL").drop("_fault", "_received")
+
+
 def judge_rows(
-    raw: DataFrame,
-    stored: DataFrame,
-    key: Key,
-    labels: Labels = (),
-    earlier: DataFrame | None = None,
+    validated: DataFrame, stored: DataFrame, key: Key, earlier: DataFrame | None = None
 ) -> DataFrame:
     """What upserting the deliveries into ``stored``, one after the other, makes of each row.
 
-    ``earlier`` holds results of former calls. A late row loses to a row of its key that was
-    applied there with a greater delivery and number.
+    ``validated`` comes from ``validate_rows``, and ``earlier`` holds results of former calls. A
+    late row loses to a row of its key that was applied there with a greater delivery and number.
 
     Besides delivery, number and ``key``, a row has an ``outcome``. If that is ``inserted`` or
     ``updated``, it has the table's row ``before`` and ``after``. If it is ``invalid`` or
     ``superseded``, it has a ``reason`` and the row as ``received``, in JSON.
     """
-    key, target = key_columns(key), stored.schema
-    winners = winners_per_delivery(raw, target, key, labels)
+    key = key_columns(key)
+    winners = winners_per_delivery(without_faults(validated), key)
     if earlier is not None:
         winners = _not_overtaken(winners, earlier, key)
     applied = pair_with_replaced(stored, winners, key, ARRIVAL)
 
-    notes = [f"{_fault(raw, target, key, labels)} AS _fault", "to_json(struct(*)) AS _received"]
-    typed_key = StructType([target[name] for name in key])
-    offered = conform(raw.selectExpr("*", *notes), typed_key, [*ARRIVAL, "_fault", "_received"])
-    offered = offered.selectExpr(*ARRIVAL, f"{struct_of(key)} AS key", "_fault", "_received")
+    offered = validated.selectExpr(*ARRIVAL, f"{struct_of(key)} AS key", "_fault", "_received")
     facts = ("key", "_fault", "_received", "before", "after")
     # Grouping by row number joins the two, removes repeats and spreads a hot key, in one shuffle.
     return (

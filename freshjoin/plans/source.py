@@ -35,7 +35,7 @@ from freshjoin.sources.journal import Journal
 from freshjoin.sources.layout import Extract
 from freshjoin.sources.ranges import no_rows
 from freshjoin.sources.receipts import RUN, Receipts
-from freshjoin.sources.scratch import snapshot
+from freshjoin.sources.scratch import cached, snapshot
 from freshjoin.sources.table import NOTHING_MERGED, KeyedTable, Merge, Scope
 from freshjoin.streaming.replica import Replica
 
@@ -186,11 +186,12 @@ class Source:
         batch, pending, earlier = self._unseen(raw, deliveries)
         if not (versions := self.history.number_run(pending)):
             return Write(no_rows(self.spark, self._captured.schema), [])
-        scope = table.scope_of(raw_rows.valid_rows(batch, table.schema, table.key, table.labels))
-        stored = table.matching(table.read(scope), scope)
-        judged = raw_rows.judge_rows(batch, stored, table.key, table.labels, earlier)
         numbers, run = [version.number for version in versions], f"{versions[0].run} AS {RUN}"
-        self._receipts.write(_with_version(judged, versions).selectExpr("*", run), numbers)
+        with cached(raw_rows.validate_rows(batch, table.schema, table.key, table.labels)) as rows:
+            scope = table.scope_of(raw_rows.without_faults(rows))
+            stored = table.matching(table.read(scope), scope)
+            judged = raw_rows.judge_rows(rows, stored, table.key, earlier)
+            self._receipts.write(_with_version(judged, versions).selectExpr("*", run), numbers)
         pairs = self._receipts.read(numbers)
         return self._publish(pairs_to_changes(pairs, keep=[VERSION]), versions, scope=scope)
 

@@ -51,6 +51,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors inside the block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now into a reliable checkpoint, which keeps their partitions and order."""
     shared_folder(rows.sparkSession)

@@ -123,7 +123,7 @@ def test_every_distinct_raw_row_is_either_applied_or_rejected(spark):
         deliveries.rejected_rows(raw, target, "id", ["n"]).select("seq", "reason"),
         [(1, "superseded"), (3, "bad_n"), (4, "null_id")],
     )
-    winners = deliveries.winners_per_delivery(raw, target, "id", ["n"])
+    winners = deliveries.winners_per_delivery(deliveries.valid_rows(raw, target, "id", ["n"]), "id")
     assert_rows(winners, [(1, 2, 2, 2), (1, None, 3, 0)])
     assert_rows(deliveries.final_rows(raw, target, "id", ["n"]), [(1, None)])
 

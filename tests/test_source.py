@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshjoin import Source, increment
 from freshjoin.errors import ConfigurationError, InvalidJoinError, InvalidRowsError, OutOfDateError
@@ -194,3 +195,11 @@ def test_a_copy_takes_no_upserts(spark, root, raw):
     copy = Source.load(root, check_extract(frame(spark, ROW, LOAD), "id"), upstream=root / "inbox")
     with pytest.raises(ConfigurationError):
         copy.apply_deliveries(raw)
+
+
+def test_each_raw_row_is_read_and_validated_once(spark, source, raw):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "string").asNondeterministic()
+    source.apply_deliveries(raw.withColumn("n", counted("n")), [2, 3, 4])
+    assert reads.value == len(DELIVERIES)
+    assert_all_delivered(source)
