@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshjoin.concurrency import run_together
 from freshjoin.errors import ConfigurationError
 from freshjoin.functions.periods import utc_day
 from freshjoin.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, TIMESTAMP
@@ -25,6 +26,9 @@ def refresh_days(view: JoinView, day: date | None = None) -> DataFrame:
     Every side remembers how many rows of a day it has merged. A finished day is passed over, and
     one that has gained late rows is merged again. The counts in the report are those of the view's
     own change feed, which this job switches on.
+
+    The view is merged every day. The copies of the sides share a rewrite between several days, and
+    are up to date when the job ends.
     """
     if not all(source.is_copy for source in view.sources.values()):
         raise ConfigurationError("only a view of exported feeds can be refreshed day by day")
@@ -32,13 +36,16 @@ def refresh_days(view: JoinView, day: date | None = None) -> DataFrame:
     feeds = {side: _committed_on(source.feed.read(), day) for side, source in view.sources.items()}
     pending = {side: _pending_days(view, side, feed) for side, feed in feeds.items()}
     view_rows, reports = view.read().count(), []
-    for each in sorted(set().union(*pending.values())):
+    days = sorted(set().union(*pending.values()))
+    for each in days:
         sides = [side for side in feeds if each in pending[side]]
-        report = _merge_day(view, {side: _committed_on(feeds[side], each) for side in sides})
+        batches = {side: _committed_on(feeds[side], each) for side in sides}
+        report = _merge_day(view, batches, defer=len(days) > 1)
         view_rows += report["inserted"] - report["deleted"]
         reports.append({"change_day": each.isoformat(), "view_rows": view_rows, **report})
         for side in sides:
             view.progress(side).days.append({"day": each.isoformat(), "rows": pending[side][each]})
+    run_together(view.spark, [source.recover for source in view.sources.values()])
     return report_rows(view.spark, reports, DAY_COLUMNS)
 
 
@@ -49,8 +56,8 @@ def _pending_days(view: JoinView, side: str, feed: DataFrame) -> dict[date, int]
     return dict(sizes.join(merged, ["day", "rows"], "left_anti").collect())
 
 
-def _merge_day(view: JoinView, batches: Mapping[str, DataFrame]) -> Entry:
-    merge = view.apply(batches)
+def _merge_day(view: JoinView, batches: Mapping[str, DataFrame], defer: bool) -> Entry:
+    merge = view.apply(batches, defer)
     counts = {}
     if merge.ranges:
         published = view.feed.read_publication(view.feed.last_version())

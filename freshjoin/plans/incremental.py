@@ -23,6 +23,7 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.plans.source import Source
 from freshjoin.plans.spec import JoinSpec
+from freshjoin.sources.deferred import DeferredChanges
 from freshjoin.sources.table import KeyedTable, Scope, scopes_of
 from freshjoin.streaming.drain import drain_together
 from freshjoin.streaming.progress import Progress
@@ -59,16 +60,17 @@ def reduce_batches(
     sources: Mapping[str, Source],
     follower: Callable[[ChangeSets], object],
     batches: Batches,
+    defer: bool = False,
 ) -> None:
     """Reduce feed rows to one change per key, and pass these to ``follower``.
 
-    A copy also applies its changes to its own table, and leaves out the outdated ones.
+    A copy also applies its changes to its own table, or defers them, and leaves out outdated ones.
     """
     captured, copies = {}, {}
     for side, rows in batches.items():
         table = sources[side].table
         if sources[side].is_copy:
-            copies[side] = (Replica(table), drop_preimages(rows))
+            copies[side] = (Replica(table, defer=defer), drop_preimages(rows))
         else:
             captured[side] = ChangeSet(latest_changes(rows, table.key), sources[side].places(rows))
 
@@ -105,7 +107,8 @@ def join_changed_keys(
     confining = direct if direct and not direct.optional else spec.sides[0]
     for side, table, scope in zip(stored, tables, scopes):
         narrow = table.matching if side is confining or side.totals else table.thinned
-        inputs[side.name] = narrow(table.read_by_name(scope), scope)
+        current = DeferredChanges(table).applied_to(table.read_by_name(scope), scope)
+        inputs[side.name] = narrow(current, scope)
 
     fresh = spec.build(inputs, known_hot_keys(sources[spec.grain.name].table))
     if keep_deleted:

@@ -28,6 +28,7 @@ from freshjoin.operators.changes import (
 )
 from freshjoin.operators.deliveries import ARRIVAL, DELIVERY, REASON, RECEIVED
 from freshjoin.operators.upsert import check_batch, conform
+from freshjoin.sources.deferred import DeferredChanges
 from freshjoin.sources.feed import ChangeFeed, PublishedFeed, feed_schema
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.history import History, Version
@@ -152,6 +153,7 @@ class Source:
             raise ConfigurationError(f"{self.table.home} follows no upstream feed")
         if self.table.rows_can_move:
             raise ConfigurationError("a view must see where rows move from; refresh it instead")
+        self.recover()
         Replica(self.table).follow(self.feed)
 
     def upsert(self, rows: DataFrame, delivery: int | None = None) -> Merge:
@@ -236,8 +238,10 @@ class Source:
         return merged
 
     def recover(self) -> None:
-        """Merge what a stopped job published but did not merge."""
+        """Merge what a stopped job published but did not merge, and a copy's deferred changes."""
         self.table.recover()
+        if self.is_copy:
+            DeferredChanges(self.table).settle()
         if begun := self._begun.last():
             *_, last = versions = [Version(*version) for version in begun["versions"]]
             if self.history.lacks(last) and self._captured.has(last.number):

@@ -200,19 +200,22 @@ class JoinView:
         """Refresh from all sides at once, which rewrites the view once and not once per side."""
         return self.refresh(self.spec.names, on_merged=on_merged)
 
-    def apply(self, batches: Batches) -> Merge:
+    def apply(self, batches: Batches, defer: bool = False) -> Merge:
         """Merge some feed rows of one or more sides, as a refresh merges its micro-batches.
 
         A copy whose rows can move between join keys is refused: after a stop it needs the very
         same batch again, which only a stream's checkpoint guarantees.
+
+        With ``defer`` the view is merged as always, but the copies' own tables may lag behind until
+        ``Source.recover``, so that a series of calls does not rewrite them every time.
         """
         for side in batches:
             if self.source(side).is_copy and self.source(side).table.rows_can_move:
                 raise ConfigurationError(f"refresh {side!r} with files_per_batch to bound batches")
-        self._prepare(list(batches))
+        self._prepare(list(batches), defer)
         merges: list[Merge] = []
         reduce_batches(
-            self.spec, self.sources, lambda sets: merges.append(self._merge(sets)), batches
+            self.spec, self.sources, lambda sets: merges.append(self._merge(sets)), batches, defer
         )
         return merges[0]
 
@@ -308,14 +311,17 @@ class JoinView:
             if not source.is_copy:
                 source.enable_capture()
 
-    def _prepare(self, changed: Collection[str]) -> None:
+    def _prepare(self, changed: Collection[str], defer: bool = False) -> None:
         """Refuse sources that may have changed unseen, and finish their stopped upserts."""
         tracked = all(source.is_copy or source.captures_changes for source in self.sources.values())
         if not tracked or self.table.properties["built_from"] != _load_ids(self.sources):
             raise OutOfDateError(f"the view in {self.root} needs a repair or a rebuild first")
         for side in self.spec.sides:
-            if side is not self.spec.direct_side(changed):
-                self.sources[side.name].recover()
+            source = self.sources[side.name]
+            if defer and source.is_copy:
+                source.table.recover()
+            elif source.is_copy or side is not self.spec.direct_side(changed):
+                source.recover()
 
 
 def _load_ids(sources: Mapping[str, Source]) -> dict[str, str]:

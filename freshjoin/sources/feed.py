@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from freshjoin.errors import AlreadyExistsError, SchemaMismatchError
 from freshjoin.functions.sql_text import long_array, quote
 from freshjoin.operators.changes import CHANGE_TYPE, TIMESTAMP, VERSION
-from freshjoin.sources.folder import Folder
+from freshjoin.sources.folder import PARQUET_OPTIONS, Folder
 from freshjoin.sources.ranges import no_rows
 
 log = logging.getLogger(__name__)
@@ -118,6 +118,7 @@ class PublishedFeed(ChangeFeed):
         (
             changes.selectExpr(*map(quote, self.schema.names), f"{last_version}L AS {LAST_VERSION}")
             .write.mode("overwrite")
+            .options(**PARQUET_OPTIONS)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LAST_VERSION)
             .parquet(self.location.path)

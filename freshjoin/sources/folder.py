@@ -13,6 +13,8 @@ from freshjoin.errors import AlreadyExistsError, ConfigurationError
 
 ATOMIC_SCHEMES_SETTING = "spark.freshjoin.atomicRenameSchemes"
 DEFAULT_ATOMIC_SCHEMES = "file,hdfs,viewfs,webhdfs,swebhdfs"
+# Spark's default codec hardly shrinks random text such as UUIDs, which this one halves.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Folder:

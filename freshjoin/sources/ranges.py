@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from freshjoin.concurrency import run_together
 from freshjoin.errors import DamagedTableError
-from freshjoin.sources.folder import Folder, unique_name
+from freshjoin.sources.folder import PARQUET_OPTIONS, Folder, unique_name
 
 RANGE = "_range"
 NOTE = "_replacing.json"
@@ -79,13 +79,14 @@ class RangeFolder:
             self._replace(rows, ranges, copy=None)
             return
         copy = self.folder.parent / unique_name("rows")
-        rows.write.parquet(copy.path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(copy.path)
         self._replace(copy.read(self.schema), ranges, copy.name)
         copy.file_system.delete(copy.hadoop_path, True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones alone."""
-        rows.write.mode("append").partitionBy(RANGE).parquet(self.folder.path)
+        writer = rows.write.mode("append").options(**PARQUET_OPTIONS)
+        writer.partitionBy(RANGE).parquet(self.folder.path)
 
     def recover(self) -> list[int]:
         """Check a stopped replacement, or repeat it from its copy, and return its ranges.
@@ -123,6 +124,7 @@ class RangeFolder:
         (
             rows.observe(written, F.expr(f"collect_set({RANGE}) AS ranges"))
             .write.mode("overwrite")
+            .options(**PARQUET_OPTIONS)
             # Set on the writer, because the session's default would replace every range.
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RANGE)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.errors import ConfigurationError
-from freshjoin.sources.folder import Folder, unique_name
+from freshjoin.sources.folder import PARQUET_OPTIONS, Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -67,5 +67,5 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder.path)
     return folder.read(rows.schema)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from freshjoin.concurrency import run_together
 from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.changes import BY_VERSION, drop_preimages, latest_per_key, live_rows
+from freshjoin.sources.deferred import DeferredChanges
 from freshjoin.sources.feed import FEED_FIELDS, ChangeFeed
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.layout import Extract, fit_extract
@@ -46,9 +47,13 @@ class Replica:
     covers every key and also says where each row is now, which saves searching for it.
     """
 
-    def __init__(self, table: KeyedTable, order: StructType = FEED_ORDER):
-        """Open the memory of a table, or start it. ``order`` names the columns of a position."""
+    def __init__(self, table: KeyedTable, order: StructType = FEED_ORDER, defer: bool = False):
+        """Open the memory of a table, or start it. ``order`` names the columns of a position.
+
+        With ``defer``, applied changes may wait as ``DeferredChanges`` for a later rewrite.
+        """
         self.table = table
+        self.defer = defer
         self.order = order.names
         self.positions = self._open_positions(table.load_folder / "positions", order)
 
@@ -66,7 +71,12 @@ class Replica:
             yield ChangeSet(changes.drop(FORMER), self._places(changes))
 
     def apply(self, change_set: ChangeSet) -> None:
-        """Merge changes into the table."""
+        """Merge changes into the table, after any that were deferred, or defer them too."""
+        deferred = DeferredChanges(self.table)
+        if self.defer:
+            deferred.add(change_set.changes)
+            return
+        deferred.settle()
         self.table.replace(self.table.locate(change_set.places), live_rows(change_set.changes))
 
     def remember(self, change_set: ChangeSet) -> None:

@@ -80,6 +80,14 @@ def test_a_merge_leaves_every_file_sorted(spark, table, any_batch_size):
         assert keys == sorted(keys)
 
 
+def test_random_text_is_compressed_by_loads_and_merges(spark, root):
+    rows = spark.range(20_000).selectExpr("id", "uuid() AS v")
+    table = KeyedTable.load(root, check_extract(rows, "id"))
+    assert table.files.size() < 25 * 20_000
+    table.upsert(rows.where("id % 1000 = 0"))
+    assert table.files.size() < 25 * 20_000
+
+
 def test_an_empty_batch_changes_no_file(spark, table):
     before = files_in(table.home)
     assert not table.upsert(frame(spark, ROW)).ranges

@@ -391,6 +391,53 @@ def test_days_are_refreshed_once_unless_they_gain_rows(spark, root, namespace, l
     assert_rows(view.read(), [(1, 1, 0), (4, 4, 0)])
 
 
+@pytest.fixture
+def four_days_behind(spark, root, namespace, loads, inbox):
+    day, feeds = 24 * 60, {"left": inbox, "right": root / "right_inbox"}
+    left = [
+        change((1, 1), "update_postimage", 2),
+        change((2, 0), "delete", 2),
+        change((5, 5), "insert", 2),
+        change((1, 3), "update_postimage", 2 * day),
+        change((2, 4), "insert", 3 * day),
+    ]
+    right = [
+        change((1, 2), "update_postimage", day),
+        change((2, 2), "update_postimage", day),
+        change((5, 6), "insert", 2 * day),
+    ]
+    land(feeds["left"], LEFT_FEED, left)
+    land(feeds["right"], f"{RIGHT}, {FEED}", right)
+    return bootstrap(spark, root, namespace, loads, "key", feeds)
+
+
+def test_several_days_share_one_rewrite_of_each_copy(four_days_behind, monkeypatch, any_batch_size):
+    view, rewritten, rewrite = four_days_behind, [], KeyedTable.rewrite_ranges
+
+    def noted(table, ranges, rows):
+        rewritten.append(table.home.name)
+        rewrite(table, ranges, rows)
+
+    monkeypatch.setattr(KeyedTable, "rewrite_ranges", noted)
+    counts = [day[1:5] for day in refresh_days(view).collect()]
+    assert counts == [(0, 1, 1, 1), (0, 1, 0, 1), (1, 1, 0, 2), (1, 0, 0, 3)]
+    assert [rewritten.count(name) for name in ("left", "right", "joined")] == [1, 1, 4]
+    for rows in (view.read(), view.recompute()):
+        assert_rows(rows, [(1, 3, 2), (2, 4, 2), (5, 5, 6)])
+
+
+def test_changes_deferred_before_a_stop_reach_the_copy(four_days_behind, inbox, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Source, "recover", stop)
+        refresh_days(four_days_behind)
+    view = JoinView.open(four_days_behind.root)
+    view.add_columns("left", StructType.fromDDL("c int"))
+    land(inbox, f"{LEFT}, c int, {FEED}", [change((1, 7, 8), "update_postimage", 4 * 24 * 60)])
+    assert [day[1:5] for day in refresh_days(view).collect()] == [(0, 1, 0, 3)]
+    for rows in (view.read(), view.recompute()):
+        assert_rows(rows, [(1, 7, 2, 8), (2, 4, 2, None), (5, 5, 6, None)])
+
+
 def test_the_daily_report_matches_its_sql(spark, awkward_dir):
     report = views.refresh_one_day(spark, awkward_dir)
     assert_matches_sql(report.select(report.columns[:5]), awkward_dir, views.DAILY_VIEW_CHANGES_SQL)
