@@ -16,6 +16,7 @@ from freshjoin.functions.sql_text import quote, struct_of
 from freshjoin.operators.audits import find_drift
 from freshjoin.operators.changes import drop_preimages, latest_changes
 from freshjoin.operators.ordering import key_tail
+from freshjoin.plans.full_join import full_join, one_task_per_span
 from freshjoin.plans.incremental import (
     Batches,
     ChangeSets,
@@ -97,7 +98,7 @@ class JoinView:
         home, name = root / VIEW_NAME, f"{namespace}.{VIEW_NAME}"
         store_join = partial(KeyedTable.load, home, _full_join(spec, sources), name, properties)
         start_copies = [partial(Replica, s.table) for s in sources.values() if s.is_copy]
-        with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"):
+        with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"), one_task_per_span(spark):
             view = cls(root, run_together(spark, [store_join, *start_copies])[0], sources)
         view._update_summary()
         run_together(spark, [s.enable_capture for s in sources.values() if not s.is_copy])
@@ -278,8 +279,8 @@ class JoinView:
             # Followers need the differences, so those are worked out and merged instead.
             self.repair()
             return
-        rebuilt = _full_join(self.spec, self.sources)
-        with session_setting(self.spark, ALL_JOIN_KEYS_SETTING, "false"):
+        spark, rebuilt = self.spark, _full_join(self.spec, self.sources)
+        with session_setting(spark, ALL_JOIN_KEYS_SETTING, "false"), one_task_per_span(spark):
             self.table.overwrite(rebuilt, built_from=_load_ids(self.sources))
         self._update_summary()
 
@@ -330,11 +331,4 @@ def _load_ids(sources: Mapping[str, Source]) -> dict[str, str]:
 
 def _full_join(spec: JoinSpec, sources: Mapping[str, Source]) -> Extract:
     """The join of the stored sources, read by location, in the layout of its finest side."""
-    inputs = {name: source.table.read() for name, source in sources.items()}
-    finest = sources[spec.grain.name].table
-    if spec.grain.multiplies:
-        rows = spec.build(inputs, known_hot_keys(finest))
-        return Extract(rows, [spec.view_key], finest.layout, arrangement=Arrangement.GATHER)
-    layout = finest.layout.without_bands()
-    rows = spec.build_by_range(inputs, layout.range_of([spec.join_col]))
-    return Extract(rows, [spec.view_key], layout, arrangement=Arrangement.KEEP)
+    return full_join(spec, {name: source.table for name, source in sources.items()})

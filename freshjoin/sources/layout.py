@@ -103,6 +103,11 @@ class Layout:
         banded = set(self.resolve(bands))
         return [n for n in ranges if n in in_order or n in overflow or n in banded]
 
+    def start_of(self, number: int) -> int:
+        """The lowest position in one of the ranges that are numbered in key order."""
+        cell = self._cell(self.origin) + number
+        return cell * self.width if cell > 0 else (cell - 1) * self.width + 1
+
     def is_outgrown_by(self, rows: int) -> bool:
         """Whether a table of this size should have at least twice as many ranges."""
         return range_count(rows) >= 2 * self.fitted_ranges
@@ -134,13 +139,17 @@ class Arrangement(Enum):
 
 @dataclass(frozen=True)
 class Extract:
-    """Rows with distinct, non-null keys, a layout that suits them and, if known, their number."""
+    """Rows with distinct, non-null keys, a layout that suits them and, if known, their number.
+
+    Rows that take too large a plan for one job go on in ``further`` parts, stored one by one.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     layout: Layout
     size: int | None = None
     arrangement: Arrangement = Arrangement.CLUSTER
+    further: Iterable[DataFrame] = ()
 
 
 def check_extract(

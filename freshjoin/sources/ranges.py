@@ -69,6 +69,10 @@ class RangeFolder:
             return self.folder.size() - self._note.size()
         return sum(self._part(number).size() for number in self.stored(ranges))
 
+    def sizes(self) -> dict[int, int]:
+        """The stored bytes of each range, in the order of their numbers."""
+        return {number: self._part(number).size() for number in self.stored()}
+
     def write(self, rows: DataFrame, ranges: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of the ranges that they fall in, and of ``ranges``.
 

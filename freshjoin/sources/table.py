@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -414,9 +415,9 @@ def _gathered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", RANGE).sortWithinPartitions(RANGE, *map(quote, order))
 
 
-def _arranged(extract: Extract) -> DataFrame:
-    """An extract's rows with their range number, sorted for writing."""
-    rows, layout = extract.rows, extract.layout
+def _arranged(rows: DataFrame, extract: Extract) -> DataFrame:
+    """Rows of an extract with their range number, sorted for writing."""
+    layout = extract.layout
     order = _place_columns(layout, extract.key)
     ranged = rows.selectExpr("*", f"{layout.range_of(rows.columns)} AS {RANGE}")
     if extract.arrangement is Arrangement.CLUSTER:
@@ -430,5 +431,6 @@ def _write(parent: Folder, extract: Extract) -> Entry:
     """Write an extract to a new folder, and return the settings that describe the result."""
     folder = (parent / unique_name("rows")).create()
     if extract.size != 0:
-        RangeFolder(folder, extract.rows.schema).append(_arranged(extract))
+        for rows in chain([extract.rows], extract.further):
+            RangeFolder(folder, rows.schema).append(_arranged(rows, extract))
     return {"rows": folder.name, "layout": asdict(extract.layout)}

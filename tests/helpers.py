@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -81,6 +81,20 @@ def rows_shuffled(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action and return Spark's figures for each stage of its jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+
+
 def run_sql(data_dir: str, text: str, **results: DataFrame) -> pa.Table:
     """Answer DuckDB SQL over a data folder's tables and some named Spark results."""
     with duckdb.connect() as database:
