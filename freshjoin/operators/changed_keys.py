@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StringType, StructType
 
 from freshjoin.functions.sql_text import quote
 
@@ -13,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.freshjoin.maxBroadcastKeyBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 BYTES_PER_KEY = 24
 BYTES_PER_COLUMN = 16
+BYTES_PER_MASK = BYTES_PER_KEY + 2 * BYTES_PER_COLUMN
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,6 +28,30 @@ def key_bytes(schema: StructType) -> str:
     return " + ".join([str(BYTES_PER_KEY + BYTES_PER_COLUMN * len(schema)), *widths])
 
 
+def masks_fit(keys: DataFrame, limit: int) -> bool:
+    """Whether keys are one integer column that ``join_masks`` packs into ``limit`` bytes."""
+    field, *others = keys.schema
+    if others or not isinstance(field.dataType, IntegralType) or limit < BYTES_PER_MASK:
+        return False
+    block, _ = _block_and_bit(field.name)
+    return keys.selectExpr(f"approx_count_distinct({block})").first()[0] * BYTES_PER_MASK <= limit
+
+
+def join_masks(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """An exact semi or anti join that broadcasts one bit mask for 64 neighbouring integer keys."""
+    block, bit = _block_and_bit(key)
+    masks = keys.groupBy(F.expr(f"{block} AS _key_block")).agg(
+        F.expr(f"bit_or({bit}) AS _key_mask")
+    )
+    is_set = F.expr(f"{block} = _key_block AND ({bit} & _key_mask) != 0")
+    return rows.join(F.broadcast(masks), is_set, how)
+
+
+def _block_and_bit(key: str) -> tuple[str, str]:
+    number = f"CAST({quote(key)} AS BIGINT)"
+    return f"shiftright({number}, 6)", f"shiftleft(1L, CAST({number} & 63 AS INT))"
+
+
 class ChangedKeys:
     """The keys of some feeds, which split a table in place if they are few enough to broadcast.
 

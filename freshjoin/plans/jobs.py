@@ -20,15 +20,19 @@ def bootstrap(
     join_col: str = "id",
     upstreams: Mapping[str, str | Folder] | None = None,
     labels: Collection[str] = (),
+    presorted: Collection[str] = (),
 ) -> JoinView:
     """Full load: store and cluster the named extracts, store their inner join, start capture.
 
     ``upstreams`` gives the location of the exported feed of each side that is written elsewhere.
     ``labels`` names the integer columns that raw deliveries may give only as plain digits.
+    ``presorted`` names the extracts that are clustered already, such as another stored view.
     """
     feeds = {side: Folder(spark, path) for side, path in (upstreams or {}).items()}
     spec = JoinSpec.inner(list(loads), join_col)
-    return JoinView.create(Folder(spark, root), namespace, spec, loads, feeds, labels=labels)
+    return JoinView.create(
+        Folder(spark, root), namespace, spec, loads, feeds, presorted=presorted, labels=labels
+    )
 
 
 def increment(

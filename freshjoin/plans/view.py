@@ -63,7 +63,7 @@ class JoinView:
         loads: Mapping[str, DataFrame],
         upstreams: Mapping[str, Folder] | None = None,
         ranges: int | None = None,
-        presorted: bool = False,
+        presorted: bool | Collection[str] = False,
         labels: Collection[str] = (),
     ) -> JoinView:
         """Run the full load; a repeat leaves no old rows, changes or progress in use.
@@ -72,7 +72,8 @@ class JoinView:
         tables clustered on the join column, their join is stored and named ``joined``, and change
         capture is switched on last, so that the feeds start empty. A side with an entry in
         ``upstreams`` becomes a copy that follows the feed exported there. ``presorted`` spares
-        extracts the shuffle if their partitions hold separate runs of the join column already.
+        all extracts, or the named ones, the shuffle if their partitions hold separate runs of the
+        join column already, as those of another stored view do.
         ``labels`` names the integer columns that raw deliveries may give only as plain digits.
         """
         spark = root.spark
@@ -83,8 +84,9 @@ class JoinView:
         checks = [partial(check, loads[s.name], s.row_key or spec.join_col) for s in spec.sides]
         checks += [partial(check_feed, at, loads[side].schema) for side, at in upstreams.items()]
         extracts = run_together(spark, checks)[: len(spec.sides)]
-        if presorted:
-            extracts = [dataclasses.replace(e, arrangement=Arrangement.KEEP) for e in extracts]
+        for name in spec.names if presorted is True else presorted or ():
+            at = spec.sides.index(spec.side(name))
+            extracts[at] = dataclasses.replace(extracts[at], arrangement=Arrangement.KEEP)
 
         catalog.create_namespace(namespace, root)
         load = partial(Source.load, labels=labels)

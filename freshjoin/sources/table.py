@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, StructType
 from freshjoin.errors import ConfigurationError, NotLoadedError, OutOfDateError, SchemaMismatchError
 from freshjoin.functions.compare import ORDERED_TYPES
 from freshjoin.functions.sql_text import Key, is_among, key_columns, quote, quote_table
-from freshjoin.operators.changed_keys import broadcast_limit, key_bytes
+from freshjoin.operators.changed_keys import broadcast_limit, join_masks, key_bytes, masks_fit
 from freshjoin.operators.clustering import cluster_rows
 from freshjoin.operators.skew import hot_keys, join_many_to_one
 from freshjoin.sources import catalog
@@ -32,11 +32,15 @@ STORED, REMOVED, FRESH = range(3)
 
 @dataclass(frozen=True)
 class Scope:
-    """Some keys, the ranges of a table that they fall in, and whether they may be broadcast."""
+    """Some keys, the ranges of a table that they fall in, and whether they may be broadcast.
+
+    Keys that are ``packed`` are small enough for that only as bit masks.
+    """
 
     keys: DataFrame
     ranges: list[int]
     small: bool
+    packed: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,14 +59,17 @@ def scopes_of(keys: DataFrame, tables: Sequence[KeyedTable]) -> list[Scope]:
     """Measure keys and find their ranges in several tables, in one pass.
 
     ``keys`` needs each table's layout column. Only a size and range numbers are collected, and
-    a layout has a bounded number of those.
+    a layout has a bounded number of those. Integer keys that are too many to broadcast one by one
+    take a second pass, which measures them as bit masks.
     """
     size, *ranges = keys.selectExpr(
         f"zeroifnull(sum({key_bytes(keys.schema)}))",
         *(f"collect_set({table.layout.range_of(keys.columns)})" for table in tables),
     ).first()
     limit = broadcast_limit(keys.sparkSession)
-    return [Scope(keys, t.layout.resolve(found), size <= limit) for t, found in zip(tables, ranges)]
+    packed = size > limit and masks_fit(keys, limit)
+    small = size <= limit or packed
+    return [Scope(keys, t.layout.resolve(found), small, packed) for t, found in zip(tables, ranges)]
 
 
 class KeyedTable:
@@ -247,7 +254,9 @@ class KeyedTable:
         by_key = set(self.key) <= set(scope.keys.columns)
         on = self.key if by_key else [self.layout.column]
         keys = scope.keys.selectExpr(*map(quote, on))
-        if scope.small:
+        if scope.packed:
+            found = join_masks(rows, keys, on[0], how)
+        elif scope.small:
             found = rows.join(F.broadcast(keys), on, how)
         elif by_key:
             found = rows.join(keys.distinct(), on, how)

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from freshjoin import Folder, read_key_range
 from freshjoin.errors import AlreadyExistsError, DamagedTableError, NotLoadedError, OutOfDateError
+from freshjoin.operators.changed_keys import BROADCAST_LIMIT_SETTING
 from freshjoin.sources.layout import (
     RANGE_BYTES,
     ROOM_TO_GROW,
@@ -23,7 +24,7 @@ from freshjoin.sources.layout import (
     range_count,
 )
 from freshjoin.sources.table import KeyedTable
-from tests.helpers import Stop, assert_rows, files_in, frame, plan_of, rows_of, stop
+from tests.helpers import Stop, assert_rows, files_in, frame, plan_of, rows_of, stages_of, stop
 
 ROW = "id bigint, v string"
 LOADED = {n: "old" for n in range(100)}
@@ -164,6 +165,26 @@ def test_keys_are_broadcast_only_below_the_limit(spark, table, without_broadcast
     assert "Broadcast" not in plan_of(table.matching(table.read(scope), scope))
 
 
+@pytest.fixture
+def room_for_200_keys(spark):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "8000")
+    yield
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+
+
+def test_many_nearby_keys_are_merged_without_shuffling_stored_rows(spark, root, room_for_200_keys):
+    loaded = dict.fromkeys([*range(-2_000, 2_000), -(2**63), 2**63 - 1], "old")
+    batch = dict.fromkeys([*range(-2_100, 2_100, 7), 1 - 2**63, 2**63 - 1], "new")
+    table = KeyedTable.load(root, check_extract(frame(spark, ROW, loaded.items()), "id", ranges=4))
+    stages = stages_of(spark, lambda: table.upsert(frame(spark, ROW, batch.items())))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(batch)
+    assert_rows(table.read(), (loaded | batch).items())
+
+
+def test_keys_too_far_apart_for_masks_are_not_broadcast(spark, table, room_for_200_keys):
+    assert not table.locate(spark.range(0, 64_000, 64)).small
+
+
 def test_inserting_missing_rows_rewrites_nothing(spark, table, any_batch_size):
     before = files_in(table.home)
     for _ in range(2):
