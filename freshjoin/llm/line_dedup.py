@@ -1,8 +1,9 @@
 """Removing lines that an earlier document already has, in DataFrame operations alone.
 
-Only line hashes are shuffled. They are range-partitioned and sorted by hash, document and
+Only line hashes are compared. They are range-partitioned and sorted by hash, document and
 position, so one pass sees each line's first occurrence before its repeats. The verdicts go back
-to the documents as bitmaps, which are far smaller than the text and can be stored for later.
+to the documents as bitmaps, which are far smaller than the text and can be stored for later. The
+texts are shuffled once to meet them, and never sorted.
 
 A keep bitmap has one bit per line in words of 64, set where the line stays. It is run-length
 compressed as a list of ``(full_words, bits)``: that many words with all bits set, then one literal
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from freshjoin.llm.documents import ROW_KEY, keyed_texts, reported_id
 from freshjoin.llm.frequent import frequent_values
 from freshjoin.llm.text import ascii_lower, strip_white_space
-from freshjoin.sources.scratch import snapshot
+from freshjoin.sources.scratch import snapshot, staged
 
 HASH_BYTES = 16
 WORD_SHIFT = 6
@@ -41,19 +42,25 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """The row key and the ``keep_bitmap`` of each document that loses a line."""
     position = F.col("position")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(BIT_MASK))
-    return (
-        _repeats(snapshot(_line_hashes(documents, min_chars)))
-        .groupBy(*ROW_KEY, F.shiftright(position, WORD_SHIFT).alias("word"))
-        .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
-        .select(*ROW_KEY, _compress(F.col("words")).alias("keep_bitmap"))
-    )
+    with staged(_line_hashes(documents, min_chars)) as lines:
+        return snapshot(
+            _repeats(lines)
+            .groupBy(*ROW_KEY, F.shiftright(position, WORD_SHIFT).alias("word"))
+            .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
+            .groupBy(*ROW_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+            .select(*ROW_KEY, _compress(F.col("words")).alias("keep_bitmap"))
+        )
 
 
 def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Keep the lines that ``keep_bitmaps`` chose. A document without a bitmap stays whole."""
-    expanded = snapshot(bitmaps.select(*ROW_KEY, _expand(F.col("keep_bitmap")).alias("words")))
+    """Keep the lines that ``keep_bitmaps`` chose. A document without a bitmap stays whole.
+
+    A task holds the bitmaps of one shuffle partition and streams the texts past them. Left to
+    itself, Spark would send all bitmaps through the driver while they are few, and beyond that
+    sort the texts, which spills a second copy of them.
+    """
+    expanded = bitmaps.select(*ROW_KEY, _expand(F.col("keep_bitmap")).alias("words"))
 
     def stays(_: Column, position: Column) -> Column:
         word = F.coalesce(F.get("words", F.shiftright(position, WORD_SHIFT)), F.lit(FULL_WORD))
@@ -61,7 +68,7 @@ def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     return (
         keyed_texts(documents)
-        .join(expanded, ROW_KEY, "left")
+        .join(expanded.hint("shuffle_hash"), ROW_KEY, "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", F.filter("lines", stays))
         .select(

@@ -3,7 +3,8 @@
 import pytest
 
 from freshjoin.llm.line_dedup import keep_bitmaps, remove_repeated_lines
-from tests.helpers import assert_rows
+from freshjoin.sources.scratch import shared_folder
+from tests.helpers import assert_rows, files_in, plan_of
 from tests.llm.corpus import documents, odd_rows, rank
 
 SHARED = "a line that repeats"
@@ -47,6 +48,25 @@ def test_a_line_that_is_a_third_of_all_lines(spark):
     assert_rows(remove_repeated_lines(documents(spark, rows)), brute_force(rows))
 
 
+@pytest.mark.usefixtures("any_batch_size")
+def test_texts_meet_their_bitmaps_without_a_sort_or_a_broadcast(spark):
+    rows = [(n, f"shared by a pair {n // 2}\nown line number {n}") for n in range(50)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned, brute_force(rows))
+    assert "Sort" not in plan_of(cleaned)
+    assert "Broadcast" not in plan_of(cleaned)
+
+
+def test_only_the_compressed_bitmaps_stay_in_the_shared_folder(spark):
+    shared = shared_folder(spark)
+    before = files_in(shared)
+    rows = [(1, SHARED), (2, SHARED)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    stored = {tuple((shared / name).read().columns) for name in files_in(shared) - before}
+    assert stored == {("doc_id", "variant", "keep_bitmap")}
+    assert_rows(cleaned, brute_force(rows))
+
+
 def test_odd_rows(spark):
     assert_rows(remove_repeated_lines(documents(spark, odd_rows())), brute_force(odd_rows()))
 
