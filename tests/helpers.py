@@ -82,7 +82,7 @@ def rows_shuffled(rows: DataFrame) -> int:
 
 
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
-    """Run an action and return Spark's figures for each stage of its jobs."""
+    """Run an action and return Spark's figures for each stage that its jobs ran."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -92,7 +92,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    stages = map(tracker.getStageInfo, {n for job in jobs for n in job.stageIds})
+    # Skipped stages have no figures, and a long session forgets them before any stage that ran.
+    return [store.lastStageAttempt(s.stageId) for s in stages if s and s.numCompletedTasks]
 
 
 def run_sql(data_dir: str, text: str, **results: DataFrame) -> pa.Table:
